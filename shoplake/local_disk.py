@@ -1,0 +1,76 @@
+"""Faster partitioned writes for local sessions. Clusters don't use this module.
+
+PySpark from pip comes without Hadoop's native library, and Hadoop then starts a `chmod` process
+for every folder and file that it creates. With one folder per shop and day, that is most of the
+time of a local run. This plugs in Hadoop's own local file system, changed only to set the same
+permissions in process. Set `spark.shoplake.inProcessChmod` to `false` to go without it.
+"""
+
+from __future__ import annotations
+
+import functools
+import logging
+import tempfile
+from pathlib import Path
+
+from py4j.protocol import Py4JError
+from pyspark import SparkContext
+from pyspark.sql import SparkSession
+
+logger = logging.getLogger(__name__)
+
+SWITCH = "spark.shoplake.inProcessChmod"
+CLASS_NAME = "InProcessChmodFileSystem"
+CLASS_SOURCE = """
+import java.nio.file.Files;
+import java.nio.file.attribute.PosixFilePermissions;
+import org.apache.hadoop.fs.*;
+import org.apache.hadoop.fs.permission.FsPermission;
+
+public class InProcessChmodFileSystem extends LocalFileSystem {
+    public InProcessChmodFileSystem() { super(new Disk()); }
+
+    public static class Disk extends RawLocalFileSystem {
+        public void setPermission(Path path, FsPermission mode) throws java.io.IOException {
+            Files.setPosixFilePermissions(
+                pathToFile(path).toPath(), PosixFilePermissions.fromString(mode.toString()));
+        }
+    }
+}
+"""
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def local_disk_settings(spark: SparkSession) -> dict[str, str]:
+    """The session settings that select the file system; none wherever it isn't needed."""
+    if is_local(spark) and spark.conf.get(SWITCH, "true") == "true":
+        is_ours_to_set = spark.conf.get("fs.file.impl", None) in (None, CLASS_NAME)
+        if is_ours_to_set and _load_class(spark.sparkContext):
+            return {"fs.file.impl": CLASS_NAME, "fs.file.impl.disable.cache": "true"}
+    return {}
+
+
+@functools.cache
+def _load_class(context: SparkContext) -> bool:
+    """Compile the class with the compiler that ships with Spark, once per application."""
+    java, hadoop_settings = context._jvm, context._jsc.hadoopConfiguration()
+    util = java.org.apache.hadoop.util
+    if util.NativeCodeLoader.isNativeCodeLoaded() or util.Shell.WINDOWS:
+        return False
+    if hadoop_settings.get("fs.file.impl"):
+        return False
+    try:
+        compiler = java.org.codehaus.janino.SimpleCompiler()
+        compiler.cook(CLASS_SOURCE)
+        classes = Path(tempfile.mkdtemp(prefix="shoplake-classes-"))
+        for name, bytecode in compiler.getBytecodes().items():
+            (classes / f"{name}.class").write_bytes(bytecode)
+        hadoop_settings.getClassLoader().addURL(java.java.net.URL(f"{classes.as_uri()}/"))
+    except Py4JError:
+        logger.warning("Keeping Hadoop's default local file system", exc_info=True)
+        return False
+    return True
