@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -118,14 +118,18 @@ def score_credit_sales(records: DataFrame) -> DataFrame:
     described = with_predictors(materialize(credit_sales(records)))
     sales = materialize(
         described.withColumn("global_bill_id", global_key("bill_id")).select(*result, "predictors")
-    ).withColumn("features", array_to_vector(F.col("predictors")))
-
-    train = sales.where(F.col("split") == "train").withColumn("label", F.col("repaid").cast("int"))
+    )
+    train = sales.where(F.col("split") == "train").withColumns(
+        {"features": array_to_vector(F.col("predictors")), "label": F.col("repaid").cast("int")}
+    )
     total, repaid = train.select(F.count("*"), F.count_if("repaid")).first()
     if repaid in (0, total):
         return sales.select(*result, F.lit((repaid + 1) / (total + 2)).alias("probability"))
-    scored = LogisticRegression(regParam=REGULARIZATION, tol=1e-4).fit(train).transform(sales)
-    return scored.select(*result, vector_to_array(F.col("probability"))[1].alias("probability"))
+    model = LogisticRegression(regParam=REGULARIZATION, tol=1e-4).fit(train)
+    log_odds = F.lit(model.intercept)
+    for index, weight in enumerate(model.coefficients.toArray().tolist()):
+        log_odds += weight * F.col("predictors")[index]
+    return sales.select(*result, (1 / (1 + F.exp(-log_odds))).alias("probability"))
 
 
 def credit_repayment_model(spark: SparkSession, data_dir: str) -> DataFrame:

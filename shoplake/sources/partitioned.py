@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.layout import BACKUP, DAY, GOLD_PARTITIONS, TENANT
@@ -66,18 +66,12 @@ def write_gold_folders(rows: DataFrame, path: str) -> None:
 
 
 def replace_table(rows: DataFrame, name: str, path: str) -> int:
-    """Rebuild the external table `name` at `path` from `rows`, and return their number."""
-    counted, observation = counting(rows)
-    with job_settings(rows.sparkSession):
-        writer = _writer(counted, GOLD_PARTITIONS, "static", MAX_ROWS_PER_FILE)
+    """Rebuild the external table `name` at `path`; returns how many rows a reader now finds."""
+    spark = rows.sparkSession
+    with job_settings(spark):
+        writer = _writer(rows, GOLD_PARTITIONS, "static", MAX_ROWS_PER_FILE)
         writer.option("path", path).saveAsTable(name)
-    return observation.get["rows"]
-
-
-def counting(rows: DataFrame) -> tuple[DataFrame, Observation]:
-    """Count rows while they are written, instead of reading them a second time."""
-    observation = Observation()
-    return rows.observe(observation, F.count("*").alias("rows")), observation
+        return spark.table(name).count()
 
 
 def register_table(spark: SparkSession, name: str, path: str) -> None:
