@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.keys import global_key, source_system
 from shoplake.functions.values import MONEY, as_date, as_number, month_of, or_zero
-from shoplake.layout import BACKUP, DAY, TENANT
+from shoplake.layout import DAY, SOURCE_SYSTEM, TENANT
 from shoplake.operators.backups import (
+    backup_selector,
     current_rows,
     latest_backup,
     latest_days,
@@ -90,7 +91,7 @@ def revenue_by_shop_and_month(bills: DataFrame) -> DataFrame:
             F.count_distinct("customer").alias("customer_count"),
         )
         .fillna(ALL, [TENANT, "bill_month"])
-        .withColumnRenamed(TENANT, "source_system")
+        .withColumnRenamed(TENANT, SOURCE_SYSTEM)
     )
 
 
@@ -123,12 +124,12 @@ def best_sellers(bill_items: DataFrame, products: DataFrame, top: int = TOP_PROD
 
 def unbalanced_bills(bills: DataFrame, bill_items: DataFrame) -> DataFrame:
     """Current bills whose total isn't the sum of their lines in the same backup."""
-    days = latest_days(bills)
-    totals = one_row_per_id(lookup(bills, days, BACKUP, "left_semi"), "bill_id").select(
+    same_backups = backup_selector(latest_days(bills))
+    totals = one_row_per_id(same_backups(bills), "bill_id").select(
         TENANT, "bill_id", DAY, as_number("total").alias("total")
     )
     sums = (
-        lookup(bill_items, days, BACKUP, "left_semi")
+        same_backups(bill_items)
         .distinct()
         .withColumn("amount", as_number("amount"))
         .groupBy(TENANT, "bill_id")

@@ -16,15 +16,14 @@ All quantifiers are possessive, so matching takes linear time and no stack on lo
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shoplake.functions.values import ascii_lower
+from shoplake.functions.values import ascii_lower, let, or_zero
 
 BYTE_ORDER_MARK = "\ufeff"
 
+_LINE_END = r"[\r\n](?:(?<=\r)\n)?+"
 _QUOTED_TEXT = r'"(?:[^"\\]++|\\.?+|"")*+"?+'
 _FIELD = rf"(?:{_QUOTED_TEXT})?+[^,\n]*+"
 _FIELD_AFTER_COMMA = rf"(?s),({_FIELD})"
@@ -34,36 +33,36 @@ _SECOND_FILLED_LINE = rf"\A{BYTE_ORDER_MARK}?+[ \t\r\n]*+[^\r\n]++[ \t\r\n]++[^
 _QUOTING = r'\A"|\\(["\\])|"\z'
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once, however often `body` uses it inside lambdas."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def without_byte_order_mark(text: Column) -> Column:
     return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def split_lines(content: Column, multiline: bool = False) -> Column:
-    """All lines of a file, blank ones too.
+    """All lines of a file, blank ones too. Invalid UTF-8 turns into U+FFFD.
 
     With `multiline`, a record with quoted line breaks stands whole in the place of its first
     line, and its further lines are blank, so positions remain those of the file.
     """
-    feed = F.lit("\n")
-    text = without_byte_order_mark(content)
-    text = F.replace(F.replace(text, F.lit("\r\n"), feed), F.lit("\r"), feed)
+    text, feed = without_byte_order_mark(content), F.lit("\n")
     if not multiline:
-        return F.split(text, "\n")
+        return F.split(text, _LINE_END)
 
     def with_blanks(record: Column) -> Column:
         return F.concat(F.array(record), F.array_repeat(F.lit(""), F.regexp_count(record, feed)))
 
-    return F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_RECORD), 1), with_blanks))
+    records = F.regexp_extract_all(F.regexp_replace(text, _LINE_END, feed), F.lit(_RECORD), 1)
+    return F.flatten(F.transform(records, with_blanks))
 
 
 def is_filled(line: Column) -> Column:
-    """Whether a line holds anything but spaces and tabs."""
-    return F.ltrim(line, F.lit(" \t")) != ""
+    """Whether a line holds anything but spaces and tabs. Its first character usually tells."""
+    return (line >= "!") | line.rlike(r"[^ \t]")
+
+
+def header_line_no(lines: Column) -> Column:
+    """The place of the first filled line, counted from 1; zero if there is none."""
+    searched = F.array_position(F.transform(lines, is_filled), True)
+    return F.when(is_filled(F.get(lines, 0)), 1).otherwise(or_zero(searched)).cast("int")
 
 
 def filled_lines(content: Column, multiline: bool = False) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shoplake.layout import TENANT
+from shoplake.layout import SOURCE_SYSTEM, TENANT
 
 
 def global_key(id_column: str) -> Column:
@@ -19,7 +19,7 @@ def global_key(id_column: str) -> Column:
 
 def source_system() -> Column:
     """The tenant under the name that it has from gold onwards."""
-    return F.col(TENANT).alias("source_system")
+    return F.col(TENANT).alias(SOURCE_SYSTEM)
 
 
 def tenant_of(key: Column | str) -> Column:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import string
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,6 +50,11 @@ def month_of(day: str) -> Column:
     return F.col(day).cast("string").substr(1, 7)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate `value` once, however often `body` uses it inside lambdas."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def computed_once(value: Column) -> Column:
     """`value` as a new column that later filters read, instead of each computing it again.
 
@@ -57,6 +64,11 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def lists_by_name(lists: Mapping[str, Sequence[str]]) -> Column:
+    """A constant map from names to lists of names, such as each entity's columns."""
+    return F.from_json(F.lit(json.dumps(lists)), "map<string, array<string>>")
+
+
 def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 

@@ -54,8 +54,11 @@ TENANT = "mobile_number"
 DAY = "entry_date"
 # A backup is a full dump of one entity, by one tenant, on one day.
 BACKUP = (TENANT, DAY)
+FILE_KEY = ("entity", *BACKUP)
 SILVER_TAGS = ("retailer_id", DAY, TENANT)
-GOLD_PARTITIONS = ("source_system", DAY)
+# The tenant's name from gold onwards.
+SOURCE_SYSTEM = "source_system"
+GOLD_PARTITIONS = (SOURCE_SYSTEM, DAY)
 # A CSV column that is named like the tenant folder is somebody else's phone number.
 RENAMED_TENANT_COLUMN = f"src_{TENANT}"
 
@@ -83,6 +86,7 @@ class Lake:
         snapshot_database: Database in which readers find the snapshots.
         snapshot_warehouse: Location of the snapshot files; `root/iceberg` if not given.
         parallel_tables: How many tables a stage works on at the same time.
+        whole_file_bytes: The size above which a CSV file is split among several tasks.
     """
 
     root: str
@@ -94,6 +98,7 @@ class Lake:
     snapshot_database: str = "retail_iceberg"
     snapshot_warehouse: str | None = None
     parallel_tables: int = 8
+    whole_file_bytes: int = 32 << 20
 
     def path(self, *segments: str) -> str:
         return "/".join((self.root.rstrip("/"), *segments))
@@ -110,6 +115,9 @@ class Lake:
     def log(self, name: str) -> str:
         return self.path("logs", name)
 
+    def checkpoint(self, stream: str) -> str:
+        return self.path("logs", "streams", stream)
+
     @property
     def warehouse(self) -> str:
         return self.snapshot_warehouse or self.path("iceberg")

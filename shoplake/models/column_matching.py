@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.values import ascii_lower, or_zero, value_shape
 from shoplake.layout import TENANT
 from shoplake.operators.joins import lookup
-from shoplake.operators.records import csv_records, record_fault
+from shoplake.operators.records import checked_records
 from shoplake.operators.uploads import current_files
 from shoplake.reports.contents import current_headers
 from shoplake.scratch import materialize
@@ -92,8 +92,8 @@ def _value_profiles(files: DataFrame) -> DataFrame:
         F.xxhash64(value_shape(value), size_class), F.xxhash64(ascii_lower(value.substr(-1, 1)))
     )
     return (
-        csv_records(files)
-        .where(record_fault().isNull())
+        checked_records(files)
+        .where(F.col("reason").isNull())
         .select("entity", "columns", F.posexplode("fields").alias("position", "value"))
         .where(value != "")
         .withColumn("feature", F.explode(features))

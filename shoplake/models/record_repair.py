@@ -20,11 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions import csv
-from shoplake.functions.values import computed_once, or_zero, value_shape
+from shoplake.functions.values import computed_once, let, lists_by_name, or_zero, value_shape
 from shoplake.layout import DAY, FREE_TEXT_ENTITIES, RECORD_KEYS, TENANT
 from shoplake.operators.backups import greatest_per_key
 from shoplake.operators.joins import lookup
-from shoplake.operators.records import csv_records, record_fault
+from shoplake.operators.records import checked_records
 from shoplake.operators.uploads import current_files
 from shoplake.scratch import materialize
 from shoplake.sources.tables import read_entities, read_uploads
@@ -46,12 +46,7 @@ def repair_records(uploads: DataFrame, entities: Collection[str]) -> DataFrame:
     repeat the header are no records and get no row.
     """
     files = materialize(current_files(uploads, entities).drop("upload_id", "uploaded_at"))
-    is_free_text = F.col("entity").isin(*FREE_TEXT_ENTITIES)
-    records = (
-        csv_records(files.where(~is_free_text))
-        .unionByName(csv_records(files.where(is_free_text), multiline=True))
-        .withColumn("reason", record_fault())
-    )
+    records = checked_records(files, FREE_TEXT_ENTITIES)
     intact = records.where(F.col("reason").isNull())
     is_ragged = F.col("reason").isin("too_few_fields", "too_many_fields")
     suspects = materialize(records.where(is_ragged | F.col("line").contains("\n")))
@@ -111,13 +106,9 @@ def _value_of(values: str, columns: str, name: Column) -> Column:
 
 def _record_key(values: str) -> Column:
     """The values that identify a record within its backup; null if any is missing."""
-    key_names = F.map_from_arrays(
-        F.lit(list(RECORD_KEYS)), F.lit([list(names) for names in RECORD_KEYS.values()])
-    )
-    parts = F.transform(
-        F.try_element_at(key_names, "entity"), lambda name: _value_of(values, "columns", name)
-    )
-    return csv.let(parts, lambda key: F.when(F.forall(key, lambda part: part != ""), key))
+    key_names = F.try_element_at(lists_by_name(RECORD_KEYS), "entity")
+    parts = F.transform(key_names, lambda name: _value_of(values, "columns", name))
+    return let(parts, lambda key: F.when(F.forall(key, lambda part: part != ""), key))
 
 
 def _shapes(records: DataFrame, values: str, *keep: str) -> DataFrame:

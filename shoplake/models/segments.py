@@ -12,7 +12,7 @@ from shoplake.functions.values import MONEY, as_date, as_number
 from shoplake.layout import DAY
 from shoplake.operators.backups import current_rows, readable
 from shoplake.scratch import materialize
-from shoplake.session import side_by_side
+from shoplake.session import run_concurrently
 from shoplake.sources.tables import read_silver
 
 MEASURES = ("recency_days", "bill_count", "spend")
@@ -51,7 +51,7 @@ def segment_customers(bills: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         for log, (mean, spread) in zip(logs, scales)
     ]
     points = habits.withColumn("features", array_to_vector(F.array(*standardized)))
-    fits = side_by_side(
+    fits = run_concurrently(
         bills.sparkSession,
         lambda seed: KMeans(k=segments, seed=seed, tol=TOLERANCE).fit(points),
         SEEDS,

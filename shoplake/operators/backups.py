@@ -34,14 +34,25 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str] = (
     return rows.groupBy(*keys).agg(greatest.alias("_row")).select(*keys, "_row.*")
 
 
+def backup_selector(backups: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows of the listed `backups`, given by tenant and day.
+
+    Unless the list is too long to broadcast, the rows aren't shuffled, and of a partitioned
+    table only the listed folders are read.
+    """
+    # Spark prunes partitions by a join only if the other side has a filter; this one keeps all.
+    listed = broadcast_if_small(backups.select(*BACKUP).where(F.length(TENANT) >= 0))
+    return lambda rows: lookup(rows, listed, BACKUP, "left_semi")
+
+
 def latest_days(rows: DataFrame) -> DataFrame:
     """Each tenant with the day of its latest backup."""
-    return broadcast_if_small(rows.groupBy(TENANT).agg(F.max(DAY).alias(DAY)))
+    return rows.groupBy(TENANT).agg(F.max(DAY).alias(DAY))
 
 
 def latest_backup(rows: DataFrame) -> DataFrame:
     """The rows of each tenant's latest backup."""
-    return lookup(rows, latest_days(rows), BACKUP, "left_semi")
+    return backup_selector(latest_days(rows))(rows)
 
 
 def one_row_per_id(backup: DataFrame, id_column: str) -> DataFrame:

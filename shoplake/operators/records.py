@@ -1,102 +1,102 @@
 """From whole CSV files, one per row in the column `content`, to lines, records and columns.
 
-Nothing here shuffles: a file's header travels with its records.
+Nothing here shuffles: a file's header travels with its records. The argument `multiline` names
+the entities whose quoted fields may hold line breaks; it needs the column `entity`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions import csv
-from shoplake.functions.values import computed_once
+from shoplake.functions.values import computed_once, quoted
 
 
-def describe_files(files: DataFrame, multiline: bool = False) -> DataFrame:
+def describe_files(files: DataFrame, multiline: Collection[str] = ()) -> DataFrame:
     """Replace `content` by `columns` (null without a header) and `record_count`."""
-    lines = F.col("content")
     return (
-        files.withColumn("content", csv.filled_lines(F.col("content"), multiline))
+        files.withColumn("lines", F.filter(_lines(multiline), csv.is_filled))
         .withColumns(
             {
-                "columns": csv.column_names(F.get(lines, 0)),
-                "record_count": F.greatest(F.size(lines) - 1, F.lit(0)).cast("bigint"),
+                "columns": csv.column_names(F.get("lines", 0)),
+                "record_count": F.greatest(F.size("lines") - 1, F.lit(0)).cast("bigint"),
             }
         )
-        .drop("content")
+        .drop("content", "lines")
     )
 
 
-def describe_entities(files: DataFrame, multiline_entities: Sequence[str]) -> DataFrame:
-    """`describe_files` for files of several entities, of which some have multi-line records."""
-    if not multiline_entities:
-        return describe_files(files)
-    is_multiline = F.col("entity").isin(*multiline_entities)
-    return describe_files(files.where(~is_multiline)).unionByName(
-        describe_files(files.where(is_multiline), multiline=True)
-    )
-
-
-def csv_records(files: DataFrame, multiline: bool = False) -> DataFrame:
-    """Replace `content` by one row per record: `header`, `columns`, `line_no`, `line`, `fields`.
+def csv_lines(files: DataFrame, multiline: Collection[str] = (), **per_file: Column) -> DataFrame:
+    """Replace `content` by one row per record, with `header`, `columns`, `line_no` and `line`.
 
-    `line_no` counts from 1 and includes the header and blank lines.
+    `line_no` counts from 1 and includes the header and blank lines. The further columns
+    `per_file` may use `columns`, and are computed once for each file instead of each record.
     """
-    lines = explode_lines(read_headers(files, multiline))
-    return lines.withColumn("fields", computed_once(csv.split_fields(F.col("line"))))
-
-
-def read_headers(files: DataFrame, multiline: bool = False) -> DataFrame:
-    """Replace `content` by its `lines`, the `header`, its line `header_no` and its `columns`."""
-    header = F.col("header")
     return (
-        files.withColumn("lines", csv.split_lines(F.col("content"), multiline))
-        .drop("content")
-        .withColumn("header", F.get(F.filter("lines", csv.is_filled), 0))
-        .withColumns(
-            {"header_no": F.array_position("lines", header), "columns": csv.column_names(header)}
-        )
+        files.withColumn("lines", _lines(multiline))
+        .withColumn("header_no", csv.header_line_no(F.col("lines")))
+        .withColumn("header", F.get("lines", F.col("header_no") - 1))
+        .withColumn("columns", csv.column_names(F.col("header")))
+        .withColumns(per_file)
+        # The outer variant keeps Spark from splitting each file again just to test for emptiness.
+        .select("*", F.posexplode_outer("lines").alias("line_no", "line"))
+        .withColumn("line_no", F.col("line_no").cast("bigint") + 1)
+        .where((F.col("line_no") > F.col("header_no")) & csv.is_filled(F.col("line")))
+        .drop("content", "lines", "header_no")
     )
 
 
-def explode_lines(headed: DataFrame) -> DataFrame:
-    """One row per filled line after the header, for the output of `read_headers`."""
-    # The outer variant keeps Spark from splitting each file again just to test for emptiness.
-    return (
-        headed.select("*", F.posexplode_outer("lines").alias("line_no", "line"))
-        .where((F.col("line_no") >= F.col("header_no")) & csv.is_filled(F.col("line")))
-        .drop("lines", "header_no")
-        .withColumn("line_no", F.col("line_no").cast("bigint") + 1)
-    )
+def csv_records(files: DataFrame, multiline: Collection[str] = (), **per_file: Column) -> DataFrame:
+    """`csv_lines`, with each line's `fields` added."""
+    lines = csv_lines(files, multiline, **per_file)
+    return lines.withColumn("fields", csv.split_fields(F.col("line")))
 
 
-def record_fault() -> Column:
-    """Why a record of `csv_records` doesn't fit its header; null if it does."""
+def checked_records(files: DataFrame, multiline: Collection[str] = ()) -> DataFrame:
+    """`csv_records`, with the `reason` why a record doesn't fit its header; null if it does."""
     found, expected = F.size("fields"), F.size("columns")
-    return (
+    reason = (
         F.when(F.col("line") == F.col("header"), "repeated_header")
         .when(found < expected, "too_few_fields")
         .when(found > expected, "too_many_fields")
     )
+    return csv_records(files, multiline).withColumn("reason", computed_once(reason))
 
 
-def named_columns(
-    headed: DataFrame, names: Sequence[str], tags: Sequence[Column | str] = ()
-) -> DataFrame:
-    """Unite the files of `read_headers` by column name: the fields `names`, then the `tags`.
+def field_positions(names: Sequence[str] | Column, columns: Column | str = "columns") -> Column:
+    """Where each of `names` stands in a file's `columns`; -1 if it is absent.
+
+    Pass this to `csv_records` as `positions`, and then select `named_fields`.
+    """
+    wanted = names if isinstance(names, Column) else F.lit(list(names))
+    return F.transform(wanted, lambda name: (F.array_position(columns, name) - 1).cast("int"))
+
+
+def named_fields(names: Sequence[str]) -> list[Column]:
+    """A record's fields at the file's `positions`, as the columns `names`.
 
     A value is null if its field is empty, its record is short or its file lacks the column.
-    Names are looked up once per file, not once per record.
     """
-    positions = F.transform(
-        F.lit(list(names)).cast("array<string>"),
-        lambda name: (F.array_position("columns", name) - 1).cast("int"),
-    )
-    values = [
-        F.expr(f"nullif(get(fields, positions[{index}]), '')").alias(name)
+    return [
+        F.expr(f"nullif(get(fields, positions[{index}]), '') AS {quoted(name)}")
         for index, name in enumerate(names)
     ]
-    lines = explode_lines(headed.withColumn("positions", positions))
-    return lines.withColumn("fields", csv.split_fields(F.col("line"))).select(*values, *tags)
+
+
+def read_columns(
+    files: DataFrame, names: Sequence[str], keep: Sequence[str], multiline: Collection[str] = ()
+) -> DataFrame:
+    """Unite files of any layouts by column name: their columns `keep`, then the fields `names`."""
+    records = csv_records(files, multiline, positions=field_positions(names))
+    return records.select(*keep, *named_fields(names))
+
+
+def _lines(multiline: Collection[str]) -> Column:
+    lines = csv.split_lines(F.col("content"))
+    if not multiline:
+        return lines
+    whole_records = csv.split_lines(F.col("content"), multiline=True)
+    return F.when(F.col("entity").isin(*multiline), whole_records).otherwise(lines)

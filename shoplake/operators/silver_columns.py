@@ -1,0 +1,91 @@
+"""Turning the CSV records of several entities, in any layouts, into silver rows."""
+
+from __future__ import annotations
+
+from collections import Counter
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shoplake.functions.values import let, lists_by_name
+from shoplake.layout import BACKUP, RENAMED_TENANT_COLUMN, SILVER_TAGS, TENANT
+from shoplake.operators.records import field_positions, named_fields
+
+# Far more than real tables have: so many names mean that records were taken for headers.
+MAX_COLUMNS = 20_000
+
+
+@dataclass(frozen=True)
+class SilverColumns:
+    """The CSV columns that each entity's silver rows need, so that no shop's column is lost."""
+
+    names: dict[str, list[str]]
+
+    @classmethod
+    def of(cls, files: DataFrame) -> SilverColumns:
+        """All columns of the files that are given by their `entity` and `columns`."""
+        return cls(column_names_by(files, F.col("entity")))
+
+    def positions(self) -> Column:
+        """The per-file column `positions` with which the records must be read."""
+        wanted = F.try_element_at(lists_by_name(self.names), "entity")
+        return let(stored_names(F.col("columns")), lambda own: field_positions(wanted, own))
+
+    def table_columns(self, entity: str) -> dict[str, str]:
+        """Each CSV column's name in the table.
+
+        Spark ignores case in all scripts, so of names such as `é` and `É` the second is numbered.
+        """
+        seen: Counter[str] = Counter()
+        renamed = {}
+        for name in self.names[entity]:
+            seen[name.lower()] += 1
+            renamed[name] = name if seen[name.lower()] == 1 else f"{name}_{seen[name.lower()]}"
+        return renamed
+
+    def rows(self, records: DataFrame, entity: str, keep: Sequence[str] = ()) -> DataFrame:
+        """One entity's records as its CSV columns, followed by the tags and the columns `keep`."""
+        values = named_fields(list(self.table_columns(entity).values()))
+        return records.where(F.col("entity") == entity).select(
+            *values, F.col(TENANT).alias("retailer_id"), *BACKUP, *keep
+        )
+
+
+def column_names_by(files: DataFrame, group: Column) -> dict[str, list[str]]:
+    """The distinct column names in each group of files, in their usual order, without the tags.
+
+    Raises:
+        ValueError: If there are more than `MAX_COLUMNS`. This bounds what is collected.
+    """
+    names = (
+        files.select(group.alias("group"), F.posexplode_outer(stored_names(F.col("columns"))))
+        .groupBy("group", F.col("col").alias("name"))
+        .agg(F.avg("pos").alias("position"))
+        .orderBy("position", "name")
+        .take(MAX_COLUMNS + 1)
+    )
+    if len(names) > MAX_COLUMNS:
+        raise ValueError(f"The headers hold more than {MAX_COLUMNS} different column names")
+    groups: dict[str, list[str]] = {row.group: [] for row in names}
+    for row in names:
+        if row.name not in SILVER_TAGS:
+            groups[row.group].append(row.name)
+    return groups
+
+
+def stored_names(columns: Column) -> Column:
+    """A file's column names as silver stores them. A name that would clash gets its position."""
+
+    def number_repeats(names: Column) -> Column:
+        def unique(name: Column, position: Column) -> Column:
+            is_first = F.array_position(names, name) > position
+            return F.when(is_first, name).otherwise(F.concat_ws("_", name, position))
+
+        return F.transform(names, unique)
+
+    renamed = F.transform(
+        columns, lambda name: F.when(name == TENANT, RENAMED_TENANT_COLUMN).otherwise(name)
+    )
+    return let(renamed, number_repeats)

@@ -26,32 +26,22 @@ from shoplake.layout import (
 )
 from shoplake.operators.backups import cells, own_columns, rows_per_backup
 from shoplake.operators.joins import stack
-from shoplake.operators.records import named_columns, read_headers
+from shoplake.operators.records import read_columns
 from shoplake.operators.uploads import current_files
 from shoplake.plans.customer_master import MASTER_VALUES, customer_master, master_changes
-from shoplake.plans.gold import (
-    catalog_partitions,
-    publish_gold,
-    register_gold,
-    tenant_extract,
-    with_global_keys,
-)
+from shoplake.plans.file_audit import read_file_audit
+from shoplake.plans.gold import publish_gold, register_gold, tenant_extract, with_global_keys
 from shoplake.plans.landing import land_inbox, read_landed, read_quarantine
 from shoplake.plans.retention import expire_backups
 from shoplake.plans.run_log import Run
 from shoplake.plans.sandbox import sandbox_bronze, sandbox_inbox, sandbox_lake
-from shoplake.plans.silver import (
-    SilverLoad,
-    import_silver,
-    load_silver,
-    read_file_audit,
-    read_silver_zone,
-)
+from shoplake.plans.silver import OwnColumnsWriter, import_silver, load_silver, read_silver_zone
 from shoplake.plans.snapshots import publish_snapshots
 from shoplake.plans.stages import run_stages
 from shoplake.scratch import Scratch
-from shoplake.session import side_by_side
-from shoplake.sources.partitioned import by_backup, write_gold_folders
+from shoplake.session import run_concurrently
+from shoplake.sources.catalog import catalog_partitions
+from shoplake.sources.partitioned import by_backup, overwrite
 from shoplake.sources.tables import read_entities, read_silver, read_silver_tables, read_uploads
 
 GLOBAL_KEYS = tuple(f"global_{name}" for name in KEYED_IDS)
@@ -81,7 +71,7 @@ def archive_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all known entities into silver; one row per stored backup, with its fill."""
-    lake = sandbox_bronze(spark, data_dir, entities=tuple(read_entities(spark, data_dir)))
+    lake = sandbox_bronze(spark, data_dir)
     with Run(spark, lake) as run:
         load_silver(run)
     return backup_fill(read_silver_zone(spark, lake))
@@ -89,9 +79,9 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_merged_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each backup with only its own columns; one row per column of the merged tables."""
-    lake = sandbox_bronze(spark, data_dir, entities=tuple(read_entities(spark, data_dir)))
+    lake = sandbox_bronze(spark, data_dir)
     with Run(spark, lake) as run:
-        SilverLoad(run, own_columns_only=True).execute()
+        load_silver(run, OwnColumnsWriter)
     tables = {entity: cells(rows, BACKUP) for entity, rows in read_silver_zone(spark, lake).items()}
     is_filled = F.col("filled_count") > 0
     return (
@@ -115,7 +105,7 @@ def silver_merged_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the curated tables in the default gold database; the keys of every gold row."""
     lake = sandbox_lake(spark, gold_database=Lake.gold_database)
-    import_silver(lake, read_silver_tables(spark, data_dir))
+    import_silver(spark, lake, read_silver_tables(spark, data_dir))
     run_stages(spark, lake, stages=["gold"])
     return _gold_keys(spark, lake)
 
@@ -134,9 +124,9 @@ def gold_partition_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def write_folders(table: str) -> None:
         rows = by_backup(read_silver(spark, data_dir, table))
-        write_gold_folders(with_global_keys(rows), lake.gold(table))
+        overwrite(with_global_keys(rows), lake.gold(table), GOLD_PARTITIONS)
 
-    side_by_side(spark, write_folders, lake.curated)
+    run_concurrently(spark, write_folders, lake.curated)
     with Run(spark, lake) as run:
         register_gold(run)
     names = {table: lake.gold_table(table) for table in lake.curated}
@@ -155,7 +145,7 @@ def gold_tenant_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_silver(spark, data_dir, "bill_items")
     lake = sandbox_lake(spark, curated=("bill_items",))
     with Run(spark, lake) as run:
-        publish_gold(run, lambda _: by_backup(lines))
+        publish_gold(run, {"bill_items": lines})
     gold = spark.table(lake.gold_table("bill_items"))
     largest = (
         lines.groupBy(TENANT)
@@ -173,7 +163,7 @@ def gold_to_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish gold, then the snapshots; one row per snapshot partition."""
     lake = sandbox_lake(spark)
     with Run(spark, lake) as run:
-        publish_gold(run, lambda table: by_backup(read_silver(spark, data_dir, table)))
+        publish_gold(run, read_silver_tables(spark, data_dir))
         publish_snapshots(run)
 
     def key_and_width(table: str, rows: DataFrame) -> list[Column]:
@@ -218,7 +208,7 @@ def lake_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploads on top of the existing silver and republish; what became of each backup."""
     lake = sandbox_bronze(spark, data_dir, entities=CURATED)
     silver = read_silver_tables(spark, data_dir)
-    import_silver(lake, silver)
+    import_silver(spark, lake, silver)
     run_stages(spark, lake, stages=["silver", "gold", "snapshot"])
 
     key = ["table_name", *GOLD_PARTITIONS]
@@ -248,8 +238,8 @@ def customer_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the customer master from silver, merge the uploaded files in, and return it."""
     master = customer_master(spark, sandbox_lake(spark))
     master.merge(master_changes(read_silver(spark, data_dir, "customers"), "silver"))
-    files = read_headers(current_files(read_uploads(spark, data_dir), ["customers"]))
-    uploaded = named_columns(files, ["customer_id", *MASTER_VALUES], BACKUP)
+    files = current_files(read_uploads(spark, data_dir), ["customers"])
+    uploaded = read_columns(files, ["customer_id", *MASTER_VALUES], BACKUP)
     master.merge(master_changes(uploaded, "bronze"))
     return master.read()
 
@@ -258,7 +248,7 @@ def silver_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expire old backups from a copy of silver; each backup's rows before and after."""
     copy = Scratch(spark, "lake")
     lake = Lake(copy.path, entities=CURATED)
-    import_silver(lake, read_silver_tables(spark, data_dir))
+    import_silver(spark, lake, read_silver_tables(spark, data_dir))
     decisions = expire_backups(spark, copy, lake.entities)
     remaining = rows_per_backup(read_silver_zone(spark, lake))
     key = ["table_name", *BACKUP]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.layout import Lake
 from shoplake.scratch import unique_name
-from shoplake.session import job_settings, side_by_side
+from shoplake.session import job_settings, run_concurrently
 from shoplake.sources.folders import Folder
 from shoplake.sources.partitioned import read_or_empty
 
@@ -78,7 +78,7 @@ class Run:
     def each_table(self, stage: str, tables: Iterable[str], work: TableWork) -> None:
         """Do `work` for all tables, recording each as it ends."""
         with job_settings(self.spark):
-            self.steps += side_by_side(
+            self.steps += run_concurrently(
                 self.spark,
                 lambda table: self._attempt(stage, table, work),
                 tables,

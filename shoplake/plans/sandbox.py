@@ -1,20 +1,25 @@
-"""A private lake, in which jobs can run on exported tables without touching a live one."""
+"""A private lake, in which jobs can run on exported tables without touching a live one.
+
+Sandboxes lie in the shared checkpoint folder and stay there, so that a trial can be inspected.
+"""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 
 from shoplake.layout import Lake
+from shoplake.operators.uploads import well_formed
 from shoplake.scratch import Scratch
 from shoplake.sources.archives import Inbox
 from shoplake.sources.bronze import restore_bronze
-from shoplake.sources.tables import read_archives, read_uploads
+from shoplake.sources.tables import read_archives, read_entities, read_uploads
 
 
 def sandbox_lake(spark: SparkSession, **settings: object) -> Lake:
-    """An empty lake in the shared checkpoint folder, with databases of its own."""
+    """An empty lake with databases of its own; `settings` are those of `Lake`."""
     suffix = uuid.uuid4().hex[:12]
     databases = {
         "gold_database": f"{Lake.gold_database}_{suffix}",
@@ -30,8 +35,18 @@ def sandbox_inbox(spark: SparkSession, data_dir: str) -> Inbox:
     return inbox
 
 
-def sandbox_bronze(spark: SparkSession, data_dir: str, **settings: object) -> Lake:
-    """A sandbox lake whose bronze zone is rebuilt from the exported upload log."""
-    lake = sandbox_lake(spark, **settings)
-    restore_bronze(read_uploads(spark, data_dir), lake)
+def sandbox_bronze(
+    spark: SparkSession, data_dir: str, entities: Collection[str] | None = None, **settings: object
+) -> Lake:
+    """A sandbox lake whose bronze zone is rebuilt from the exported upload log.
+
+    It holds the files of the given `entities`, or by default every file, stray ones too.
+    """
+    uploads = read_uploads(spark, data_dir)
+    if entities is None:
+        entities = read_entities(spark, data_dir)
+    else:
+        uploads = well_formed(uploads, entities)
+    lake = sandbox_lake(spark, entities=tuple(entities), **settings)
+    restore_bronze(uploads, lake)
     return lake

@@ -10,7 +10,7 @@ from shoplake.functions.values import or_zero
 from shoplake.layout import BACKUP, DAY, TENANT
 from shoplake.operators.joins import lookup
 from shoplake.operators.members import accepted, route_members, winning_members
-from shoplake.operators.records import explode_lines, read_headers
+from shoplake.operators.records import csv_lines
 from shoplake.operators.uploads import latest_uploads, with_size
 from shoplake.scratch import materialize
 from shoplake.sources.archives import archive_members
@@ -28,7 +28,7 @@ def member_routes(archives: DataFrame) -> DataFrame:
 def member_lines(archives: DataFrame) -> DataFrame:
     """The record lines of all accepted members, superseded ones too, each with its header."""
     members = accepted(route_members(archive_members(archives, with_text=True)))
-    lines = explode_lines(read_headers(members))
+    lines = csv_lines(members)
     return lines.select("archive_id", "member", "line_no", "header", "line")
 
 

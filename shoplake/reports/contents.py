@@ -11,17 +11,19 @@ from shoplake.layout import (
     BACKUP,
     BILL_VALUES,
     DAY,
+    FILE_KEY,
     FREE_TEXT_ENTITIES,
     RENAMED_TENANT_COLUMN,
     TENANT,
     main_id,
 )
+from shoplake.operators.joins import lookup
 from shoplake.operators.records import (
-    csv_records,
+    checked_records,
     describe_files,
-    named_columns,
-    read_headers,
-    record_fault,
+    field_positions,
+    named_fields,
+    read_columns,
 )
 from shoplake.operators.uploads import current_files, latest_uploads, well_formed
 from shoplake.plans.sandbox import sandbox_bronze, sandbox_lake
@@ -44,8 +46,8 @@ CUSTOMER_COLUMNS = (
 def scan_bills(bronze: BronzeScan) -> DataFrame:
     """All tenants' bills as one table of strings, tagged with tenant and day."""
     columns = ["bill_id", *BILL_VALUES, "counter"]
-    bills = named_columns(bronze.read("bills"), columns, [F.col(TENANT).alias("retailer_id"), DAY])
-    return bills.select("retailer_id", DAY, *columns)
+    records = bronze.records(positions=field_positions(columns)).where(F.col("entity") == "bills")
+    return records.select(F.col(TENANT).alias("retailer_id"), DAY, *named_fields(columns))
 
 
 def scan_customers(bronze: BronzeScan) -> DataFrame:
@@ -60,23 +62,21 @@ def scan_customers(bronze: BronzeScan) -> DataFrame:
         return F.when(value != "", F.concat(column["name"], F.lit("="), value))
 
     other_values = F.nullif(F.array_join(F.transform("others", pair), "|"), F.lit(""))
-    customers = named_columns(
-        bronze.read("customers").withColumn("others", others),
-        CUSTOMER_COLUMNS,
-        [other_values.alias("other_values"), F.col(TENANT).alias("tenant"), DAY],
-    ).withColumnRenamed(TENANT, RENAMED_TENANT_COLUMN)
-    values = customers.drop("tenant", DAY).columns
-    return customers.select(F.col("tenant").alias(TENANT), DAY, *values)
+    stored = [RENAMED_TENANT_COLUMN if name == TENANT else name for name in CUSTOMER_COLUMNS]
+    return (
+        bronze.records(positions=field_positions(CUSTOMER_COLUMNS), others=others)
+        .where(F.col("entity") == "customers")
+        .select(*BACKUP, *named_fields(stored), other_values.alias("other_values"))
+    )
 
 
 def scan_free_text(uploads: DataFrame) -> DataFrame:
     """Messages and news, with quoted line breaks kept inside their text."""
-    files = read_headers(current_files(uploads, FREE_TEXT_ENTITIES), multiline=True)
+    files = current_files(uploads, FREE_TEXT_ENTITIES)
     ids = {entity: main_id(entity) for entity in FREE_TEXT_ENTITIES}
     own_id = [F.when(F.col("entity") == entity, F.col(name)) for entity, name in ids.items()]
-    return named_columns(files, [*ids.values(), "text"], ["entity", *BACKUP]).select(
-        "entity",
-        *BACKUP,
+    return read_columns(files, [*ids.values(), "text"], FILE_KEY, FREE_TEXT_ENTITIES).select(
+        *FILE_KEY,
         F.coalesce(*own_id).alias("record_id"),
         "text",
         (F.regexp_count("text", F.lit("\n")) + 1).alias("line_count"),
@@ -85,10 +85,10 @@ def scan_free_text(uploads: DataFrame) -> DataFrame:
 
 def ragged_lines(uploads: DataFrame, entities: Collection[str]) -> DataFrame:
     """Lines that the silver load would pad, cut, or take for data though they are a header."""
-    lines = csv_records(current_files(uploads, entities)).select(
+    lines = checked_records(current_files(uploads, entities)).select(
         "path",
         "line_no",
-        record_fault().alias("reason"),
+        "reason",
         F.size("columns").alias("expected_fields"),
         F.size("fields").alias("found_fields"),
         "line",
@@ -104,8 +104,7 @@ def current_headers(uploads: DataFrame, entities: Collection[str]) -> DataFrame:
 
 def shapes_in_use(headers: DataFrame) -> DataFrame:
     """Each entity's different lists of columns, and how widespread each is."""
-    by_spread = Window.partitionBy("entity").orderBy(F.desc("file_count"), "shape")
-    return (
+    shapes = (
         headers.groupBy("entity", F.array_join("columns", ",").alias("shape"))
         .agg(
             F.count("*").alias("file_count"),
@@ -114,7 +113,13 @@ def shapes_in_use(headers: DataFrame) -> DataFrame:
             F.min(DAY).alias("first_date"),
             F.max(DAY).alias("last_date"),
         )
-        .withColumn("is_most_common", F.row_number().over(by_spread) == 1)
+    )
+    by_spread = F.struct(-F.col("file_count"), "shape")
+    commonest = shapes.groupBy("entity").agg(F.min_by("shape", by_spread).alias("commonest"))
+    return (
+        lookup(shapes, commonest, ["entity"])
+        .withColumn("is_most_common", F.col("shape") == F.col("commonest"))
+        .drop("commonest")
     )
 
 
@@ -145,12 +150,12 @@ def header_changes(headers: DataFrame) -> DataFrame:
 
 def bills_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all bills files, read from a bronze tree."""
-    return scan_bills(BronzeScan(spark, sandbox_bronze(spark, data_dir)))
+    return scan_bills(BronzeScan(spark, sandbox_bronze(spark, data_dir, ["bills"])))
 
 
 def customers_header_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all customers files, united by column name, read from a bronze tree."""
-    return scan_customers(BronzeScan(spark, sandbox_bronze(spark, data_dir)))
+    return scan_customers(BronzeScan(spark, sandbox_bronze(spark, data_dir, ["customers"])))
 
 
 def free_text_multiline_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Working space in the cluster's shared checkpoint folder.
 
-Everything kept here outlives any executor. It is also the only place where the library deletes:
-a `Scratch` can remove nothing but the folder that it created itself.
+Everything kept here outlives any executor. A `Scratch` can remove nothing but the folder that it
+created itself.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from shoplake.local_disk import is_local, local_disk_settings
+from shoplake.session import is_local, job_settings
 from shoplake.sources import files
 from shoplake.sources.folders import Folder
 
@@ -41,7 +42,10 @@ def _local_folder() -> str:
 
 
 class Scratch:
-    """A new, uniquely named folder that belongs to this run."""
+    """A new, uniquely named folder that belongs to this run.
+
+    In a `with` block it is removed at the end. Otherwise it stays until `remove` is called.
+    """
 
     def __init__(self, spark: SparkSession, purpose: str):
         self._spark = spark
@@ -49,16 +53,24 @@ class Scratch:
         self._folder.create()
         self.path = self._folder.uri
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.remove()
+
+    def store(self, rows: DataFrame, *partitions: str) -> DataFrame:
         """Compute `rows` once into a table here, and return that table, free of lineage."""
         path = f"{self.path}/{uuid.uuid4().hex}"
-        rows.write.options(**local_disk_settings(self._spark)).parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        with job_settings(self._spark):
+            rows.write.partitionBy(*partitions).parquet(path)
+            return self._spark.read.schema(rows.schema).parquet(path)
 
     def store_counted(self, rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
         """`store`, together with the number of rows, or of those that meet a condition."""
-        stored = self.store(rows)
-        return stored, (stored if where is None else stored.where(where)).count()
+        seen = Observation()
+        count = F.count("*") if where is None else F.count_if(where)
+        return self.store(rows.observe(seen, count.alias("rows"))), seen.get["rows"]
 
     def remove_subfolders(self, subfolders: DataFrame) -> None:
         """Remove, on the executors, the folders in the column `path`, relative to this one."""

@@ -12,8 +12,6 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from shoplake.local_disk import local_disk_settings
-
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -28,6 +26,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A run compiles one plan per entity and stage, more than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams run in copies of the session, and would each compile the same code again.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 JOB_SETTINGS = {
@@ -40,6 +40,13 @@ JOB_SETTINGS = {
     "spark.sql.hive.gatherFastStats": "false",
 }
 
+# On a local disk, Hadoop by default puts a checksum file beside each file. Parquet pages carry
+# their own checksums, and with one file per shop and day the second files are costly.
+LOCAL_DISK_SETTINGS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 _settings_lock = threading.Lock()
 _open_scopes: Counter[tuple[SparkSession, str]] = Counter()
 _values_before: dict[tuple[SparkSession, str], str | None] = {}
@@ -55,23 +62,37 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def task_slots(spark: SparkSession) -> int:
-    """How many tasks the cluster can run at once."""
-    return spark.sparkContext.defaultParallelism
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks to use for work whose cost Spark cannot tell from the size of its rows.
+
+    A cluster that allocates executors on demand reports few cores at first, so there the
+    configured number of shuffle partitions is the minimum.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def job_settings(spark: SparkSession) -> AbstractContextManager[None]:
     """Apply what the lake jobs need to any session, for the length of a `with` block."""
     # By default Spark starts one listing task for every single folder.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(spark))}
-    return scoped_settings(spark, JOB_SETTINGS | listing | local_disk_settings(spark))
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark))}
+    disk = LOCAL_DISK_SETTINGS if is_local(spark) else {}
+    return scoped_settings(spark, JOB_SETTINGS | listing | disk)
 
 
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings, and put the session's own values back afterwards.
 
-    Scopes may nest and overlap across threads; the last one that uses a key restores it.
+    Scopes may nest and overlap across threads. The first one that uses a key sets it, and the
+    last one restores it.
     """
     with _settings_lock:
         for key, value in settings.items():
@@ -97,7 +118,7 @@ def _restore(spark: SparkSession, key: str, value: str | None) -> None:
         spark.conf.set(key, value)
 
 
-def side_by_side(
+def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:
     """Submit the Spark jobs of several tables together, so that small ones fill idle slots."""

@@ -2,47 +2,63 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from functools import cached_property
+from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions import csv
 from shoplake.functions.paths import CSV_ENDING
-from shoplake.layout import BACKUP, RAW_PREFIX, Lake
-from shoplake.operators.joins import broadcast_if_small, lookup, union_all
-from shoplake.operators.records import describe_files, read_headers
+from shoplake.layout import BACKUP, BRONZE_PREFIX, FILE_KEY, RAW_PREFIX, Lake
+from shoplake.operators.joins import broadcast_if_small, lookup
+from shoplake.operators.records import csv_records, describe_files
 from shoplake.operators.uploads import latest_uploads, well_formed
+from shoplake.scratch import materialize
 from shoplake.session import job_settings
 from shoplake.sources import files
 from shoplake.sources.folders import Folder
 
-FILE_KEY = ("entity", *BACKUP)
-# Files up to this size are read whole by one task; larger ones are split among many.
-WHOLE_FILE_BYTES = 32 << 20
-
 
 def restore_bronze(uploads: DataFrame, lake: Lake) -> int:
     """Rebuild the bronze zone from its upload log, and return the number of files."""
-    root = Folder(uploads.sparkSession, lake.root).uri
-    return files.write_files(latest_uploads(uploads), root)
+    in_zone = uploads.where(F.col("path").startswith(f"{BRONZE_PREFIX}/"))
+    with job_settings(uploads.sparkSession):
+        return files.write_files(latest_uploads(in_zone), lake.root)
 
 
 def list_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
     """Every file in the tree, empty and stray ones too, by its path from the lake's root."""
-    listing = files.list_files(spark, Folder(spark, lake.path(RAW_PREFIX)).uri)
+    listing = files.list_files(spark, lake.path(RAW_PREFIX))
     return listing.withColumn("path", F.concat(F.lit(f"{RAW_PREFIX}/"), "path"))
 
 
+def bronze_as_uploads(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The present tree in the form of an upload log, with one upload per file."""
+    folder = Folder(spark, lake.path(RAW_PREFIX))
+    with job_settings(spark):
+        stored = spark.read.load(folder.uri, "binaryFile", recursiveFileLookup=True)
+    filled = stored.select(
+        _lake_path(folder, "path"),
+        F.col("modificationTime").alias("uploaded_at"),
+        F.col("content").cast("string"),
+    )
+    empty = list_bronze(spark, lake).where("size_bytes = 0").selectExpr("path", "modified_at", "''")
+    return filled.union(empty).select(F.xxhash64("path").alias("upload_id"), "*")
+
+
 class BronzeScan:
-    """Reads the tree with one listing, however many entities are asked for.
+    """Reads the files of all the lake's entities, each under its own header.
+
+    Most files are read whole, so that the header travels with the records. Those beyond the
+    lake's `whole_file_bytes` are split among tasks by Spark's CSV reader, which gives their
+    fields by position; their headers are found beforehand and joined to the records.
+
+    A condition on `entity` prunes the list of files, so one scan serves all entities in turn.
 
     Args:
         only: If given, a table of the `entity`, tenant and day of the files to read.
         modified_since: If given, files older than this many epoch milliseconds aren't opened.
         skip_unreadable: Pass over files that storage fails to deliver, instead of failing.
-        whole_file_bytes: The size above which a file is split among tasks.
     """
 
     def __init__(
@@ -52,92 +68,93 @@ class BronzeScan:
         only: DataFrame | None = None,
         modified_since: int | None = None,
         skip_unreadable: bool = False,
-        whole_file_bytes: int = WHOLE_FILE_BYTES,
     ):
         self._spark = spark
         self._lake = lake
-        self._folder = Folder(spark, lake.path(RAW_PREFIX))
         self._only = only
-        self._modified_since = modified_since
         self._skip_unreadable = skip_unreadable
+        self._folder = Folder(spark, lake.path(RAW_PREFIX))
         self._folder.create()
-        self._whole = self._open("binaryFile")
+
+        is_wanted = _named(lake.entities)
+        if modified_since is not None:
+            is_wanted &= F.unix_millis("_metadata.file_modification_time") >= modified_since
         # Where records may span lines, only a reader that starts at the top can find their ends.
-        self._is_split = (F.col("_metadata.file_size") > whole_file_bytes) & ~_named(
-            lake.multiline_entities
+        is_whole = _named(lake.multiline_entities) | (
+            F.col("_metadata.file_size") <= lake.whole_file_bytes
         )
-        self._split_count = self._whole.where(self._is_split & _named(lake.entities)).count()
+        self._is_large = is_wanted & ~is_whole
+
+        stored = self._load(spark.read.format("binaryFile"))
+        self._whole_files = self._identify(stored.where(is_wanted & is_whole))
+        has_large_files = not stored.where(self._is_large).isEmpty()
+        self._large_files = materialize(self._describe_large_files()) if has_large_files else None
 
-    def describe(self, entities: Collection[str]) -> DataFrame:
+    def describe(self) -> DataFrame:
         """`columns` and `record_count` of each file that holds any bytes."""
-        multiline = set(entities) & set(self._lake.multiline_entities)
-        parts = [describe_files(self._contents(set(entities) - multiline))]
-        if multiline:
-            parts.append(describe_files(self._contents(multiline), multiline=True))
-        if self._split_count:
-            parts.append(self._split_headers(entities).drop("header_place"))
-        return union_all(parts)
-
-    def read(self, entity: str) -> DataFrame:
-        """One entity's lines under their files' `columns`, as `named_columns` takes them."""
-        multiline = entity in self._lake.multiline_entities
-        whole = read_headers(self._contents([entity]), multiline).drop("header")
-        if not self._split_count:
+        whole = describe_files(self._whole_files, self._lake.multiline_entities)
+        if self._large_files is None:
             return whole
-        headers = broadcast_if_small(self._split_headers([entity]), self._split_count)
-        split = (
-            lookup(self._split_lines([entity]), headers, FILE_KEY, "inner")
-            .where(F.col("place") > F.col("header_place"))
-            .select(*FILE_KEY, "columns", F.array("line").alias("lines"))
-            .withColumn("header_no", F.lit(0))
-        )
-        return whole.unionByName(split)
-
-    def _open(self, form: str) -> DataFrame:
-        reader = self._spark.read.format(form).options(
-            recursiveFileLookup=True,
-            ignoreCorruptFiles=self._skip_unreadable,
-            ignoreMissingFiles=self._skip_unreadable,
-        )
-        with job_settings(self._spark):
-            return reader.load(self._folder.uri)
-
-    @cached_property
-    def _text(self) -> DataFrame:
-        return self._open("text")
+        return whole.unionByName(self._large_files.select(*whole.columns))
 
-    def _contents(self, entities: Collection[str]) -> DataFrame:
-        content = F.make_valid_utf8(F.col("content").cast("string")).alias("content")
-        return self._pick(self._whole.where(~self._is_split), entities, [content])
+    def records(self, **per_file: Column) -> DataFrame:
+        """Each record's `entity`, tenant, day and `fields`; see `csv_lines` for `per_file`."""
+        columns = [*FILE_KEY, "fields", *per_file]
+        whole = csv_records(self._whole_files, self._lake.multiline_entities, **per_file)
+        if self._large_files is None:
+            return whole.select(*columns)
+        return whole.select(*columns).union(self._large_records(per_file).select(*columns))
 
-    def _split_lines(self, entities: Collection[str]) -> DataFrame:
+    def _describe_large_files(self) -> DataFrame:
         place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-        columns = [F.make_valid_utf8("value").alias("line"), place.alias("place")]
-        return self._pick(self._text.where(self._is_split), entities, columns)
-
-    def _split_headers(self, entities: Collection[str]) -> DataFrame:
-        place = F.when(csv.is_filled(F.col("line")), F.col("place"))
-        return (
-            self._split_lines(entities)
-            .groupBy(*FILE_KEY)
+        lines = self._load(self._spark.read.format("text")).where(self._is_large)
+        filled = F.when(csv.is_filled(F.col("value")), F.col("place"))
+        described = (
+            lines.select("_metadata.file_path", "value", place.alias("place"))
+            .groupBy("file_path")
             .agg(
-                F.min_by("line", place).alias("columns"),
-                F.min(place).alias("header_place"),
-                F.greatest(F.count(place) - 1, F.lit(0)).alias("record_count"),
+                csv.column_names(F.min_by("value", filled)).alias("columns"),
+                F.greatest(F.count(filled) - 1, F.lit(0)).alias("record_count"),
             )
-            .withColumn("columns", csv.column_names(F.col("columns")))
         )
+        return self._chosen(described.select("*", _lake_path(self._folder, "file_path")))
+
+    def _large_records(self, per_file: dict[str, Column]) -> DataFrame:
+        count, widest = self._large_files.select(F.count("*"), F.max(F.size("columns"))).first()
+        # One spare column that is never selected lets the reader pad short records cheaply.
+        *names, spare = (f"field_{number}" for number in range(max(widest or 1, 1) + 1))
+        schema = ", ".join(f"{name} string" for name in (*names, spare))
+        fields = F.array(*map(F.make_valid_utf8, names))
+        records = (
+            self._load(self._spark.read.format("csv").schema(schema).option("header", True))
+            .where(self._is_large)
+            .select(_entity(), "_metadata.file_path", fields.alias("fields"))
+        )
+        headers = broadcast_if_small(self._large_files.withColumns(per_file), count)
+        return lookup(records, headers, ["entity", "file_path"], "inner")
+
+    def _load(self, reader: DataFrameReader) -> DataFrame:
+        tolerant = self._skip_unreadable
+        reader = reader.options(ignoreCorruptFiles=tolerant, ignoreMissingFiles=tolerant)
+        with job_settings(self._spark):
+            return reader.load(self._folder.uri, recursiveFileLookup=True)
+
+    def _identify(self, stored: DataFrame) -> DataFrame:
+        content = F.col("content").cast("string")
+        named = stored.select(_lake_path(self._folder), _entity().alias("name"), content)
+        return self._chosen(named).select(F.col("name").alias("entity"), *BACKUP, "content")
+
+    def _chosen(self, candidates: DataFrame) -> DataFrame:
+        placed = well_formed(candidates)
+        return placed if self._only is None else placed.join(self._only, [*FILE_KEY], "left_semi")
+
+
+def _lake_path(tree: Folder, uri: str = "_metadata.file_path") -> Column:
+    return F.concat(F.lit(f"{RAW_PREFIX}/"), tree.relative(F.col(uri))).alias("path")
+
 
-    def _pick(
-        self, scan: DataFrame, entities: Collection[str], columns: Sequence[Column]
-    ) -> DataFrame:
-        """Conditions on `_metadata` prune the list of files, so the others are never opened."""
-        wanted = _named(entities)
-        if self._modified_since is not None:
-            wanted &= F.unix_millis("_metadata.file_modification_time") >= self._modified_since
-        path = F.concat(F.lit(f"{RAW_PREFIX}/"), self._folder.relative(F.col("_metadata.file_path")))
-        picked = well_formed(scan.where(wanted).select(path.alias("path"), *columns)).drop("path")
-        return picked if self._only is None else lookup(picked, self._only, FILE_KEY, "left_semi")
+def _entity() -> Column:
+    return F.substring_index("_metadata.file_name", CSV_ENDING, 1).alias("entity")
 
 
 def _named(entities: Collection[str]) -> Column:

@@ -1,6 +1,6 @@
 """Listing, writing and checking plain files on the executors.
 
-Every `root` is an absolute URI, and the column `path` is relative to it.
+The column `path` is always relative to the folder `root`.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shoplake.session import task_slots
+from shoplake.session import parallelism
 from shoplake.sources import task_io
+from shoplake.sources.folders import Folder
 
 cloudpickle.register_pickle_by_value(task_io)
 
@@ -34,7 +35,7 @@ def in_tasks(
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Use all slots for rows that are small themselves but each stand for work on storage."""
-    return rows.repartition(task_slots(rows.sparkSession), *keys)
+    return rows.repartition(parallelism(rows.sparkSession), *keys)
 
 
 def list_files(spark: SparkSession, root: str, shared_levels: int = 1) -> DataFrame:
@@ -43,24 +44,27 @@ def list_files(spark: SparkSession, root: str, shared_levels: int = 1) -> DataFr
     Spark's file sources leave out empty files, which an audit must tell from missing ones. The
     folders of the first `shared_levels` levels are dealt out to the executors level by level.
     """
+    list_folders = partial(task_io.list_folders, Folder(spark, root).uri)
     entries = spark.range(1, numPartitions=1).selectExpr("'' AS path", "true AS is_folder")
     for _ in range(shared_levels):
-        level = in_tasks(entries, partial(task_io.list_folders, root, False), LISTING_SCHEMA)
+        level = in_tasks(entries, partial(list_folders, recursive=False), LISTING_SCHEMA)
         entries = spread(level, "path")
-    walked = in_tasks(entries, partial(task_io.list_folders, root, True), LISTING_SCHEMA)
+    walked = in_tasks(entries, partial(list_folders, recursive=True), LISTING_SCHEMA)
     return walked.drop("is_folder")
 
 
 def write_files(files: DataFrame, root: str) -> int:
     """Store each `content` under its `path`, byte for byte, and return the number of files."""
+    write = partial(task_io.write_files, Folder(files.sparkSession, root).uri)
     contents = files.select("path", F.col("content").cast("binary"))
-    return in_tasks(contents, partial(task_io.write_files, root), "path string").count()
+    return in_tasks(contents, write, "path string").count()
 
 
 def fingerprint_files(files: DataFrame, root: str) -> DataFrame:
     """Read each `path` from storage, and add its `size_bytes` and `sha256`."""
+    read = partial(task_io.fingerprint_files, Folder(files.sparkSession, root).uri)
     schema = f"{files.schema.toDDL()}, size_bytes bigint, sha256 string"
-    return in_tasks(spread(files, "path"), partial(task_io.fingerprint_files, root), schema)
+    return in_tasks(spread(files, "path"), read, schema)
 
 
 def remove_folders(folders: DataFrame, root: str) -> int:

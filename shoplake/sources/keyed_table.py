@@ -7,10 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.scratch import Scratch, unique_name
-from shoplake.session import job_settings, task_slots
+from shoplake.scratch import Scratch
+from shoplake.session import job_settings, parallelism
 from shoplake.sources.folders import Folder
-from shoplake.sources.partitioned import MAX_ROWS_PER_FILE
+from shoplake.sources.partitioned import overwrite
 
 SHARD = "shard"
 
@@ -18,16 +18,17 @@ SHARD = "shard"
 class KeyedTable:
     """A stored table with one row per key, into which batches of changes are merged.
 
-    The table is partitioned into shards, and a merge rewrites only those that it touches. Each
-    merge takes effect exactly once: its result is staged in the shared checkpoint folder before
-    any shard is replaced, and a merge that stopped midway is finished by the next one.
-    There must be only one writer at a time.
+    The table is partitioned into shards, and a merge rewrites only those that it touches. The
+    new shards are staged in the shared checkpoint folder before any old one is replaced, so a
+    merge that stops midway loses nothing: the next one finishes it. There must be only one
+    writer at a time.
 
     Args:
         schema: The columns of the table, and of the changes.
-        combine: Folds rows of that schema into one row per key, in any order and grouping.
+        combine: Folds rows of that schema into one row per key. The result must not depend on
+            the order of the rows or on repeats, which makes it safe to merge a batch again.
         shard_by: An expression over the key on which a typical batch has few values.
-        shards: The number of shards of a new table; by default, the cluster's task slots.
+        shards: The number of shards of a new table; by default, the cluster's parallelism.
     """
 
     def __init__(
@@ -43,51 +44,37 @@ class KeyedTable:
         self._spark = spark
         self._schema = f"{schema}, {SHARD} int"
         self._combine = combine
-        self._journal = Folder(spark, f"{path}/_merges")
-        stored = self._journal.read("shards")
-        count = int(stored or shards or task_slots(spark))
+        self._notes = Folder(spark, f"{path}/_merges")
+        stored = self._notes.read("shards")
+        count = int(stored or shards or parallelism(spark))
         if not stored:
-            self._journal.write("shards", str(count))
+            self._notes.write("shards", str(count))
         self._shard = F.pmod(F.xxhash64(shard_by), F.lit(count)).cast("int").alias(SHARD)
 
     def read(self) -> DataFrame:
         return self._read(self.path).drop(SHARD)
 
-    def merge(self, changes: DataFrame, merge_id: str | None = None) -> None:
-        """Fold `changes` in. A `merge_id` that was merged before is skipped."""
-        merge_id = merge_id or unique_name()
+    def merge(self, changes: DataFrame) -> None:
+        """Insert the keys of `changes` that are new, and update the others."""
         with job_settings(self._spark):
-            self._finish_staged_merge()
-            if not self._journal.holds(f"{merge_id}.done"):
-                scratch = Scratch(self._spark, "merge")
-                self._stage(changes, f"{scratch.path}/{merge_id}")
-                self._finish_staged_merge()
-                scratch.remove()
-
-    def _stage(self, changes: DataFrame, staged: str) -> None:
-        changes = self._combine(changes).persist()
-        try:
+            self._publish_staged_shards()
             # At most one row per shard is collected.
             touched = [row[SHARD] for row in changes.select(self._shard).distinct().collect()]
+            if not touched:
+                return
             stored = self._read(self.path).where(F.col(SHARD).isin(touched)).drop(SHARD)
             merged = self._combine(stored.unionByName(changes)).select("*", self._shard)
-            merged.hint("rebalance", SHARD).write.parquet(staged)
-        finally:
-            changes.unpersist()
-        self._journal.write("staged", staged)
 
-    def _finish_staged_merge(self) -> None:
-        staged = self._journal.read("staged")
-        done = f"{staged.rpartition('/')[2]}.done"
-        if staged and not self._journal.holds(done):
-            (
-                self._read(staged)
-                .write.mode("overwrite")
-                .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=MAX_ROWS_PER_FILE)
-                .partitionBy(SHARD)
-                .parquet(self.path)
-            )
-            self._journal.write(done)
+            stage = Scratch(self._spark, "merge")
+            overwrite(merged.hint("rebalance", SHARD), stage.path, [SHARD])
+            self._notes.write("staged", stage.path)
+            self._publish_staged_shards()
+            stage.remove()
+
+    def _publish_staged_shards(self) -> None:
+        if staged := self._notes.read("staged"):
+            overwrite(self._read(staged), self.path, [SHARD], only_written_partitions=True)
+            self._notes.write("staged", "")
 
     def _read(self, path: str) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(path)

@@ -1,14 +1,19 @@
-"""Parquet tables with one folder per tenant and day, as in silver, gold and the snapshots."""
+"""Parquet tables with one folder per tenant and day, as in silver, gold and the snapshots.
+
+All writes go through Spark's commit protocol, so a lost or repeated task leaves nothing behind.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.functions.values import quoted
 from shoplake.layout import BACKUP, DAY, GOLD_PARTITIONS, TENANT
 from shoplake.session import job_settings
+from shoplake.sources import files
 from shoplake.sources.folders import Folder
 
 MAX_ROWS_PER_FILE = 5_000_000
@@ -35,6 +40,18 @@ def read_backups(spark: SparkSession, path: str, tenant_column: str = TENANT) ->
     return rows.withColumn(DAY, F.col(DAY).cast("date"))
 
 
+def list_backup_files(spark: SparkSession, path: str) -> DataFrame:
+    """Tenant, day, `size_bytes` and `modified_at` of a table's data files, none of them opened."""
+    data_file = rf"\A\w+=([^/]+)/{DAY}=([^/]+)/[^_.][^/]*\z"
+    listing = files.list_files(spark, path).where(F.col("path").rlike(data_file))
+    return listing.select(
+        F.regexp_extract("path", data_file, 1).alias(TENANT),
+        F.regexp_extract("path", data_file, 2).try_cast("date").alias(DAY),
+        "size_bytes",
+        "modified_at",
+    )
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins with it cost nothing."""
     return spark.sql(f"SELECT inline(array(CAST(NULL AS struct<{schema}>))) LIMIT 0")
@@ -48,60 +65,44 @@ def read_or_empty(spark: SparkSession, path: str, schema: str, form: str = "parq
 
 
 def store_table(rows: DataFrame, path: str, *partitions: str) -> DataFrame:
-    """Write a job's output table, and return it as read back from storage."""
-    _writer(rows, partitions, "static", MAX_ROWS_PER_FILE).save(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    """Write a job's output table in place of the last one, and return it as stored."""
+    overwrite(rows, path, partitions)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*map(quoted, rows.columns))
 
 
-def replace_backups(rows: DataFrame, path: str, max_rows: int = MAX_ROWS_PER_FILE) -> None:
+def replace_backups(rows: DataFrame, path: str, max_rows: int = MAX_ROWS_PER_FILE) -> int:
     """Replace the backups that `rows` hold, and leave the files of all others untouched."""
-    with job_settings(rows.sparkSession):
-        _writer(rows, BACKUP, "dynamic", max_rows).save(path)
-
-
-def write_gold_folders(rows: DataFrame, path: str) -> None:
-    """Write a table in the gold layout without telling the catalog; see `register_table`."""
-    with job_settings(rows.sparkSession):
-        _writer(rows, GOLD_PARTITIONS, "static", MAX_ROWS_PER_FILE).save(path)
+    return overwrite(rows, path, BACKUP, only_written_partitions=True, max_rows=max_rows)
 
 
 def replace_table(rows: DataFrame, name: str, path: str) -> int:
-    """Rebuild the external table `name` at `path`; returns how many rows a reader now finds."""
-    spark = rows.sparkSession
-    with job_settings(spark):
-        writer = _writer(rows, GOLD_PARTITIONS, "static", MAX_ROWS_PER_FILE)
-        writer.option("path", path).saveAsTable(name)
-        return spark.table(name).count()
-
-
-def register_table(spark: SparkSession, name: str, path: str) -> None:
-    """Make existing gold or snapshot folders known to the catalog; no file is written."""
-    if not Folder(spark, path).exists():
-        raise FileNotFoundError(f"There is no table at {path}")
-    with job_settings(spark):
-        if not spark.catalog.tableExists(name):
-            columns = read_backups(spark, path, GOLD_PARTITIONS[0]).schema.toDDL()
-            spark.sql(
-                f"CREATE TABLE {name} ({columns}) USING parquet"
-                f" PARTITIONED BY ({', '.join(GOLD_PARTITIONS)}) LOCATION {_literal(path)}"
-            )
-        spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
-
-
-def create_database(spark: SparkSession, name: str, path: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_literal(path)}")
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _writer(
-    rows: DataFrame, partitions: Sequence[str], overwrite: str, max_rows: int
-) -> DataFrameWriter:
-    return (
-        rows.write.format("parquet")
+    """Rebuild the external table `name` at `path`, in the gold layout."""
+    return overwrite(rows, path, GOLD_PARTITIONS, table=name)
+
+
+def overwrite(
+    rows: DataFrame,
+    path: str,
+    partitions: Sequence[str],
+    *,
+    only_written_partitions: bool = False,
+    table: str | None = None,
+    max_rows: int = MAX_ROWS_PER_FILE,
+) -> int:
+    """Write Parquet files, register them if a `table` is named, and return the number of rows."""
+    seen = Observation()
+    writer = (
+        rows.observe(seen, F.count("*").alias("rows"))
+        .write.format("parquet")
         .mode("overwrite")
-        .options(partitionOverwriteMode=overwrite, maxRecordsPerFile=max_rows)
+        .option("partitionOverwriteMode", "dynamic" if only_written_partitions else "static")
+        .options(path=path, maxRecordsPerFile=max_rows)
         .partitionBy(*partitions)
     )
+    with job_settings(rows.sparkSession):
+        if table:
+            writer.saveAsTable(table)
+        else:
+            writer.save()
+    return seen.get["rows"]

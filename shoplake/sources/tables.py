@@ -1,7 +1,8 @@
-"""The input tables of reports and replays, read from a data folder.
+"""The input tables of reports, analyses and replays, read from a data folder.
 
-A data folder holds `NAME.parquet` for the tables `backup_archives`, `bronze_uploads`,
-`lake_entities` and `silver_ENTITY`. For silver, the root of a lake serves as well.
+A data folder is either the root of a lake, or an export that holds `NAME.parquet` for the tables
+`backup_archives`, `bronze_uploads`, `lake_entities` and `silver_ENTITY`. A lake keeps no
+archives, and of its uploads only the latest of each path.
 """
 
 from __future__ import annotations
@@ -10,8 +11,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.layout import CURATED, Lake
-from shoplake.session import side_by_side
+from shoplake.layout import CURATED, ENTITIES, RAW_PREFIX, Lake
+from shoplake.session import run_concurrently
+from shoplake.sources.bronze import bronze_as_uploads
 from shoplake.sources.folders import Folder
 from shoplake.sources.partitioned import read_backups
 
@@ -28,11 +30,15 @@ def read_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per write to the bronze zone; a path repeats when its file is sent again."""
+    if Folder(spark, data_dir).holds(RAW_PREFIX):
+        return bronze_as_uploads(spark, Lake(data_dir))
     return spark.read.schema(UPLOADS_SCHEMA).parquet(f"{data_dir}/bronze_uploads.parquet")
 
 
 def read_entities(spark: SparkSession, data_dir: str) -> dict[str, bool]:
-    """The configured entities, each with whether it is curated."""
+    """The configured entities, or else the default ones, each with whether it is curated."""
+    if not Folder(spark, data_dir).holds("lake_entities.parquet"):
+        return {entity: entity in CURATED for entity in sorted(ENTITIES)}
     table = spark.read.schema(ENTITIES_SCHEMA).parquet(f"{data_dir}/lake_entities.parquet")
     rows = table.take(MAX_ENTITIES + 1)
     if len(rows) > MAX_ENTITIES:
@@ -51,5 +57,5 @@ def read_silver(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
 def read_silver_tables(
     spark: SparkSession, data_dir: str, entities: Sequence[str] = CURATED
 ) -> dict[str, DataFrame]:
-    tables = side_by_side(spark, lambda entity: read_silver(spark, data_dir, entity), entities)
+    tables = run_concurrently(spark, lambda entity: read_silver(spark, data_dir, entity), entities)
     return dict(zip(entities, tables))

@@ -1,7 +1,7 @@
 """Byte-level work inside executor tasks: Spark has neither a ZIP codec nor a raw file sink.
 
-Each function handles one row and yields its output rows. The module is shipped with the tasks,
-so it may import nothing from this package, and executors need only PyArrow.
+Each task function turns an iterator of rows into other rows. The module is shipped with the
+tasks, so it may import nothing from this package, and executors need only PyArrow.
 """
 
 from __future__ import annotations
@@ -27,9 +27,15 @@ ROW_OVERHEAD_BYTES = 1 << 10
 
 # Files whose own path is unsafe or impossible are kept here, under a digest of that path.
 OVERFLOW_FOLDER = "bronze/_overflow"
-# Empty and dot segments, characters that some systems read as separators or ends, and folders
-# that would stand in the way of a backup file.
-UNSAFE_PATH = re.compile(r"(?:\A|/)\.{0,2}(?:/|\Z)|[\x00\\]|\.csv/")
+UNSAFE_PATH = re.compile(
+    r"""
+      (?:\A|/) \.{0,2} (?:/|\Z)    # empty and dot segments
+    | [\x00\\]                     # characters that some systems read as ends or separators
+    """,
+    re.VERBOSE,
+)
+# Stray files and folders that would stand where a backup's folder or file belongs.
+OBSTRUCTING_PATH = re.compile(r"\Abronze/raw(?:\Z|/.*\.csv/|/.*=[0-9-]+\Z)")
 NAME_ERRORS = (errno.EEXIST, errno.EISDIR, errno.ENOTDIR, errno.ENAMETOOLONG)
 
 
@@ -80,7 +86,7 @@ class FileTree:
                 }
 
     def write(self, path: str, open_source: Callable[[], BinaryIO]) -> None:
-        if not UNSAFE_PATH.search(path):
+        if not (UNSAFE_PATH.search(path) or OBSTRUCTING_PATH.search(path)):
             try:
                 return self._replace(f"{self.base}/{path}", open_source)
             except OSError as error:
@@ -120,7 +126,7 @@ def fingerprint(stream: BinaryIO) -> dict:
     return {"size_bytes": size, "sha256": digest.hexdigest()}
 
 
-def list_folders(root: str, recursive: bool, rows: Iterator[dict]) -> Iterator[dict]:
+def list_folders(root: str, rows: Iterator[dict], recursive: bool) -> Iterator[dict]:
     tree = FileTree(root)
     for row in rows:
         yield from tree.list(row["path"], recursive) if row["is_folder"] else [row]

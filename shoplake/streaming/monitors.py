@@ -1,13 +1,14 @@
 """Monitors of the upload flow: backup completeness, hourly volume and connection sessions.
 
-Shops can be offline for weeks, so no watermark would be safe. Each monitor folds its batches
-into a small stored table of sums and extremes, from which its report follows exactly.
+Each is a stateful streaming aggregation. Its state has one small row per shop and day, hour or
+half hour, however much the shop sends. No watermark is set, because shops can be offline for
+weeks. To bound the state of the two windowed monitors, give them a stream that has one on
+`uploaded_at`.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,57 +16,58 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.functions.csv import has_records
 from shoplake.functions.paths import bronze_parts
-from shoplake.functions.values import time_slot, utc_date
+from shoplake.functions.values import utc_date
 from shoplake.layout import BACKUP, DAY, TENANT, Lake
+from shoplake.operators.backups import greatest_per_key
 from shoplake.operators.uploads import well_formed
-from shoplake.sources.keyed_table import KeyedTable
-from shoplake.sources.partitioned import empty_table
+from shoplake.session import parallelism, scoped_settings
+from shoplake.sources.partitioned import empty_table, overwrite, read_or_empty
 from shoplake.sources.tables import UPLOADS_SCHEMA
-from shoplake.streaming.batches import merge_into
+from shoplake.streaming.batches import each_batch
 
-SECONDS_PER_HOUR = 3_600
-SESSION_GAP_SECONDS = 30 * 60
+SESSION_GAP_MINUTES = 30
+# Every state partition writes a checkpoint file per batch, and these states are small.
+MAX_STATE_PARTITIONS = 64
 
 
 class UploadMonitor(ABC):
     """A report that is kept up to date from a stream of bronze uploads.
 
-    Subclasses turn each upload into one row of `keys` and measures, and say how each measure
-    is folded. The last key is a point in time; a batch covers few of those, so the stored table
-    is sharded by it.
+    Each batch stores the rows of the aggregation that it changed, in a folder of its own. So a
+    batch that is offered again replaces itself, and the report can be read while no stream runs.
     """
 
     name: str
     keys: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, lake: Lake):
+        self.spark = spark
         self.lake = lake
-        schema = self.measure(empty_table(spark, UPLOADS_SCHEMA)).schema.toNullable().toDDL()
-        self.table = KeyedTable(
-            spark, lake.report(self.name), schema, self._combine, shard_by=F.col(self.keys[-1])
-        )
-
-    def start(self, uploads: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow the stream from where the last query stopped; see `each_batch` for `every`."""
-        return merge_into(self.measure(uploads), self.table, every)
 
     @abstractmethod
-    def measure(self, uploads: DataFrame) -> DataFrame:
-        """One row of keys and measures per upload."""
-
-    @abstractmethod
-    def folds(self) -> Mapping[str, Callable[[str], Column]]:
-        """The aggregate function of each measure."""
+    def aggregate(self, uploads: DataFrame) -> DataFrame:
+        """The running totals, with one row per value of `keys`."""
 
     @abstractmethod
     def report(self) -> DataFrame:
         """The report over all uploads seen so far."""
 
-    def _folded(self) -> list[Column]:
-        return [fold(name).alias(name) for name, fold in self.folds().items()]
+    def start(self, uploads: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow the stream from where the last query stopped; see `each_batch` for `every`."""
+        partitions = min(parallelism(self.spark), MAX_STATE_PARTITIONS)
+        checkpoint = self.lake.checkpoint(self.name)
+        with scoped_settings(self.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            return each_batch(self.aggregate(uploads), self._store, checkpoint, every)
+
+    def totals(self) -> DataFrame:
+        """The result of `aggregate` over all uploads seen so far."""
+        columns = self.aggregate(empty_table(self.spark, UPLOADS_SCHEMA)).schema.toNullable()
+        schema = f"{columns.toDDL()}, batch_id bigint"
+        updates = read_or_empty(self.spark, self.lake.report(self.name), schema)
+        return greatest_per_key(updates, self.keys, by=["batch_id"]).drop("batch_id")
 
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.keys).agg(*self._folded())
+    def _store(self, changed: DataFrame, batch_id: int) -> None:
+        overwrite(changed, f"{self.lake.report(self.name)}/batch_id={batch_id}", partitions=())
 
 
 class BackupCompleteness(UploadMonitor):
@@ -78,26 +80,26 @@ class BackupCompleteness(UploadMonitor):
     def _arrivals(self) -> dict[str, str]:
         return {entity: f"{entity}_at" for entity in sorted(self.lake.curated)}
 
-    def measure(self, uploads: DataFrame) -> DataFrame:
+    def aggregate(self, uploads: DataFrame) -> DataFrame:
         def arrival(entity: str) -> Column:
             counts = (F.col("entity") == entity) & has_records(F.col("content"))
-            return F.when(counts, F.col("uploaded_at"))
+            return F.min(F.when(counts, F.col("uploaded_at")))
 
-        return well_formed(uploads).select(
-            *BACKUP,
-            F.col("uploaded_at").alias("first_upload"),
-            *[arrival(entity).alias(name) for entity, name in self._arrivals.items()],
+        return (
+            well_formed(uploads)
+            .groupBy(*BACKUP)
+            .agg(
+                F.min("uploaded_at").alias("first_upload"),
+                *[arrival(entity).alias(name) for entity, name in self._arrivals.items()],
+            )
         )
 
-    def folds(self) -> Mapping[str, Callable[[str], Column]]:
-        return dict.fromkeys(["first_upload", *self._arrivals.values()], F.min)
-
     def report(self) -> DataFrame:
         missing = F.concat_ws(
             ",", *[F.when(F.col(name).isNull(), entity) for entity, name in self._arrivals.items()]
         )
         last_arrival = F.array_max(F.array(*self._arrivals.values()))
-        return self.table.read().select(
+        return self.totals().select(
             *BACKUP,
             "first_upload",
             missing.alias("missing"),
@@ -108,30 +110,26 @@ class BackupCompleteness(UploadMonitor):
 class HourlyUploads(UploadMonitor):
     """Volume, active tenants, late backups and stray files per UTC hour.
 
-    One row is stored per hour and tenant, which makes the count of tenants exact. Stray files
+    The state is kept per hour and tenant, which makes the count of tenants exact. Stray files
     have the tenant null.
     """
 
     name = "hourly_uploads"
-    keys = (TENANT, "hour")
-
-    def measure(self, uploads: DataFrame) -> DataFrame:
-        is_late = utc_date("uploaded_at") > F.col(DAY)
-        return uploads.withColumns(bronze_parts("path")).select(
-            F.when(F.col(DAY).isNotNull(), F.col(TENANT)).alias(TENANT),
-            time_slot("uploaded_at", SECONDS_PER_HOUR).alias("hour"),
-            *_volume(),
-            F.when(is_late, 1).otherwise(0).cast("bigint").alias("late_count"),
-        )
+    keys = (TENANT, "window")
 
-    def folds(self) -> Mapping[str, Callable[[str], Column]]:
-        return {"upload_count": F.sum, "total_bytes": F.sum, "late_count": F.sum}
+    def aggregate(self, uploads: DataFrame) -> DataFrame:
+        tenant = F.when(F.col(DAY).isNotNull(), F.col(TENANT)).alias(TENANT)
+        return (
+            uploads.withColumns(bronze_parts("path"))
+            .groupBy(tenant, F.window("uploaded_at", "1 hour"))
+            .agg(*_volume(), F.count_if(utc_date("uploaded_at") > F.col(DAY)).alias("late_count"))
+        )
 
     def report(self) -> DataFrame:
         strays = F.when(F.col(TENANT).isNull(), F.col("upload_count")).otherwise(0)
         return (
-            self.table.read()
-            .groupBy(F.timestamp_seconds(F.col("hour") * SECONDS_PER_HOUR).alias("window_start"))
+            self.totals()
+            .groupBy(F.col("window.start").alias("window_start"))
             .agg(
                 F.sum("upload_count").alias("upload_count"),
                 F.sum("total_bytes").alias("total_bytes"),
@@ -145,50 +143,49 @@ class HourlyUploads(UploadMonitor):
 class UploadSessions(UploadMonitor):
     """Each shop's connection sessions: runs of uploads at most 30 minutes apart.
 
-    Uploads are summed up per slot of that length. No session can break within a slot, so
-    sessions are runs of slots, and a late upload joins two sessions without undoing anything.
-    A tenant has at most 48 slots a day, however much it sends.
+    Without a watermark, Spark's session windows would write all sessions anew with every batch.
+    So uploads are summed up per fixed window of that length instead. No session can break within
+    one, which makes sessions runs of windows, and a late upload joins two without undoing any.
     """
 
     name = "upload_sessions"
-    keys = (TENANT, "slot")
-
-    def measure(self, uploads: DataFrame) -> DataFrame:
-        return well_formed(uploads).select(
-            TENANT,
-            time_slot("uploaded_at", SESSION_GAP_SECONDS).alias("slot"),
-            F.col("uploaded_at").alias("session_start"),
-            F.col("uploaded_at").alias("session_end"),
-            *_volume(),
-            F.col(DAY).alias("oldest_date"),
-            F.col(DAY).alias("newest_date"),
-        )
+    keys = (TENANT, "window")
 
-    def folds(self) -> Mapping[str, Callable[[str], Column]]:
-        return {
-            "session_start": F.min,
-            "session_end": F.max,
-            "upload_count": F.sum,
-            "total_bytes": F.sum,
-            "oldest_date": F.min,
-            "newest_date": F.max,
-        }
+    def aggregate(self, uploads: DataFrame) -> DataFrame:
+        return (
+            well_formed(uploads)
+            .groupBy(TENANT, F.window("uploaded_at", f"{SESSION_GAP_MINUTES} minutes"))
+            .agg(
+                F.min("uploaded_at").alias("first_upload"),
+                F.max("uploaded_at").alias("last_upload"),
+                *_volume(),
+                F.min(DAY).alias("oldest_date"),
+                F.max(DAY).alias("newest_date"),
+            )
+        )
 
     def report(self) -> DataFrame:
-        slots = Window.partitionBy(TENANT).orderBy("slot")
-        pause = F.unix_micros("session_start") - F.unix_micros(F.lag("session_end").over(slots))
+        in_time = Window.partitionBy(TENANT).orderBy("first_upload")
+        pause = F.unix_micros("first_upload") - F.unix_micros(F.lag("last_upload").over(in_time))
         return (
-            self.table.read()
-            .withColumn("starts_anew", pause > SESSION_GAP_SECONDS * 1_000_000)
-            .withColumn("session", F.count_if("starts_anew").over(slots))
+            self.totals()
+            .withColumn("starts_anew", pause > SESSION_GAP_MINUTES * 60_000_000)
+            .withColumn("session", F.count_if("starts_anew").over(in_time))
             .groupBy(TENANT, "session")
-            .agg(*self._folded())
+            .agg(
+                F.min("first_upload").alias("session_start"),
+                F.max("last_upload").alias("session_end"),
+                F.sum("upload_count").alias("upload_count"),
+                F.sum("total_bytes").alias("total_bytes"),
+                F.min("oldest_date").alias("oldest_date"),
+                F.max("newest_date").alias("newest_date"),
+            )
             .drop("session")
         )
 
 
 def _volume() -> list[Column]:
     return [
-        F.lit(1).cast("bigint").alias("upload_count"),
-        F.octet_length("content").cast("bigint").alias("total_bytes"),
+        F.count("*").alias("upload_count"),
+        F.sum(F.octet_length("content")).alias("total_bytes"),
     ]
