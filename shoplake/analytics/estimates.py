@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from shoplake.analytics.sales import ALL
 from shoplake.functions.keys import global_key
 from shoplake.functions.values import as_number, month_of
-from shoplake.layout import DAY, TENANT, main_id
+from shoplake.layout import DAY, TENANT, Lake, main_id
 from shoplake.operators.backups import latest_backup
 from shoplake.operators.joins import stack
 from shoplake.plans.sandbox import sandbox_lake
 from shoplake.sources.partitioned import store_table
 from shoplake.sources.tables import read_silver, read_silver_tables
 
+SKETCHED_TABLES = ("customers", "bills", "products")
 # 2 ** 14 registers: 16 KB per sketch, with a standard error of 0.8%.
 SKETCH_BITS = 14
 # A reported quantile is off by at most one position in this many.
@@ -38,6 +39,11 @@ def daily_key_sketches(silver: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def store_key_sketches(silver: Mapping[str, DataFrame], lake: Lake) -> DataFrame:
+    """Write the daily sketches to `reports/key_sketches`, and return them as stored."""
+    return store_table(daily_key_sketches(silver), lake.report("key_sketches"))
+
+
 def keys_per_period(sketches: DataFrame) -> DataFrame:
     """Estimated different keys per month and overall, without going back to the rows."""
     return (
@@ -70,9 +76,8 @@ def bill_total_quantiles(bills: DataFrame) -> DataFrame:
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily sketches, and estimate from them how many customers, bills and products exist."""
-    silver = read_silver_tables(spark, data_dir, ["customers", "bills", "products"])
-    stored = store_table(daily_key_sketches(silver), sandbox_lake(spark).report("key_sketches"))
-    return keys_per_period(stored)
+    silver = read_silver_tables(spark, data_dir, SKETCHED_TABLES)
+    return keys_per_period(store_key_sketches(silver, sandbox_lake(spark)))
 
 
 def approx_bill_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

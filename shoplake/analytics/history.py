@@ -10,21 +10,10 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.keys import global_key, source_system
 from shoplake.functions.values import as_number
-from shoplake.layout import BACKUP, BILL_VALUES, DAY, TENANT
-from shoplake.operators.backups import backup_calendar, current_rows, greatest_per_key
-from shoplake.operators.joins import lookup
+from shoplake.layout import BACKUP, BILL_VALUES, CUSTOMER_VALUES, DAY, TENANT
+from shoplake.operators.backups import current_rows, greatest_per_key, with_calendar
 from shoplake.sources.tables import read_silver
 
-CUSTOMER_VALUES = (
-    "name",
-    "src_mobile_number",
-    "alt_mobile",
-    "village",
-    "address",
-    "balance",
-    "segment",
-)
-
 
 def present_customers(customers: DataFrame) -> DataFrame:
     """One row per customer in each shop's latest backup; those only in older ones are gone."""
@@ -45,7 +34,7 @@ def bill_changes(bills: DataFrame) -> DataFrame:
             for name in BILL_VALUES
         ],
     )
-    compared = lookup(versions, backup_calendar(bills), BACKUP, "inner").withColumns(
+    compared = with_calendar(versions, bills).withColumns(
         {
             "was_there": F.lag(DAY).over(sightings) == F.col("previous_date"),
             "vanishes": ~F.lead(DAY).over(sightings).eqNullSafe(F.col("next_date")),
@@ -77,7 +66,7 @@ def price_periods(products: DataFrame) -> DataFrame:
     )
     at_this_price = Window.partitionBy(TENANT, "product_id", "price").orderBy(DAY)
     return (
-        lookup(prices, backup_calendar(products), BACKUP, "inner")
+        with_calendar(prices, products)
         # Both numbers rise by one along an unbroken run, so their difference names the run.
         .withColumn("run", F.col("backup_no") - F.row_number().over(at_this_price))
         .groupBy(TENANT, "product_id", "price", "run")

@@ -12,6 +12,7 @@ from shoplake.operators.backups import current_rows, latest_backup
 from shoplake.operators.graphs import root_paths
 from shoplake.operators.joins import lookup
 from shoplake.operators.pairs import frequent_pairs
+from shoplake.operators.spellings import best_within_one_edit
 from shoplake.scratch import materialize
 from shoplake.sources.tables import read_silver
 
@@ -49,38 +50,19 @@ def standard_names(products: DataFrame) -> DataFrame:
     """Map each cleaned product name to the most widespread one at most one edit away.
 
     Names with different digits stay apart, so that pack sizes aren't merged.
-
-    No two names are compared. A name has one pattern for each of its characters and each of its
-    gaps: the text before and after that place. Two names are at most one edit apart exactly if
-    they share a pattern, so it is enough to find the best name of each pattern.
     """
     cleaned = F.trim(F.regexp_replace(ascii_lower("name"), " +", " "))
+    # Every backup repeats the shop's names, so each is cleaned only once per shop.
     names = (
         products.where(F.trim("name") != "")
-        .groupBy(cleaned.alias("clean_name"))
-        .agg(F.count_distinct(TENANT).alias("tenant_count"))
-    )
-    name, place, width = F.col("clean_name"), F.col("place"), F.col("width")
-    rest = F.concat(F.left(name, place), F.substr(name, place + width + 1))
-    # A digest keeps the shuffle linear in the length of a name.
-    pattern = F.sha2(F.concat_ws(" ", F.regexp_replace(name, "[^0-9]+", ""), place, rest), 256)
-    patterns = (
-        names.withColumn("width", F.explode(F.lit([0, 1])))
-        .withColumn("place", F.explode(F.sequence(F.lit(0), F.length(name) - width)))
-        .select("clean_name", "tenant_count", F.unhex(pattern).alias("pattern"))
+        .select(TENANT, "name")
+        .distinct()
+        .groupBy(cleaned.alias("text"))
+        .agg(F.count_distinct(TENANT).alias("weight"))
+        .withColumn("family", F.regexp_replace("text", "[^0-9]+", ""))
     )
-    standing = F.struct((-F.col("tenant_count")).alias("rarity"), name.alias("name"))
-    best = patterns.groupBy("pattern").agg(F.min(standing).alias("best"))
-    return (
-        lookup(patterns, best, ["pattern"], "inner")
-        .groupBy("clean_name", "tenant_count")
-        .agg(F.min("best").alias("best"))
-        .select(
-            "clean_name",
-            "tenant_count",
-            F.col("best.name").alias("standard_name"),
-            (-F.col("best.rarity")).alias("standard_tenant_count"),
-        )
+    return best_within_one_edit(names).toDF(
+        "clean_name", "tenant_count", "standard_name", "standard_tenant_count"
     )
 
 

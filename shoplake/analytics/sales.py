@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.keys import global_key, source_system
 from shoplake.functions.values import MONEY, as_date, as_number, month_of, or_zero
-from shoplake.layout import DAY, SOURCE_SYSTEM, TENANT
+from shoplake.layout import DAY, SOURCE_SYSTEM, TENANT, Lake
 from shoplake.operators.backups import (
     backup_selector,
     current_rows,
@@ -70,6 +72,11 @@ def sales_facts(
     )
 
 
+def store_sales(silver: Mapping[str, DataFrame], lake: Lake) -> DataFrame:
+    """Write the facts of the four curated tables to `gold/sales`, and return them as stored."""
+    return store_table(sales_facts(**silver), lake.gold("sales"))
+
+
 def countable_bills(bills: DataFrame) -> DataFrame:
     """Current bills that aren't cancelled, with a typed `bill_date` and `total`."""
     standing = current_rows(bills, "bill_id").where(~F.col("status").eqNullSafe("cancelled"))
@@ -233,8 +240,7 @@ def rates_against_list_prices(
 
 def sales_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one sales table across all shops, and return it."""
-    facts = sales_facts(**read_silver_tables(spark, data_dir))
-    return store_table(facts, sandbox_lake(spark).gold("sales"))
+    return store_sales(read_silver_tables(spark, data_dir), sandbox_lake(spark))
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

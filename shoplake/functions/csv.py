@@ -45,7 +45,8 @@ def split_lines(content: Column, multiline: bool = False) -> Column:
     """
     text, feed = without_byte_order_mark(content), F.lit("\n")
     if not multiline:
-        return F.split(text, _LINE_END)
+        # Splitting at one plain character needs no pattern, and is several times faster.
+        return F.split(text, F.when(content.contains("\r"), _LINE_END).otherwise(feed))
 
     def with_blanks(record: Column) -> Column:
         return F.concat(F.array(record), F.array_repeat(F.lit(""), F.regexp_count(record, feed)))

@@ -8,18 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from shoplake.layout import CURATED, main_id
-
-# The columns of the exported silver tables, apart from the tags, in table order.
-SILVER_COLUMNS = {
-    "bill_items": "bill_id, product_id, line_no, qty, rate, discount, amount, batch_no",
-    "bills": "bill_id, customer_id, bill_date, total, paid, payment_mode, status, note",
-    "categories": "category_id, name, parent_id",
-    "customers": (
-        "customer_id, name, src_mobile_number, alt_mobile, village, address, balance, segment"
-    ),
-    "products": "product_id, name, category_id, unit, price, tax_rate, description",
-}
+from shoplake.layout import CURATED, USUAL_COLUMNS, main_id
+
+SILVER_COLUMNS = {table: ", ".join(columns) for table, columns in USUAL_COLUMNS.items()}
 IS_KNOWN = "entity IN (SELECT entity FROM lake_entities)"
 IS_CURATED = f"entity IN {CURATED}"
 UTC_DAY = "make_timestamp(epoch_us(uploaded_at))::DATE"

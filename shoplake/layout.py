@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 # The CSV files that a shop's backup is expected to hold.
 ENTITIES = (
@@ -25,11 +26,48 @@ ENTITIES = (
 CURATED = ("customers", "bill_items", "bills", "products")
 # The shop-local ids that get a tenant-scoped `global_` key in gold.
 KEYED_IDS = ("customer_id", "bill_id", "product_id")
+GLOBAL_KEYS = tuple(f"global_{name}" for name in KEYED_IDS)
 
 # The entities whose texts hold quoted line breaks.
 FREE_TEXT_ENTITIES = ("messages", "news")
-# What a bill says besides its id, in table order.
+
+# What a bill and a customer say besides their id.
 BILL_VALUES = ("customer_id", "bill_date", "total", "paid", "payment_mode", "status", "note")
+CUSTOMER_VALUES = (
+    "name",
+    "src_mobile_number",
+    "alt_mobile",
+    "village",
+    "address",
+    "balance",
+    "segment",
+)
+# The silver columns that reports and analyses rely on. The loads themselves need none of them.
+USUAL_COLUMNS = {
+    "bill_items": (
+        "bill_id",
+        "product_id",
+        "line_no",
+        "qty",
+        "rate",
+        "discount",
+        "amount",
+        "batch_no",
+    ),
+    "bills": ("bill_id", *BILL_VALUES),
+    "categories": ("category_id", "name", "parent_id"),
+    "customers": ("customer_id", *CUSTOMER_VALUES),
+    "products": ("product_id", "name", "category_id", "unit", "price", "tax_rate", "description"),
+    "udhari_records": (
+        "record_id",
+        "customer_id",
+        "bill_id",
+        "kind",
+        "amount",
+        "record_date",
+        "remark",
+    ),
+}
 
 # The columns that identify a record within one backup.
 RECORD_KEYS = {
@@ -85,6 +123,7 @@ class Lake:
         snapshot_catalog: An Iceberg catalog, or the session catalog for Parquet snapshots.
         snapshot_database: Database in which readers find the snapshots.
         snapshot_warehouse: Location of the snapshot files; `root/iceberg` if not given.
+        catalog_options: Options of the Iceberg catalog, such as `catalog-impl` and `io-impl`.
         parallel_tables: How many tables a stage works on at the same time.
         whole_file_bytes: The size above which a CSV file is split among several tasks.
     """
@@ -97,6 +136,7 @@ class Lake:
     snapshot_catalog: str = SESSION_CATALOG
     snapshot_database: str = "retail_iceberg"
     snapshot_warehouse: str | None = None
+    catalog_options: Mapping[str, str] = field(default_factory=dict)
     parallel_tables: int = 8
     whole_file_bytes: int = 32 << 20
 
@@ -118,6 +158,10 @@ class Lake:
     def checkpoint(self, stream: str) -> str:
         return self.path("logs", "streams", stream)
 
+    @property
+    def uses_iceberg(self) -> bool:
+        return self.snapshot_catalog != SESSION_CATALOG
+
     @property
     def warehouse(self) -> str:
         return self.snapshot_warehouse or self.path("iceberg")

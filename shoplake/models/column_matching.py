@@ -12,10 +12,10 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplake.functions.values import ascii_lower, or_zero, value_shape
+from shoplake.functions.values import or_zero, value_shape
 from shoplake.layout import TENANT
-from shoplake.operators.joins import lookup
-from shoplake.operators.records import checked_records
+from shoplake.operators.joins import broadcast_if_small, lookup
+from shoplake.operators.records import block_lines, checked_records, line_blocks
 from shoplake.operators.uploads import current_files
 from shoplake.reports.contents import current_headers
 from shoplake.scratch import materialize
@@ -38,7 +38,6 @@ def match_columns(uploads: DataFrame, entities: Collection[str]) -> DataFrame:
     the same match.
     """
     headers = materialize(current_headers(uploads, entities).select("entity", TENANT, "columns"))
-    profiles = materialize(_value_profiles(current_files(uploads, entities)))
     strays = materialize(
         headers.groupBy("entity", "columns")
         .agg(F.count("*").alias("file_count"), F.count_distinct(TENANT).alias("tenant_count"))
@@ -46,6 +45,8 @@ def match_columns(uploads: DataFrame, entities: Collection[str]) -> DataFrame:
         .select("*", F.posexplode("columns").alias("position", "column_name"))
         .where(~F.array_contains("usual", F.col("column_name")))
     )
+    compared = broadcast_if_small(_compared_positions(headers, strays))
+    profiles = materialize(_value_profiles(current_files(uploads, entities), compared))
     filled = profiles.select(*HEADER_COLUMN, F.lit(True).alias("has_values")).distinct()
     status = (
         F.when(F.col("matched_column").isNotNull(), "matched")
@@ -84,21 +85,41 @@ def _usual_columns(headers: DataFrame) -> DataFrame:
     )
 
 
-def _value_profiles(files: DataFrame) -> DataFrame:
-    """How often each header's columns hold values of each shape and length, and of each ending."""
+def _compared_positions(headers: DataFrame, strays: DataFrame) -> DataFrame:
+    """Per header, the `positions` of its stray columns and of the usual ones that others lack."""
+    names = F.array_append(F.array_except("usual", "columns"), F.col("column_name"))
+    in_question = strays.select("entity", F.explode(names).alias("name")).distinct()
+    return (
+        headers.select("entity", "columns")
+        .distinct()
+        .select("*", F.posexplode("columns").alias("position", "name"))
+        .transform(lookup, in_question, ["entity", "name"], "left_semi")
+        .groupBy("entity", "columns")
+        .agg(F.collect_list("position").alias("positions"))
+        .withColumn("header_id", F.xxhash64("entity", "columns"))
+    )
+
+
+def _value_profiles(files: DataFrame, compared: DataFrame) -> DataFrame:
+    """How often the compared columns hold values of each shape and length, and of each ending."""
     value = F.col("value")
     size_class = F.floor(F.log2(F.length(value)) * 2)
     features = F.array(
-        F.xxhash64(value_shape(value), size_class), F.xxhash64(ascii_lower(value.substr(-1, 1)))
+        F.xxhash64(value_shape(value), size_class), F.xxhash64(F.lower(value.substr(-1, 1)))
     )
+    blocks = lookup(line_blocks(files), compared, ["entity", "columns"], "inner")
     return (
-        checked_records(files)
+        checked_records(block_lines(blocks))
         .where(F.col("reason").isNull())
-        .select("entity", "columns", F.posexplode("fields").alias("position", "value"))
+        .withColumn("position", F.explode("positions"))
+        .withColumn("value", F.get("fields", F.col("position")))
         .where(value != "")
         .withColumn("feature", F.explode(features))
-        .groupBy(*HEADER_COLUMN, F.pmod("feature", F.lit(FEATURE_BUCKETS)).alias("feature"))
+        .withColumn("feature", F.pmod("feature", F.lit(FEATURE_BUCKETS)))
+        .groupBy("header_id", "position", "feature")
         .count()
+        .transform(lookup, compared, ["header_id"], "inner")
+        .select(*HEADER_COLUMN, "feature", "count")
     )
 
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from shoplake.functions import csv
 from shoplake.functions.values import value_shape
-from shoplake.layout import DAY, TENANT
-from shoplake.operators.joins import lookup
-from shoplake.operators.uploads import latest_uploads, well_formed
+from shoplake.layout import BACKUP, DAY, TENANT
+from shoplake.operators.joins import broadcast_if_small, lookup
+from shoplake.operators.records import describe_files
+from shoplake.operators.uploads import UPLOAD_ORDER, latest_uploads, well_formed
 from shoplake.scratch import materialize
 from shoplake.sources.tables import read_entities, read_uploads
 
@@ -35,7 +36,7 @@ def classify_files(uploads: DataFrame, entities: Collection[str]) -> DataFrame:
     label_sizes = train.groupBy("label").agg(F.count("*").alias("files"))
     evidence = F.log1p(F.col("count") / F.col("files") / UNSEEN_TOKEN_SHARE)
     # Decimals add up alike in any order, so equal contents always get equal predictions.
-    model = (
+    model = broadcast_if_small(
         train.select("label", F.explode("tokens").alias("token"))
         .groupBy("label", "token")
         .count()
@@ -63,21 +64,21 @@ def _file_tokens(uploads: DataFrame, entities: Collection[str]) -> DataFrame:
 
     Every file has the token `any`, so even one that is unlike all others gets a prediction.
     """
-    content = F.col("content")
-    names = csv.column_names(F.get(csv.filled_lines(content), 0))
-    shapes = csv.filled_lines(value_shape(F.replace(content, F.lit('"'))))
+    shapes = F.array_distinct(csv.filled_lines(F.col("shaped")))
     tokens = F.concat(
         F.lit(["any"]),
-        F.transform(names, lambda name: F.concat(F.lit("column "), name)),
-        F.transform(F.array_distinct(shapes), lambda shape: F.concat(F.lit("line "), shape)),
+        F.transform("columns", lambda name: F.concat(F.lit("column "), name)),
+        F.transform(shapes, lambda shape: F.concat(F.lit("line "), shape)),
     )
-    files = well_formed(uploads).withColumns(
-        {
-            "actual_entity": F.when(F.col("entity").isin(*entities), F.col("entity")),
-            "tokens": F.array_distinct(tokens),
-        }
+    shaped = value_shape(F.replace("content", F.lit('"')))
+    files = describe_files(well_formed(uploads).withColumn("shaped", shaped)).select(
+        "path",
+        *UPLOAD_ORDER,
+        *BACKUP,
+        F.when(F.col("entity").isin(*entities), F.col("entity")).alias("actual_entity"),
+        F.array_distinct(tokens).alias("tokens"),
     )
-    return latest_uploads(files.drop("content")).where(F.col("tokens").isNotNull())
+    return latest_uploads(files).where(F.col("tokens").isNotNull())
 
 
 def _with_splits(files: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from shoplake.functions.keys import global_key
 from shoplake.functions.values import as_date
 from shoplake.layout import TENANT
 from shoplake.operators.backups import latest_backup
-from shoplake.operators.joins import lookup
+from shoplake.operators.balance import spread
+from shoplake.operators.joins import broadcast_if_small, lookup
 from shoplake.operators.ranking import rank_within
 from shoplake.scratch import materialize
 from shoplake.sources.tables import read_silver_tables
@@ -59,14 +60,15 @@ def recommend_products(bills: DataFrame, bill_items: DataFrame, picks: int = PIC
 
     popularity = known.groupBy(TENANT, "product_id").agg(F.count("*").alias("buyers"))
     shop_sizes = customers.groupBy(TENANT).agg(F.count("*").alias("shop_customers"))
-    ranked = (
+    ranked = broadcast_if_small(
         rank_within(popularity, TENANT, -F.col("buyers"), "product_id")
         .transform(lookup, shop_sizes, [TENANT])
         .selectExpr(TENANT, "rank", "product_id", "buyers / shop_customers AS score")
     )
     best_first = Window.partitionBy(*CUSTOMER).orderBy("rank")
     return (
-        customers.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("purchases") + picks)))
+        spread(customers, *CUSTOMER)
+        .withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("purchases") + picks)))
         .transform(lookup, ranked, [TENANT, "rank"], "inner")
         .join(known, purchase, "left_anti")
         .withColumn("pick_no", F.row_number().over(best_first))

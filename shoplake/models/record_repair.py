@@ -20,12 +20,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions import csv
-from shoplake.functions.values import computed_once, let, lists_by_name, or_zero, value_shape
+from shoplake.functions.values import computed_once, lists_by_name, or_zero, value_shape
 from shoplake.layout import DAY, FREE_TEXT_ENTITIES, RECORD_KEYS, TENANT
 from shoplake.operators.backups import greatest_per_key
-from shoplake.operators.joins import lookup
-from shoplake.operators.records import checked_records
-from shoplake.operators.uploads import current_files
+from shoplake.operators.balance import spread
+from shoplake.operators.joins import broadcast_if_small, lookup
+from shoplake.operators.records import block_lines, checked_records, field_positions, line_blocks
+from shoplake.operators.uploads import UPLOAD_ORDER, current_files
 from shoplake.scratch import materialize
 from shoplake.sources.tables import read_entities, read_uploads
 
@@ -45,14 +46,15 @@ def repair_records(uploads: DataFrame, entities: Collection[str]) -> DataFrame:
     `restored_columns` names the values that came from the backup of `donor_date`. Lines that
     repeat the header are no records and get no row.
     """
-    files = materialize(current_files(uploads, entities).drop("upload_id", "uploaded_at"))
-    records = checked_records(files, FREE_TEXT_ENTITIES)
-    intact = records.where(F.col("reason").isNull())
+    files = current_files(uploads, entities).drop(*UPLOAD_ORDER)
+    key_positions = field_positions(F.try_element_at(lists_by_name(RECORD_KEYS), "entity"))
+    blocks = line_blocks(files, FREE_TEXT_ENTITIES).withColumn("key_positions", key_positions)
+    lines = block_lines(materialize(blocks))
     is_ragged = F.col("reason").isin("too_few_fields", "too_many_fields")
-    suspects = materialize(records.where(is_ragged | F.col("line").contains("\n")))
+    suspects = materialize(checked_records(lines).where(is_ragged | F.col("line").contains("\n")))
 
-    readings = materialize(_readings(suspects.where(is_ragged)))
-    scored = _scored(readings, _shape_fit(readings, intact), _nearest_copies(readings, intact))
+    readings = materialize(_readings(spread(suspects.where(is_ragged), *RECORD)))
+    scored = _scored(readings, _shape_fit(readings, lines), _nearest_copies(readings, lines))
     mended = _completed(greatest_per_key(scored, RECORD, by=["score", "place", "repair"]))
     rejoined = (
         suspects.where(F.col("reason").isNull())
@@ -105,10 +107,12 @@ def _value_of(values: str, columns: str, name: Column) -> Column:
 
 
 def _record_key(values: str) -> Column:
-    """The values that identify a record within its backup; null if any is missing."""
-    key_names = F.try_element_at(lists_by_name(RECORD_KEYS), "entity")
-    parts = F.transform(key_names, lambda name: _value_of(values, "columns", name))
-    return let(parts, lambda key: F.when(F.forall(key, lambda part: part != ""), key))
+    """The values that identify a record within its backup."""
+    return F.transform("key_positions", lambda position: F.get(values, position))
+
+
+def _intact(lines: DataFrame) -> DataFrame:
+    return checked_records(lines).where(F.col("reason").isNull())
 
 
 def _shapes(records: DataFrame, values: str, *keep: str) -> DataFrame:
@@ -117,11 +121,26 @@ def _shapes(records: DataFrame, values: str, *keep: str) -> DataFrame:
     return cells.select(*keep, "entity", name, value_shape("value").alias("shape"))
 
 
-def _shape_fit(readings: DataFrame, intact: DataFrame) -> DataFrame:
+def _shape_counts(lines: DataFrame) -> DataFrame:
+    """How often each column of the intact records holds a value of each shape.
+
+    The shape of a line keeps its commas and quotes, so only the different ones are split up.
+    """
+    shaped = (
+        lines.where(F.col("line") != F.col("header"))
+        .groupBy("entity", "header", value_shape("line").alias("line"))
+        .count()
+        .withColumn("columns", csv.column_names(F.col("header")))
+    )
+    cells = _shapes(_intact(shaped), "fields", "count")
+    return cells.groupBy("entity", "name", "shape").agg(F.sum("count").alias("count"))
+
+
+def _shape_fit(readings: DataFrame, lines: DataFrame) -> DataFrame:
     """Per reading, how usual its values' shapes are, relative to each column's commonest."""
-    counts = materialize(_shapes(intact, "fields").groupBy("entity", "name", "shape").count())
+    counts = materialize(_shape_counts(lines))
     commonest = counts.groupBy("entity", "name").agg(F.max("count").alias("commonest"))
-    shares = lookup(counts, commonest, ["entity", "name"], "inner")
+    shares = broadcast_if_small(lookup(counts, commonest, ["entity", "name"], "inner"))
     share = or_zero(F.col("count") / F.col("commonest")) + UNSEEN_SHAPE_SHARE
     return (
         lookup(_shapes(readings, "values", *READING), shares, ["entity", "name", "shape"])
@@ -130,16 +149,21 @@ def _shape_fit(readings: DataFrame, intact: DataFrame) -> DataFrame:
     )
 
 
-def _nearest_copies(readings: DataFrame, intact: DataFrame) -> DataFrame:
+def _nearest_copies(readings: DataFrame, lines: DataFrame) -> DataFrame:
     """For each wanted record and day, its intact `copy` in the shop's nearest other backup."""
-    wanted = readings.select(*IDENTITY, DAY).dropna().distinct()
-    keyed = intact.select(
-        TENANT,
-        "entity",
-        computed_once(_record_key("fields")).alias("record_key"),
-        F.col(DAY).alias("donor_date"),
-        F.struct("columns", "fields").alias("copy"),
-    ).transform(lookup, wanted, IDENTITY, "left_semi")
+    has_key = F.forall("record_key", lambda part: part != "")
+    wanted = readings.where(has_key).select(*IDENTITY, DAY).distinct()
+    keyed = (
+        _intact(lines)
+        .select(
+            TENANT,
+            "entity",
+            computed_once(_record_key("fields")).alias("record_key"),
+            F.col(DAY).alias("donor_date"),
+            F.struct("columns", "fields").alias("copy"),
+        )
+        .transform(lookup, broadcast_if_small(wanted.drop(DAY)), IDENTITY, "left_semi")
+    )
     # With one copy per record and day, the calendar bounds both sides of the join.
     copies = greatest_per_key(keyed, [*IDENTITY, "donor_date"])
     offers = lookup(wanted, copies, IDENTITY, "inner", where=F.col("donor_date") != F.col(DAY))

@@ -41,7 +41,7 @@ def backup_selector(backups: DataFrame) -> Callable[[DataFrame], DataFrame]:
     table only the listed folders are read.
     """
     # Spark prunes partitions by a join only if the other side has a filter; this one keeps all.
-    listed = broadcast_if_small(backups.select(*BACKUP).where(F.length(TENANT) >= 0))
+    listed = broadcast_if_small(backups.select(*BACKUP)).where(F.length(TENANT) >= 0)
     return lambda rows: lookup(rows, listed, BACKUP, "left_semi")
 
 
@@ -82,20 +82,17 @@ def rows_per_backup(tables: Mapping[str, DataFrame], label: str = "table_name")
     return backups.groupBy(label, *BACKUP).agg(F.count("*").alias("row_count"))
 
 
-def backup_calendar(rows: DataFrame) -> DataFrame:
-    """One row per backup, with its `backup_no` and the tenant's `previous_date` and `next_date`.
+def with_calendar(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Place each row's backup among the tenant's backups in `table`.
 
-    The window runs over days, so its size is bounded by the calendar and not by the shop.
+    Adds the `backup_no`, and the tenant's `previous_date` and `next_date`. The window runs over
+    days, so its size is bounded by the calendar and not by the shop.
     """
     days = Window.partitionBy(TENANT).orderBy(DAY)
-    return (
-        rows.select(*BACKUP)
-        .distinct()
-        .withColumns(
-            {
-                "backup_no": F.row_number().over(days),
-                "previous_date": F.lag(DAY).over(days),
-                "next_date": F.lead(DAY).over(days),
-            }
-        )
-    )
+    places = {
+        "backup_no": F.row_number().over(days),
+        "previous_date": F.lag(DAY).over(days),
+        "next_date": F.lead(DAY).over(days),
+    }
+    calendar = table.select(*BACKUP).distinct().withColumns(places)
+    return lookup(rows, broadcast_if_small(calendar), BACKUP, "inner")

@@ -24,14 +24,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes that have no edge to another node are left out.
     """
     scratch = Scratch(edges.sparkSession, "components").remove_at_exit()
-    edges, edge_count = scratch.store_counted(_proper(edges))
+    edges, edge_count = scratch.store_measured(_proper(edges), F.count("*"))
     passes: list[DataFrame] = []
     while edge_count:
         groups = scratch.store(_choose_groups(edges, seed=len(passes)))
         passes.append(groups)
-        edges, edge_count = scratch.store_counted(
-            _proper(_relabel(_relabel(edges, "a", groups), "b", groups))
-        )
+        between_groups = _proper(_relabel(_relabel(edges, "a", groups), "b", groups))
+        edges, edge_count = scratch.store_measured(between_groups, F.count("*"))
     labels = passes.pop() if passes else edges.toDF("node", "component")
     for groups in reversed(passes):
         labels = _relabel(groups, "component", labels)
@@ -73,7 +72,7 @@ def root_paths(nodes: DataFrame, separator: str) -> DataFrame:
     """
     scratch = Scratch(nodes.sparkSession, "root-paths").remove_at_exit()
     is_root, is_open = F.col("parent").isNull(), F.col("above").isNotNull()
-    chains, open_count = scratch.store_counted(
+    chains, open_count = scratch.store_measured(
         nodes.select(
             "node",
             F.col("parent").alias("above"),
@@ -81,7 +80,7 @@ def root_paths(nodes: DataFrame, separator: str) -> DataFrame:
             F.when(is_root, 0).otherwise(1).alias("depth"),
             F.col("label").alias("path"),
         ),
-        is_open,
+        F.count_if(is_open),
     )
     open_before = None
     while open_count not in (0, open_before):
@@ -94,8 +93,8 @@ def root_paths(nodes: DataFrame, separator: str) -> DataFrame:
             F.concat("upper.path", F.lit(separator), "path").alias("path"),
         )
         open_before = open_count
-        chains, open_count = scratch.store_counted(
-            chains.where(~is_open).unionByName(extended), is_open
+        chains, open_count = scratch.store_measured(
+            chains.where(~is_open).unionByName(extended), F.count_if(is_open)
         )
     is_rooted = F.col("root").isNotNull()
     return chains.select(

@@ -8,8 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# About 100 MB for the narrow tables of tenants, days and counts that are broadcast.
-BROADCAST_ROW_LIMIT = 1_000_000
+from shoplake.scratch import Scratch
+
+# Measured as JSON text, which is about as large as the rows are in a hash table.
+BROADCAST_BYTES = 100 << 20
 
 
 def lookup(
@@ -36,14 +38,15 @@ def lookup(
     return rows.join(table.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
-def broadcast_if_small(table: DataFrame, row_count: int | None = None) -> DataFrame:
-    """Mark a narrow table for broadcast if its counted size allows; else leave it to a shuffle.
+def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Store a table, and mark it for broadcast if its measured size allows, else for a shuffle.
 
     Spark overestimates aggregates of large tables, and would shuffle the large side of a join
     before it notices that the other is small.
     """
-    rows = table.count() if row_count is None else row_count
-    return F.broadcast(table) if rows <= BROADCAST_ROW_LIMIT else table
+    scratch = Scratch(table.sparkSession, "lookup").remove_at_exit()
+    stored, size = scratch.store_measured(table, F.sum(F.octet_length(F.to_json(F.struct("*")))))
+    return stored.hint("broadcast" if size <= limit else "merge")
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -1,7 +1,8 @@
 """From whole CSV files, one per row in the column `content`, to lines, records and columns.
 
-Nothing here shuffles: a file's header travels with its records. The argument `multiline` names
-the entities whose quoted fields may hold line breaks; it needs the column `entity`.
+A file's header travels with its records, so nothing but `line_blocks` shuffles. The argument
+`multiline` names the entities whose quoted fields may hold line breaks; it needs the column
+`entity`.
 """
 
 from __future__ import annotations
@@ -12,7 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions import csv
-from shoplake.functions.values import computed_once, quoted
+from shoplake.functions.values import computed_once
+from shoplake.operators.balance import spread
+
+BLOCK_LINES = 5_000
 
 
 def describe_files(files: DataFrame, multiline: Collection[str] = ()) -> DataFrame:
@@ -35,17 +39,36 @@ def csv_lines(files: DataFrame, multiline: Collection[str] = (), **per_file: Col
     `line_no` counts from 1 and includes the header and blank lines. The further columns
     `per_file` may use `columns`, and are computed once for each file instead of each record.
     """
+    return block_lines(_one_block_each(files, multiline).withColumns(per_file))
+
+
+def line_blocks(
+    files: DataFrame, multiline: Collection[str] = (), size: int = BLOCK_LINES
+) -> DataFrame:
+    """Cut files into blocks of lines, each with its `header` and `columns`, and deal them out.
+
+    The shuffle pays off where each record costs far more than reading it, because a large file
+    no longer holds up one task. Pass the result to `block_lines`.
+    """
+
+    def block(skipped: Column) -> Column:
+        lines = F.slice("lines", skipped + 1, size)
+        return F.struct(skipped.alias("skipped"), lines.alias("lines"))
+
+    whole = _one_block_each(files, multiline)
+    blocks = F.transform(F.sequence(F.lit(0), F.size("lines") - 1, F.lit(size)), block)
+    cut = whole.select(*whole.drop("skipped", "lines").columns, F.inline_outer(blocks))
+    return spread(cut, "path", "skipped")
+
+
+def block_lines(blocks: DataFrame) -> DataFrame:
+    """The records of `line_blocks`, as `csv_lines` gives them."""
+    # The outer variant keeps Spark from splitting each file again just to test for emptiness.
     return (
-        files.withColumn("lines", _lines(multiline))
-        .withColumn("header_no", csv.header_line_no(F.col("lines")))
-        .withColumn("header", F.get("lines", F.col("header_no") - 1))
-        .withColumn("columns", csv.column_names(F.col("header")))
-        .withColumns(per_file)
-        # The outer variant keeps Spark from splitting each file again just to test for emptiness.
-        .select("*", F.posexplode_outer("lines").alias("line_no", "line"))
-        .withColumn("line_no", F.col("line_no").cast("bigint") + 1)
+        blocks.select("*", F.posexplode_outer("lines").alias("line_no", "line"))
+        .withColumn("line_no", F.col("line_no").cast("bigint") + F.col("skipped") + 1)
         .where((F.col("line_no") > F.col("header_no")) & csv.is_filled(F.col("line")))
-        .drop("content", "lines", "header_no")
+        .drop("skipped", "lines", "header_no")
     )
 
 
@@ -55,15 +78,16 @@ def csv_records(files: DataFrame, multiline: Collection[str] = (), **per_file: C
     return lines.withColumn("fields", csv.split_fields(F.col("line")))
 
 
-def checked_records(files: DataFrame, multiline: Collection[str] = ()) -> DataFrame:
-    """`csv_records`, with the `reason` why a record doesn't fit its header; null if it does."""
+def checked_records(lines: DataFrame) -> DataFrame:
+    """Add each line's `fields`, and the `reason` why it doesn't fit its header; null if it does."""
     found, expected = F.size("fields"), F.size("columns")
     reason = (
         F.when(F.col("line") == F.col("header"), "repeated_header")
         .when(found < expected, "too_few_fields")
         .when(found > expected, "too_many_fields")
     )
-    return csv_records(files, multiline).withColumn("reason", computed_once(reason))
+    records = lines.withColumn("fields", csv.split_fields(F.col("line")))
+    return records.withColumn("reason", computed_once(reason))
 
 
 def field_positions(names: Sequence[str] | Column, columns: Column | str = "columns") -> Column:
@@ -81,7 +105,7 @@ def named_fields(names: Sequence[str]) -> list[Column]:
     A value is null if its field is empty, its record is short or its file lacks the column.
     """
     return [
-        F.expr(f"nullif(get(fields, positions[{index}]), '') AS {quoted(name)}")
+        F.expr(f"nullif(get(fields, positions[{index}]), '')").alias(name)
         for index, name in enumerate(names)
     ]
 
@@ -94,6 +118,16 @@ def read_columns(
     return records.select(*keep, *named_fields(names))
 
 
+def _one_block_each(files: DataFrame, multiline: Collection[str]) -> DataFrame:
+    return (
+        files.withColumns({"skipped": F.lit(0), "lines": _lines(multiline)})
+        .withColumn("header_no", csv.header_line_no(F.col("lines")))
+        .withColumn("header", F.get("lines", F.col("header_no") - 1))
+        .withColumn("columns", csv.column_names(F.col("header")))
+        .drop("content")
+    )
+
+
 def _lines(multiline: Collection[str]) -> Column:
     lines = csv.split_lines(F.col("content"))
     if not multiline:

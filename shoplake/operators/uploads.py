@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.paths import bronze_parts
 from shoplake.layout import DAY
 from shoplake.operators.backups import greatest_per_key
+from shoplake.operators.joins import broadcast_if_small, lookup
 
 UPLOAD_ORDER = ("uploaded_at", "upload_id")
 
@@ -28,9 +29,25 @@ def latest_uploads(uploads: DataFrame) -> DataFrame:
     return greatest_per_key(uploads, ["path"], by=UPLOAD_ORDER)
 
 
+def latest_contents(uploads: DataFrame) -> DataFrame:
+    """`latest_uploads` for rows that keep their `content`; `upload_id` must be unique.
+
+    The winners of the paths that were sent again are found without reading any content. As long
+    as their list can be broadcast, the contents stay in the tasks that read them.
+    """
+    resent = (
+        uploads.groupBy("path")
+        .agg(F.count("*").alias("uploads"), F.max(F.struct(*UPLOAD_ORDER)).alias("latest"))
+        .where("uploads > 1")
+        .select("path", F.col("latest.upload_id").alias("winner"))
+    )
+    marked = lookup(uploads, broadcast_if_small(resent), ["path"])
+    return marked.where("winner IS NULL OR winner = upload_id").drop("winner")
+
+
 def current_files(uploads: DataFrame, entities: Collection[str] | None = None) -> DataFrame:
     """The latest upload, with its content, of each well-formed path."""
-    return latest_uploads(well_formed(uploads, entities))
+    return latest_contents(well_formed(uploads, entities))
 
 
 def with_size(uploads: DataFrame) -> DataFrame:

@@ -12,12 +12,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.functions.keys import source_system
 from shoplake.functions.paths import bronze_parts
 from shoplake.functions.values import or_zero, quoted
 from shoplake.layout import (
     BACKUP,
     CURATED,
     DAY,
+    GLOBAL_KEYS,
     GOLD_PARTITIONS,
     KEYED_IDS,
     TENANT,
@@ -38,13 +40,13 @@ from shoplake.plans.sandbox import sandbox_bronze, sandbox_inbox, sandbox_lake
 from shoplake.plans.silver import OwnColumnsWriter, import_silver, load_silver, read_silver_zone
 from shoplake.plans.snapshots import publish_snapshots
 from shoplake.plans.stages import run_stages
-from shoplake.scratch import Scratch
+from shoplake.plans.verification import compare_zones
+from shoplake.scratch import Scratch, materialize
 from shoplake.session import run_concurrently
-from shoplake.sources.catalog import catalog_partitions
-from shoplake.sources.partitioned import by_backup, overwrite
+from shoplake.sources.catalog import catalog_partitions, read_whole_table
+from shoplake.sources.partitioned import by_backup, list_backup_files, overwrite
 from shoplake.sources.tables import read_entities, read_silver, read_silver_tables, read_uploads
 
-GLOBAL_KEYS = tuple(f"global_{name}" for name in KEYED_IDS)
 EXTRACT_DAYS = 30
 
 
@@ -132,7 +134,7 @@ def gold_partition_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     names = {table: lake.gold_table(table) for table in lake.curated}
     partitions = stack({table: catalog_partitions(spark, name) for table, name in names.items()})
     counts = (
-        stack({table: spark.table(name).select(*GOLD_PARTITIONS) for table, name in names.items()})
+        _catalog_rows(spark, lake, lake.gold_table)
         .groupBy("table_name", *GOLD_PARTITIONS)
         .agg(F.count("*").alias("row_count"))
     )
@@ -171,7 +173,7 @@ def gold_to_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         return [key.alias("key"), F.lit(len(rows.columns)).alias("column_count")]
 
     return (
-        _snapshot_rows(spark, lake, key_and_width)
+        _catalog_rows(spark, lake, lake.snapshot_table, key_and_width)
         .groupBy("table_name", *GOLD_PARTITIONS)
         .agg(
             F.count("*").alias("row_count"),
@@ -193,7 +195,7 @@ def backup_to_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
 
     return (
-        _snapshot_rows(spark, lake, keys_of_filled_ids)
+        _catalog_rows(spark, lake, lake.snapshot_table, keys_of_filled_ids)
         .groupBy("table_name", *GOLD_PARTITIONS)
         .agg(
             F.count("*").alias("row_count"),
@@ -225,7 +227,7 @@ def lake_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("replaced")
     )
     return (
-        _snapshot_rows(spark, lake, lambda table, rows: [main_id_of(table, rows)])
+        _catalog_rows(spark, lake, lake.snapshot_table, lambda name, rows: [main_id_of(name, rows)])
         .groupBy(*key)
         .agg(F.count("*").alias("row_count"), F.count_distinct("id").alias("id_count"))
         .join(existing, key, "left")
@@ -234,6 +236,30 @@ def lake_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the uploaded bills and refresh gold; each partition, and whether it was rewritten."""
+    lake = _bills_ahead_of_gold(spark, data_dir, published=["gold"])
+    old_files = materialize(list_backup_files(spark, lake.gold("bills")))
+    run_stages(spark, lake, stages=["gold"], incremental_gold=True)
+
+    key = ["table_name", *GOLD_PARTITIONS]
+    file_name = F.substring_index(F.input_file_name(), "/", -1).alias("file_name")
+    survivors = old_files.select("file_name", source_system(), DAY, F.lit(True).alias("is_old"))
+    return (
+        _catalog_rows(spark, lake, lake.gold_table, lambda *_: [file_name])
+        .groupBy(*key, "file_name")
+        .count()
+        .join(survivors, ["file_name", *GOLD_PARTITIONS], "left")
+        .groupBy(*key)
+        .agg(F.sum("count").alias("row_count"), (F.count("is_old") == 0).alias("rewritten"))
+    )
+
+
+def zone_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the bills, then load the uploaded ones; which backups readers don't see yet."""
+    return compare_zones(spark, _bills_ahead_of_gold(spark, data_dir, ["gold", "snapshot"]))
+
+
 def customer_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the customer master from silver, merge the uploaded files in, and return it."""
     master = customer_master(spark, sandbox_lake(spark))
@@ -265,8 +291,9 @@ def backup_fill(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def fill(rows: DataFrame) -> DataFrame:
         names = sorted(own_columns(rows))
-        counts = [f"count({quoted(name)})" for name in names]
-        lengths = [f"coalesce(length({quoted(name)}), 0)" for name in names]
+        values = [F.col(quoted(name)) for name in names]
+        counts = [F.count(value) for value in values]
+        zero = F.lit(0).cast("bigint")
         filled = F.zip_with(
             F.lit(names).cast("array<string>"),
             F.col("counts"),
@@ -276,9 +303,9 @@ def backup_fill(tables: Mapping[str, DataFrame]) -> DataFrame:
             rows.groupBy(*BACKUP, "retailer_id")
             .agg(
                 F.count("*").alias("row_count"),
-                F.expr(" + ".join(["0L", *counts])).alias("value_count"),
-                F.sum(F.expr(" + ".join(["0L", *lengths]))).alias("value_chars"),
-                F.expr(f"array({', '.join(counts)})").cast("array<bigint>").alias("counts"),
+                sum(counts, zero).alias("value_count"),
+                F.sum(F.length(F.concat_ws("", *values))).alias("value_chars"),
+                F.array(*counts).cast("array<bigint>").alias("counts"),
             )
             .withColumn("filled_columns", F.array_join(filled, ","))
             .drop("counts")
@@ -303,20 +330,32 @@ def _landed(spark: SparkSession, data_dir: str, validate: bool) -> Lake:
     return lake
 
 
+def _bills_ahead_of_gold(spark: SparkSession, data_dir: str, published: Sequence[str]) -> Lake:
+    """A lake whose silver bills got the uploads only after the stages `published` had run."""
+    lake = sandbox_bronze(spark, data_dir, entities=["bills"], curated=("bills",))
+    import_silver(spark, lake, read_silver_tables(spark, data_dir, lake.curated))
+    run_stages(spark, lake, stages=published)
+    run_stages(spark, lake, stages=["silver"])
+    return lake
+
+
 def _gold_keys(spark: SparkSession, lake: Lake) -> DataFrame:
-    def keys(rows: DataFrame) -> DataFrame:
-        return rows.select(*GOLD_PARTITIONS, *[_or_null(rows, key).alias(key) for key in GLOBAL_KEYS])
+    def keys(_: str, rows: DataFrame) -> list[Column]:
+        return [_or_null(rows, key).alias(key) for key in GLOBAL_KEYS]
 
-    return stack({table: keys(spark.table(lake.gold_table(table))) for table in lake.curated})
+    return _catalog_rows(spark, lake, lake.gold_table, keys)
 
 
-def _snapshot_rows(
-    spark: SparkSession, lake: Lake, columns: Callable[[str, DataFrame], Sequence[Column]]
+def _catalog_rows(
+    spark: SparkSession,
+    lake: Lake,
+    catalog_name: Callable[[str], str],
+    columns: Callable[[str, DataFrame], Sequence[Column]] = lambda *_: (),
 ) -> DataFrame:
-    snapshots = {table: spark.table(lake.snapshot_table(table)) for table in lake.curated}
-    return stack(
-        {
-            table: rows.select(*GOLD_PARTITIONS, *columns(table, rows))
-            for table, rows in snapshots.items()
-        }
-    )
+    """The rows of all curated tables, each with its table, its partition and the `columns`."""
+
+    def read(table: str) -> DataFrame:
+        rows = read_whole_table(spark, catalog_name(table))
+        return rows.select(*GOLD_PARTITIONS, *columns(table, rows))
+
+    return stack(dict(zip(lake.curated, run_concurrently(spark, read, lake.curated))))

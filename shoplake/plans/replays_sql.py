@@ -1,6 +1,7 @@
 """What the lake jobs must leave in storage, stated in DuckDB SQL."""
 
 from shoplake.functions import duckdb_sql as sql
+from shoplake.layout import USUAL_COLUMNS
 
 BRONZE_TO_SILVER = f"""
 SELECT entity, mobile_number, entry_date, mobile_number AS retailer_id,
@@ -96,6 +97,33 @@ SELECT entity AS table_name, mobile_number AS source_system, entry_date,
 FROM existing FULL JOIN loaded USING (entity, mobile_number, entry_date)
 """
 
+GOLD_INCREMENTAL_REFRESH = f"""
+SELECT table_name, source_system, entry_date, row_count, action != 'kept' AS rewritten
+FROM ({LAKE_INCREMENTAL_REFRESH})
+WHERE table_name = 'bills'
+"""
+
+_NAMED_BILL_VALUES = ", ".join(f"'{name}=' || {name}" for name in sorted(USUAL_COLUMNS["bills"]))
+
+ZONE_RECONCILIATION = f"""
+WITH published AS (
+    SELECT mobile_number, entry_date, list_sort(list(concat_ws('|', {_NAMED_BILL_VALUES}))) AS shown
+    FROM silver_bills GROUP BY mobile_number, entry_date),
+uploaded AS (
+    SELECT mobile_number, entry_date,
+        coalesce(string_agg(column_name || '=' || value, '|' ORDER BY column_name), '') AS record
+    FROM {sql.silver_cells(sql.files("entity = 'bills'"))}
+    GROUP BY mobile_number, entry_date, line_no),
+loaded AS (
+    SELECT mobile_number, entry_date, list_sort(list(record)) AS fresh
+    FROM uploaded GROUP BY mobile_number, entry_date)
+SELECT 'bills' AS table_name, mobile_number, entry_date, len(coalesce(fresh, shown)) AS silver_rows,
+    len(shown) AS gold_rows, len(shown) AS snapshot_rows,
+    CASE WHEN shown IS NULL THEN 'not_in_gold' WHEN fresh != shown THEN 'gold_differs'
+        ELSE 'in_step' END AS status
+FROM published FULL JOIN loaded USING (mobile_number, entry_date)
+"""
+
 CUSTOMER_MASTER_UPSERT = f"""
 WITH seen AS (
     SELECT mobile_number, entry_date, customer_id, name, village, balance, 'silver' AS origin

@@ -89,6 +89,7 @@ class Run:
         started = time.monotonic()
         try:
             status, rows, error = "ok", work(table), None
+            logger.info("Stage %s finished %s; count: %s", stage, table, rows)
         except Exception as failure:
             logger.exception("Stage %s failed for %s", stage, table)
             status, rows, error = "failed", None, _headline(failure)

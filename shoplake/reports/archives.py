@@ -81,10 +81,11 @@ def losing_members(archives: DataFrame) -> DataFrame:
 def archive_health(archives: DataFrame) -> DataFrame:
     """Each archive's status and contents, and the earlier download that it repeats, if any."""
     is_valid = F.col("verdict") == "accepted"
-    contents = (
-        route_members(archive_members(archives))
+    whole = [F.octet_length("content").alias("packed"), F.sha2("content", 256).alias("digest")]
+    downloads = materialize(
+        route_members(archive_members(archives, keep=whole))
         .withColumn(TENANT, F.when(is_valid, segment("member", 0)))
-        .groupBy("archive_id")
+        .groupBy("archive_id", "received_at", "packed", "digest")
         .agg(
             F.when(F.count("error") > 0, "unreadable")
             .when(F.count("member") == 0, "empty")
@@ -96,23 +97,18 @@ def archive_health(archives: DataFrame) -> DataFrame:
             or_zero(F.sum("size_bytes")).alias("unpacked_bytes"),
         )
     )
-    downloads = with_size(archives.withColumn("digest", F.sha2("content", 256)))
     originals = downloads.groupBy("digest").agg(
         F.min_by("archive_id", F.struct("received_at", "archive_id")).alias("original")
     )
-    return (
-        lookup(downloads, originals, ["digest"])
-        .join(contents, "archive_id")
-        .select(
-            "archive_id",
-            "status",
-            "size_bytes",
-            "member_count",
-            "valid_count",
-            "tenant_count",
-            "unpacked_bytes",
-            F.nullif("original", "archive_id").alias("copy_of"),
-        )
+    return lookup(downloads, originals, ["digest"]).select(
+        "archive_id",
+        "status",
+        F.col("packed").cast("bigint").alias("size_bytes"),
+        "member_count",
+        "valid_count",
+        "tenant_count",
+        "unpacked_bytes",
+        F.nullif("original", "archive_id").alias("copy_of"),
     )
 
 

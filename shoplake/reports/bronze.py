@@ -18,7 +18,6 @@ from shoplake.operators.records import describe_files
 from shoplake.operators.uploads import (
     UPLOAD_ORDER,
     content_status,
-    current_files,
     latest_uploads,
     well_formed,
     with_size,
@@ -113,7 +112,7 @@ def unchanged_files(uploads: DataFrame, entities: Collection[str]) -> DataFrame:
     days = Window.partitionBy(TENANT, "entity").orderBy(DAY)
     digests = with_size(uploads.withColumn("digest", F.sha2("content", 256)))
     return (
-        current_files(digests, entities)
+        latest_uploads(well_formed(digests, entities))
         .withColumn("has_changed", ~F.col("digest").eqNullSafe(F.lag("digest").over(days)))
         .withColumn("unchanged_since", F.max(F.when(F.col("has_changed"), F.col(DAY))).over(days))
         .where(~F.col("has_changed"))

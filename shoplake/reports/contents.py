@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 
 from shoplake.layout import (
     BACKUP,
-    BILL_VALUES,
     DAY,
     FILE_KEY,
     FREE_TEXT_ENTITIES,
     RENAMED_TENANT_COLUMN,
     TENANT,
+    USUAL_COLUMNS,
     main_id,
 )
 from shoplake.operators.joins import lookup
 from shoplake.operators.records import (
     checked_records,
+    csv_lines,
     describe_files,
     field_positions,
     named_fields,
@@ -31,40 +32,30 @@ from shoplake.sources.bronze import BronzeScan
 from shoplake.sources.partitioned import store_table
 from shoplake.sources.tables import read_entities, read_uploads
 
-CUSTOMER_COLUMNS = (
-    "customer_id",
-    "name",
-    "mobile_number",
-    "alt_mobile",
-    "village",
-    "address",
-    "balance",
-    "segment",
-)
-
 
 def scan_bills(bronze: BronzeScan) -> DataFrame:
     """All tenants' bills as one table of strings, tagged with tenant and day."""
-    columns = ["bill_id", *BILL_VALUES, "counter"]
+    columns = [*USUAL_COLUMNS["bills"], "counter"]
     records = bronze.records(positions=field_positions(columns)).where(F.col("entity") == "bills")
     return records.select(F.col(TENANT).alias("retailer_id"), DAY, *named_fields(columns))
 
 
 def scan_customers(bronze: BronzeScan) -> DataFrame:
     """All tenants' customers in the usual columns, with any others as `name=value` pairs."""
+    stored = USUAL_COLUMNS["customers"]
+    usual = [TENANT if name == RENAMED_TENANT_COLUMN else name for name in stored]
     placed = F.transform(
         "columns", lambda name, position: F.struct(name.alias("name"), position.alias("position"))
     )
-    others = F.sort_array(F.filter(placed, lambda column: ~column["name"].isin(*CUSTOMER_COLUMNS)))
+    others = F.sort_array(F.filter(placed, lambda column: ~column["name"].isin(usual)))
 
     def pair(column: Column) -> Column:
         value = F.get("fields", column["position"])
         return F.when(value != "", F.concat(column["name"], F.lit("="), value))
 
     other_values = F.nullif(F.array_join(F.transform("others", pair), "|"), F.lit(""))
-    stored = [RENAMED_TENANT_COLUMN if name == TENANT else name for name in CUSTOMER_COLUMNS]
     return (
-        bronze.records(positions=field_positions(CUSTOMER_COLUMNS), others=others)
+        bronze.records(positions=field_positions(usual), others=others)
         .where(F.col("entity") == "customers")
         .select(*BACKUP, *named_fields(stored), other_values.alias("other_values"))
     )
@@ -85,7 +76,7 @@ def scan_free_text(uploads: DataFrame) -> DataFrame:
 
 def ragged_lines(uploads: DataFrame, entities: Collection[str]) -> DataFrame:
     """Lines that the silver load would pad, cut, or take for data though they are a header."""
-    lines = checked_records(current_files(uploads, entities)).select(
+    lines = checked_records(csv_lines(current_files(uploads, entities))).select(
         "path",
         "line_no",
         "reason",
@@ -104,15 +95,12 @@ def current_headers(uploads: DataFrame, entities: Collection[str]) -> DataFrame:
 
 def shapes_in_use(headers: DataFrame) -> DataFrame:
     """Each entity's different lists of columns, and how widespread each is."""
-    shapes = (
-        headers.groupBy("entity", F.array_join("columns", ",").alias("shape"))
-        .agg(
-            F.count("*").alias("file_count"),
-            F.count_distinct(TENANT).alias("tenant_count"),
-            F.sum("record_count").alias("record_count"),
-            F.min(DAY).alias("first_date"),
-            F.max(DAY).alias("last_date"),
-        )
+    shapes = headers.groupBy("entity", F.array_join("columns", ",").alias("shape")).agg(
+        F.count("*").alias("file_count"),
+        F.count_distinct(TENANT).alias("tenant_count"),
+        F.sum("record_count").alias("record_count"),
+        F.min(DAY).alias("first_date"),
+        F.max(DAY).alias("last_date"),
     )
     by_spread = F.struct(-F.col("file_count"), "shape")
     commonest = shapes.groupBy("entity").agg(F.min_by("shape", by_spread).alias("commonest"))

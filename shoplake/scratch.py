@@ -12,7 +12,6 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from shoplake.session import is_local, job_settings
 from shoplake.sources import files
@@ -66,11 +65,10 @@ class Scratch:
             rows.write.partitionBy(*partitions).parquet(path)
             return self._spark.read.schema(rows.schema).parquet(path)
 
-    def store_counted(self, rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
-        """`store`, together with the number of rows, or of those that meet a condition."""
+    def store_measured(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
+        """`store`, together with a count or a sum over the rows that is taken in the same pass."""
         seen = Observation()
-        count = F.count("*") if where is None else F.count_if(where)
-        return self.store(rows.observe(seen, count.alias("rows"))), seen.get["rows"]
+        return self.store(rows.observe(seen, measure.alias("value"))), seen.get["value"] or 0
 
     def remove_subfolders(self, subfolders: DataFrame) -> None:
         """Remove, on the executors, the folders in the column `path`, relative to this one."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import threading
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -30,6 +31,14 @@ SESSION_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+LOCAL_SESSION_SETTINGS = {
+    # Without its native library, Hadoop starts a `chmod` process for every local file and folder.
+    # The first option halves the cost of that, and the others favour throughput over short pauses.
+    "spark.driver.defaultJavaOptions": (
+        "-Djdk.lang.Process.launchMechanism=VFORK -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+    ),
+}
+
 JOB_SETTINGS = {
     # Inference would read the tenant folders 0987 and 987 as the same number.
     "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
@@ -38,13 +47,17 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # File counts per partition would cost one more listing of every registered table.
     "spark.sql.hive.gatherFastStats": "false",
+    # Column names come from the shops' headers, and must stay as written inside SQL text.
+    "spark.sql.variable.substitute": "false",
 }
 
-# On a local disk, Hadoop by default puts a checksum file beside each file. Parquet pages carry
-# their own checksums, and with one file per shop and day the second files are costly.
 LOCAL_DISK_SETTINGS = {
+    # By default Hadoop puts a checksum file beside each local file. Parquet pages carry their own
+    # checksums, and with one file per shop and day the second files are costly.
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
+    # Opening a local file is far cheaper than the remote request that Spark reckons with.
+    "spark.sql.files.openCostInBytes": "256k",
 }
 
 _settings_lock = threading.Lock()
@@ -59,6 +72,8 @@ def build_session(
     builder = SparkSession.builder.appName("shoplake")
     if master:
         builder = builder.master(master)
+    if master and master.startswith("local") and sys.platform == "linux":
+        builder = builder.config(map=LOCAL_SESSION_SETTINGS)
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 

@@ -7,11 +7,13 @@ segments; of entries with one name only the last counts.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.operators.balance import spread
 from shoplake.operators.joins import lookup
 from shoplake.sources import files, task_io
 from shoplake.sources.folders import Folder
@@ -24,17 +26,18 @@ STAMPED_NAME = r"(?:\A|/)archive_(-?[0-9]+)_at_(-?[0-9]+)\.zip\z"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def archive_members(archives: DataFrame, with_text: bool = False) -> DataFrame:
+def archive_members(
+    archives: DataFrame, with_text: bool = False, keep: Sequence[Column] = ()
+) -> DataFrame:
     """One row per member of the archives in the column `content`, with size and SHA-256.
 
     An unreadable or empty archive gives one row with a null `member`, the former with an
     `error`. Bytes leave the task only `with_text`, as the decoded `content` of CSV members.
+    Each row carries its archive's id, its time of receipt and the columns `keep`.
     """
-    return files.in_tasks(
-        archives.select("archive_id", "received_at", "content"),
-        partial(task_io.index_contents, with_text),
-        f"archive_id bigint, received_at timestamp, {MEMBER_COLUMNS}, content string",
-    )
+    given = archives.select("archive_id", "received_at", *keep, "content")
+    schema = f"{given.drop('content').schema.toDDL()}, {MEMBER_COLUMNS}, content string"
+    return files.in_tasks(given, partial(task_io.index_contents, with_text), schema)
 
 
 class Inbox:
@@ -91,7 +94,7 @@ class Inbox:
             .drop("size_bytes")
         )
         return files.in_tasks(
-            files.spread(slices, "archive", "slice"),
+            spread(slices, "archive", "slice"),
             partial(task_io.index_slices, self.uri, self._slice_bytes),
             f"{slices.schema.toDDL()}, {MEMBER_COLUMNS}",
         )
@@ -99,9 +102,7 @@ class Inbox:
     def extract(self, members: DataFrame, root: str) -> int:
         """Copy indexed members to their `path` below `root`, and return their number."""
         wanted = members.select("archive", "slices", "slice", "entry_no", "path")
-        in_order = files.spread(wanted, "archive", "slice").sortWithinPartitions(
-            "archive", "entry_no"
-        )
+        in_order = spread(wanted, "archive", "slice").sortWithinPartitions("archive", "entry_no")
         copy = partial(task_io.extract_members, self.uri, Folder(self._spark, root).uri)
         return files.in_tasks(in_order, copy, "path string").count()
 

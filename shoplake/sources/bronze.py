@@ -12,18 +12,19 @@ from shoplake.functions.paths import CSV_ENDING
 from shoplake.layout import BACKUP, BRONZE_PREFIX, FILE_KEY, RAW_PREFIX, Lake
 from shoplake.operators.joins import broadcast_if_small, lookup
 from shoplake.operators.records import csv_records, describe_files
-from shoplake.operators.uploads import latest_uploads, well_formed
+from shoplake.operators.uploads import latest_contents, well_formed
 from shoplake.scratch import materialize
 from shoplake.session import job_settings
 from shoplake.sources import files
 from shoplake.sources.folders import Folder
+from shoplake.sources.partitioned import backup_folders
 
 
 def restore_bronze(uploads: DataFrame, lake: Lake) -> int:
     """Rebuild the bronze zone from its upload log, and return the number of files."""
     in_zone = uploads.where(F.col("path").startswith(f"{BRONZE_PREFIX}/"))
     with job_settings(uploads.sparkSession):
-        return files.write_files(latest_uploads(in_zone), lake.root)
+        return files.write_files(latest_contents(in_zone), lake.root)
 
 
 def list_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -71,10 +72,11 @@ class BronzeScan:
     ):
         self._spark = spark
         self._lake = lake
-        self._only = only
+        self._only = None if only is None else broadcast_if_small(only)
         self._skip_unreadable = skip_unreadable
         self._folder = Folder(spark, lake.path(RAW_PREFIX))
         self._folder.create()
+        root = self._folder.uri
 
         is_wanted = _named(lake.entities)
         if modified_since is not None:
@@ -85,10 +87,11 @@ class BronzeScan:
         )
         self._is_large = is_wanted & ~is_whole
 
-        stored = self._load(spark.read.format("binaryFile"))
+        folders = [root] if only is None else backup_folders(only, root)
+        stored = self._load(spark.read.format("binaryFile"), folders)
         self._whole_files = self._identify(stored.where(is_wanted & is_whole))
-        has_large_files = not stored.where(self._is_large).isEmpty()
-        self._large_files = materialize(self._describe_large_files()) if has_large_files else None
+        self._large_folders = backup_folders(self._identify(stored.where(self._is_large)), root)
+        self._large_files = self._describe_large_files() if self._large_folders else None
 
     def describe(self) -> DataFrame:
         """`columns` and `record_count` of each file that holds any bytes."""
@@ -107,7 +110,7 @@ class BronzeScan:
 
     def _describe_large_files(self) -> DataFrame:
         place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-        lines = self._load(self._spark.read.format("text")).where(self._is_large)
+        lines = self._load_large(self._spark.read.format("text"))
         filled = F.when(csv.is_filled(F.col("value")), F.col("place"))
         described = (
             lines.select("_metadata.file_path", "value", place.alias("place"))
@@ -117,27 +120,28 @@ class BronzeScan:
                 F.greatest(F.count(filled) - 1, F.lit(0)).alias("record_count"),
             )
         )
-        return self._chosen(described.select("*", _lake_path(self._folder, "file_path")))
+        placed = described.select("*", _lake_path(self._folder, "file_path"))
+        return materialize(self._chosen(placed))
 
     def _large_records(self, per_file: dict[str, Column]) -> DataFrame:
-        count, widest = self._large_files.select(F.count("*"), F.max(F.size("columns"))).first()
+        widest = self._large_files.select(F.max(F.size("columns"))).first()[0]
         # One spare column that is never selected lets the reader pad short records cheaply.
         *names, spare = (f"field_{number}" for number in range(max(widest or 1, 1) + 1))
         schema = ", ".join(f"{name} string" for name in (*names, spare))
         fields = F.array(*map(F.make_valid_utf8, names))
-        records = (
-            self._load(self._spark.read.format("csv").schema(schema).option("header", True))
-            .where(self._is_large)
-            .select(_entity(), "_metadata.file_path", fields.alias("fields"))
-        )
-        headers = broadcast_if_small(self._large_files.withColumns(per_file), count)
+        rows = self._load_large(self._spark.read.format("csv").schema(schema).options(header=True))
+        records = rows.select(_entity(), "_metadata.file_path", fields.alias("fields"))
+        headers = broadcast_if_small(self._large_files.withColumns(per_file))
         return lookup(records, headers, ["entity", "file_path"], "inner")
 
-    def _load(self, reader: DataFrameReader) -> DataFrame:
+    def _load_large(self, reader: DataFrameReader) -> DataFrame:
+        return self._load(reader, self._large_folders).where(self._is_large)
+
+    def _load(self, reader: DataFrameReader, folders: list[str]) -> DataFrame:
         tolerant = self._skip_unreadable
         reader = reader.options(ignoreCorruptFiles=tolerant, ignoreMissingFiles=tolerant)
         with job_settings(self._spark):
-            return reader.load(self._folder.uri, recursiveFileLookup=True)
+            return reader.load(folders, recursiveFileLookup=True)
 
     def _identify(self, stored: DataFrame) -> DataFrame:
         content = F.col("content").cast("string")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shoplake.session import parallelism
+from shoplake.operators.balance import spread
 from shoplake.sources import task_io
 from shoplake.sources.folders import Folder
 
@@ -33,11 +33,6 @@ def in_tasks(
     return rows.mapInArrow(task_io.arrow_task(work, to_arrow_schema(columns)), columns)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Use all slots for rows that are small themselves but each stand for work on storage."""
-    return rows.repartition(parallelism(rows.sparkSession), *keys)
-
-
 def list_files(spark: SparkSession, root: str, shared_levels: int = 1) -> DataFrame:
     """`path`, `size_bytes` and `modified_at` of every file below `root`.
 

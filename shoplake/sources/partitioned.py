@@ -17,6 +17,7 @@ from shoplake.sources import files
 from shoplake.sources.folders import Folder
 
 MAX_ROWS_PER_FILE = 5_000_000
+MAX_NAMED_FOLDERS = 100_000
 
 
 def by_backup(rows: DataFrame) -> DataFrame:
@@ -28,26 +29,39 @@ def by_backup(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", *BACKUP)
 
 
-def read_backups(spark: SparkSession, path: str, tenant_column: str = TENANT) -> DataFrame:
-    """Read a table with the columns of all its files, and with tenants as text.
+def backup_folders(backups: DataFrame, root: str, limit: int = MAX_NAMED_FOLDERS) -> list[str]:
+    """Paths for a scan that needs just the listed `backups`, so that it lists no others.
+
+    These are the backups' own folders or, if there are more than `limit`, the whole `root`.
+    """
+    named = backups.select(TENANT, F.col(DAY).cast("string")).distinct().take(limit + 1)
+    if len(named) > limit:
+        return [root]
+    return [f"{root}/{TENANT}={tenant}/{DAY}={day}" for tenant, day in named]
+
+
+def read_backups(
+    spark: SparkSession, path: str, tenant_column: str = TENANT, folders: list[str] | None = None
+) -> DataFrame:
+    """Read a table, or some of its `folders`, with the columns of all files and tenants as text.
 
     A table that no shop has sent yet is empty and has only the tags.
     """
-    if not Folder(spark, path).holds_any(f"{tenant_column}="):
+    if folders == [] or not Folder(spark, path).holds_any(f"{tenant_column}="):
         return empty_table(spark, f"retailer_id string, {tenant_column} string, {DAY} date")
     with job_settings(spark):
-        rows = spark.read.option("mergeSchema", True).parquet(path)
+        rows = spark.read.options(mergeSchema=True, basePath=path).parquet(*(folders or [path]))
     return rows.withColumn(DAY, F.col(DAY).cast("date"))
 
 
 def list_backup_files(spark: SparkSession, path: str) -> DataFrame:
-    """Tenant, day, `size_bytes` and `modified_at` of a table's data files, none of them opened."""
+    """Tenant, day, `file_name` and `modified_at` of a table's data files, none of them opened."""
     data_file = rf"\A\w+=([^/]+)/{DAY}=([^/]+)/[^_.][^/]*\z"
     listing = files.list_files(spark, path).where(F.col("path").rlike(data_file))
     return listing.select(
         F.regexp_extract("path", data_file, 1).alias(TENANT),
         F.regexp_extract("path", data_file, 2).try_cast("date").alias(DAY),
-        "size_bytes",
+        F.substring_index("path", "/", -1).alias("file_name"),
         "modified_at",
     )
 

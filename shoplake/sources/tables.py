@@ -11,11 +11,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.layout import CURATED, ENTITIES, RAW_PREFIX, Lake
+from shoplake.layout import BRONZE_PREFIX, CURATED, USUAL_COLUMNS, Lake
 from shoplake.session import run_concurrently
 from shoplake.sources.bronze import bronze_as_uploads
 from shoplake.sources.folders import Folder
-from shoplake.sources.partitioned import read_backups
+from shoplake.sources.partitioned import empty_table, read_backups
+from shoplake.sources.settings import open_lake
 
 ARCHIVES_SCHEMA = "archive_id bigint, archive_name string, received_at timestamp, content binary"
 UPLOADS_SCHEMA = "upload_id bigint, path string, uploaded_at timestamp, content string"
@@ -30,15 +31,16 @@ def read_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per write to the bronze zone; a path repeats when its file is sent again."""
-    if Folder(spark, data_dir).holds(RAW_PREFIX):
+    if _is_lake(spark, data_dir):
         return bronze_as_uploads(spark, Lake(data_dir))
     return spark.read.schema(UPLOADS_SCHEMA).parquet(f"{data_dir}/bronze_uploads.parquet")
 
 
 def read_entities(spark: SparkSession, data_dir: str) -> dict[str, bool]:
-    """The configured entities, or else the default ones, each with whether it is curated."""
+    """The configured entities, each with whether it is curated."""
     if not Folder(spark, data_dir).holds("lake_entities.parquet"):
-        return {entity: entity in CURATED for entity in sorted(ENTITIES)}
+        lake = open_lake(spark, data_dir)
+        return {entity: entity in lake.curated for entity in sorted(lake.entities)}
     table = spark.read.schema(ENTITIES_SCHEMA).parquet(f"{data_dir}/lake_entities.parquet")
     rows = table.take(MAX_ENTITIES + 1)
     if len(rows) > MAX_ENTITIES:
@@ -47,11 +49,13 @@ def read_entities(spark: SparkSession, data_dir: str) -> dict[str, bool]:
 
 
 def read_silver(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
-    """All backups of one entity."""
-    zone = Lake(data_dir).silver(entity)
-    if Folder(spark, zone).exists():
-        return read_backups(spark, zone)
-    return spark.read.parquet(f"{data_dir}/silver_{entity}.parquet")
+    """All backups of one entity. Its usual columns come first, even if no shop has sent them."""
+    if not _is_lake(spark, data_dir):
+        return spark.read.parquet(f"{data_dir}/silver_{entity}.parquet")
+    names = (*USUAL_COLUMNS.get(entity, ()), "retailer_id")
+    usual = empty_table(spark, ", ".join(f"{name} string" for name in names))
+    stored = read_backups(spark, Lake(data_dir).silver(entity))
+    return usual.unionByName(stored, allowMissingColumns=True)
 
 
 def read_silver_tables(
@@ -59,3 +63,8 @@ def read_silver_tables(
 ) -> dict[str, DataFrame]:
     tables = run_concurrently(spark, lambda entity: read_silver(spark, data_dir, entity), entities)
     return dict(zip(entities, tables))
+
+
+def _is_lake(spark: SparkSession, data_dir: str) -> bool:
+    folder = Folder(spark, data_dir)
+    return folder.holds(BRONZE_PREFIX) or folder.holds("silver")

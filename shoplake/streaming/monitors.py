@@ -184,6 +184,9 @@ class UploadSessions(UploadMonitor):
         )
 
 
+MONITORS = {kind.name: kind for kind in (BackupCompleteness, HourlyUploads, UploadSessions)}
+
+
 def _volume() -> list[Column]:
     return [
         F.count("*").alias("upload_count"),
