@@ -45,9 +45,9 @@ def as_date(text: Column | str) -> Column:
     )
 
 
-def month_of(day: str) -> Column:
-    """A date column's month as `yyyy-MM`."""
-    return F.col(day).cast("string").substr(1, 7)
+def month_of(day: Column | str) -> Column:
+    """A date's month as `yyyy-MM`."""
+    return F.substring(day, 1, 7)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -125,6 +125,7 @@ class Lake:
         snapshot_warehouse: Location of the snapshot files; `root/iceberg` if not given.
         catalog_options: Options of the Iceberg catalog, such as `catalog-impl` and `io-impl`.
         parallel_tables: How many tables a stage works on at the same time.
+        files_per_wave: About how many new bronze files a silver load takes on at a time.
         whole_file_bytes: The size above which a CSV file is split among several tasks.
     """
 
@@ -138,6 +139,7 @@ class Lake:
     snapshot_warehouse: str | None = None
     catalog_options: Mapping[str, str] = field(default_factory=dict)
     parallel_tables: int = 8
+    files_per_wave: int = 500_000
     whole_file_bytes: int = 32 << 20
 
     def path(self, *segments: str) -> str:

@@ -23,17 +23,21 @@ logger = logging.getLogger(__name__)
 TableWork = Callable[[str], int | None]
 
 RUN_LOG_SCHEMA = (
-    "run_id string, stage string, table_name string, status string, row_count bigint,"
+    "run_id string, stage string, wave int, table_name string, status string, row_count bigint,"
     " error string, seconds double, finished_at timestamp"
 )
 
 
 @dataclass(frozen=True)
 class Step:
-    """The outcome of one stage for one table; `status` is `ok` or `failed`."""
+    """The outcome of one stage for one table; `status` is `ok` or `failed`.
+
+    A stage that takes on its input in several waves has a step for each.
+    """
 
     run_id: str
     stage: str
+    wave: int
     table_name: str
     status: str
     row_count: int | None
@@ -75,17 +79,17 @@ class Run:
     def failures(self) -> list[Step]:
         return [step for step in self.steps if step.status == "failed"]
 
-    def each_table(self, stage: str, tables: Iterable[str], work: TableWork) -> None:
+    def each_table(self, stage: str, tables: Iterable[str], work: TableWork, wave: int = 0) -> None:
         """Do `work` for all tables, recording each as it ends."""
         with job_settings(self.spark):
             self.steps += run_concurrently(
                 self.spark,
-                lambda table: self._attempt(stage, table, work),
+                lambda table: self._attempt(stage, wave, table, work),
                 tables,
                 self.lake.parallel_tables,
             )
 
-    def _attempt(self, stage: str, table: str, work: TableWork) -> Step:
+    def _attempt(self, stage: str, wave: int, table: str, work: TableWork) -> Step:
         started = time.monotonic()
         try:
             status, rows, error = "ok", work(table), None
@@ -93,8 +97,8 @@ class Run:
         except Exception as failure:
             logger.exception("Stage %s failed for %s", stage, table)
             status, rows, error = "failed", None, _headline(failure)
-        now = datetime.now(timezone.utc).isoformat()
-        step = Step(self.id, stage, table, status, rows, error, time.monotonic() - started, now)
+        seconds, now = time.monotonic() - started, datetime.now(timezone.utc).isoformat()
+        step = Step(self.id, stage, wave, table, status, rows, error, seconds, now)
         records = Folder(self.spark, self.lake.log("runs"))
         records.write(f"{unique_name()}.json", json.dumps(asdict(step)))
         return step

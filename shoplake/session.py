@@ -56,8 +56,9 @@ LOCAL_DISK_SETTINGS = {
     # checksums, and with one file per shop and day the second files are costly.
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
-    # Opening a local file is far cheaper than the remote request that Spark reckons with.
-    "spark.sql.files.openCostInBytes": "256k",
+    # Spark reckons with the cost of opening a remote file. That would give the many small backups
+    # most of the tasks, and pack all large ones into a single one.
+    "spark.sql.files.openCostInBytes": "64k",
 }
 
 _settings_lock = threading.Lock()

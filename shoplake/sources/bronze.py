@@ -57,8 +57,8 @@ class BronzeScan:
     A condition on `entity` prunes the list of files, so one scan serves all entities in turn.
 
     Args:
-        only: If given, a table of the `entity`, tenant and day of the files to read.
-        modified_since: If given, files older than this many epoch milliseconds aren't opened.
+        only: If given, a table of the `entity`, tenant and day of the files to read. Just their
+            folders are listed then.
         skip_unreadable: Pass over files that storage fails to deliver, instead of failing.
     """
 
@@ -67,7 +67,6 @@ class BronzeScan:
         spark: SparkSession,
         lake: Lake,
         only: DataFrame | None = None,
-        modified_since: int | None = None,
         skip_unreadable: bool = False,
     ):
         self._spark = spark
@@ -79,8 +78,6 @@ class BronzeScan:
         root = self._folder.uri
 
         is_wanted = _named(lake.entities)
-        if modified_since is not None:
-            is_wanted &= F.unix_millis("_metadata.file_modification_time") >= modified_since
         # Where records may span lines, only a reader that starts at the top can find their ends.
         is_whole = _named(lake.multiline_entities) | (
             F.col("_metadata.file_size") <= lake.whole_file_bytes

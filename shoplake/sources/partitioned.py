@@ -17,7 +17,7 @@ from shoplake.sources import files
 from shoplake.sources.folders import Folder
 
 MAX_ROWS_PER_FILE = 5_000_000
-MAX_NAMED_FOLDERS = 100_000
+MAX_NAMED_FOLDERS = 1_000_000
 
 
 def by_backup(rows: DataFrame) -> DataFrame:

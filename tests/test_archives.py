@@ -114,7 +114,8 @@ def test_quarantine(spark, data_dirs):
             reason = "unreadable_archive" if unpacked is None else "empty_archive"
             expected.append((archive["archive_id"], None, reason))
         expected += [(m.archive_id, m.name, m.verdict) for m in unpacked or () if not m.path]
-    assert_rows(replays.archive_quarantine(spark, data_dirs["odd"]).drop("error"), expected)
+    quarantine = replays.archive_quarantine(spark, data_dirs["odd"])
+    assert_rows(quarantine.select("archive_id", "member", "reason"), expected)
 
 
 def test_streamed_landing(spark, data_dirs):

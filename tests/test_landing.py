@@ -1,5 +1,6 @@
 """The bronze stage on real folders."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -44,6 +45,14 @@ def test_an_old_archive_that_arrives_late_replaces_nothing(lake, inbox, land):
     assert Path(lake.path(bronze_path("2", DAY_1, "bills"))).read_text() == "from elsewhere"
 
 
+def test_a_landing_that_stopped_before_its_last_step_counts_no_copy_twice(spark, lake, inbox, land):
+    put_archive(inbox, 1, 0, zipped({"1/01072025/bills.csv": "a", "1/172025/bills.csv": "bb"}))
+    land()
+    shutil.rmtree(lake.log("landing/archives"))
+    land()
+    assert_rows(read_landed(spark, lake).select("version_count", "size_bytes"), [(2, 2)])
+
+
 def test_an_archive_that_is_downloaded_again_under_its_name_is_landed_again(lake, inbox, land):
     inbox.mkdir()
     for text in ("first", "the second"):
@@ -62,7 +71,9 @@ def test_a_large_archive_is_shared_among_tasks_and_still_fails_as_a_whole(spark,
     assert land(slice_bytes=2_000) == 30
     for shop, text in enumerate(files.values()):
         assert Path(lake.path(bronze_path(shop, DAY_1, "bills"))).read_text() == text
-    assert_rows(read_quarantine(spark, lake).drop("error"), [(2, None, "unreadable_archive")])
+    (turned_away,) = read_quarantine(spark, lake).collect()
+    assert (turned_away.member, turned_away.reason) == (None, "unreadable_archive")
+    assert turned_away.archive.startswith("archive_2_") and "CRC" in turned_away.error
 
 
 def test_no_member_name_leads_out_of_the_bronze_zone(spark, lake, inbox, land, tmp_path):

@@ -122,6 +122,25 @@ def test_lost_rows_fail_their_entity_and_a_restart_redoes_only_that(spark, lake)
     assert load(spark, lake) == {"bills": 2}
 
 
+def test_a_backlog_is_loaded_in_waves_and_a_restart_skips_the_finished_ones(spark, lake):
+    class StopsInTheSecondWave(SilverWriter):
+        def write(self, entity):
+            if self.new.wave == 1:
+                raise OSError("a made-up storage fault")
+            return super().write(entity)
+
+    lake = replace(lake, files_per_wave=6)
+    put_bronze(lake, {(tenant, DAY_1, "bills"): "id\n1\n" for tenant in "0123456789"})
+    with pytest.raises(RunFailed):
+        load(spark, lake, StopsInTheSecondWave)
+    first_wave = stored_files(lake.silver("bills"))
+    assert 0 < len(first_wave) < 10
+
+    load(spark, lake)
+    assert first_wave.items() < stored_files(lake.silver("bills")).items()
+    assert_rows(read_backups(spark, lake.silver("bills")).select("retailer_id"), zip("0123456789"))
+
+
 def test_large_files_are_split_among_tasks_and_give_the_same_rows(spark, lake, tmp_path):
     many = "\r\n".join(f'{number},"बीज, {number}"' for number in range(60_000))
     files = {
