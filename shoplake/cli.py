@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shoplake.layout import Lake
 from shoplake.plans.compaction import ROWS_PER_FILE, compact
 from shoplake.plans.file_audit import read_file_audit
-from shoplake.plans.gold import tenant_extract
+from shoplake.plans.gold import read_gold, tenant_extract
 from shoplake.plans.landing import land_inbox, read_quarantine
 from shoplake.plans.marts import MARTS, publish_marts
 from shoplake.plans.retention import RECENT_BACKUPS, report_retention
@@ -90,7 +90,7 @@ def _marts(spark: SparkSession, lake: Lake, options: Namespace) -> None:
 def _extract(spark: SparkSession, lake: Lake, options: Namespace) -> DataFrame:
     """Read one tenant's rows of a gold table for a range of days."""
     attach_lake(spark, lake)
-    gold = spark.table(lake.gold_table(options.table))
+    gold = read_gold(spark, lake, options.table)
     return tenant_extract(gold, options.tenant, options.first_day, options.last_day)
 
 
@@ -148,7 +148,7 @@ def build_parser() -> ArgumentParser:
         return own
 
     run = add("run", _run, has_result=True)
-    run.add_argument("--archives", help="the folder of ZIP files; needed by the bronze stage")
+    run.add_argument("--archives", help="the folder of ZIP files; by default the lake's inbox")
     run.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
     run.add_argument("--incremental-gold", action="store_true", help="rewrite only what changed")
 

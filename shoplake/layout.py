@@ -119,6 +119,7 @@ class Lake:
         entities: Files that are loaded into silver.
         curated: Entities that are published to gold and as snapshots.
         multiline_entities: Entities whose quoted fields may hold line breaks.
+        archive_folder: Where the ZIP files arrive; `root/inbox` if not given.
         gold_database: Database of the gold tables in the session catalog.
         snapshot_catalog: An Iceberg catalog, or the session catalog for Parquet snapshots.
         snapshot_database: Database in which readers find the snapshots.
@@ -133,6 +134,7 @@ class Lake:
     entities: tuple[str, ...] = ENTITIES
     curated: tuple[str, ...] = CURATED
     multiline_entities: tuple[str, ...] = ()
+    archive_folder: str | None = None
     gold_database: str = "silver_cleaned_db"
     snapshot_catalog: str = SESSION_CATALOG
     snapshot_database: str = "retail_iceberg"
@@ -160,6 +162,10 @@ class Lake:
     def checkpoint(self, stream: str) -> str:
         return self.path("logs", "streams", stream)
 
+    @property
+    def inbox(self) -> str:
+        return self.archive_folder or self.path("inbox")
+
     @property
     def uses_iceberg(self) -> bool:
         return self.snapshot_catalog != SESSION_CATALOG

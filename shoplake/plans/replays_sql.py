@@ -97,8 +97,12 @@ SELECT entity AS table_name, mobile_number AS source_system, entry_date,
 FROM existing FULL JOIN loaded USING (entity, mobile_number, entry_date)
 """
 
+# A first `product_id` column in the bills gives all their rows a new key.
 GOLD_INCREMENTAL_REFRESH = f"""
-SELECT table_name, source_system, entry_date, row_count, action != 'kept' AS rewritten
+SELECT table_name, source_system, entry_date, row_count,
+    action != 'kept' OR EXISTS (
+        SELECT 1 FROM {sql.files("entity = 'bills'")}
+        WHERE record_count > 0 AND list_contains(names, 'product_id')) AS rewritten
 FROM ({LAKE_INCREMENTAL_REFRESH})
 WHERE table_name = 'bills'
 """

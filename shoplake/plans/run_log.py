@@ -58,7 +58,8 @@ class Run:
     """One run of one or more stages on a lake.
 
     A table that fails doesn't hold up the others. Used in a `with` block, the run raises
-    `RunFailed` at the end if any table failed, except for those listed as `optional`.
+    `RunFailed` at the end if any table failed, except for those listed as `optional`. An error
+    that belongs to no table ends the run, and is logged under the stage `run`.
     """
 
     def __init__(self, spark: SparkSession, lake: Lake, optional: Collection[str] = ()):
@@ -67,13 +68,16 @@ class Run:
         self.id = unique_name()
         self.steps: list[Step] = []
         self._optional = optional
+        self._started = time.monotonic()
 
     def __enter__(self) -> Run:
         return self
 
-    def __exit__(self, error_type: type | None, *details: object) -> None:
+    def __exit__(self, error_type: type | None, error: BaseException | None, trace: object) -> None:
+        if isinstance(error, Exception):
+            self._record("run", 0, "all", self._started, error=_headline(error))
         failed = [step for step in self.failures() if step.table_name not in self._optional]
-        if failed and error_type is None:
+        if failed and error is None:
             raise RunFailed(failed)
 
     def failures(self) -> list[Step]:
@@ -92,13 +96,25 @@ class Run:
     def _attempt(self, stage: str, wave: int, table: str, work: TableWork) -> Step:
         started = time.monotonic()
         try:
-            status, rows, error = "ok", work(table), None
-            logger.info("Stage %s finished %s; count: %s", stage, table, rows)
+            row_count = work(table)
         except Exception as failure:
             logger.exception("Stage %s failed for %s", stage, table)
-            status, rows, error = "failed", None, _headline(failure)
+            return self._record(stage, wave, table, started, error=_headline(failure))
+        logger.info("Stage %s finished %s", stage, table)
+        return self._record(stage, wave, table, started, row_count)
+
+    def _record(
+        self,
+        stage: str,
+        wave: int,
+        table: str,
+        started: float,
+        row_count: int | None = None,
+        error: str | None = None,
+    ) -> Step:
+        status = "failed" if error else "ok"
         seconds, now = time.monotonic() - started, datetime.now(timezone.utc).isoformat()
-        step = Step(self.id, stage, wave, table, status, rows, error, seconds, now)
+        step = Step(self.id, stage, wave, table, status, row_count, error, round(seconds, 3), now)
         records = Folder(self.spark, self.lake.log("runs"))
         records.write(f"{unique_name()}.json", json.dumps(asdict(step)))
         return step

@@ -1,4 +1,4 @@
-"""Finding the library's queries: its public functions of a session and a data folder."""
+"""Finding the library's queries: its public functions from a session and a data folder to rows."""
 
 from __future__ import annotations
 
@@ -21,12 +21,19 @@ def all_queries() -> dict[str, Query]:
         name: function
         for module in _modules(plans, streaming, reports, analytics, models)
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+        if function.__module__ == module.__name__ and _is_query(function)
     }
 
 
+def _is_query(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    return (
+        not function.__name__.startswith("_")
+        and list(signature.parameters) == ["spark", "data_dir"]
+        and signature.return_annotation == "DataFrame"
+    )
+
+
 def _modules(*packages: ModuleType) -> Iterator[ModuleType]:
     for package in packages:
         for found in pkgutil.iter_modules(package.__path__):

@@ -63,10 +63,19 @@ class Inbox:
         """`archive`, `archive_id`, `received_at` and `size_bytes` of the files there now."""
         if not self._folder.exists():
             raise FileNotFoundError(f"There is no archive folder {self.uri}")
-        return _identify(files.list_files(self._spark, self.uri, shared_levels=0))
+        return _identify(files.list_files(self._spark, self.uri))
+
+    def as_table(self) -> DataFrame:
+        """The archives with their bytes, in the form that `deliver` and the reports take."""
+        stored = _identify(files.read_files(self._spark, self.uri), "content")
+        return stored.selectExpr("archive_id", "archive AS archive_name", "received_at", "content")
 
     def stream(self, files_per_batch: int) -> DataFrame:
-        """The same rows as a stream. A file counts as arrived once it holds any bytes."""
+        """The rows of `archives` as a stream.
+
+        Each name is taken once, as soon as it holds any bytes. So move finished files into the
+        folder, under names that are new.
+        """
         arrivals = (
             self._spark.readStream.format("binaryFile")
             .schema(BINARY_FILE_SCHEMA)
@@ -74,13 +83,7 @@ class Inbox:
             .options(**files.NEVER_TOO_OLD)
             .load(self.uri)
         )
-        return _identify(
-            arrivals.select(
-                self._folder.relative(F.col("path")).alias("path"),
-                F.col("length").alias("size_bytes"),
-                F.col("modificationTime").alias("modified_at"),
-            )
-        )
+        return _identify(files.as_listing(arrivals, self._folder))
 
     def index(self, archives: DataFrame) -> DataFrame:
         """Check the listed archives slice by slice, giving rows as `archive_members` does.
@@ -113,7 +116,7 @@ def whole_archives(index: DataFrame) -> DataFrame:
     return lookup(index, damage.select("archive"), ["archive"], "left_anti").unionByName(damage)
 
 
-def _identify(listing: DataFrame) -> DataFrame:
+def _identify(listing: DataFrame, *keep: str) -> DataFrame:
     """Files without a stamped name are identified by name, size and time of modification."""
 
     def stamp(group: int) -> Column:
@@ -125,4 +128,5 @@ def _identify(listing: DataFrame) -> DataFrame:
         F.coalesce(stamp(1), F.xxhash64("path", "size_bytes", modified)).alias("archive_id"),
         F.timestamp_micros(F.coalesce(stamp(2), modified * 1000)).alias("received_at"),
         "size_bytes",
+        *keep,
     )

@@ -30,21 +30,17 @@ def restore_bronze(uploads: DataFrame, lake: Lake) -> int:
 def list_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
     """Every file in the tree, empty and stray ones too, by its path from the lake's root."""
     listing = files.list_files(spark, lake.path(RAW_PREFIX))
-    return listing.withColumn("path", F.concat(F.lit(f"{RAW_PREFIX}/"), "path"))
+    return listing.withColumn("path", _lake_path(F.col("path")))
 
 
 def bronze_as_uploads(spark: SparkSession, lake: Lake) -> DataFrame:
     """The present tree in the form of an upload log, with one upload per file."""
-    folder = Folder(spark, lake.path(RAW_PREFIX))
-    with job_settings(spark):
-        stored = spark.read.load(folder.uri, "binaryFile", recursiveFileLookup=True)
-    filled = stored.select(
-        _lake_path(folder, "path"),
-        F.col("modificationTime").alias("uploaded_at"),
+    return files.read_files(spark, lake.path(RAW_PREFIX)).select(
+        F.xxhash64("path").alias("upload_id"),
+        _lake_path(F.col("path")),
+        F.col("modified_at").alias("uploaded_at"),
         F.col("content").cast("string"),
     )
-    empty = list_bronze(spark, lake).where("size_bytes = 0").selectExpr("path", "modified_at", "''")
-    return filled.union(empty).select(F.xxhash64("path").alias("upload_id"), "*")
 
 
 class BronzeScan:
@@ -117,7 +113,7 @@ class BronzeScan:
                 F.greatest(F.count(filled) - 1, F.lit(0)).alias("record_count"),
             )
         )
-        placed = described.select("*", _lake_path(self._folder, "file_path"))
+        placed = described.select("*", _lake_path(self._folder.relative(F.col("file_path"))))
         return materialize(self._chosen(placed))
 
     def _large_records(self, per_file: dict[str, Column]) -> DataFrame:
@@ -141,8 +137,8 @@ class BronzeScan:
             return reader.load(folders, recursiveFileLookup=True)
 
     def _identify(self, stored: DataFrame) -> DataFrame:
-        content = F.col("content").cast("string")
-        named = stored.select(_lake_path(self._folder), _entity().alias("name"), content)
+        path = _lake_path(self._folder.relative(F.col("_metadata.file_path")))
+        named = stored.select(path, _entity().alias("name"), F.col("content").cast("string"))
         return self._chosen(named).select(F.col("name").alias("entity"), *BACKUP, "content")
 
     def _chosen(self, candidates: DataFrame) -> DataFrame:
@@ -150,8 +146,8 @@ class BronzeScan:
         return placed if self._only is None else placed.join(self._only, [*FILE_KEY], "left_semi")
 
 
-def _lake_path(tree: Folder, uri: str = "_metadata.file_path") -> Column:
-    return F.concat(F.lit(f"{RAW_PREFIX}/"), tree.relative(F.col(uri))).alias("path")
+def _lake_path(path_in_tree: Column) -> Column:
+    return F.concat(F.lit(f"{RAW_PREFIX}/"), path_in_tree).alias("path")
 
 
 def _entity() -> Column:

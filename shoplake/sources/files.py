@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shoplake.operators.balance import spread
+from shoplake.session import job_settings
 from shoplake.sources import task_io
 from shoplake.sources.folders import Folder
 
@@ -33,21 +34,36 @@ def in_tasks(
     return rows.mapInArrow(task_io.arrow_task(work, to_arrow_schema(columns)), columns)
 
 
-def list_files(spark: SparkSession, root: str, shared_levels: int = 1) -> DataFrame:
+def list_files(spark: SparkSession, root: str) -> DataFrame:
     """`path`, `size_bytes` and `modified_at` of every file below `root`.
 
     Spark's file sources leave out empty files, which an audit must tell from missing ones. The
-    folders of the first `shared_levels` levels are dealt out to the executors level by level.
+    folders directly below `root` are dealt out to the executors, which walk them.
     """
     list_folders = partial(task_io.list_folders, Folder(spark, root).uri)
-    entries = spark.range(1, numPartitions=1).selectExpr("'' AS path", "true AS is_folder")
-    for _ in range(shared_levels):
-        level = in_tasks(entries, partial(list_folders, recursive=False), LISTING_SCHEMA)
-        entries = spread(level, "path")
-    walked = in_tasks(entries, partial(list_folders, recursive=True), LISTING_SCHEMA)
+    top = spark.range(1, numPartitions=1).selectExpr("'' AS path", "true AS is_folder")
+    children = spread(in_tasks(top, partial(list_folders, recursive=False), LISTING_SCHEMA), "path")
+    walked = in_tasks(children, partial(list_folders, recursive=True), LISTING_SCHEMA)
     return walked.drop("is_folder")
 
 
+def read_files(spark: SparkSession, root: str) -> DataFrame:
+    """`list_files`, with each file's `content`. Spark holds at most 2 GB in one value."""
+    folder = Folder(spark, root)
+    with job_settings(spark):
+        filled = spark.read.load(folder.uri, "binaryFile", recursiveFileLookup=True)
+    empty = list_files(spark, root).where("size_bytes = 0").withColumn("content", F.lit(b""))
+    return as_listing(filled, folder).unionByName(empty)
+
+
+def as_listing(binary_files: DataFrame, root: Folder) -> DataFrame:
+    """Rows of Spark's `binaryFile` source, with their columns as in `read_files`."""
+    named = binary_files.withColumnsRenamed(
+        {"length": "size_bytes", "modificationTime": "modified_at"}
+    )
+    return named.withColumn("path", root.relative(F.col("path")))
+
+
 def write_files(files: DataFrame, root: str) -> int:
     """Store each `content` under its `path`, byte for byte, and return the number of files."""
     write = partial(task_io.write_files, Folder(files.sparkSession, root).uri)

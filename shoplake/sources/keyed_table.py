@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.scratch import Scratch
-from shoplake.session import job_settings, parallelism
+from shoplake.session import job_settings
 from shoplake.sources.folders import Folder
 from shoplake.sources.partitioned import overwrite
 
 SHARD = "shard"
+# So many that a shard holds few tenants, and a batch rewrites little beyond its own tenants' rows.
+SHARDS = 65_536
 
 
 class KeyedTable:
@@ -28,7 +30,7 @@ class KeyedTable:
         combine: Folds rows of that schema into one row per key. The result must not depend on
             the order of the rows or on repeats, which makes it safe to merge a batch again.
         shard_by: An expression over the key on which a typical batch has few values.
-        shards: The number of shards of a new table; by default, the cluster's parallelism.
+        shards: The number of shards of a new table. Only those that hold rows get a folder.
     """
 
     def __init__(
@@ -38,7 +40,7 @@ class KeyedTable:
         schema: str,
         combine: Callable[[DataFrame], DataFrame],
         shard_by: Column,
-        shards: int | None = None,
+        shards: int = SHARDS,
     ):
         self.path = path
         self._spark = spark
@@ -46,7 +48,7 @@ class KeyedTable:
         self._combine = combine
         self._notes = Folder(spark, f"{path}/_merges")
         stored = self._notes.read("shards")
-        count = int(stored or shards or parallelism(spark))
+        count = int(stored or shards)
         if not stored:
             self._notes.write("shards", str(count))
         self._shard = F.pmod(F.xxhash64(shard_by), F.lit(count)).cast("int").alias(SHARD)
@@ -66,7 +68,7 @@ class KeyedTable:
             merged = self._combine(stored.unionByName(changes)).select("*", self._shard)
 
             stage = Scratch(self._spark, "merge")
-            overwrite(merged.hint("rebalance", SHARD), stage.path, [SHARD])
+            overwrite(merged.hint("rebalance", SHARD), stage.path, partitions=())
             self._notes.write("staged", stage.path)
             self._publish_staged_shards()
             stage.remove()

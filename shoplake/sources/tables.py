@@ -1,8 +1,8 @@
 """The input tables of reports, analyses and replays, read from a data folder.
 
 A data folder is either the root of a lake, or an export that holds `NAME.parquet` for the tables
-`backup_archives`, `bronze_uploads`, `lake_entities` and `silver_ENTITY`. A lake keeps no
-archives, and of its uploads only the latest of each path.
+`backup_archives`, `bronze_uploads`, `lake_entities` and `silver_ENTITY`. A lake's archives are
+those in its inbox, and of its uploads it keeps only the latest of each path.
 """
 
 from __future__ import annotations
@@ -11,8 +11,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.layout import BRONZE_PREFIX, CURATED, USUAL_COLUMNS, Lake
+from shoplake.layout import CURATED, USUAL_COLUMNS, Lake
 from shoplake.session import run_concurrently
+from shoplake.sources.archives import Inbox
 from shoplake.sources.bronze import bronze_as_uploads
 from shoplake.sources.folders import Folder
 from shoplake.sources.partitioned import empty_table, read_backups
@@ -26,6 +27,8 @@ MAX_ENTITIES = 1_000
 
 def read_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per downloaded ZIP archive."""
+    if _is_lake(spark, data_dir):
+        return Inbox(spark, open_lake(spark, data_dir).inbox).as_table()
     return spark.read.schema(ARCHIVES_SCHEMA).parquet(f"{data_dir}/backup_archives.parquet")
 
 
@@ -66,5 +69,4 @@ def read_silver_tables(
 
 
 def _is_lake(spark: SparkSession, data_dir: str) -> bool:
-    folder = Folder(spark, data_dir)
-    return folder.holds(BRONZE_PREFIX) or folder.holds("silver")
+    return any(map(Folder(spark, data_dir).holds, ("config", "inbox", "bronze", "silver")))

@@ -34,8 +34,16 @@ UNSAFE_PATH = re.compile(
     """,
     re.VERBOSE,
 )
-# Stray files and folders that would stand where a backup's folder or file belongs.
-OBSTRUCTING_PATH = re.compile(r"\Abronze/raw(?:\Z|/.*\.csv/|/.*=[0-9-]+\Z)")
+# Strays that would get in the way of other files.
+OBSTRUCTING_PATH = re.compile(
+    rf"""
+      \A bronze/raw (?:/.*=[0-9-]+)? \Z    # a file where a folder of backups belongs
+    | \A bronze/raw/.*\.csv/               # a folder where a backup belongs
+    | \A bronze/raw/_spark_metadata/       # Spark would take this for the list of all files
+    | \A {OVERFLOW_FOLDER} (?:/|\Z)
+    """,
+    re.VERBOSE,
+)
 NAME_ERRORS = (errno.EEXIST, errno.EISDIR, errno.ENOTDIR, errno.ENAMETOOLONG)
 
 

@@ -94,6 +94,9 @@ UPLOADS = [
     (bronze_path("5", "2025-07-01", "bills") + "\n", 20, BILLS),
     ("bronze/raw/mobile_number=5", 21, BILLS),
     ("bronze/../escaped.csv", 22, BILLS),
+    ("bronze/raw/_spark_metadata/0", 23, BILLS),
+    ("bronze/_overflow", 24, BILLS),
+    (bronze_path("a:b", "2025-07-01", "50% [1]"), 25, BILLS),
     ("notes.txt", 400, "not a backup"),
 ]
 

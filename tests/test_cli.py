@@ -30,8 +30,10 @@ def configured(folder, **settings):
 def root(spark, tmp_path_factory):
     inbox = tmp_path_factory.mktemp("inbox")
     put_archive(inbox, 1, 0, zipped(BACKUP))
-    root = configured(tmp_path_factory.mktemp("lake"), curated=["bills", "products"])
-    assert main(["run", root, "--archives", str(inbox)]) == 0
+    put_archive(inbox, 2, 0, b"")
+    settings = {"archive_folder": str(inbox), "curated": ["bills", "products"]}
+    root = configured(tmp_path_factory.mktemp("lake"), **settings)
+    assert main(["run", root]) == 0
     return root
 
 
@@ -57,7 +59,8 @@ def test_a_run_leaves_an_audit_of_every_stage(root, result_of):
         ("snapshot", "bills", 1),
         ("snapshot", "products", 0),
     ]
-    assert result_of("show", root, "quarantine", columns="reason") == [("bad_date",)]
+    reasons = result_of("show", root, "quarantine", columns="reason")
+    assert reasons == [("bad_date",), ("unreadable_archive",)]
     assert main(["verify", root]) == 0
 
 
@@ -72,6 +75,11 @@ def test_queries_run_on_a_lake_that_lacks_usual_columns_and_entities(root, resul
     assert result_of("query", root, "credit_ageing", columns="paid") == []
 
 
+def test_archive_reports_read_the_inbox(root, result_of):
+    report = result_of("query", root, "archive_integrity_report", columns="archive_id status")
+    assert report == [(1, "ok"), (2, "unreadable")]
+
+
 def test_marts_are_written_into_the_lake(spark, root, tmp_path):
     (tmp_path / "silver").symlink_to(Path(root, "silver"))
     assert main(["marts", str(tmp_path)]) == 0

@@ -62,8 +62,9 @@ def test_retention_removes_only_expired_backups_and_only_once(spark):
             assert stored_files(path) == kept
 
 
-def seen(spark, origin, *customers):
-    rows = [dict(zip(("customer_id", "entry_date", "name"), customer)) for customer in customers]
+def seen(spark, origin, *customers, tenant="1"):
+    columns = ("mobile_number", "customer_id", "entry_date", "name")
+    rows = [dict(zip(columns, (tenant, *customer))) for customer in customers]
     return master_changes(silver(spark, "customers", rows), origin)
 
 
@@ -83,6 +84,14 @@ def test_a_late_backup_never_overwrites_newer_values(spark, lake):
         )
 
 
+def test_a_merge_leaves_the_files_of_other_tenants_alone(spark, lake):
+    master = customer_master(spark, lake)
+    master.merge(seen(spark, "silver", ("1", DAY_1, "A")))
+    before = stored_files(master.path)
+    master.merge(seen(spark, "silver", ("1", DAY_1, "B"), tenant="01"))
+    assert before.items() < stored_files(master.path).items()
+
+
 def test_a_merge_that_dies_while_replacing_shards_is_finished_by_the_next(spark, lake, monkeypatch):
     master = customer_master(spark, lake)
     master.merge(seen(spark, "silver", ("1", DAY_1, "A")))

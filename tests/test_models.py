@@ -1,4 +1,7 @@
-"""The models: exact inputs, accuracy on held-out data, and no peeking at it."""
+"""The models: exact inputs, accuracy on held-out data, and no peeking at it.
+
+The people and addresses in these tests are made up.
+"""
 
 import re
 from collections import Counter, defaultdict

@@ -6,6 +6,7 @@ from unittest.mock import MagicMock
 import pytest
 from pyspark import TaskContext
 
+from shoplake.plans.run_log import Run, read_run_log
 from shoplake.scratch import Scratch, materialize, shared_folder
 from shoplake.session import JOB_SETTINGS, job_settings
 from shoplake.sources.files import write_files
@@ -40,6 +41,17 @@ def test_a_repeated_task_leaves_each_plain_file_once(spark, tmp_path):
     assert stored == {f"f{number}": str(number) for number in range(9)}
 
 
+def test_an_optional_table_may_fail_but_any_other_error_ends_the_run_and_is_logged(spark, lake):
+    with Run(spark, lake, optional=["news"]) as run:
+        run.each_table("silver", ["news", "bills"], {"bills": 5}.__getitem__)
+    with pytest.raises(OSError), Run(spark, lake):
+        raise OSError("a made-up storage fault")
+    assert_rows(
+        read_run_log(spark, lake).select("stage", "table_name", "status"),
+        [("silver", "news", "failed"), ("silver", "bills", "ok"), ("run", "all", "failed")],
+    )
+
+
 def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     stored = materialize(spark.range(3))
     assert stored.inputFiles()
