@@ -53,7 +53,8 @@ WITH summed AS (
         count(lines.retailer_id) AS line_count, count({sql.number("amount")}) AS readable_count,
         sum({sql.number("amount")})::DECIMAL(20, 2) AS line_sum
     FROM {sql.current("bills")}
-        LEFT JOIN {_LINES} AS lines USING (mobile_number, entry_date, bill_id)
+        LEFT JOIN (SELECT DISTINCT * FROM silver_bill_items) AS lines
+        USING (mobile_number, entry_date, bill_id)
     GROUP BY ALL)
 SELECT * EXCLUDE (readable_count), (total - line_sum)::DECIMAL(20, 2) AS difference,
     CASE WHEN line_count = 0 THEN 'no_lines'

@@ -82,6 +82,17 @@ def utc_date(moment: Column | str) -> Column:
     return F.date_from_unix_date(time_slot(moment, SECONDS_PER_DAY).cast("int"))
 
 
+def fingerprint(names: Sequence[str]) -> list[Column]:
+    """Two columns with 128 bits of hash, which stand in for the named ones in a shuffle.
+
+    Among a trillion different rows, the chance that any two get the same is below 1e-14.
+    """
+    # The hash passes over nulls, so where they stand is hashed as well.
+    values = [F.col(quoted(name)) for name in names]
+    parts = [*values, *map(F.isnull, values)]
+    return [F.xxhash64(F.lit(half), *parts).alias(f"_hash_{half}") for half in (1, 2)]
+
+
 def value_shape(text: Column | str) -> Column:
     """What a text looks like: runs of words become `a` and runs of digits `9`.
 

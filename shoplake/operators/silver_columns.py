@@ -6,7 +6,7 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.values import let, lists_by_name
@@ -37,7 +37,12 @@ class SilverColumns:
         """Each CSV column's name in the table.
 
         Spark ignores case in all scripts, so of names such as `é` and `É` the second is numbered.
+
+        Raises:
+            ValueError: If the entity has more than `MAX_COLUMNS`.
         """
+        if len(self.names[entity]) > MAX_COLUMNS:
+            raise ValueError(f"The headers of {entity} hold more than {MAX_COLUMNS} column names")
         seen: Counter[str] = Counter()
         renamed = {}
         for name in self.names[entity]:
@@ -56,23 +61,21 @@ class SilverColumns:
 def column_names_by(files: DataFrame, group: Column) -> dict[str, list[str]]:
     """The distinct column names in each group of files, in their usual order, without the tags.
 
-    Raises:
-        ValueError: If there are more than `MAX_COLUMNS`. This bounds what is collected.
+    A list longer than `MAX_COLUMNS` is incomplete and must not be used. This bounds what is
+    collected, without one group's garbage stopping the others.
     """
+    name = F.when(~F.col("col").isin(*SILVER_TAGS), F.col("col")).alias("name")
+    in_order = Window.partitionBy("group").orderBy(F.isnull("name"), "position", "name")
     names = (
         files.select(group.alias("group"), F.posexplode_outer(stored_names(F.col("columns"))))
-        .groupBy("group", F.col("col").alias("name"))
+        .groupBy("group", name)
         .agg(F.avg("pos").alias("position"))
-        .orderBy("position", "name")
-        .take(MAX_COLUMNS + 1)
+        .withColumn("place", F.row_number().over(in_order))
+        .where(F.col("place") <= MAX_COLUMNS + 1)
+        .groupBy("group")
+        .agg(F.array_compact(F.sort_array(F.collect_list(F.struct("place", "name")))["name"]))
     )
-    if len(names) > MAX_COLUMNS:
-        raise ValueError(f"The headers hold more than {MAX_COLUMNS} different column names")
-    groups: dict[str, list[str]] = {row.group: [] for row in names}
-    for row in names:
-        if row.name not in SILVER_TAGS:
-            groups[row.group].append(row.name)
-    return groups
+    return dict(names.collect())
 
 
 def stored_names(columns: Column) -> Column:

@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoplake.functions.values import fingerprint
 from shoplake.layout import BACKUP, DAY, TENANT
 from shoplake.operators.backups import rows_per_backup
 from shoplake.operators.joins import union_all
@@ -45,8 +46,12 @@ def shrunken_backups(
     """Backups with fewer than `percent` of the different rows of the tenant's preceding one."""
     days = Window.partitionBy("table_name", TENANT).orderBy(DAY)
     rows, before = F.col("distinct_rows"), F.col("previous_rows")
+    different = {
+        name: table.select(*BACKUP, *fingerprint(table.columns)).distinct()
+        for name, table in silver.items()
+    }
     return (
-        rows_per_backup({name: table.distinct() for name, table in silver.items()})
+        rows_per_backup(different)
         .withColumnRenamed("row_count", "distinct_rows")
         .withColumn("previous_date", F.lag(DAY).over(days))
         .withColumn("previous_rows", F.lag(rows).over(days))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from shoplake.functions.keys import global_key
 from shoplake.functions.values import as_date, as_number, quoted
 from shoplake.layout import DAY, Lake
-from shoplake.operators.backups import cells, own_columns
-from shoplake.operators.joins import stack
+from shoplake.operators.backups import own_columns
+from shoplake.operators.joins import union_all
 from shoplake.plans.sandbox import sandbox_lake
 from shoplake.sources.partitioned import store_table
 from shoplake.sources.tables import read_silver, read_silver_tables
@@ -24,20 +24,16 @@ def profile_columns(silver: Mapping[str, DataFrame]) -> DataFrame:
 
     Values are counted first, so each different one is parsed only once.
     """
-    key = ["table_name", "column_name"]
-    values = (
-        stack({name: cells(rows) for name, rows in silver.items()})
-        .groupBy(*key, "value")
-        .agg(F.count("*").alias("rows"))
-    )
+    labels = [[table, name] for table, rows in silver.items() for name in own_columns(rows)]
+    label = F.lit(labels).cast("array<array<string>>")[F.col("column_no")]
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("rows")).otherwise(0))
 
     filled = F.col("row_count") - F.col("null_count")
     return (
-        values.unionByName(_column_list(silver), allowMissingColumns=True)
-        .groupBy(*key)
+        _value_counts(silver)
+        .groupBy("column_no")
         .agg(
             F.sum("rows").alias("row_count"),
             rows_where(F.col("value").isNull()).alias("null_count"),
@@ -46,6 +42,8 @@ def profile_columns(silver: Mapping[str, DataFrame]) -> DataFrame:
             rows_where(as_number("value").isNotNull()).alias("number_count"),
             rows_where(as_date("value").isNotNull()).alias("date_count"),
         )
+        .select(label[0].alias("table_name"), label[1].alias("column_name"), "*")
+        .drop("column_no")
         .withColumn(
             "suggested_type",
             F.when(F.col("column_name").endswith("_id") | (filled == 0), "string")
@@ -56,14 +54,17 @@ def profile_columns(silver: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _column_list(silver: Mapping[str, DataFrame]) -> DataFrame:
-    """Every column with a count of zero, so that those of an empty table are reported too."""
-
-    def listed(rows: DataFrame) -> DataFrame:
-        names = F.lit(own_columns(rows)).cast("array<string>")
-        return rows.sparkSession.tvf.explode(names).selectExpr("col AS column_name", "0L AS rows")
-
-    return stack({name: listed(rows) for name, rows in silver.items()})
+def _value_counts(silver: Mapping[str, DataFrame]) -> DataFrame:
+    """The `rows` that hold each `value`, by `column_no`, which counts through all the tables."""
+    cells, column_count = [], 0
+    for rows in silver.values():
+        names = own_columns(rows)
+        own = rows.select(F.posexplode(F.array(*map(quoted, names))).alias("place", "value"))
+        cells.append(own.select((F.col("place") + column_count).alias("column_no"), "value"))
+        column_count += len(names)
+    counts = union_all(cells).groupBy("column_no", "value").agg(F.count("*").alias("rows"))
+    # Every column also gets a count of zero, so that those of an empty table are reported.
+    return counts.union(counts.sparkSession.range(column_count).selectExpr("int(id)", "NULL", "0L"))
 
 
 def type_bills(bills: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.keys import global_key
-from shoplake.functions.values import quoted
+from shoplake.functions.values import fingerprint
 from shoplake.layout import BACKUP, DAY, TENANT, main_id
 from shoplake.operators.joins import broadcast_if_small, lookup, stack
 from shoplake.sources.tables import read_silver, read_silver_tables
@@ -28,7 +28,7 @@ def ambiguous_keys(rows: DataFrame, id_column: str) -> DataFrame:
         .otherwise("conflict")
     )
     return (
-        rows.groupBy(*map(quoted, rows.columns))
+        rows.groupBy(*BACKUP, id_column, *fingerprint(rows.columns))
         .agg(F.count("*").alias("_copies"))
         .groupBy(*BACKUP, id_column)
         .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("variant_count"))

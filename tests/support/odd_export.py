@@ -37,6 +37,14 @@ BACKUP_DAYS = {
     "0": ["2025-07-01"],
     "00": ["2025-05-01"],
 }
+# These make a tenant's latest backup differ from table to table.
+MISSING_BACKUPS = {
+    ("bills", "987", "2025-07-06"),
+    ("bill_items", "0987", "2025-07-20"),
+    ("customers", "0", "2025-07-01"),
+    ("products", "0987", "2025-06-30"),
+    ("products", LONG_TENANT, "2025-07-05"),
+}
 
 IDS = [None, "", "1", "1", "2", "2", "3", "3", "01", "1 ", "a_b", "\uff5e", "\U0001d4b3"]
 NUMBERS = [None, "40", "40.00", " 12.5 ", "80", "-3", "0", "999999999.99"] * 2
@@ -150,9 +158,10 @@ def _silver_rows(entity: str, random: Random) -> list[tuple]:
     rows = []
     for tenant, days in BACKUP_DAYS.items():
         for day in days:
-            size = random.choice([0, 5, 50, 60, 60, 70])
-            tags = (tenant, date.fromisoformat(day), tenant)
-            rows += [(*own, *tags) for own in random.choices(recurring, k=size)]
+            if (entity, tenant, day) not in MISSING_BACKUPS:
+                size = random.choice([5, 50, 60, 60, 70])
+                tags = (tenant, date.fromisoformat(day), tenant)
+                rows += [(*own, *tags) for own in random.choices(recurring, k=size)]
     return rows
 
 

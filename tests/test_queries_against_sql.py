@@ -33,7 +33,7 @@ def test_replay_stores_what_its_sql_states(spark, data_dirs, name):
     assert_matches_sql(query(spark, data_dir), stated_sql(query), data_dir)
 
 
-@pytest.mark.parametrize("export", ["odd", "sf0.01"])
+@pytest.mark.parametrize("export", ["odd", "sf0.1"])
 @pytest.mark.parametrize("name", REPORTS)
 def test_report_matches_its_sql_without_python_or_nested_loops(spark, data_dirs, name, export):
     query, data_dir = STATED[name], data_dirs[export]

@@ -122,6 +122,15 @@ def test_lost_rows_fail_their_entity_and_a_restart_redoes_only_that(spark, lake)
     assert load(spark, lake) == {"bills": 2}
 
 
+def test_an_entity_with_too_many_columns_fails_alone_and_loses_none(spark, lake, monkeypatch):
+    monkeypatch.setattr("shoplake.operators.silver_columns.MAX_COLUMNS", 2)
+    headers = {"bills": "entry_date,a,b,c,d", "customers": "retailer_id,a,b"}
+    put_bronze(lake, {("1", DAY_1, entity): f"{line}\n1\n" for entity, line in headers.items()})
+    with pytest.raises(RunFailed, match="bills hold more than 2 column names"):
+        load(spark, lake)
+    assert [name.split("/")[0] for name in stored_files(lake.path("silver"))] == ["customers"]
+
+
 def test_a_backlog_is_loaded_in_waves_and_a_restart_skips_the_finished_ones(spark, lake):
     class StopsInTheSecondWave(SilverWriter):
         def write(self, entity):
