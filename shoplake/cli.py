@@ -197,7 +197,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(options.master)
     try:
         result = options.command(spark, open_lake(spark, options.root), options)
-    except (RunFailed, ZonesDiffer) as failure:
+    except (RunFailed, ZonesDiffer, ValueError) as failure:
         print(failure, file=sys.stderr)
         return 1
     if result is not None and options.output:

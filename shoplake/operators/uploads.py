@@ -51,9 +51,10 @@ def current_files(uploads: DataFrame, entities: Collection[str] | None = None) -
 
 
 def with_size(uploads: DataFrame) -> DataFrame:
-    """Replace `content` by `size_bytes`."""
-    size = F.octet_length("content").cast("bigint")
-    return uploads.withColumn("size_bytes", size).drop("content")
+    """Replace `content` by `size_bytes`. Where a listing gave the size, no content is read."""
+    if "size_bytes" not in uploads.columns:
+        uploads = uploads.withColumn("size_bytes", F.octet_length("content").cast("bigint"))
+    return uploads.drop("content")
 
 
 def content_status() -> Column:

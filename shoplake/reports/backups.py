@@ -1,6 +1,6 @@
 """Whether the backups in silver are complete, current and in step with bronze.
 
-The windows here run over one row per backup, so the calendar bounds them, not the shop's size.
+The windows here hold at most one row per day, so the calendar bounds them, not the shop's size.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.values import fingerprint
 from shoplake.layout import BACKUP, DAY, TENANT
-from shoplake.operators.backups import rows_per_backup
-from shoplake.operators.joins import union_all
+from shoplake.operators.backups import own_columns, rows_per_backup, with_calendar
+from shoplake.operators.joins import stack, union_all
 from shoplake.operators.records import describe_files
 from shoplake.operators.uploads import latest_uploads, well_formed
 from shoplake.sources.tables import read_silver_tables, read_uploads
@@ -46,12 +46,8 @@ def shrunken_backups(
     """Backups with fewer than `percent` of the different rows of the tenant's preceding one."""
     days = Window.partitionBy("table_name", TENANT).orderBy(DAY)
     rows, before = F.col("distinct_rows"), F.col("previous_rows")
-    different = {
-        name: table.select(*BACKUP, *fingerprint(table.columns)).distinct()
-        for name, table in silver.items()
-    }
     return (
-        rows_per_backup(different)
+        rows_per_backup({name: _different_rows(table) for name, table in silver.items()})
         .withColumnRenamed("row_count", "distinct_rows")
         .withColumn("previous_date", F.lag(DAY).over(days))
         .withColumn("previous_rows", F.lag(rows).over(days))
@@ -60,6 +56,30 @@ def shrunken_backups(
     )
 
 
+def row_churn(rows: DataFrame) -> DataFrame:
+    """How many different rows each backup keeps from the tenant's preceding one, adds and drops.
+
+    Many kept rows are storage that full dumps waste. Hardly any mean that the shop's app changed
+    its format, or was set up anew and may now give old ids to other things.
+    """
+    different = _different_rows(rows)
+    sightings = Window.partitionBy(*different.drop(DAY).columns).orderBy(DAY)
+    rows_before = F.lag("distinct_rows", default=0).over(Window.partitionBy(TENANT).orderBy(DAY))
+    return (
+        with_calendar(different, rows)
+        .withColumn("is_kept", F.lag(DAY).over(sightings) == F.col("previous_date"))
+        .groupBy(*BACKUP, "previous_date")
+        .agg(F.count("*").alias("distinct_rows"), F.count_if("is_kept").alias("kept_rows"))
+        .withColumn("added_rows", F.col("distinct_rows") - F.col("kept_rows"))
+        .withColumn("dropped_rows", rows_before - F.col("kept_rows"))
+        .drop("distinct_rows")
+    )
+
+
+def _different_rows(rows: DataFrame) -> DataFrame:
+    return rows.select(*BACKUP, *fingerprint([*own_columns(rows), "retailer_id"])).distinct()
+
+
 def freshness(silver: Mapping[str, DataFrame], stale_after: int = STALE_AFTER_DAYS) -> DataFrame:
     """Each tenant's last backup, its last one with all tables, and how far it lags the newest."""
     report_day = union_all(rows.select(DAY) for rows in silver.values()).select(F.max(DAY))
@@ -90,6 +110,12 @@ def backup_shrink_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return shrunken_backups(read_silver_tables(spark, data_dir))
 
 
+def backup_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each backup is new, and how much repeats the one before."""
+    tables = read_silver_tables(spark, data_dir)
+    return stack({name: row_churn(rows) for name, rows in tables.items()})
+
+
 def tenant_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which shops are up to date, and which have stopped sending."""
     return freshness(read_silver_tables(spark, data_dir))

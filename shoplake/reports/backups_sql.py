@@ -24,6 +24,18 @@ WINDOW days AS (PARTITION BY table_name, mobile_number ORDER BY entry_date)
 QUALIFY distinct_rows * 5 < previous_rows * 4
 """
 
+BACKUP_CHURN = f"""
+WITH backups AS (
+    SELECT table_name, mobile_number, entry_date,
+        list(DISTINCT to_json([*COLUMNS(* EXCLUDE (entry_date))])::VARCHAR) AS held
+    FROM {sql.silver()} GROUP BY table_name, mobile_number, entry_date)
+SELECT table_name, mobile_number, entry_date, lag(entry_date) OVER days AS previous_date,
+    len(list_intersect(held, lag(held, 1, []) OVER days)) AS kept_rows,
+    len(held) - kept_rows AS added_rows, len(lag(held, 1, []) OVER days) - kept_rows AS dropped_rows
+FROM backups
+WINDOW days AS (PARTITION BY table_name, mobile_number ORDER BY entry_date)
+"""
+
 TENANT_FRESHNESS = f"""
 WITH days AS (
     SELECT mobile_number, entry_date, count(DISTINCT table_name) = 4 AS is_complete

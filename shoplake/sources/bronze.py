@@ -40,6 +40,7 @@ def bronze_as_uploads(spark: SparkSession, lake: Lake) -> DataFrame:
         _lake_path(F.col("path")),
         F.col("modified_at").alias("uploaded_at"),
         F.col("content").cast("string"),
+        "size_bytes",
     )
 
 

@@ -57,11 +57,14 @@ def read_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def as_listing(binary_files: DataFrame, root: Folder) -> DataFrame:
-    """Rows of Spark's `binaryFile` source, with their columns as in `read_files`."""
-    named = binary_files.withColumnsRenamed(
+    """Rows of Spark's `binaryFile` source, with their columns as in `read_files`.
+
+    The path comes from the file's metadata, so a condition on it keeps other files unopened.
+    """
+    encoded = F.replace(root.relative(F.col("_metadata.file_path")), F.lit("+"), F.lit("%2B"))
+    return binary_files.withColumn("path", F.url_decode(encoded)).withColumnsRenamed(
         {"length": "size_bytes", "modificationTime": "modified_at"}
     )
-    return named.withColumn("path", root.relative(F.col("path")))
 
 
 def write_files(files: DataFrame, root: str) -> int:

@@ -22,6 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "local[*,2]",
         {
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-Xms2g -XX:ReservedCodeCacheSize=512m",
             "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(work / "checkpoints"),

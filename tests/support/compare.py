@@ -18,8 +18,9 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     found, wanted = _bag(rows_of(result)), _bag(expected)
-    surplus, missing = found - wanted, wanted - found
-    assert found == wanted, f"surplus: {surplus.most_common(5)}, missing: {missing.most_common(5)}"
+    assert found.items() == wanted.items(), (
+        f"surplus: {(found - wanted).most_common(5)}, missing: {(wanted - found).most_common(5)}"
+    )
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -43,10 +44,10 @@ def plan_of(result: DataFrame) -> str:
 
 
 def _bag(rows: Iterable[tuple]) -> Counter:
-    return Counter(_comparable(row) for row in rows)
+    return Counter(tuple(map(_comparable, row)) for row in rows)
 
 
 def _comparable(value: object) -> object:
-    if isinstance(value, (list, tuple)):
-        return tuple(map(_comparable, value))
-    return round(value, 9) if isinstance(value, float) else value
+    if type(value) is list:
+        return tuple(value)
+    return round(value, 9) if type(value) is float else value

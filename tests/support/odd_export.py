@@ -72,6 +72,10 @@ TRICKY_BILLS = (
     '"Total",Bill_ID,note,counter\n,,,\n#4\n5,5,x,y,surplus\n6,6,"never closed, at all'
 )
 MESSAGES = 'message_id,text,status\n1,"two\r\n\r\nparts, one",sent\n\n2,,sent\n3,"never\nclosed\n'
+STOCK = (
+    "expiry_date,product_id,qty\n2025-07-01,1,2\n01/07/2025,1,2.0\n2025-07-02,1,5\n"
+    "2025-09-30,2,1\n2025-10-01,3,1\n2025-07-01,4,-1\n2025-07-01,,1\nsoon,5,1\n"
+)
 UPLOADS = [
     (bronze_path("0987", "2025-07-01", "bills"), 0, BILLS),
     (bronze_path("0987", "2025-07-02", "bills"), 30, BILLS),
@@ -90,7 +94,9 @@ UPLOADS = [
     (bronze_path("0", "2025-07-01", "messages"), 8, MESSAGES),
     (bronze_path("0", "2025-07-01", "news"), 9, 'text,news_id\n"a\\"\nb",#1\n5" pipe,2\n'),
     (bronze_path("0", "2025-07-01", "stock"), 10, "product_id,entry_date\n1,2020-01-01\n"),
-    (bronze_path("987", "2025-07-02", "stock"), 11, "qty\n3\n"),
+    (bronze_path("987", "2025-06-15", "stock"), 11, "qty\n3\n"),
+    (bronze_path("987", "2025-07-02", "stock"), 11, STOCK),
+    (bronze_path("987", "2025-07-03", "stock"), 11, ""),
     (bronze_path("0", "2025-07-01", "license"), 12, "retailer_id\nR1\n"),
     (bronze_path("5", "2025-07-01", "export 1"), 13, "customer_id,name\n1,A\n"),
     (bronze_path("x5", "2025-07-01", "bills"), 14, BILLS),

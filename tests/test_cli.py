@@ -7,9 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from shoplake.cli import main
-from shoplake.sources.settings import open_lake
 from shoplake.sources.tables import UPLOADS_SCHEMA
-from tests.support.builders import DAY_1, at, bronze_path, frame, put_archive, zipped
+from tests.support.builders import DAY_1, at, bronze_path, frame, put_archive, stored_files, zipped
 
 BACKUP = {
     "0987/01072025/bills.csv": "bill_id,customer_id,bill_date,total\n1,7,2025-06-30,40\n",
@@ -69,6 +68,15 @@ def test_extract(root, result_of):
     assert result_of(*command, columns="global_bill_id") == [("0987_1",)]
 
 
+def test_upkeep_changes_no_table_that_is_in_order(root, result_of):
+    before = stored_files(root)
+    assert main(["compact", root, "bills"]) == 0
+    assert main(["retry", root]) == 0
+    assert main(["roll-back", root, "bills"]) == 1
+    assert stored_files(root) == before
+    assert result_of("retention", root, columns="path") == []
+
+
 def test_queries_run_on_a_lake_that_lacks_usual_columns_and_entities(root, result_of):
     assert result_of("query", root, "files_per_tenant", columns="file_count") == [(3,)]
     assert result_of("query", root, "customer_purchase_summary", columns="spend") == [(40,)]
@@ -103,9 +111,9 @@ def test_a_failed_stage_gives_a_failing_exit_status(spark, tmp_path, capsys):
     assert "no archive folder" in capsys.readouterr().err
 
 
-def test_a_misspelled_setting_is_refused(spark, tmp_path):
-    with pytest.raises(ValueError, match="curatd"):
-        open_lake(spark, configured(tmp_path, curatd=["bills"]))
+def test_a_misspelled_setting_is_refused(spark, tmp_path, capsys):
+    assert main(["run", configured(tmp_path, curatd=["bills"])]) == 1
+    assert "curatd" in capsys.readouterr().err
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):

@@ -7,11 +7,12 @@ import pytest
 from pyspark import TaskContext
 
 from shoplake.plans.run_log import Run, read_run_log
+from shoplake.plans.stages import run_stages
 from shoplake.scratch import Scratch, materialize, shared_folder
 from shoplake.session import JOB_SETTINGS, job_settings
 from shoplake.sources.files import write_files
 from shoplake.sources.partitioned import read_backups, replace_backups
-from tests.support.builders import frame, stored_files
+from tests.support.builders import frame, put_archive, stored_files, zipped
 from tests.support.compare import assert_rows
 
 
@@ -58,6 +59,17 @@ def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in name for name in stored.inputFiles())
 
 
+def test_all_stages_run_twice_without_the_settings_for_local_disks(
+    spark, lake, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("shoplake.session.is_local", lambda _: False)
+    for number, text in enumerate(["bill_id\n1\n", "bill_id\n2\n3\n"]):
+        put_archive(tmp_path / "inbox", number, number, zipped({"09/01072025/bills.csv": text}))
+        run_stages(spark, lake, str(tmp_path / "inbox"), incremental_gold=True)
+    keys = spark.table(lake.snapshot_table("bills")).select("global_bill_id")
+    assert_rows(keys, [("09_2",), ("09_3",)])
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = MagicMock(**{"conf.get.return_value": None})
     cluster.sparkContext = MagicMock(master="yarn", **{"getCheckpointDir.return_value": None})

@@ -12,8 +12,10 @@ from shoplake.plans import file_audit
 from shoplake.plans.file_audit import read_file_audit
 from shoplake.plans.run_log import Run, RunFailed
 from shoplake.plans.silver import OwnColumnsWriter, SilverWriter, load_silver
+from shoplake.reports.bronze import manifest
+from shoplake.reports.contents import current_headers
 from shoplake.scratch import materialize
-from shoplake.sources.bronze import BronzeScan, list_bronze
+from shoplake.sources.bronze import BronzeScan, bronze_as_uploads, list_bronze
 from shoplake.sources.partitioned import backup_folders, read_backups
 from tests.support import plain
 from tests.support.builders import DAY_1, DAY_2, bronze_path, frame, put_bronze, stored_files
@@ -183,6 +185,18 @@ def test_backups_can_be_stored_with_only_their_own_columns(spark, lake):
     assert [pq.read_schema(path).names[:-1] for path in files] == [["a", "b"], ["c"]]
 
 
+def test_reports_on_a_bronze_tree_open_only_the_files_that_they_need(spark, lake):
+    stray = ("1", DAY_1, "50% a+b é")
+    put_bronze(lake, {("1", DAY_1, "bills"): "id\n1\n", stray: "abc", ("1", DAY_1, "news"): ""})
+    tree = bronze_as_uploads(spark, lake)
+    sizes = manifest(tree, lake.entities).select("entity", "size_bytes")
+    assert_rows(sizes, [("bills", 5), (stray[2], 3), ("news", 0)])
+    assert "ReadSchema: struct<modificationTime:timestamp,length:bigint>" in plan_of(sizes)
+
+    Path(lake.path(bronze_path(*stray))).unlink()
+    assert_rows(current_headers(tree, ["bills"]).select("columns"), [(["id"],)])
+
+
 def test_records_are_read_without_a_shuffle_and_only_from_the_wanted_folders(spark, lake):
     put_bronze(lake, {(tenant, DAY_1, "bills"): "id\n1\n" for tenant in "123"})
     assert "Exchange" not in plan_of(BronzeScan(spark, lake).records())
