@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shoplake.layout import Lake
 from shoplake.plans.compaction import ROWS_PER_FILE, compact
 from shoplake.plans.file_audit import read_file_audit
-from shoplake.plans.gold import read_gold, tenant_extract
+from shoplake.plans.gold import UnfinishedTable, read_gold, tenant_extract
 from shoplake.plans.landing import land_inbox, read_quarantine
 from shoplake.plans.marts import MARTS, publish_marts
 from shoplake.plans.retention import RECENT_BACKUPS, report_retention
@@ -197,7 +197,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(options.master)
     try:
         result = options.command(spark, open_lake(spark, options.root), options)
-    except (RunFailed, ZonesDiffer, ValueError) as failure:
+    except (RunFailed, UnfinishedTable, ZonesDiffer, ValueError) as failure:
         print(failure, file=sys.stderr)
         return 1
     if result is not None and options.output:

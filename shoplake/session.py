@@ -19,9 +19,6 @@ Result = TypeVar("Result")
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Spark keeps the plans of finished queries for its web page even when that is off.
-    "spark.sql.ui.retainedExecutions": "20",
-    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -36,7 +33,7 @@ SESSION_SETTINGS = {
 
 LOCAL_SESSION_SETTINGS = {
     # Without its native library, Hadoop starts a `chmod` process for every local file and folder.
-    # The first option halves the cost of that, and the others favour throughput over short pauses.
+    # The first option makes that cheaper, and the others favour throughput over short pauses.
     "spark.driver.defaultJavaOptions": (
         "-Djdk.lang.Process.launchMechanism=VFORK -XX:+UseParallelGC -XX:+UseTransparentHugePages"
     ),

@@ -19,6 +19,8 @@ from shoplake.sources import files
 from shoplake.sources.folders import Folder
 from shoplake.sources.partitioned import backup_folders
 
+FILE_PATH = "_metadata.file_path"
+
 
 def restore_bronze(uploads: DataFrame, lake: Lake) -> int:
     """Rebuild the bronze zone from its upload log, and return the number of files."""
@@ -48,8 +50,8 @@ class BronzeScan:
     """Reads the files of all the lake's entities, each under its own header.
 
     Most files are read whole, so that the header travels with the records. Those beyond the
-    lake's `whole_file_bytes` are split among tasks by Spark's CSV reader, which gives their
-    fields by position; their headers are found beforehand and joined to the records.
+    lake's `whole_file_bytes` are split among tasks by Spark's text reader; their headers are read
+    beforehand and joined to the lines. Both kinds are parsed by the same expressions.
 
     A condition on `entity` prunes the list of files, so one scan serves all entities in turn.
 
@@ -79,13 +81,17 @@ class BronzeScan:
         is_whole = _named(lake.multiline_entities) | (
             F.col("_metadata.file_size") <= lake.whole_file_bytes
         )
-        self._is_large = is_wanted & ~is_whole
+        is_large = is_wanted & ~is_whole
 
         folders = [root] if only is None else backup_folders(only, root)
         stored = self._load(spark.read.format("binaryFile"), folders)
-        self._whole_files = self._identify(stored.where(is_wanted & is_whole))
-        self._large_folders = backup_folders(self._identify(stored.where(self._is_large)), root)
-        self._large_files = self._describe_large_files() if self._large_folders else None
+        self._whole_files = self._identify(stored.where(is_wanted & is_whole), "content")
+        self._large_files = self._large_lines = None
+        large = self._identify(stored.where(is_large), "path", "file_path")
+        if large_folders := backup_folders(large, root):
+            lines = self._load(spark.read.format("text"), large_folders).where(is_large)
+            self._large_lines = lines.select(_entity(), FILE_PATH, F.col("value").alias("line"))
+            self._large_files = self._describe_large_files(large)
 
     def describe(self) -> DataFrame:
         """`columns` and `record_count` of each file that holds any bytes."""
@@ -102,34 +108,31 @@ class BronzeScan:
             return whole.select(*columns)
         return whole.select(*columns).union(self._large_records(per_file).select(*columns))
 
-    def _describe_large_files(self) -> DataFrame:
-        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-        lines = self._load_large(self._spark.read.format("text"))
-        filled = F.when(csv.is_filled(F.col("value")), F.col("place"))
-        described = (
-            lines.select("_metadata.file_path", "value", place.alias("place"))
+    def _describe_large_files(self, large: DataFrame) -> DataFrame:
+        headers = materialize(files.read_headers(large, self._lake.root, self._skip_unreadable))
+        line = F.col("line")
+        counts = (
+            self._lines_with(headers)
             .groupBy("file_path")
             .agg(
-                csv.column_names(F.min_by("value", filled)).alias("columns"),
-                F.greatest(F.count(filled) - 1, F.lit(0)).alias("record_count"),
+                F.greatest(F.count_if(csv.is_filled(line)) - 1, F.lit(0)).alias("record_count"),
+                (F.count_if(line == F.col("header")) - 1).cast("int").alias("repeats"),
             )
         )
-        placed = described.select("*", _lake_path(self._folder.relative(F.col("file_path"))))
-        return materialize(self._chosen(placed))
+        described = headers.withColumn("columns", csv.column_names(F.col("header")))
+        return materialize(described.join(counts, "file_path"))
 
     def _large_records(self, per_file: dict[str, Column]) -> DataFrame:
-        widest = self._large_files.select(F.max(F.size("columns"))).first()[0]
-        # One spare column that is never selected lets the reader pad short records cheaply.
-        *names, spare = (f"field_{number}" for number in range(max(widest or 1, 1) + 1))
-        schema = ", ".join(f"{name} string" for name in (*names, spare))
-        fields = F.array(*map(F.make_valid_utf8, names))
-        rows = self._load_large(self._spark.read.format("csv").schema(schema).options(header=True))
-        records = rows.select(_entity(), "_metadata.file_path", fields.alias("fields"))
-        headers = broadcast_if_small(self._large_files.withColumns(per_file))
-        return lookup(records, headers, ["entity", "file_path"], "inner")
-
-    def _load_large(self, reader: DataFrameReader) -> DataFrame:
-        return self._load(reader, self._large_folders).where(self._is_large)
+        described, line = self._large_files.withColumns(per_file), F.col("line")
+        # No task can tell the header from its repeats, so all are dropped and the repeats put back.
+        others = self._lines_with(described).where(csv.is_filled(line) & (line != F.col("header")))
+        repeats = described.withColumn("line", F.explode(F.array_repeat("header", "repeats")))
+        return others.unionByName(repeats).withColumn("fields", csv.split_fields(line))
+
+    def _lines_with(self, facts: DataFrame) -> DataFrame:
+        """The lines of the large files, each with the `facts` about its file."""
+        key = ["entity", "file_path"]
+        return lookup(self._large_lines, broadcast_if_small(facts), key, "inner")
 
     def _load(self, reader: DataFrameReader, folders: list[str]) -> DataFrame:
         tolerant = self._skip_unreadable
@@ -137,14 +140,14 @@ class BronzeScan:
         with job_settings(self._spark):
             return reader.load(folders, recursiveFileLookup=True)
 
-    def _identify(self, stored: DataFrame) -> DataFrame:
-        path = _lake_path(self._folder.relative(F.col("_metadata.file_path")))
-        named = stored.select(path, _entity().alias("name"), F.col("content").cast("string"))
-        return self._chosen(named).select(F.col("name").alias("entity"), *BACKUP, "content")
-
-    def _chosen(self, candidates: DataFrame) -> DataFrame:
-        placed = well_formed(candidates)
-        return placed if self._only is None else placed.join(self._only, [*FILE_KEY], "left_semi")
+    def _identify(self, stored: DataFrame, *keep: str) -> DataFrame:
+        """The wanted files with their entity, tenant and day, and the columns `keep`."""
+        path = _lake_path(self._folder.relative(F.col(FILE_PATH)))
+        content = F.col("content").cast("string")
+        placed = well_formed(stored.select(path, _entity().alias("name"), FILE_PATH, content))
+        if self._only is not None:
+            placed = placed.join(self._only, [*FILE_KEY], "left_semi")
+        return placed.select(F.col("name").alias("entity"), *BACKUP, *keep)
 
 
 def _lake_path(path_in_tree: Column) -> Column:

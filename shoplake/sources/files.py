@@ -81,6 +81,13 @@ def fingerprint_files(files: DataFrame, root: str) -> DataFrame:
     return in_tasks(spread(files, "path"), read, schema)
 
 
+def read_headers(files: DataFrame, root: str, skip_unreadable: bool = False) -> DataFrame:
+    """Add the `header` line of the text file at each `path`; null if all its lines are blank."""
+    read = partial(task_io.read_headers, Folder(files.sparkSession, root).uri, skip_unreadable)
+    headed = in_tasks(spread(files, "path"), read, f"{files.schema.toDDL()}, header binary")
+    return headed.withColumn("header", F.col("header").cast("string"))
+
+
 def remove_folders(folders: DataFrame, root: str) -> int:
     """The executor side of `Scratch.remove_subfolders`, which supplies its own `root`."""
     paths = spread(folders.select("path"), "path")

@@ -153,6 +153,21 @@ def fingerprint_files(root: str, rows: Iterator[dict]) -> Iterator[dict]:
         yield row | fingerprint(tree.open(row["path"]))
 
 
+def read_headers(root: str, skip_unreadable: bool, rows: Iterator[dict]) -> Iterator[dict]:
+    """Add each file's first line that isn't blank, byte for byte."""
+    tree = FileTree(root)
+    for row in rows:
+        try:
+            stream = io.BufferedReader(tree.open(row["path"]))
+            with io.TextIOWrapper(stream, "utf-8-sig", "surrogateescape") as text:
+                line = next((line for line in text if line.strip(" \t\n")), None)
+        except OSError:
+            if not skip_unreadable:
+                raise
+        else:
+            yield row | {"header": line and line.rstrip("\n").encode(errors="surrogateescape")}
+
+
 def remove_folders(root: str, rows: Iterator[dict]) -> Iterator[dict]:
     tree = FileTree(root)
     for row in rows:

@@ -158,14 +158,16 @@ def test_large_files_are_split_among_tasks_and_give_the_same_rows(spark, lake, t
         ("1", DAY_1, "bills"): f"\ufeff\n\nnote,bill_id\n{many}",
         ("2", DAY_1, "bills"): TRICKY_BILLS,
         ("3", DAY_1, "bills"): "total\n5\n",
+        ("4", DAY_1, "bills"): '\ufeffnote,total\n"a ""b"", c",1\nnote,total\nnote,total\n\x1a',
+        ("5", DAY_1, "bills"): " \n" * 20,
     }
-    records = sum(len(plain.numbered_lines(text)) - 1 for text in files.values())
+    records = sum(len(plain.numbered_lines(text)[1:]) for text in files.values())
     split = replace(lake, root=str(tmp_path / "split"), whole_file_bytes=20)
     for each in (lake, split):
         put_bronze(each, files)
         assert load(spark, each) == {"bills": records}
 
-    assert len(stored_files(split.silver("bills"))) > len(files)
+    assert len(stored_files(f"{split.silver('bills')}/mobile_number=1")) > 1
     whole = read_backups(spark, lake.silver("bills"))
     assert_rows(read_backups(spark, split.silver("bills")).select(whole.columns), rows_of(whole))
 
