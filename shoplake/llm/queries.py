@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.corpus import read_documents
+from shoplake.llm.corpus import read_documents, read_labels
+from shoplake.llm.jaccard_join import similarity_groups
+from shoplake.llm.language_id import fit_languages, identify_languages
 from shoplake.llm.mixing import plan_mix
+from shoplake.llm.piece_codec import encode
+from shoplake.llm.pii import find_personal_data, fit_span_model
+from shoplake.llm.pii_candidates import BASE
+from shoplake.llm.pii_examples import made_up_examples
+from shoplake.llm.quality_classifier import score_quality
 from shoplake.llm.quality_rules import COUNTS, apply_rules
 from shoplake.llm.repeats import remove_repeats
 from shoplake.llm.token_counts import count_tokens
@@ -32,6 +39,28 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that are linked by a similarity of 85% in shingles of four words."""
+    groups = similarity_groups(read_documents(spark, data_dir), shingle_words=4, threshold=0.85)
+    return groups.select(
+        "doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links"
+    )
+
+
+def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The token ids of each text, and whether they decode to it."""
+    return encode(read_documents(spark, data_dir))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each text, by a model that hasn't seen the `held_out` quarter of them."""
+    documents = read_documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+    return identify_languages(documents, fit_languages(documents.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected"
+    )
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts of each text, and the verdict of the rules for its language and source."""
     return apply_rules(read_documents(spark, data_dir)).select(
@@ -43,6 +72,31 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per text, counts and a digest of what the strict patterns find, and all spans to redact."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: str) -> Column:
+        fields = ("kind", "start", "stop")
+        each = F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields)))
+        return F.array_join(each, ",")
+
+    model = fit_span_model(made_up_examples(spark))
+    return find_personal_data(read_documents(spark, data_dir), model).select(
+        "doc_id",
+        *(count(pattern.kind).alias(f"n_{pattern.kind}") for pattern in BASE),
+        F.sha2(listed("base"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each text by a mix that is as large as the corpus."""
     return plan_mix(read_documents(spark, data_dir), SOURCE_WEIGHTS).usage()
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each text is good, with its source as host and its language as path."""
+    return score_quality(read_documents(spark, data_dir), read_labels(spark, data_dir)).drop("key")
