@@ -8,13 +8,13 @@ difference was too large for the table, and larger ones are built.
 
 Paragraphs are the lines that hold more than white space, without that at their ends. They count
 as a set, so their order and repeats make no difference. Null and empty texts have none, and are
-alike. All functions are column expressions: they work inside a row and shuffle nothing, so other
-columns and rows don't matter. A text of n paragraphs takes about n log n steps.
+alike. All work is done inside a row, so nothing is shuffled, ids may be null or repeated, and
+other columns are ignored. A text of n paragraphs takes about n log n steps.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.expressions import let, positions
@@ -28,6 +28,20 @@ CELLS = "array<struct<count: int, digest: long, check: int>>"
 LOW_HALF = 2**32 - 1
 
 
+def fingerprint_documents(documents: DataFrame) -> DataFrame:
+    """The `doc_id` and `fingerprint` of each row."""
+    return documents.select("doc_id", describe(F.col("text"))["fingerprint"].alias("fingerprint"))
+
+
+def compare_versions(documents: DataFrame, old: str, new: str) -> DataFrame:
+    """Each row's `doc_id`, and what `compare` finds between its texts in the two named columns."""
+    described = documents.select(
+        "doc_id", describe(F.col(old)).alias("old"), describe(F.col(new)).alias("new")
+    )
+    compared = described.select("doc_id", compare("old", "new").alias("found"))
+    return compared.select("doc_id", "found.*")
+
+
 def describe(text: Column) -> Column:
     """A text's paragraph `digests` and its `fingerprint`, a string of 24 cells."""
 
@@ -52,37 +66,33 @@ def fingerprint_difference(old: Column, new: Column) -> Column:
     return _peel(_subtract(_read(old), _read(new)))
 
 
-def compare(old: Column, new: Column) -> Column:
-    """Compare two results of `describe` by their fingerprints, and by larger tables if need be.
+def compare(old: str, new: str) -> Column:
+    """Compare two columns made by `describe`: by their fingerprints, or else by larger tables.
 
     Gives the sorted digests `removed` and `added`, the number of `cells` that it took, and the
     `likeness`: the share of all their paragraphs that both texts have.
     """
+    before, after = F.col(old)["digests"], F.col(new)["digests"]
+
+    def retry(last: Column, width: Column) -> Column:
+        may_fit = F.abs(F.size(before) - F.size(after)) < ROWS * width
+        found = _peel(_subtract(_table(before, width), _table(after, width)))
+        return F.when(last["found"].isNull() & may_fit, _attempt(found, width)).otherwise(last)
+
+    def report(attempt: Column) -> Column:
+        removed = F.filter(attempt["found"], lambda cell: cell["count"] > 0)["digest"]
+        added = F.filter(attempt["found"], lambda cell: cell["count"] < 0)["digest"]
+        common, either = F.size(before) - F.size(removed), F.size(before) + F.size(added)
+        return F.struct(
+            F.sort_array(removed).alias("removed"),
+            F.sort_array(added).alias("added"),
+            (ROWS * attempt["width"]).alias("cells"),
+            F.when(either == 0, 1.0).otherwise(common / either).alias("likeness"),
+        )
 
-    def compare_pair(pair: Column) -> Column:
-        before, after = pair["old"]["digests"], pair["new"]["digests"]
-
-        def retry(last: Column, width: Column) -> Column:
-            may_fit = F.abs(F.size(before) - F.size(after)) < ROWS * width
-            found = _peel(_subtract(_table(before, width), _table(after, width)))
-            return F.when(last["found"].isNull() & may_fit, _attempt(found, width)).otherwise(last)
-
-        def report(attempt: Column) -> Column:
-            removed = F.filter(attempt["found"], lambda cell: cell["count"] > 0)["digest"]
-            added = F.filter(attempt["found"], lambda cell: cell["count"] < 0)["digest"]
-            common, either = F.size(before) - F.size(removed), F.size(before) + F.size(added)
-            return F.struct(
-                F.sort_array(removed).alias("removed"),
-                F.sort_array(added).alias("added"),
-                (ROWS * attempt["width"]).alias("cells"),
-                F.when(either == 0, 1.0).otherwise(common / either).alias("likeness"),
-            )
-
-        first = fingerprint_difference(pair["old"]["fingerprint"], pair["new"]["fingerprint"])
-        start = _attempt(first, F.lit(FINGERPRINT_WIDTH))
-        return F.aggregate(F.lit(RETRY_WIDTHS), start, retry, report)
-
-    return let(F.struct(old.alias("old"), new.alias("new")), compare_pair)
+    first = fingerprint_difference(F.col(old)["fingerprint"], F.col(new)["fingerprint"])
+    start = _attempt(first, F.lit(FINGERPRINT_WIDTH))
+    return F.aggregate(F.lit(RETRY_WIDTHS), start, retry, report)
 
 
 def _attempt(found: Column, width: Column) -> Column:

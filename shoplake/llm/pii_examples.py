@@ -68,8 +68,8 @@ FAMILIES = [
 ]
 
 
-def made_up_examples(spark: SparkSession, count: int = 8_000) -> DataFrame:
-    """`count` rows of `text` and its true `spans`, the same every time. A tenth are in capitals."""
+def made_up_examples(spark: SparkSession, count: int = 8_000, seed: int = 0) -> DataFrame:
+    """`count` rows of `text` and its true `spans`, fixed by the seed. A tenth are in capitals."""
     families = F.from_json(
         F.lit(json.dumps([dict(zip(("kind", "settings", "formats"), line)) for line in FAMILIES])),
         "array<struct<kind: string, settings: array<string>, formats: array<string>>>",
@@ -81,7 +81,7 @@ def made_up_examples(spark: SparkSession, count: int = 8_000) -> DataFrame:
     span = F.struct(family["kind"].alias("kind"), start.alias("start"), (start + F.length(value)).alias("stop"))
     text = F.concat(F.col("setting")[0], value, F.col("setting")[1])
     return (
-        spark.range(count)
+        spark.range(seed << 32, (seed << 32) + count)
         .withColumn("family", families[F.col("id") % len(FAMILIES)])
         .withColumns({"setting": setting, "value": _fill(_pick(family["formats"], "format"), "value")})
         .withColumn("value", F.replace(value, F.lit("!"), check_digit.cast("string")))
