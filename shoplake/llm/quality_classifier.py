@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.corpus import document_key, keyed_rows, measured_side, whole_text, workspace
+from shoplake.llm.corpus import WORD, document_key, keyed_rows, measured_side, whole_text, workspace
 from shoplake.llm.expressions import sigmoid
 from shoplake.llm.fitting import collect_sample, fit_logistic
 from shoplake.llm.text_profile import text_profile
@@ -52,10 +52,10 @@ def score_quality(
     `labels`. Sites are judged by all their documents: by the label where there is one, and by the
     text model elsewhere. A document's priors leave the document itself out.
 
-    Null labels are ignored, and differing ones for an id are averaged. Unless both good and bad
-    examples exist, nothing can be learned and everything is kept. Null and empty texts are scored
-    like any other, and a null host or path is a site of its own. Repeated rows get the same
-    verdict. Ids may be null, and other columns are ignored.
+    Texts without words, null ones included, are never kept. Null labels are ignored, and differing
+    ones for an id are averaged. Unless both good and bad examples exist, nothing can be learned
+    and all other texts are kept. A null host or path is a site of its own. Repeated rows get the
+    same verdict. Ids may be null, and other columns are ignored.
     """
     verdicts = labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("int")).alias("verdict"))
     host, path = (F.col(level) if isinstance(level, str) else level for level in (host, path))
@@ -65,6 +65,7 @@ def score_quality(
             "doc_id",
             F.struct(host.alias("host")).alias("host"),
             F.struct(host.alias("host"), path.alias("path")).alias("path"),
+            whole_text().rlike(WORD).alias("has_words"),
             text_profile(whole_text()).alias("profile"),
         )
         profiles = scratch.store(lookup(profiles, verdicts, ["doc_id"]))
@@ -82,7 +83,7 @@ def score_quality(
         "host_prior",
         "path_prior",
         score.alias("score"),
-        (F.lit(evidence is None) | (score >= least_score)).alias("kept"),
+        (F.col("has_words") & (F.lit(evidence is None) | (score >= least_score))).alias("kept"),
     )
 
 
@@ -118,20 +119,25 @@ def _with_site_priors(rows: DataFrame) -> DataFrame:
     host_weight = _prior_weight(hosts, "host", corpus_share)
     path_weight = _prior_weight(sites, "path", _shrunk("host", corpus_share, host_weight))
 
+    # No document may count twice, so a path's prior rests on the host's other paths only. It is as
+    # uncertain as the spread between paths and the doubt about the host make it together.
     others = {
-        f"{level}_{total}": F.col(f"{level}_{total}") - own
-        for level in ("host", "path")
-        for total, own in (("size", 1), ("good", F.col("outcome")))
+        "host_size": F.col("host_size") - F.col("path_size"),
+        "host_good": F.col("host_good") - F.col("path_good"),
+        "path_size": F.col("path_size") - 1,
+        "path_good": F.col("path_good") - F.col("outcome"),
     }
+    host_certainty = host_weight + F.col("host_size")
+    weight = path_weight * host_certainty / (path_weight + host_certainty + 1)
     return (
         lookup(rows, sites, ["path"])
         .withColumns(others)
         .withColumn("host_prior", _shrunk("host", corpus_share, host_weight))
-        .withColumn("path_prior", _shrunk("path", F.col("host_prior"), path_weight))
+        .withColumn("path_prior", _shrunk("path", F.col("host_prior"), weight))
     )
 
 
-def _shrunk(level: str, parent_share: Column, weight: float) -> Column:
+def _shrunk(level: str, parent_share: Column, weight: Column | float) -> Column:
     """The mean of a site's beta posterior."""
     return (F.col(f"{level}_good") + weight * parent_share) / (F.col(f"{level}_size") + weight)
 
