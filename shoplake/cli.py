@@ -12,15 +12,23 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.layout import Lake
+from shoplake.layout import TENANT, Lake
 from shoplake.plans.compaction import ROWS_PER_FILE, compact
+from shoplake.plans.erasure import erasure_plan
 from shoplake.plans.file_audit import read_file_audit
 from shoplake.plans.gold import UnfinishedTable, read_gold, tenant_extract
-from shoplake.plans.landing import land_inbox, read_quarantine
+from shoplake.plans.landing import land_inbox, read_diversions, read_quarantine
 from shoplake.plans.marts import MARTS, publish_marts
+from shoplake.plans.restore import export_backups
 from shoplake.plans.retention import RECENT_BACKUPS, report_retention
 from shoplake.plans.run_log import Run, RunFailed, read_run_log
-from shoplake.plans.snapshots import retry_failed_snapshots, roll_back_snapshot
+from shoplake.plans.silver import read_silver_zone
+from shoplake.plans.snapshots import (
+    expired_versions,
+    retry_failed_snapshots,
+    roll_back_snapshot,
+    version_table,
+)
 from shoplake.plans.stages import STAGES, attach_lake, run_stages
 from shoplake.plans.verification import IN_STEP, compare_zones
 from shoplake.queries import all_queries
@@ -35,7 +43,12 @@ from shoplake.streaming.monitors import MONITORS
 
 Command = Callable[[SparkSession, Lake, Namespace], DataFrame | None]
 
-LOGS = {"runs": read_run_log, "files": read_file_audit, "quarantine": read_quarantine}
+LOGS = {
+    "runs": read_run_log,
+    "files": read_file_audit,
+    "quarantine": read_quarantine,
+    "diversions": read_diversions,
+}
 SHOWN_ROWS = 40
 
 
@@ -104,6 +117,25 @@ def _retention(spark: SparkSession, lake: Lake, options: Namespace) -> DataFrame
     return report_retention(spark, lake, options.recent).where(F.col("decision") == "expired")
 
 
+def _expired_snapshots(spark: SparkSession, lake: Lake, _: Namespace) -> None:
+    """List the catalog tables and folders of the snapshot versions that are no longer kept."""
+    for table in lake.curated:
+        for version in expired_versions(spark, lake, table):
+            print(*version_table(lake, table, version))
+
+
+def _erasure_plan(spark: SparkSession, lake: Lake, options: Namespace) -> DataFrame:
+    """List the folders and archives that hold data of the given tenants."""
+    return erasure_plan(spark, lake, spark.createDataFrame(zip(options.tenants), [TENANT]))
+
+
+def _restore(spark: SparkSession, lake: Lake, options: Namespace) -> None:
+    """Export the latest backups of all shops, or of some, as ZIP files in the shops' layout."""
+    is_wanted = F.col(TENANT).isin(options.tenants) if options.tenants else F.lit(True)
+    tables = {name: rows.where(is_wanted) for name, rows in read_silver_zone(spark, lake).items()}
+    print(export_backups(spark, tables, options.folder), "archives")
+
+
 def _stream(spark: SparkSession, lake: Lake, options: Namespace) -> None:
     """Follow a folder of archives, or of Parquet deliveries of uploads or bills."""
 
@@ -172,6 +204,13 @@ def build_parser() -> ArgumentParser:
     retention = add("retention", _retention, has_result=True)
     retention.add_argument("--recent", type=int, default=RECENT_BACKUPS, help="backups to keep")
 
+    add("expired-snapshots", _expired_snapshots)
+    add("erasure-plan", _erasure_plan, has_result=True).add_argument("tenants", nargs="+")
+
+    restore = add("restore", _restore)
+    restore.add_argument("folder", help="where the ZIP files go")
+    restore.add_argument("--tenants", nargs="+")
+
     stream = add("stream", _stream)
     stream.add_argument("job", choices=["landing", "silver", "bills", *MONITORS])
     stream.add_argument("source", help="the folder to follow")

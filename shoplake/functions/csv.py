@@ -51,10 +51,15 @@ def split_lines(content: Column, multiline: bool = False) -> Column:
     def with_blanks(record: Column) -> Column:
         return F.concat(F.array(record), F.array_repeat(F.lit(""), F.regexp_count(record, feed)))
 
-    records = F.regexp_extract_all(F.regexp_replace(text, _LINE_END, feed), F.lit(_RECORD), 1)
+    records = split_records(F.regexp_replace(text, _LINE_END, feed))
     return F.flatten(F.transform(records, with_blanks))
 
 
+def split_records(text: Column) -> Column:
+    """The records of a text whose lines end in LF. Quoted line breaks stay exactly as written."""
+    return F.regexp_extract_all(text, F.lit(_RECORD), 1)
+
+
 def is_filled(line: Column) -> Column:
     """Whether a line holds anything but spaces and tabs. Its first character usually tells."""
     return (line >= "!") | line.rlike(r"[^ \t]")
@@ -92,7 +97,7 @@ def join_fields(fields: Column) -> Column:
 
     def quote(field: Column) -> Column:
         escaped = F.concat(F.lit('"'), F.regexp_replace(field, r'["\\]', r"\\$0"), F.lit('"'))
-        return F.when(field.rlike(r'[",\n]'), escaped).otherwise(field)
+        return F.when(field.rlike(r'[",\r\n]'), escaped).otherwise(field)
 
     return F.array_join(F.transform(fields, quote), ",", "")
 
@@ -110,6 +115,8 @@ def column_names(header: Column) -> Column:
                 .otherwise(name)
             )
 
-        return F.transform(names, name_one)
+        # Searching for doubles takes quadratic time, and a file without line ends is all header.
+        are_distinct = F.size(F.array_distinct(F.array_remove(names, ""))) == F.size(names)
+        return F.when(are_distinct, names).otherwise(F.transform(names, name_one))
 
     return let(split_fields(ascii_lower(header)), name_all)

@@ -125,6 +125,8 @@ class Lake:
         snapshot_database: Database in which readers find the snapshots.
         snapshot_warehouse: Location of the snapshot files; `root/iceberg` if not given.
         catalog_options: Options of the Iceberg catalog, such as `catalog-impl` and `io-impl`.
+        snapshot_catalog_is_default: Let readers name a snapshot by database and table alone.
+        kept_snapshot_versions: How many versions of a Parquet snapshot don't count as expired.
         parallel_tables: How many tables a stage works on at the same time.
         files_per_wave: About how many new bronze files a silver load takes on at a time.
         whole_file_bytes: The size above which a CSV file is split among several tasks.
@@ -140,6 +142,8 @@ class Lake:
     snapshot_database: str = "retail_iceberg"
     snapshot_warehouse: str | None = None
     catalog_options: Mapping[str, str] = field(default_factory=dict)
+    snapshot_catalog_is_default: bool = False
+    kept_snapshot_versions: int = 7
     parallel_tables: int = 8
     files_per_wave: int = 500_000
     whole_file_bytes: int = 32 << 20

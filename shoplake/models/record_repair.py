@@ -25,7 +25,7 @@ from shoplake.layout import DAY, FREE_TEXT_ENTITIES, RECORD_KEYS, TENANT
 from shoplake.operators.backups import greatest_per_key
 from shoplake.operators.balance import spread
 from shoplake.operators.joins import broadcast_if_small, lookup
-from shoplake.operators.records import block_lines, checked_records, field_positions, line_blocks
+from shoplake.operators.records import checked_records, csv_lines, field_positions
 from shoplake.operators.uploads import UPLOAD_ORDER, current_files
 from shoplake.scratch import materialize
 from shoplake.sources.tables import read_entities, read_uploads
@@ -44,17 +44,18 @@ def repair_records(uploads: DataFrame, entities: Collection[str]) -> DataFrame:
     """One row per broken record, with its `repair` and the `repaired_line` under its header.
 
     `restored_columns` names the values that came from the backup of `donor_date`. Lines that
-    repeat the header are no records and get no row.
+    repeat the header are no records and get no row. Only broken records, their copies and the
+    counts of shapes leave the tasks that read the files.
     """
     files = current_files(uploads, entities).drop(*UPLOAD_ORDER)
-    key_positions = field_positions(F.try_element_at(lists_by_name(RECORD_KEYS), "entity"))
-    blocks = line_blocks(files, FREE_TEXT_ENTITIES).withColumn("key_positions", key_positions)
-    lines = block_lines(materialize(blocks))
+    lines = _lines(files)
     is_ragged = F.col("reason").isin("too_few_fields", "too_many_fields")
     suspects = materialize(checked_records(lines).where(is_ragged | F.col("line").contains("\n")))
 
     readings = materialize(_readings(spread(suspects.where(is_ragged), *RECORD)))
-    scored = _scored(readings, _shape_fit(readings, lines), _nearest_copies(readings, lines))
+    affected = broadcast_if_small(readings.select(TENANT, "entity").distinct())
+    donors = _lines(lookup(files, affected, [TENANT, "entity"], "left_semi"))
+    scored = _scored(readings, _shape_fit(readings, lines), _nearest_copies(readings, donors))
     mended = _completed(greatest_per_key(scored, RECORD, by=["score", "place", "repair"]))
     rejoined = (
         suspects.where(F.col("reason").isNull())
@@ -73,6 +74,11 @@ def repair_records(uploads: DataFrame, entities: Collection[str]) -> DataFrame:
     )
 
 
+def _lines(files: DataFrame) -> DataFrame:
+    key_positions = field_positions(F.try_element_at(lists_by_name(RECORD_KEYS), "entity"))
+    return csv_lines(files, FREE_TEXT_ENTITIES, key_positions=key_positions)
+
+
 def _readings(broken: DataFrame) -> DataFrame:
     """Each way to explain a record by one fault at one `place`, as `values`; lost ones are null."""
     width, place = F.size("columns"), F.col("place")

@@ -38,13 +38,16 @@ def lookup(
     return rows.join(table.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
-def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(
+    table: DataFrame, limit: int = BROADCAST_BYTES, scratch: Scratch | None = None
+) -> DataFrame:
     """Store a table, and mark it for broadcast if its measured size allows, else for a shuffle.
 
     Spark overestimates aggregates of large tables, and would shuffle the large side of a join
-    before it notices that the other is small.
+    before it notices that the other is small. Unless it is put in a `scratch` folder, the stored
+    table stays until the application ends.
     """
-    scratch = Scratch(table.sparkSession, "lookup").remove_at_exit()
+    scratch = scratch or Scratch(table.sparkSession, "lookup").remove_at_exit()
     stored, size = scratch.store_measured(table, F.sum(F.octet_length(F.to_json(F.struct("*")))))
     return stored.hint("broadcast" if size <= limit else "merge")
 

@@ -1,8 +1,7 @@
 """From whole CSV files, one per row in the column `content`, to lines, records and columns.
 
-A file's header travels with its records, so nothing but `line_blocks` shuffles. The argument
-`multiline` names the entities whose quoted fields may hold line breaks; it needs the column
-`entity`.
+A file's header travels with its records, so nothing is shuffled. The argument `multiline` names
+the entities whose quoted fields may hold line breaks; it needs the column `entity`.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from pyspark.sql import functions as F
 
 from shoplake.functions import csv
 from shoplake.functions.values import computed_once
-from shoplake.operators.balance import spread
 
 BLOCK_LINES = 5_000
 
@@ -45,10 +43,9 @@ def csv_lines(files: DataFrame, multiline: Collection[str] = (), **per_file: Col
 def line_blocks(
     files: DataFrame, multiline: Collection[str] = (), size: int = BLOCK_LINES
 ) -> DataFrame:
-    """Cut files into blocks of lines, each with its `header` and `columns`, and deal them out.
+    """Cut files into blocks of lines, each with its `header` and `columns`.
 
-    The shuffle pays off where each record costs far more than reading it, because a large file
-    no longer holds up one task. Pass the result to `block_lines`.
+    Blocks can be chosen by their header before any line is parsed. Pass them to `block_lines`.
     """
 
     def block(skipped: Column) -> Column:
@@ -57,8 +54,22 @@ def line_blocks(
 
     whole = _one_block_each(files, multiline)
     blocks = F.transform(F.sequence(F.lit(0), F.size("lines") - 1, F.lit(size)), block)
-    cut = whole.select(*whole.drop("skipped", "lines").columns, F.inline_outer(blocks))
-    return spread(cut, "path", "skipped")
+    return whole.select(*whole.drop("skipped", "lines").columns, F.inline_outer(blocks))
+
+
+def record_blocks(files: DataFrame, multiline: Collection[str], size: int) -> DataFrame:
+    """Replace `content` by consecutive rows that hold the `records` of `size` lines each.
+
+    A record is an array of fields. Every row has the file's `columns`, and the number
+    of lines `skipped` before it. A file without content still gets one row.
+    """
+
+    def is_record(line: Column, place: Column) -> Column:
+        return (F.col("skipped") + place >= F.col("header_no")) & csv.is_filled(line)
+
+    records = F.transform(F.filter("lines", is_record), csv.split_fields)
+    blocks = line_blocks(files.fillna({"content": ""}), multiline, size)
+    return blocks.withColumn("records", records).drop("lines", "header", "header_no")
 
 
 def block_lines(blocks: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.functions.keys import global_key, tenant_of
+from shoplake.functions.keys import global_key
 from shoplake.layout import DAY, Lake
 from shoplake.sources.keyed_table import KeyedTable
 
@@ -18,13 +18,7 @@ MASTER_SCHEMA = (
 
 def customer_master(spark: SparkSession, lake: Lake) -> KeyedTable:
     """The lake's master table; merge the result of `master_changes` into it."""
-    return KeyedTable(
-        spark,
-        lake.gold("customer_master"),
-        MASTER_SCHEMA,
-        _newest_per_customer,
-        shard_by=tenant_of("global_customer_id"),
-    )
+    return KeyedTable(spark, lake.gold("customer_master"), MASTER_SCHEMA, _newest_per_customer)
 
 
 def master_changes(customers: DataFrame, origin: str) -> DataFrame:

@@ -7,6 +7,7 @@ returns what a reader then finds in storage. Use them to try a change on an expo
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,7 @@ from shoplake.layout import (
     GOLD_PARTITIONS,
     KEYED_IDS,
     TENANT,
+    USUAL_COLUMNS,
     Lake,
     main_id,
 )
@@ -31,21 +33,31 @@ from shoplake.operators.joins import stack
 from shoplake.operators.records import read_columns
 from shoplake.operators.uploads import current_files
 from shoplake.plans.customer_master import MASTER_VALUES, customer_master, master_changes
+from shoplake.plans.erasure import erase_tenants, holdings
 from shoplake.plans.file_audit import read_file_audit
 from shoplake.plans.gold import publish_gold, register_gold, tenant_extract, with_global_keys
 from shoplake.plans.landing import land_inbox, read_landed, read_quarantine
+from shoplake.plans.restore import export_backups, exported_members
 from shoplake.plans.retention import expire_backups
 from shoplake.plans.run_log import Run
-from shoplake.plans.sandbox import sandbox_bronze, sandbox_inbox, sandbox_lake
-from shoplake.plans.silver import OwnColumnsWriter, import_silver, load_silver, read_silver_zone
+from shoplake.plans.sandbox import SANDBOX, is_free, sandbox_bronze, sandbox_inbox, sandbox_lake
+from shoplake.plans.silver import import_silver, load_silver, read_silver_zone
 from shoplake.plans.snapshots import publish_snapshots
 from shoplake.plans.stages import run_stages
 from shoplake.plans.verification import compare_zones
 from shoplake.scratch import Scratch, materialize
 from shoplake.session import run_concurrently
+from shoplake.sources.archives import Inbox
+from shoplake.sources.bronze import restore_bronze
 from shoplake.sources.catalog import catalog_partitions, read_whole_table
 from shoplake.sources.partitioned import by_backup, list_backup_files, overwrite
-from shoplake.sources.tables import read_entities, read_silver, read_silver_tables, read_uploads
+from shoplake.sources.tables import (
+    read_archives,
+    read_entities,
+    read_silver,
+    read_silver_tables,
+    read_uploads,
+)
 
 EXTRACT_DAYS = 30
 
@@ -83,7 +95,7 @@ def silver_merged_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each backup with only its own columns; one row per column of the merged tables."""
     lake = sandbox_bronze(spark, data_dir)
     with Run(spark, lake) as run:
-        load_silver(run, OwnColumnsWriter)
+        load_silver(run)
     tables = {entity: cells(rows, BACKUP) for entity, rows in read_silver_zone(spark, lake).items()}
     is_filled = F.col("filled_count") > 0
     return (
@@ -105,8 +117,13 @@ def silver_merged_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the curated tables in the default gold database; the keys of every gold row."""
-    lake = sandbox_lake(spark, gold_database=Lake.gold_database)
+    """Publish the curated tables in the default gold database; the keys of every gold row.
+
+    If a live lake has its tables in that database, a private one is used instead.
+    """
+    lake = sandbox_lake(spark)
+    if is_free(spark, Lake.gold_database):
+        lake = replace(lake, gold_database=Lake.gold_database)
     import_silver(spark, lake, read_silver_tables(spark, data_dir))
     run_stages(spark, lake, stages=["gold"])
     return _gold_keys(spark, lake)
@@ -286,6 +303,34 @@ def silver_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tenant_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the tenants whose number begins with 0 from a copy of the lake; what each store held."""
+    copy = Scratch(spark, SANDBOX)
+    lake = sandbox_lake(spark, copy)
+    Inbox(spark, lake.inbox).deliver(read_archives(spark, data_dir))
+    restore_bronze(read_uploads(spark, data_dir), lake)
+    import_silver(spark, lake, read_silver_tables(spark, data_dir))
+    run_stages(spark, lake, stages=["gold", "snapshot"])
+
+    before, has_left = materialize(holdings(spark, lake)), F.col(TENANT).startswith("0")
+    erase_tenants(copy, lake, before.where(has_left))
+    after = holdings(spark, lake).withColumnRenamed("items", "items_after")
+    return before.join(after, ["store", TENANT], "left").select(
+        "store",
+        TENANT,
+        has_left.alias("erased"),
+        F.col("items").alias("items_before"),
+        or_zero("items_after").alias("items_after"),
+    )
+
+
+def shop_backup_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export each shop's latest backups as a ZIP; one row per member, read back from there."""
+    folder = Scratch(spark, "export").path
+    export_backups(spark, read_silver_tables(spark, data_dir, list(USUAL_COLUMNS)), folder)
+    return exported_members(spark, folder)
+
+
 def backup_fill(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per silver backup: its rows, its values, their length and the columns that hold any."""
 

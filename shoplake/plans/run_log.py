@@ -75,7 +75,7 @@ class Run:
 
     def __exit__(self, error_type: type | None, error: BaseException | None, trace: object) -> None:
         if isinstance(error, Exception):
-            self._record("run", 0, "all", self._started, error=_headline(error))
+            self._record("run", 0, "all", self._started, error=headline(error))
         failed = [step for step in self.failures() if step.table_name not in self._optional]
         if failed and error is None:
             raise RunFailed(failed)
@@ -99,7 +99,7 @@ class Run:
             row_count = work(table)
         except Exception as failure:
             logger.exception("Stage %s failed for %s", stage, table)
-            return self._record(stage, wave, table, started, error=_headline(failure))
+            return self._record(stage, wave, table, started, error=headline(failure))
         logger.info("Stage %s finished %s", stage, table)
         return self._record(stage, wave, table, started, row_count)
 
@@ -125,7 +125,7 @@ def read_run_log(spark: SparkSession, lake: Lake) -> DataFrame:
     return read_or_empty(spark, lake.log("runs"), RUN_LOG_SCHEMA, "json")
 
 
-def _headline(failure: Exception) -> str:
+def headline(failure: Exception) -> str:
     """The message without the JVM stack trace, which goes to the application's log."""
     message = str(failure).partition("\n\tat ")[0]
     return f"{type(failure).__name__}: {message}"

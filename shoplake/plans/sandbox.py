@@ -10,22 +10,33 @@ from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 
-from shoplake.layout import Lake
+from shoplake.layout import CURATED, SESSION_CATALOG, Lake
 from shoplake.operators.uploads import well_formed
-from shoplake.scratch import Scratch
+from shoplake.scratch import Scratch, shared_folder
 from shoplake.sources.archives import Inbox
 from shoplake.sources.bronze import restore_bronze
+from shoplake.sources.catalog import table_location
+from shoplake.sources.folders import Folder
 from shoplake.sources.tables import read_archives, read_entities, read_uploads
 
+SANDBOX = "sandbox"
 
-def sandbox_lake(spark: SparkSession, **settings: object) -> Lake:
+
+def sandbox_lake(spark: SparkSession, folder: Scratch | None = None, **settings: object) -> Lake:
     """An empty lake with databases of its own; `settings` are those of `Lake`."""
     suffix = uuid.uuid4().hex[:12]
     databases = {
         "gold_database": f"{Lake.gold_database}_{suffix}",
         "snapshot_database": f"{Lake.snapshot_database}_{suffix}",
     }
-    return Lake(Scratch(spark, "lake").path, **databases | settings)
+    return Lake((folder or Scratch(spark, SANDBOX)).path, **databases | settings)
+
+
+def is_free(spark: SparkSession, gold_database: str) -> bool:
+    """Whether a sandbox may publish in this database, because no live lake has a table in it."""
+    tables = (f"{SESSION_CATALOG}.{gold_database}.{table}" for table in CURATED)
+    sandboxes = f"{Folder(spark, shared_folder(spark)).uri}/{SANDBOX}-"
+    return all((table_location(spark, name) or sandboxes).startswith(sandboxes) for name in tables)
 
 
 def sandbox_inbox(spark: SparkSession, data_dir: str) -> Inbox:

@@ -1,6 +1,7 @@
 """Proving that gold and the snapshots hold the same rows as silver, backup by backup.
 
 Each backup is reduced to its number of rows and a checksum that doesn't depend on their order.
+It covers every column, and silver is given the keys that gold should have, so wrong ones show.
 The zones meet in one aggregation, so only a few numbers per backup are shuffled.
 """
 
@@ -10,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.values import quoted
-from shoplake.layout import BACKUP, DAY, GLOBAL_KEYS, SOURCE_SYSTEM, TENANT, Lake
-from shoplake.operators.backups import own_columns
+from shoplake.layout import BACKUP, DAY, GOLD_PARTITIONS, SOURCE_SYSTEM, TENANT, Lake
 from shoplake.operators.joins import stack
+from shoplake.plans.gold import with_global_keys
 from shoplake.session import run_concurrently
 from shoplake.sources.catalog import read_whole_table
 from shoplake.sources.partitioned import read_backups
@@ -53,18 +54,18 @@ def compare_zones(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 def _row_hashes(spark: SparkSession, lake: Lake, table: str) -> DataFrame:
-    def hashed(rows: DataFrame, tenant: str) -> DataFrame:
-        return rows.select(F.col(tenant).alias(TENANT), DAY, _hash_of_values(rows).alias("hash"))
+    def hashed(rows: DataFrame) -> DataFrame:
+        return rows.select(F.col(SOURCE_SYSTEM).alias(TENANT), DAY, _hash_of_values(rows))
 
-    zones = {"silver": hashed(read_backups(spark, lake.silver(table)), TENANT)}
+    zones = {"silver": hashed(with_global_keys(read_backups(spark, lake.silver(table))))}
     for zone, name in (("gold", lake.gold_table(table)), ("snapshot", lake.snapshot_table(table))):
         if spark.catalog.tableExists(name):
-            zones[zone] = hashed(read_whole_table(spark, name), SOURCE_SYSTEM)
+            zones[zone] = hashed(read_whole_table(spark, name))
     return stack(zones, "zone")
 
 
 def _hash_of_values(rows: DataFrame) -> Column:
-    """Covers the shop's non-null values with their names, so an added empty column changes none."""
-    names = sorted(set(own_columns(rows)) - {SOURCE_SYSTEM, *GLOBAL_KEYS})
-    values = [F.concat(F.lit(f"{name}="), F.col(quoted(name))) for name in names]
-    return F.xxhash64(F.lit(""), *values).cast("decimal(28,0)")
+    """Covers all non-null values with their names, so an added empty column changes none."""
+    names = sorted(set(rows.columns) - set(GOLD_PARTITIONS), key=str.lower)
+    values = [F.concat(F.lit(f"{name.lower()}="), F.col(quoted(name))) for name in names]
+    return F.xxhash64(F.lit(""), *values).cast("decimal(28,0)").alias("hash")

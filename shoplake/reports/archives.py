@@ -13,30 +13,30 @@ from shoplake.operators.members import accepted, route_members, winning_members
 from shoplake.operators.records import csv_lines
 from shoplake.operators.uploads import latest_uploads, with_size
 from shoplake.scratch import materialize
-from shoplake.sources.archives import archive_members
-from shoplake.sources.tables import read_archives, read_uploads
+from shoplake.sources.archives import Inbox, archive_members
+from shoplake.sources.tables import open_archives, read_uploads
 
 
-def member_routes(archives: DataFrame) -> DataFrame:
+def member_routes(archives: DataFrame | Inbox) -> DataFrame:
     """Each member's verdict, with its bronze path if it is accepted."""
-    routed = route_members(archive_members(archives))
+    routed = route_members(_members(archives))
     return routed.where(F.col("member").isNotNull()).select(
         "archive_id", "member", "verdict", F.col("path").alias("target_path"), "size_bytes"
     )
 
 
-def member_lines(archives: DataFrame) -> DataFrame:
+def member_lines(archives: DataFrame | Inbox) -> DataFrame:
     """The record lines of all accepted members, superseded ones too, each with its header."""
-    members = accepted(route_members(archive_members(archives, with_text=True)))
+    members = accepted(route_members(_members(archives, with_text=True)))
     lines = csv_lines(members)
     return lines.select("archive_id", "member", "line_no", "header", "line")
 
 
-def folder_spellings(archives: DataFrame) -> DataFrame:
+def folder_spellings(archives: DataFrame | Inbox) -> DataFrame:
     """Each name of a folder directly below a tenant's, and the day that it is taken for."""
     day = folder_date(F.col("folder"))
     return (
-        archive_members(archives)
+        _members(archives)
         .where((depth("member") >= 3) & segment("member", 0).rlike(TENANT_NAME))
         .groupBy(segment("member", 1).alias("folder"))
         .agg(
@@ -53,10 +53,10 @@ def folder_spellings(archives: DataFrame) -> DataFrame:
     )
 
 
-def losing_members(archives: DataFrame) -> DataFrame:
+def losing_members(archives: DataFrame | Inbox) -> DataFrame:
     """Accepted members that lose their bronze path to a newer copy, and whether it differs."""
     candidates = materialize(
-        accepted(route_members(archive_members(archives))).select(
+        accepted(route_members(_members(archives))).select(
             "path", "received_at", "archive_id", "member", "sha256"
         )
     )
@@ -78,12 +78,16 @@ def losing_members(archives: DataFrame) -> DataFrame:
     )
 
 
-def archive_health(archives: DataFrame) -> DataFrame:
+def archive_health(archives: DataFrame | Inbox) -> DataFrame:
     """Each archive's status and contents, and the earlier download that it repeats, if any."""
     is_valid = F.col("verdict") == "accepted"
-    whole = [F.octet_length("content").alias("packed"), F.sha2("content", 256).alias("digest")]
+    if isinstance(archives, Inbox):
+        members = lookup(archives.members(), archives.digests(), ["archive_id"])
+    else:
+        whole = [F.octet_length("content").alias("packed"), F.sha2("content", 256).alias("digest")]
+        members = archive_members(archives, keep=whole)
     downloads = materialize(
-        route_members(archive_members(archives, keep=whole))
+        route_members(members)
         .withColumn(TENANT, F.when(is_valid, segment("member", 0)))
         .groupBy("archive_id", "received_at", "packed", "digest")
         .agg(
@@ -112,9 +116,9 @@ def archive_health(archives: DataFrame) -> DataFrame:
     )
 
 
-def landing_preview(archives: DataFrame, uploads: DataFrame) -> DataFrame:
+def landing_preview(archives: DataFrame | Inbox, uploads: DataFrame) -> DataFrame:
     """Whether each winning member is `new` to bronze, `identical` to its file or `changed`."""
-    winners = winning_members(accepted(route_members(archive_members(archives)))).select(
+    winners = winning_members(accepted(route_members(_members(archives)))).select(
         "path", "archive_id", F.col("size_bytes").alias("archive_bytes"), "sha256"
     )
     present = latest_uploads(with_size(uploads.withColumn("digest", F.sha2("content", 256))))
@@ -133,31 +137,37 @@ def landing_preview(archives: DataFrame, uploads: DataFrame) -> DataFrame:
     )
 
 
+def _members(archives: DataFrame | Inbox, with_text: bool = False) -> DataFrame:
+    if isinstance(archives, Inbox):
+        return archives.members(with_text)
+    return archive_members(archives, with_text)
+
+
 def archive_member_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every archive member lands, or why it is quarantined."""
-    return member_routes(read_archives(spark, data_dir))
+    return member_routes(open_archives(spark, data_dir))
 
 
 def archive_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV lines inside the archives, without landing them."""
-    return member_lines(read_archives(spark, data_dir))
+    return member_lines(open_archives(spark, data_dir))
 
 
 def backup_folder_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each date folder in the archives is understood."""
-    return folder_spellings(read_archives(spark, data_dir))
+    return folder_spellings(open_archives(spark, data_dir))
 
 
 def superseded_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backup files that lose to a re-sent or differently spelled copy."""
-    return losing_members(read_archives(spark, data_dir))
+    return losing_members(open_archives(spark, data_dir))
 
 
 def archive_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which archives are damaged, empty or downloaded twice."""
-    return archive_health(read_archives(spark, data_dir))
+    return archive_health(open_archives(spark, data_dir))
 
 
 def archive_bronze_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What landing the archives would add to or change in bronze."""
-    return landing_preview(read_archives(spark, data_dir), read_uploads(spark, data_dir))
+    return landing_preview(open_archives(spark, data_dir), read_uploads(spark, data_dir))

@@ -74,8 +74,12 @@ class Scratch:
         """Remove, on the executors, the folders in the column `path`, relative to this one."""
         files.remove_folders(subfolders, self.path)
 
-    def remove(self) -> None:
-        self._folder.file_system.delete(self._folder.location, True)
+    def remove(self, inside: str = "") -> None:
+        """Remove this folder, or only the relative path `inside` it."""
+        if ".." in inside.split("/"):
+            raise ValueError(f"{inside!r} does not lie inside {self.path}")
+        target = Folder(self._spark, f"{self.path}/{inside}")
+        target.file_system.delete(target.location, True)
 
     def remove_at_exit(self) -> Scratch:
         """Keep the folder as long as the application runs, for results that are read lazily."""

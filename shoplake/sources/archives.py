@@ -7,7 +7,7 @@ segments; of entries with one name only the last counts.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplake.operators.balance import spread
 from shoplake.operators.joins import lookup
+from shoplake.scratch import materialize
 from shoplake.sources import files, task_io
 from shoplake.sources.folders import Folder
 
@@ -66,15 +67,15 @@ class Inbox:
         return _identify(files.list_files(self._spark, self.uri))
 
     def as_table(self) -> DataFrame:
-        """The archives with their bytes, in the form that `deliver` and the reports take."""
+        """The archives with their bytes, in the form that `deliver` takes."""
         stored = _identify(files.read_files(self._spark, self.uri), "content")
         return stored.selectExpr("archive_id", "archive AS archive_name", "received_at", "content")
 
     def stream(self, files_per_batch: int) -> DataFrame:
         """The rows of `archives` as a stream.
 
-        Each name is taken once, as soon as it holds any bytes. So move finished files into the
-        folder, under names that are new.
+        Each name is taken once, so move finished files into the folder, under names that are new.
+        An empty file starts a batch but gives no row; look for those in `archives`.
         """
         arrivals = (
             self._spark.readStream.format("binaryFile")
@@ -85,29 +86,54 @@ class Inbox:
         )
         return _identify(files.as_listing(arrivals, self._folder))
 
-    def index(self, archives: DataFrame) -> DataFrame:
+    def index(self, archives: DataFrame, with_text: bool = False) -> DataFrame:
         """Check the listed archives slice by slice, giving rows as `archive_members` does.
 
         Store the result and pass it through `whole_archives` before trusting any member.
         """
+        check = partial(task_io.index_slices, self.uri, self._slice_bytes, with_text)
+        added = MEMBER_COLUMNS + (", content string" if with_text else "")
+        return self._per_slice(archives, check, added)
+
+    def members(self, with_text: bool = False) -> DataFrame:
+        """What `archive_members` gives for the archives there now, with none held in one value."""
+        return whole_archives(materialize(self.index(self.archives(), with_text)))
+
+    def digests(self) -> DataFrame:
+        """Each `archive_id`, its `packed` size, and a `digest` that only equal files share."""
+        archives = self.archives().withColumn("packed", F.col("size_bytes"))
+        digest = partial(task_io.digest_slices, self.uri, self._slice_bytes)
+        in_order = F.sort_array(F.collect_list(F.struct("slice", "digest")))["digest"]
+        return (
+            self._per_slice(archives, digest, "digest string")
+            .groupBy("archive_id", "packed")
+            .agg(F.sha2(F.array_join(in_order, ""), 256).alias("digest"))
+        )
+
+    def extract(self, members: DataFrame, root: str) -> DataFrame:
+        """Copy indexed members to their `path` below `root`, once the result is computed.
+
+        It gives each `path` with its `stored_path`, which differs if storage can't take the name.
+        """
+        wanted = members.select("archive", "slice", "entry_no", "path")
+        in_order = spread(wanted, "archive", "slice").sortWithinPartitions("archive", "entry_no")
+        copy = partial(task_io.extract_members, self.uri, Folder(self._spark, root).uri)
+        return files.in_tasks(in_order, copy, "path string, stored_path string")
+
+    def strip(self, archives: DataFrame) -> int:
+        """Write each `archive` anew without its listed `tenants`, and return their number."""
+        rewrite = partial(task_io.strip_archives, self.uri)
+        return files.in_tasks(spread(archives, "archive"), rewrite, "archive string").count()
+
+    def _per_slice(self, archives: DataFrame, work: Callable, added: str) -> DataFrame:
         count = F.greatest(F.ceil(F.col("size_bytes") / self._slice_bytes), F.lit(1)).cast("int")
         slices = (
             archives.withColumn("slices", count)
             .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
             .drop("size_bytes")
         )
-        return files.in_tasks(
-            spread(slices, "archive", "slice"),
-            partial(task_io.index_slices, self.uri, self._slice_bytes),
-            f"{slices.schema.toDDL()}, {MEMBER_COLUMNS}",
-        )
-
-    def extract(self, members: DataFrame, root: str) -> int:
-        """Copy indexed members to their `path` below `root`, and return their number."""
-        wanted = members.select("archive", "slices", "slice", "entry_no", "path")
-        in_order = spread(wanted, "archive", "slice").sortWithinPartitions("archive", "entry_no")
-        copy = partial(task_io.extract_members, self.uri, Folder(self._spark, root).uri)
-        return files.in_tasks(in_order, copy, "path string").count()
+        schema = f"{slices.schema.toDDL()}, {added}"
+        return files.in_tasks(spread(slices, "archive", "slice"), work, schema)
 
 
 def whole_archives(index: DataFrame) -> DataFrame:

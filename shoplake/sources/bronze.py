@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions import csv
 from shoplake.functions.paths import CSV_ENDING
-from shoplake.layout import BACKUP, BRONZE_PREFIX, FILE_KEY, RAW_PREFIX, Lake
+from shoplake.layout import BRONZE_PREFIX, FILE_KEY, RAW_PREFIX, Lake
 from shoplake.operators.joins import broadcast_if_small, lookup
-from shoplake.operators.records import csv_records, describe_files
+from shoplake.operators.records import csv_records
 from shoplake.operators.uploads import latest_contents, well_formed
 from shoplake.scratch import materialize
 from shoplake.session import job_settings
 from shoplake.sources import files
 from shoplake.sources.folders import Folder
-from shoplake.sources.partitioned import backup_folders
-
-FILE_PATH = "_metadata.file_path"
 
 
 def restore_bronze(uploads: DataFrame, lake: Lake) -> int:
@@ -46,117 +43,89 @@ def bronze_as_uploads(spark: SparkSession, lake: Lake) -> DataFrame:
     )
 
 
-class BronzeScan:
-    """Reads the files of all the lake's entities, each under its own header.
+def is_large(lake: Lake, entity: Column, size: Column) -> Column:
+    """Whether a file is to be split among tasks.
+
+    Where records may span lines, only a reader that starts at the top can find their ends.
+    """
+    return ~entity.isin(list(lake.multiline_entities)) & (size > lake.whole_file_bytes)
 
-    Most files are read whole, so that the header travels with the records. Those beyond the
-    lake's `whole_file_bytes` are split among tasks by Spark's text reader; their headers are read
-    beforehand and joined to the lines. Both kinds are parsed by the same expressions.
 
-    A condition on `entity` prunes the list of files, so one scan serves all entities in turn.
+class BronzeScan:
+    """Reads the files of all the lake's entities, each under its own header.
 
-    Args:
-        only: If given, a table of the `entity`, tenant and day of the files to read. Just their
-            folders are listed then.
-        skip_unreadable: Pass over files that storage fails to deliver, instead of failing.
+    Most files are read whole, so that the header travels with the records. The others are read as
+    `LargeFiles`. Both kinds are parsed by the same expressions.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        lake: Lake,
-        only: DataFrame | None = None,
-        skip_unreadable: bool = False,
-    ):
-        self._spark = spark
-        self._lake = lake
-        self._only = None if only is None else broadcast_if_small(only)
-        self._skip_unreadable = skip_unreadable
-        self._folder = Folder(spark, lake.path(RAW_PREFIX))
-        self._folder.create()
-        root = self._folder.uri
-
-        is_wanted = _named(lake.entities)
-        # Where records may span lines, only a reader that starts at the top can find their ends.
-        is_whole = _named(lake.multiline_entities) | (
-            F.col("_metadata.file_size") <= lake.whole_file_bytes
-        )
-        is_large = is_wanted & ~is_whole
-
-        folders = [root] if only is None else backup_folders(only, root)
-        stored = self._load(spark.read.format("binaryFile"), folders)
-        self._whole_files = self._identify(stored.where(is_wanted & is_whole), "content")
-        self._large_files = self._large_lines = None
-        large = self._identify(stored.where(is_large), "path", "file_path")
-        if large_folders := backup_folders(large, root):
-            lines = self._load(spark.read.format("text"), large_folders).where(is_large)
-            self._large_lines = lines.select(_entity(), FILE_PATH, F.col("value").alias("line"))
-            self._large_files = self._describe_large_files(large)
-
-    def describe(self) -> DataFrame:
-        """`columns` and `record_count` of each file that holds any bytes."""
-        whole = describe_files(self._whole_files, self._lake.multiline_entities)
-        if self._large_files is None:
-            return whole
-        return whole.unionByName(self._large_files.select(*whole.columns))
+    def __init__(self, spark: SparkSession, lake: Lake):
+        self._multiline = lake.multiline_entities
+        folder = Folder(spark, lake.path(RAW_PREFIX))
+        folder.create()
+        with job_settings(spark):
+            stored = spark.read.load(folder.uri, "binaryFile", recursiveFileLookup=True)
+        name = F.col("_metadata.file_name")
+        wanted = stored.where(name.isin([entity + CSV_ENDING for entity in lake.entities]))
+        is_split = is_large(lake, F.substring_index(name, CSV_ENDING, 1), F.col("_metadata.file_size"))
+        path = _lake_path(folder.relative(F.col("_metadata.file_path")))
+        self._whole = well_formed(wanted.where(~is_split).select(path, F.col("content").cast("string")))
+        # These paths are a small part of the file index that this process holds already.
+        large = well_formed(wanted.where(is_split).select(path)).select("path").collect()
+        self._large = LargeFiles(spark, lake, [row.path for row in large]) if large else None
 
     def records(self, **per_file: Column) -> DataFrame:
         """Each record's `entity`, tenant, day and `fields`; see `csv_lines` for `per_file`."""
-        columns = [*FILE_KEY, "fields", *per_file]
-        whole = csv_records(self._whole_files, self._lake.multiline_entities, **per_file)
-        if self._large_files is None:
-            return whole.select(*columns)
-        return whole.select(*columns).union(self._large_records(per_file).select(*columns))
-
-    def _describe_large_files(self, large: DataFrame) -> DataFrame:
-        headers = materialize(files.read_headers(large, self._lake.root, self._skip_unreadable))
-        line = F.col("line")
+        whole = csv_records(self._whole, self._multiline, **per_file)
+        records = whole.select(*FILE_KEY, "fields", *per_file)
+        return records.union(self._large.records(**per_file)) if self._large else records
+
+
+class LargeFiles:
+    """CSV files that Spark's text reader splits among tasks.
+
+    Their headers are fetched beforehand and joined to the lines.
+    """
+
+    def __init__(self, spark: SparkSession, lake: Lake, paths: Sequence[str]):
+        root, line = Folder(spark, lake.root), F.col("line")
+        with job_settings(spark):
+            text = spark.read.text([f"{root.uri}/{path}" for path in paths])
+        own_path = F.substring_index("_metadata.file_path", "/", -len(paths[0].split("/")))
+        self._lines = text.select(files.decoded(own_path).alias("path"), F.col("value").alias("line"))
+
+        listed = spark.createDataFrame([(path, True) for path in paths], "path string, is_large boolean")
+        header = F.when(F.col("error").isNull(), csv.without_byte_order_mark(F.col("content")))
+        headers = broadcast_if_small(
+            files.fetch_texts(listed, lake.root).select(
+                "path", header.otherwise(F.raise_error(F.col("error"))).alias("header")
+            )
+        )
         counts = (
-            self._lines_with(headers)
-            .groupBy("file_path")
+            lookup(self._lines, headers, ["path"], "inner")
+            .where(csv.is_filled(line))
+            .groupBy("path")
             .agg(
-                F.greatest(F.count_if(csv.is_filled(line)) - 1, F.lit(0)).alias("record_count"),
+                (F.count("*") - 1).alias("record_count"),
                 (F.count_if(line == F.col("header")) - 1).cast("int").alias("repeats"),
             )
         )
-        described = headers.withColumn("columns", csv.column_names(F.col("header")))
-        return materialize(described.join(counts, "file_path"))
+        self._files = materialize(well_formed(counts.join(headers, "path")))
+
+    def record_counts(self) -> dict[str, int]:
+        """By the path of each of the given files that isn't blank."""
+        return dict(self._files.select("path", "record_count").collect())
 
-    def _large_records(self, per_file: dict[str, Column]) -> DataFrame:
-        described, line = self._large_files.withColumns(per_file), F.col("line")
+    def records(self, **per_file: Column) -> DataFrame:
+        """As `BronzeScan.records`."""
+        line = F.col("line")
+        described = self._files.withColumn("columns", csv.column_names(F.col("header")))
+        facts = broadcast_if_small(described.withColumns(per_file))
         # No task can tell the header from its repeats, so all are dropped and the repeats put back.
-        others = self._lines_with(described).where(csv.is_filled(line) & (line != F.col("header")))
-        repeats = described.withColumn("line", F.explode(F.array_repeat("header", "repeats")))
-        return others.unionByName(repeats).withColumn("fields", csv.split_fields(line))
-
-    def _lines_with(self, facts: DataFrame) -> DataFrame:
-        """The lines of the large files, each with the `facts` about its file."""
-        key = ["entity", "file_path"]
-        return lookup(self._large_lines, broadcast_if_small(facts), key, "inner")
-
-    def _load(self, reader: DataFrameReader, folders: list[str]) -> DataFrame:
-        tolerant = self._skip_unreadable
-        reader = reader.options(ignoreCorruptFiles=tolerant, ignoreMissingFiles=tolerant)
-        with job_settings(self._spark):
-            return reader.load(folders, recursiveFileLookup=True)
-
-    def _identify(self, stored: DataFrame, *keep: str) -> DataFrame:
-        """The wanted files with their entity, tenant and day, and the columns `keep`."""
-        path = _lake_path(self._folder.relative(F.col(FILE_PATH)))
-        content = F.col("content").cast("string")
-        placed = well_formed(stored.select(path, _entity().alias("name"), FILE_PATH, content))
-        if self._only is not None:
-            placed = placed.join(self._only, [*FILE_KEY], "left_semi")
-        return placed.select(F.col("name").alias("entity"), *BACKUP, *keep)
+        others = lookup(self._lines, facts, ["path"], "inner").where(line != F.col("header"))
+        repeats = facts.withColumn("line", F.explode(F.array_repeat("header", "repeats")))
+        lines = others.where(csv.is_filled(line)).unionByName(repeats)
+        return lines.select(*FILE_KEY, csv.split_fields(line).alias("fields"), *per_file)
 
 
 def _lake_path(path_in_tree: Column) -> Column:
     return F.concat(F.lit(f"{RAW_PREFIX}/"), path_in_tree).alias("path")
-
-
-def _entity() -> Column:
-    return F.substring_index("_metadata.file_name", CSV_ENDING, 1).alias("entity")
-
-
-def _named(entities: Collection[str]) -> Column:
-    return F.col("_metadata.file_name").isin([name + CSV_ENDING for name in sorted(entities)])

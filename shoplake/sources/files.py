@@ -24,6 +24,8 @@ cloudpickle.register_pickle_by_value(task_io)
 LISTING_SCHEMA = "path string, is_folder boolean, size_bytes bigint, modified_at timestamp"
 # File streams skip files that are a week older than the newest, unless told otherwise.
 NEVER_TOO_OLD = {"maxFileAge": "36500d"}
+# Paths that Spark's file sources hide, or that Hadoop can't open.
+UNSEEN_PATH = r"(?:\A|/)[_.]|\._COPYING_(?:/|\z)|[\\:]"
 
 
 def in_tasks(
@@ -48,12 +50,17 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_files(spark: SparkSession, root: str) -> DataFrame:
-    """`list_files`, with each file's `content`. Spark holds at most 2 GB in one value."""
-    folder = Folder(spark, root)
+    """`list_files`, with each file's `content`. Spark holds at most 2 GB in one value.
+
+    Empty files and those with hidden names, which Spark's source leaves out, are read by tasks.
+    """
+    folder, is_unseen = Folder(spark, root), F.col("path").rlike(UNSEEN_PATH)
     with job_settings(spark):
-        filled = spark.read.load(folder.uri, "binaryFile", recursiveFileLookup=True)
-    empty = list_files(spark, root).where("size_bytes = 0").withColumn("content", F.lit(b""))
-    return as_listing(filled, folder).unionByName(empty)
+        seen = spark.read.load(folder.uri, "binaryFile", recursiveFileLookup=True)
+    others = list_files(spark, root).where(is_unseen | (F.col("size_bytes") == 0))
+    read = partial(task_io.read_contents, folder.uri)
+    fetched = in_tasks(others, read, f"{others.schema.toDDL()}, content binary")
+    return as_listing(seen, folder).where(~is_unseen).unionByName(fetched)
 
 
 def as_listing(binary_files: DataFrame, root: Folder) -> DataFrame:
@@ -61,12 +68,18 @@ def as_listing(binary_files: DataFrame, root: Folder) -> DataFrame:
 
     The path comes from the file's metadata, so a condition on it keeps other files unopened.
     """
-    encoded = F.replace(root.relative(F.col("_metadata.file_path")), F.lit("+"), F.lit("%2B"))
-    return binary_files.withColumn("path", F.url_decode(encoded)).withColumnsRenamed(
+    path = decoded(root.relative(F.col("_metadata.file_path")))
+    return binary_files.withColumn("path", path).withColumnsRenamed(
         {"length": "size_bytes", "modificationTime": "modified_at"}
     )
 
 
+def decoded(uri_part: Column) -> Column:
+    """A part of a URI without its percent escapes."""
+    unescaped = F.url_decode(F.replace(uri_part, F.lit("+"), F.lit("%2B")))
+    return F.when(uri_part.contains("%"), unescaped).otherwise(uri_part)
+
+
 def write_files(files: DataFrame, root: str) -> int:
     """Store each `content` under its `path`, byte for byte, and return the number of files."""
     write = partial(task_io.write_files, Folder(files.sparkSession, root).uri)
@@ -75,17 +88,20 @@ def write_files(files: DataFrame, root: str) -> int:
 
 
 def fingerprint_files(files: DataFrame, root: str) -> DataFrame:
-    """Read each `path` from storage, and add its `size_bytes` and `sha256`."""
+    """Read each `path` from storage, and add its `stored_path`, `size_bytes` and `sha256`."""
     read = partial(task_io.fingerprint_files, Folder(files.sparkSession, root).uri)
-    schema = f"{files.schema.toDDL()}, size_bytes bigint, sha256 string"
+    schema = f"{files.schema.toDDL()}, stored_path string, size_bytes bigint, sha256 string"
     return in_tasks(spread(files, "path"), read, schema)
 
 
-def read_headers(files: DataFrame, root: str, skip_unreadable: bool = False) -> DataFrame:
-    """Add the `header` line of the text file at each `path`; null if all its lines are blank."""
-    read = partial(task_io.read_headers, Folder(files.sparkSession, root).uri, skip_unreadable)
-    headed = in_tasks(spread(files, "path"), read, f"{files.schema.toDDL()}, header binary")
-    return headed.withColumn("header", F.col("header").cast("string"))
+def fetch_texts(
+    files: DataFrame, root: str, storage: type[task_io.FileTree] = task_io.FileTree
+) -> DataFrame:
+    """Add the `content` of each listed file, or else the `error`; see `task_io.fetch_files`."""
+    fetch = partial(task_io.fetch_files, storage, Folder(files.sparkSession, root).uri)
+    schema = f"{files.schema.toDDL()}, content binary, error string"
+    fetched = in_tasks(spread(files, "path"), fetch, schema)
+    return fetched.withColumn("content", F.col("content").cast("string"))
 
 
 def remove_folders(folders: DataFrame, root: str) -> int:

@@ -1,82 +1,94 @@
-"""Upserts into a plain Parquet table."""
+"""Upserts into plain Parquet files."""
 
 from __future__ import annotations
 
+import itertools
+import json
 from collections.abc import Callable
+from contextlib import suppress
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.scratch import Scratch
-from shoplake.session import job_settings
 from shoplake.sources.folders import Folder
-from shoplake.sources.partitioned import overwrite
+from shoplake.sources.partitioned import empty_table, overwrite
 
-SHARD = "shard"
-# So many that a shard holds few tenants, and a batch rewrites little beyond its own tenants' rows.
-SHARDS = 65_536
+MOST_PARTS = 8
+# Folders are used in turn. One that is no longer needed lasts long enough for running readers.
+FOLDERS = 32
+
+
+class Part(NamedTuple):
+    number: int
+    row_count: int
 
 
 class KeyedTable:
     """A stored table with one row per key, into which batches of changes are merged.
 
-    The table is partitioned into shards, and a merge rewrites only those that it touches. The
-    new shards are staged in the shared checkpoint folder before any old one is replaced, so a
-    merge that stops midway loses nothing: the next one finishes it. There must be only one
-    writer at a time.
+    A merge only adds its changes as a new part, and readers fold the parts. Once there are more
+    than eight, the newest are folded into one, together with older ones that aren't much larger.
+    So a small batch never rewrites a large table, however its rows are spread over the tenants.
+
+    A part counts once it is in the list of parts, so a merge that stops midway changes nothing.
+    There must be only one writer at a time.
 
     Args:
         schema: The columns of the table, and of the changes.
         combine: Folds rows of that schema into one row per key. The result must not depend on
             the order of the rows or on repeats, which makes it safe to merge a batch again.
-        shard_by: An expression over the key on which a typical batch has few values.
-        shards: The number of shards of a new table. Only those that hold rows get a folder.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        combine: Callable[[DataFrame], DataFrame],
-        shard_by: Column,
-        shards: int = SHARDS,
+        self, spark: SparkSession, path: str, schema: str, combine: Callable[[DataFrame], DataFrame]
     ):
         self.path = path
         self._spark = spark
-        self._schema = f"{schema}, {SHARD} int"
+        self._schema = schema
         self._combine = combine
-        self._notes = Folder(spark, f"{path}/_merges")
-        stored = self._notes.read("shards")
-        count = int(stored or shards)
-        if not stored:
-            self._notes.write("shards", str(count))
-        self._shard = F.pmod(F.xxhash64(shard_by), F.lit(count)).cast("int").alias(SHARD)
+        self._lists = Folder(spark, f"{path}/_parts")
 
     def read(self) -> DataFrame:
-        return self._read(self.path).drop(SHARD)
+        return self._fold(self._latest_list()[1])
 
     def merge(self, changes: DataFrame) -> None:
         """Insert the keys of `changes` that are new, and update the others."""
-        with job_settings(self._spark):
-            self._publish_staged_shards()
-            # At most one row per shard is collected.
-            touched = [row[SHARD] for row in changes.select(self._shard).distinct().collect()]
-            if not touched:
-                return
-            stored = self._read(self.path).where(F.col(SHARD).isin(touched)).drop(SHARD)
-            merged = self._combine(stored.unionByName(changes)).select("*", self._shard)
-
-            stage = Scratch(self._spark, "merge")
-            overwrite(merged.hint("rebalance", SHARD), stage.path, partitions=())
-            self._notes.write("staged", stage.path)
-            self._publish_staged_shards()
-            stage.remove()
-
-    def _publish_staged_shards(self) -> None:
-        if staged := self._notes.read("staged"):
-            overwrite(self._read(staged), self.path, [SHARD], only_written_partitions=True)
-            self._notes.write("staged", "")
-
-    def _read(self, path: str) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(path)
+        edition, parts = self._latest_list()
+        parts.append(self._write(self._combine(changes), parts))
+        if not parts[-1].row_count:
+            return
+        if len(parts) > MOST_PARTS:
+            first = _first_to_fold([part.row_count for part in parts])
+            parts[first:] = [self._write(self._fold(parts[first:]), parts)]
+        # The previous list stays beside the new one, in case this write is cut off.
+        self._lists.write(f"{edition % 2}.json", json.dumps([edition + 1, parts]))
+
+    def _latest_list(self) -> tuple[int, list[Part]]:
+        lists = [[0, []]]
+        for name in ("0.json", "1.json"):
+            with suppress(json.JSONDecodeError):
+                lists.append(json.loads(self._lists.read(name)))
+        edition, parts = max(lists)
+        return edition, [Part(*part) for part in parts]
+
+    def _write(self, rows: DataFrame, live: list[Part]) -> Part:
+        taken = {self._folder(part.number) for part in live}
+        numbers = itertools.count(live[-1].number if live else 0)
+        number = next(number for number in numbers if self._folder(number) not in taken)
+        return Part(number, overwrite(rows, self._folder(number), partitions=()))
+
+    def _fold(self, parts: list[Part]) -> DataFrame:
+        if not parts:
+            return empty_table(self._spark, self._schema)
+        folders = [self._folder(part.number) for part in parts]
+        rows = self._spark.read.schema(self._schema).parquet(*folders)
+        return rows if len(parts) == 1 else self._combine(rows).select(rows.columns)
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/part_{number % FOLDERS}"
+
+
+def _first_to_fold(sizes: list[int]) -> int:
+    """The oldest part that all newer ones together have caught up with; at most the last but one."""
+    caught_up = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+    return next(caught_up, len(sizes) - 2)

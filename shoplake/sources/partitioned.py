@@ -1,23 +1,66 @@
 """Parquet tables with one folder per tenant and day, as in silver, gold and the snapshots.
 
-All writes go through Spark's commit protocol, so a lost or repeated task leaves nothing behind.
+The writes here go through Spark's commit protocol, so a lost or repeated task leaves nothing
+behind. A silver table keeps notes, which spare its readers opening the footer of every file.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from shoplake.functions.values import quoted
 from shoplake.layout import BACKUP, DAY, GOLD_PARTITIONS, TENANT
+from shoplake.scratch import unique_name
 from shoplake.session import job_settings
 from shoplake.sources import files
 from shoplake.sources.folders import Folder
 
 MAX_ROWS_PER_FILE = 5_000_000
-MAX_NAMED_FOLDERS = 1_000_000
+MAX_NAMED_FOLDERS = 100_000
+NOTES_FILE = "_notes.json"
+
+
+@dataclass(frozen=True)
+class TableNotes:
+    """The `schema` of all files together, and since when every change is in the load's audit."""
+
+    schema: StructType
+    audited_since: str
+
+
+def read_notes(spark: SparkSession, path: str) -> TableNotes | None:
+    """None for a table that has none, is being written, or whose last write stopped midway."""
+    try:
+        stored = json.loads(Folder(spark, path).read(NOTES_FILE))
+    except json.JSONDecodeError:
+        return None
+    return TableNotes(StructType.fromJson(stored["schema"]), stored["audited_since"])
+
+
+@contextmanager
+def noted_change(spark: SparkSession, path: str, audited: bool) -> Iterator[list[StructField]]:
+    """Void a table's notes while it is written. Add the columns written to the given list."""
+    folder, before = Folder(spark, path), read_notes(spark, path)
+    is_known = before or not folder.holds_any(f"{TENANT}=")
+    if before:
+        folder.write(NOTES_FILE)
+    fields = list(before.schema) if before else []
+    yield fields
+    by_name: dict[str, StructField] = {}
+    for field in fields if is_known else read_backups(spark, path).drop(*BACKUP).schema:
+        spellings = (field, by_name.get(field.name.lower(), field))
+        by_name[field.name.lower()] = min(spellings, key=lambda each: each.name)
+    if by_name:
+        schema = StructType(list(by_name.values())).toNullable().jsonValue()
+        since = before.audited_since if before and audited else unique_name()
+        folder.write(NOTES_FILE, json.dumps({"schema": schema, "audited_since": since}))
 
 
 def by_backup(rows: DataFrame) -> DataFrame:
@@ -29,13 +72,15 @@ def by_backup(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", *BACKUP)
 
 
-def backup_folders(backups: DataFrame, root: str, limit: int = MAX_NAMED_FOLDERS) -> list[str]:
-    """Paths for a scan that needs just the listed `backups`, so that it lists no others.
-
-    These are the backups' own folders or, if there are more than `limit`, the whole `root`.
-    """
+def named_backups(backups: DataFrame, limit: int = MAX_NAMED_FOLDERS) -> list[Row] | None:
+    """The tenant and day of each of the `backups`, or None if there are more than `limit`."""
     named = backups.select(TENANT, F.col(DAY).cast("string")).distinct().take(limit + 1)
-    if len(named) > limit:
+    return named if len(named) <= limit else None
+
+
+def backup_folders(named: list[Row] | None, root: str) -> list[str]:
+    """Paths for a scan that lists no more than the `named_backups`; without names, the `root`."""
+    if named is None:
         return [root]
     return [f"{root}/{TENANT}={tenant}/{DAY}={day}" for tenant, day in named]
 
@@ -45,12 +90,16 @@ def read_backups(
 ) -> DataFrame:
     """Read a table, or some of its `folders`, with the columns of all files and tenants as text.
 
-    A table that no shop has sent yet is empty and has only the tags.
+    Names that differ only in case, such as `é` and `É`, are one column to Spark. A table that no
+    shop has sent yet is empty and has only the tags.
     """
     if folders == [] or not Folder(spark, path).holds_any(f"{tenant_column}="):
         return empty_table(spark, f"retailer_id string, {tenant_column} string, {DAY} date")
+    reader = spark.read.options(mergeSchema=True, basePath=path)
+    if notes := read_notes(spark, path):
+        reader = reader.schema(notes.schema)
     with job_settings(spark):
-        rows = spark.read.options(mergeSchema=True, basePath=path).parquet(*(folders or [path]))
+        rows = reader.parquet(*(folders or [path]))
     return rows.withColumn(DAY, F.col(DAY).cast("date"))
 
 
@@ -87,7 +136,9 @@ def store_table(rows: DataFrame, path: str, *partitions: str) -> DataFrame:
 
 def replace_backups(rows: DataFrame, path: str, max_rows: int = MAX_ROWS_PER_FILE) -> int:
     """Replace the backups that `rows` hold, and leave the files of all others untouched."""
-    return overwrite(rows, path, BACKUP, only_written_partitions=True, max_rows=max_rows)
+    with noted_change(rows.sparkSession, path, audited=False) as fields:
+        fields += rows.drop(*BACKUP).schema
+        return overwrite(rows, path, BACKUP, only_written_partitions=True, max_rows=max_rows)
 
 
 def replace_table(rows: DataFrame, name: str, path: str) -> int:

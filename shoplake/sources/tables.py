@@ -25,13 +25,19 @@ ENTITIES_SCHEMA = "entity string, curated boolean"
 MAX_ENTITIES = 1_000
 
 
-def read_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per downloaded ZIP archive."""
+def open_archives(spark: SparkSession, data_dir: str) -> DataFrame | Inbox:
+    """An export's table of archives, or a lake's inbox, whose files may be too large for a row."""
     if _is_lake(spark, data_dir):
-        return Inbox(spark, open_lake(spark, data_dir).inbox).as_table()
+        return Inbox(spark, open_lake(spark, data_dir).inbox)
     return spark.read.schema(ARCHIVES_SCHEMA).parquet(f"{data_dir}/backup_archives.parquet")
 
 
+def read_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per downloaded ZIP archive."""
+    archives = open_archives(spark, data_dir)
+    return archives.as_table() if isinstance(archives, Inbox) else archives
+
+
 def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per write to the bronze zone; a path repeats when its file is sent again."""
     if _is_lake(spark, data_dir):

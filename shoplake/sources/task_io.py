@@ -6,6 +6,7 @@ tasks, so it may import nothing from this package, and executors need only PyArr
 
 from __future__ import annotations
 
+import copy
 import errno
 import hashlib
 import io
@@ -16,6 +17,7 @@ import shutil
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, suppress
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -24,13 +26,17 @@ from pyarrow import fs
 CHUNK_BYTES = 1 << 20
 BATCH_BYTES = 16 << 20
 ROW_OVERHEAD_BYTES = 1 << 10
+# Spark holds a little under 2 GB in one row.
+LARGEST_VALUE = (2 << 30) - 2 * BATCH_BYTES
+READ_ATTEMPTS = 3
 
-# Files whose own path is unsafe or impossible are kept here, under a digest of that path.
+# Files whose own path is unsafe or impossible are kept here, by tenant and a digest of that path.
 OVERFLOW_FOLDER = "bronze/_overflow"
+OWNED_PATH = r"\Abronze/(?:raw/mobile_number=|_overflow/)?([0-9]+)/"
 UNSAFE_PATH = re.compile(
     r"""
       (?:\A|/) \.{0,2} (?:/|\Z)    # empty and dot segments
-    | [\x00\\]                     # characters that some systems read as ends or separators
+    | \x00                         # read as the end of the name
     """,
     re.VERBOSE,
 )
@@ -47,6 +53,14 @@ OBSTRUCTING_PATH = re.compile(
 NAME_ERRORS = (errno.EEXIST, errno.EISDIR, errno.ENOTDIR, errno.ENAMETOOLONG)
 
 
+class StorageFault(Exception):
+    """Storage failed to deliver bytes. That says nothing about the bytes themselves."""
+
+
+def describe_error(error: Exception) -> str:
+    return f"{type(error).__name__}: {error}"
+
+
 def to_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Pack rows into Arrow batches of bounded size."""
     batch, size = [], 0
@@ -93,37 +107,86 @@ class FileTree:
                     "modified_at": info.mtime,
                 }
 
-    def write(self, path: str, open_source: Callable[[], BinaryIO]) -> None:
+    def names(self, folder: str) -> set[str]:
+        return {posixpath.basename(entry["path"]) for entry in self.list(folder, recursive=False)}
+
+    def write(self, path: str, open_source: Callable[[], BinaryIO]) -> str:
+        """Copy a stream to `path`, or to the overflow folder if need be, and say where it went."""
         if not (UNSAFE_PATH.search(path) or OBSTRUCTING_PATH.search(path)):
             try:
-                return self._replace(f"{self.base}/{path}", open_source)
+                return self._copy(path, open_source)
             except OSError as error:
                 if error.errno not in NAME_ERRORS:
                     raise
-        return self._replace(self._overflow(path), open_source)
+        return self._copy(_overflow_path(path), open_source)
 
-    def open(self, path: str) -> BinaryIO:
-        """Open what `write` stored under `path`."""
-        overflow = self._overflow(path)
-        diverted = UNSAFE_PATH.search(path) or self.system.get_file_info(overflow).is_file
-        return self.system.open_input_file(overflow if diverted else f"{self.base}/{path}")
+    def locate(self, path: str) -> str:
+        """Where `write` stored the file with this `path`."""
+        overflow = _overflow_path(path)
+        is_there = self.system.get_file_info(f"{self.base}/{overflow}").is_file
+        return overflow if is_there or UNSAFE_PATH.search(path) else path
 
-    def _overflow(self, path: str) -> str:
-        return f"{self.base}/{OVERFLOW_FOLDER}/{hashlib.sha256(path.encode()).hexdigest()}"
+    def open(self, path: str) -> pa.NativeFile:
+        return self.system.open_input_file(f"{self.base}/{path}")
 
-    def _replace(self, location: str, open_source: Callable[[], BinaryIO]) -> None:
-        """Write under a hidden name first, so that a lost or repeated task does no harm."""
-        folder = posixpath.dirname(location)
+    @contextmanager
+    def create(self, path: str) -> Iterator[BinaryIO]:
+        """A file that gets its name only when complete, so a lost or repeated task does no harm."""
+        folder = posixpath.dirname(f"{self.base}/{path}")
         unfinished = f"{folder}/.{uuid.uuid4().hex}.part"
         self.system.create_dir(folder)
-        with open_source() as source, self.system.open_output_stream(unfinished, None) as sink:
-            shutil.copyfileobj(source, sink, CHUNK_BYTES)
         try:
-            self.system.move(unfinished, location)
+            with self.system.open_output_stream(unfinished, None) as sink:
+                yield sink
+            self.publish(unfinished, path)
         except OSError:
-            self.system.delete_file(unfinished)
+            with suppress(OSError):
+                self.system.delete_file(unfinished)
             raise
 
+    def publish(self, unfinished: str, path: str) -> None:
+        self.system.move(unfinished, f"{self.base}/{path}")
+
+    def _copy(self, path: str, open_source: Callable[[], BinaryIO]) -> str:
+        with open_source() as source, self.create(path) as sink:
+            shutil.copyfileobj(source, sink, CHUNK_BYTES)
+        return path
+
+
+def _overflow_path(path: str) -> str:
+    tenants = re.findall(OWNED_PATH, path)
+    return "/".join([OVERFLOW_FOLDER, *tenants, hashlib.sha256(path.encode()).hexdigest()])
+
+
+class _StoredBytes(io.RawIOBase):
+    """A stored file whose faults have a type of their own, unlike those of a decoder above it."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self._size, self._position = file, file.size(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._size)[whence]
+        if position < 0:
+            raise OSError(errno.EINVAL, "The position lies before the start of the file")
+        self._position = position
+        return position
+
+    def readinto(self, target: memoryview) -> int:
+        count = min(len(target), self._size - self._position)
+        try:
+            data = self._file.read_at(count, self._position) if count > 0 else b""
+        except OSError as error:
+            raise StorageFault(describe_error(error)) from error
+        target[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
 
 def fingerprint(stream: BinaryIO) -> dict:
     digest, size = hashlib.sha256(), 0
@@ -150,22 +213,45 @@ def write_files(root: str, rows: Iterator[dict]) -> Iterator[dict]:
 def fingerprint_files(root: str, rows: Iterator[dict]) -> Iterator[dict]:
     tree = FileTree(root)
     for row in rows:
-        yield row | fingerprint(tree.open(row["path"]))
+        stored_path = tree.locate(row["path"])
+        yield row | {"stored_path": stored_path} | fingerprint(tree.open(stored_path))
 
 
-def read_headers(root: str, skip_unreadable: bool, rows: Iterator[dict]) -> Iterator[dict]:
-    """Add each file's first line that isn't blank, byte for byte."""
+def read_contents(root: str, rows: Iterator[dict]) -> Iterator[dict]:
     tree = FileTree(root)
     for row in rows:
-        try:
-            stream = io.BufferedReader(tree.open(row["path"]))
-            with io.TextIOWrapper(stream, "utf-8-sig", "surrogateescape") as text:
-                line = next((line for line in text if line.strip(" \t\n")), None)
-        except OSError:
-            if not skip_unreadable:
-                raise
-        else:
-            yield row | {"header": line and line.rstrip("\n").encode(errors="surrogateescape")}
+        yield row | {"content": _content(tree, row) if row["size_bytes"] else b""}
+
+
+def fetch_files(storage: type[FileTree], root: str, rows: Iterator[dict]) -> Iterator[dict]:
+    """Add each file's `content`, or an `error` if storage keeps failing to deliver it.
+
+    Of a file that `is_large`, only the first line that isn't blank is fetched.
+    """
+    tree = storage(root)
+    for row in rows:
+        read = _first_line if row["is_large"] else _content
+        for _ in range(READ_ATTEMPTS):
+            try:
+                outcome = {"content": read(tree, row)}
+                break
+            except OSError as error:
+                outcome = {"error": describe_error(error)}
+        yield row | outcome
+
+
+def _content(tree: FileTree, row: dict) -> bytes:
+    if row["size_bytes"] > LARGEST_VALUE:
+        raise OSError(errno.EFBIG, f"{row['path']} is too large to be read whole")
+    with tree.open(row["path"]) as stream:
+        return stream.read()
+
+
+def _first_line(tree: FileTree, row: dict) -> bytes:
+    stream = io.BufferedReader(tree.open(row["path"]))
+    with io.TextIOWrapper(stream, "utf-8-sig", "surrogateescape") as text:
+        line = next((line for line in text if line.strip(" \t\n")), "")
+    return line.rstrip("\n").encode("utf-8-sig", "surrogateescape")
 
 
 def remove_folders(root: str, rows: Iterator[dict]) -> Iterator[dict]:
@@ -179,13 +265,14 @@ def remove_folders(root: str, rows: Iterator[dict]) -> Iterator[dict]:
         yield row
 
 
+def _member_name(entry: zipfile.ZipInfo) -> str:
+    return "/".join(part for part in entry.filename.split("/") if part not in ("", ".", ".."))
+
+
 def _member_entries(archive: zipfile.ZipFile) -> dict[int, str]:
     """The entries that are members, by number: no folders, and the last of each name."""
-    last = {}
-    for number, entry in enumerate(archive.infolist()):
-        if not entry.filename.endswith("/"):
-            segments = (part for part in entry.filename.split("/") if part not in ("", ".", ".."))
-            last["/".join(segments)] = number
+    entries = enumerate(archive.infolist())
+    last = {_member_name(entry): n for n, entry in entries if not entry.filename.endswith("/")}
     return {number: name for name, number in last.items()}
 
 
@@ -203,39 +290,44 @@ def _check_archive(stream: BinaryIO, owns: Callable[[zipfile.ZipInfo], bool]) ->
                 if number in members:
                     rows.append({"entry_no": number, "member": members[number], **facts})
         return rows if members else [{}]
+    except (StorageFault, MemoryError):
+        # These are no damage. They must fail the task, so that Spark tries again.
+        raise
     except Exception as error:
-        # Damage surfaces as errors of many types. Trouble with memory or storage is no damage:
-        # it must fail the task, so that Spark tries again.
-        from_storage = isinstance(error, OSError) and not isinstance(stream, io.BytesIO)
-        if from_storage or isinstance(error, MemoryError):
-            raise
-        return [{"error": f"{type(error).__name__}: {error}"}]
+        return [{"error": describe_error(error)}]
+
+
+def _describe_members(
+    stream: BinaryIO, owns: Callable[[zipfile.ZipInfo], bool], with_text: bool
+) -> Iterator[dict]:
+    """`_check_archive`; `with_text`, CSV members come with their decoded `content`."""
+    archive = None
+    for member in _check_archive(stream, owns):
+        text = None
+        if with_text and member.get("member", "").endswith(".csv"):
+            archive = archive or zipfile.ZipFile(stream)
+            text = archive.read(archive.infolist()[member["entry_no"]]).decode(errors="replace")
+        yield member | {"content": text}
 
 
 def index_contents(with_text: bool, rows: Iterator[dict]) -> Iterator[dict]:
-    """Members of archives that arrive as bytes; `with_text` decodes the CSV ones too."""
+    """Members of archives that arrive as bytes."""
     for row in rows:
         stream = io.BytesIO(row.pop("content"))
-        members = _check_archive(stream, owns=lambda entry: True)
-        archive = zipfile.ZipFile(stream) if with_text and "member" in members[0] else None
-        for member in members:
-            text = None
-            if archive and member["member"].endswith(".csv"):
-                entry = archive.infolist()[member["entry_no"]]
-                text = archive.read(entry).decode(errors="replace")
-            yield row | member | {"content": text}
+        yield from (row | found for found in _describe_members(stream, lambda _: True, with_text))
 
 
-def _open_archive(inbox: FileTree, row: dict) -> BinaryIO:
-    """Fetch a small archive in one request, and read a large one in place."""
-    stream = inbox.system.open_input_file(f"{inbox.base}/{row['archive']}")
-    if row["slices"] > 1:
-        return io.BufferedReader(stream, CHUNK_BYTES)
-    with stream:
-        return io.BytesIO(stream.read())
+@contextmanager
+def _open_archive(inbox: FileTree, row: dict) -> Iterator[BinaryIO]:
+    """Read an archive in place. One that fits the buffer is fetched in a single request."""
+    with inbox.open(row["archive"]) as file:
+        source = pa.BufferReader(file.read()) if file.size() <= CHUNK_BYTES else file
+        yield io.BufferedReader(_StoredBytes(source), CHUNK_BYTES)
 
 
-def index_slices(root: str, slice_bytes: int, rows: Iterator[dict]) -> Iterator[dict]:
+def index_slices(
+    root: str, slice_bytes: int, with_text: bool, rows: Iterator[dict]
+) -> Iterator[dict]:
     """Members of archive files; each row stands for the entries that start in one byte range."""
     inbox = FileTree(root)
     for row in rows:
@@ -245,7 +337,15 @@ def index_slices(root: str, slice_bytes: int, rows: Iterator[dict]) -> Iterator[
             return min(position, row["slices"] - 1) == row["slice"]
 
         with _open_archive(inbox, row) as stream:
-            yield from (row | member for member in _check_archive(stream, owns))
+            yield from (row | member for member in _describe_members(stream, owns, with_text))
+
+
+def digest_slices(root: str, slice_bytes: int, rows: Iterator[dict]) -> Iterator[dict]:
+    inbox = FileTree(root)
+    for row in rows:
+        with inbox.open(row["archive"]) as file:
+            own_bytes = file.get_stream(row["slice"] * slice_bytes, slice_bytes)
+            yield row | {"digest": fingerprint(own_bytes)["sha256"]}
 
 
 def extract_members(inbox_root: str, lake_root: str, rows: Iterator[dict]) -> Iterator[dict]:
@@ -256,5 +356,37 @@ def extract_members(inbox_root: str, lake_root: str, rows: Iterator[dict]) -> It
         with _open_archive(inbox, first) as stream, zipfile.ZipFile(stream) as archive:
             for member in itertools.chain([first], members):
                 entry = archive.infolist()[member["entry_no"]]
-                lake.write(member["path"], lambda entry=entry: archive.open(entry))
-                yield {"path": member["path"]}
+                stored_path = lake.write(member["path"], lambda entry=entry: archive.open(entry))
+                yield {"path": member["path"], "stored_path": stored_path}
+
+
+def strip_archives(root: str, rows: Iterator[dict]) -> Iterator[dict]:
+    """Write each archive anew without the entries of its listed `tenants`."""
+    inbox = FileTree(root)
+    for row in rows:
+        tenants = set(row["tenants"])
+        with (
+            _open_archive(inbox, row) as stream,
+            zipfile.ZipFile(stream) as old,
+            inbox.create(row["archive"]) as sink,
+            zipfile.ZipFile(sink, "w") as new,
+        ):
+            new.comment = old.comment
+            for entry in old.infolist():
+                owner, slash, _ = _member_name(entry).partition("/")
+                if owner not in tenants or not (slash or entry.is_dir()):
+                    with old.open(entry) as source, new.open(copy.copy(entry), "w") as target:
+                        shutil.copyfileobj(source, target, CHUNK_BYTES)
+        yield {"archive": row["archive"]}
+
+
+def pack_archives(root: str, rows: Iterator[dict]) -> Iterator[dict]:
+    """Stream lines, which arrive sorted by `archive` and `member`, into ZIP files."""
+    folder = FileTree(root)
+    for name, members in itertools.groupby(rows, key=lambda row: row["archive"]):
+        with folder.create(name) as sink, zipfile.ZipFile(sink, "w", zipfile.ZIP_DEFLATED) as archive:
+            for member, lines in itertools.groupby(members, key=lambda row: row["member"]):
+                entry = archive.open(member, "w", force_zip64=True)
+                with io.TextIOWrapper(entry, "utf-8", newline="") as text:
+                    text.writelines(f"{row['line']}\n" for row in lines)
+        yield {"archive": name}

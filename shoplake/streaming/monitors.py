@@ -9,6 +9,7 @@ weeks. To bound the state of the two windowed monitors, give them a stream that
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,21 +21,20 @@ from shoplake.functions.values import utc_date
 from shoplake.layout import BACKUP, DAY, TENANT, Lake
 from shoplake.operators.backups import greatest_per_key
 from shoplake.operators.uploads import well_formed
-from shoplake.session import parallelism, scoped_settings
-from shoplake.sources.partitioned import empty_table, overwrite, read_or_empty
+from shoplake.sources.keyed_table import KeyedTable
+from shoplake.sources.partitioned import empty_table
 from shoplake.sources.tables import UPLOADS_SCHEMA
 from shoplake.streaming.batches import each_batch
 
 SESSION_GAP_MINUTES = 30
-# Every state partition writes a checkpoint file per batch, and these states are small.
-MAX_STATE_PARTITIONS = 64
 
 
 class UploadMonitor(ABC):
     """A report that is kept up to date from a stream of bronze uploads.
 
-    Each batch stores the rows of the aggregation that it changed, in a folder of its own. So a
-    batch that is offered again replaces itself, and the report can be read while no stream runs.
+    Each batch merges the rows of the aggregation that it changed into a stored table. So a batch
+    that is offered again changes nothing, and the report can be read while no stream runs. The
+    state has as many partitions as the session's shuffles had when the stream first started.
     """
 
     name: str
@@ -54,20 +54,25 @@ class UploadMonitor(ABC):
 
     def start(self, uploads: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the stream from where the last query stopped; see `each_batch` for `every`."""
-        partitions = min(parallelism(self.spark), MAX_STATE_PARTITIONS)
         checkpoint = self.lake.checkpoint(self.name)
-        with scoped_settings(self.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-            return each_batch(self.aggregate(uploads), self._store, checkpoint, every)
+        return each_batch(self.aggregate(uploads), self._store, checkpoint, every)
 
     def totals(self) -> DataFrame:
         """The result of `aggregate` over all uploads seen so far."""
+        return self._table.read().drop("batch_id")
+
+    @cached_property
+    def _table(self) -> KeyedTable:
         columns = self.aggregate(empty_table(self.spark, UPLOADS_SCHEMA)).schema.toNullable()
-        schema = f"{columns.toDDL()}, batch_id bigint"
-        updates = read_or_empty(self.spark, self.lake.report(self.name), schema)
-        return greatest_per_key(updates, self.keys, by=["batch_id"]).drop("batch_id")
+        return KeyedTable(
+            self.spark,
+            self.lake.report(self.name),
+            f"{columns.toDDL()}, batch_id bigint",
+            lambda updates: greatest_per_key(updates, self.keys, by=["batch_id"]),
+        )
 
     def _store(self, changed: DataFrame, batch_id: int) -> None:
-        overwrite(changed, f"{self.lake.report(self.name)}/batch_id={batch_id}", partitions=())
+        self._table.merge(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
 
 class BackupCompleteness(UploadMonitor):

@@ -1,12 +1,19 @@
 """The bronze stage on real folders."""
 
+import io
+import random
 import shutil
+import zipfile
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
-from shoplake.plans.landing import land_archives, read_landed, read_quarantine
+from shoplake.plans.landing import land_archives, read_diversions, read_landed, read_quarantine
+from shoplake.reports import archives as archive_reports
+from shoplake.sources import task_io
 from shoplake.sources.archives import Inbox
+from shoplake.streaming.ingest import stream_landing
 from tests.support.builders import (
     DAY_1,
     bronze_path,
@@ -15,7 +22,7 @@ from tests.support.builders import (
     stored_files,
     zipped,
 )
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, rows_of
 
 
 @pytest.fixture
@@ -91,3 +98,55 @@ def test_no_member_name_leads_out_of_the_bronze_zone(spark, lake, inbox, land, t
 def test_a_missing_inbox_is_an_error_and_not_an_empty_delivery(land):
     with pytest.raises(FileNotFoundError):
         land()
+
+
+def test_legal_names_land_as_they_are_and_impossible_ones_are_logged(spark, lake, inbox, land):
+    put_archive(inbox, 1, 0, zipped({"7\\01072025\\bills.csv": "windows", "n" * 300: "overlong"}))
+    land(validate=False)
+    assert Path(lake.path("bronze", "7\\01072025\\bills.csv")).read_text() == "windows"
+    (diverted,) = read_diversions(spark, lake).collect()
+    assert diverted.path == f"bronze/{'n' * 300}"
+    assert Path(lake.path(diverted.stored_path)).read_text() == "overlong"
+
+
+def undecodable(padding):
+    """An archive with made-up damage, for which the decoder raises a plain `OSError`."""
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        archive.writestr("2/01072025/bills.csv", "id\n1\n", zipfile.ZIP_BZIP2)
+        archive.writestr("2/01072025/photo.jpg", random.Random(0).randbytes(padding))
+    return content.getvalue().replace(b"BZh9", b"XZh9", 1)
+
+
+@pytest.mark.parametrize("way", ["whole", "sliced", "streamed"])
+def test_damaged_and_empty_downloads_are_quarantined_at_any_size(spark, lake, inbox, land, way):
+    put_archive(inbox, 1, 0, zipped({"1/01072025/bills.csv": "healthy"}))
+    for number, content in enumerate([undecodable(0), undecodable(3 << 20), b""], 2):
+        put_archive(inbox, number, 0, content)
+    if way == "streamed":
+        stream_landing(Inbox(spark, str(inbox)), lake, files_per_batch=3).awaitTermination()
+    else:
+        land(slice_bytes=1 << (20 if way == "sliced" else 30))
+    assert list(stored_files(lake.root, "*.csv")) == [bronze_path("1", DAY_1, "bills")]
+    turned_away = read_quarantine(spark, lake).select("archive_id", "reason")
+    assert_rows(turned_away, [(number, "unreadable_archive") for number in (2, 3, 4)])
+
+
+def test_a_storage_fault_is_no_damage_and_fails_the_task(inbox, monkeypatch):
+    class Flaky(pa.BufferReader):
+        def read_at(self, *_):
+            raise OSError("a made-up timeout")
+
+    monkeypatch.setattr(task_io.FileTree, "open", lambda *_: Flaky(undecodable(3 << 20)))
+    slices = iter([{"archive": "a.zip", "slice": 0, "slices": 1}])
+    with pytest.raises(task_io.StorageFault):
+        list(task_io.index_slices(f"file:{inbox}", 1 << 30, False, slices))
+
+
+@pytest.mark.parametrize("name", ["member_routes", "member_lines", "archive_health"])
+def test_reports_share_an_inbox_archive_among_tasks_and_give_the_same_rows(spark, inbox, name):
+    content = zipped({f"{shop}/01072025/bills.csv": f"id\n{shop}\n" for shop in range(30)})
+    for number, each in enumerate([content, content, content[:-9], zipped({}), b""]):
+        put_archive(inbox, number, number, each)
+    report, sliced = getattr(archive_reports, name), Inbox(spark, str(inbox), slice_bytes=500)
+    assert_rows(report(sliced), rows_of(report(sliced.as_table())))

@@ -13,6 +13,7 @@ from shoplake.plans.customer_master import customer_master, master_changes
 from shoplake.plans.retention import expire_backups
 from shoplake.scratch import Scratch
 from shoplake.sources import keyed_table
+from shoplake.sources.folders import Folder
 from shoplake.sources.partitioned import read_backups, replace_backups
 from tests.support.builders import DAY_1, DAY_2, DAY_3, silver, stored_files
 from tests.support.compare import assert_rows, rows_of
@@ -92,19 +93,39 @@ def test_a_merge_leaves_the_files_of_other_tenants_alone(spark, lake):
     assert before.items() < stored_files(master.path).items()
 
 
-def test_a_merge_that_dies_while_replacing_shards_is_finished_by_the_next(spark, lake, monkeypatch):
+def test_small_merges_are_folded_together_but_never_rewrite_a_large_shop(spark, lake, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MOST_PARTS", 2)
+    monkeypatch.setattr(keyed_table, "FOLDERS", 4)
+    master = customer_master(spark, lake)
+    master.merge(seen(spark, "silver", *((str(number), DAY_1, "old") for number in range(50))))
+    before = stored_files(master.path)
+    for number in range(4):
+        master.merge(seen(spark, "silver", (str(number), DAY_2, "new")))
+    assert before.items() < stored_files(master.path).items()
+    assert len({Path(name).parent for name in master.read().inputFiles()}) == 2
+    assert_rows(master.read().groupBy("name").count(), [("old", 46), ("new", 4)])
+
+
+def test_a_merge_that_dies_at_any_point_changes_nothing_and_can_be_repeated(
+    spark, lake, monkeypatch
+):
+    monkeypatch.setattr(keyed_table, "MOST_PARTS", 1)
     master = customer_master(spark, lake)
     master.merge(seen(spark, "silver", ("1", DAY_1, "A")))
 
-    def die_after_deleting(rows, path, *rest, write=keyed_table.overwrite, **options):
-        if path != master.path:
-            return write(rows, path, *rest, **options)
-        for name in stored_files(path):
-            Path(path, name).unlink()
+    def die_after_the_rows(*given, write=keyed_table.overwrite, **options):
+        write(*given, **options)
+        raise OSError("a made-up crash")
+
+    def die_within_the_list(folder, name, text, write=Folder.write):
+        write(folder, name, text[:3])
         raise OSError("a made-up crash")
 
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(keyed_table, "overwrite", die_after_deleting)
-        master.merge(seen(spark, "silver", ("2", DAY_1, "B")))
-    customer_master(spark, lake).merge(seen(spark, "silver", ("3", DAY_1, "C")))
-    assert_rows(master.read().select("name"), zip("ABC"))
+    crashes = [(keyed_table, "overwrite", die_after_the_rows), (Folder, "write", die_within_the_list)]
+    for crash in crashes:
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(*crash)
+            master.merge(seen(spark, "silver", ("2", DAY_1, "B")))
+        assert_rows(master.read().select("name"), zip("A"))
+    customer_master(spark, lake).merge(seen(spark, "silver", ("2", DAY_1, "B")))
+    assert_rows(master.read().select("name"), zip("AB"))

@@ -6,30 +6,62 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
 
 from shoplake.layout import BACKUP
-from shoplake.plans import file_audit
+from shoplake.plans import file_audit, silver
 from shoplake.plans.file_audit import read_file_audit
 from shoplake.plans.run_log import Run, RunFailed
-from shoplake.plans.silver import OwnColumnsWriter, SilverWriter, load_silver
-from shoplake.reports.bronze import manifest
+from shoplake.reports import bronze as bronze_reports
 from shoplake.reports.contents import current_headers
 from shoplake.scratch import materialize
-from shoplake.sources.bronze import BronzeScan, bronze_as_uploads, list_bronze
-from shoplake.sources.partitioned import backup_folders, read_backups
+from shoplake.sources.backup_sink import stored_backups
+from shoplake.sources.bronze import bronze_as_uploads, list_bronze
+from shoplake.sources.partitioned import (
+    backup_folders,
+    named_backups,
+    read_backups,
+    replace_backups,
+)
+from shoplake.sources.task_io import FileTree
+from shoplake.streaming.ingest import load_uploads
 from tests.support import plain
-from tests.support.builders import DAY_1, DAY_2, bronze_path, frame, put_bronze, stored_files
+from tests.support.builders import (
+    DAY_1,
+    DAY_2,
+    bronze_path,
+    frame,
+    put_bronze,
+    stored_files,
+    uploads,
+)
 from tests.support.compare import assert_rows, plan_of, rows_of
 from tests.support.odd_export import MESSAGES, TRICKY_BILLS
 
 
-def load(spark, lake, writer_class=SilverWriter):
+def load(spark, lake, **options):
     """Load silver, and return the number of rows written for each entity."""
     with Run(spark, lake) as run:
-        load_silver(run, writer_class)
+        silver.load_silver(run, **options)
     return {step.table_name: step.row_count for step in run.steps}
 
 
+def failing_at(part_of_path, error_type):
+    """Storage with a made-up fault, which strikes when a matching file is all but written."""
+
+    class Faulty(FileTree):
+        def publish(self, unfinished, path):
+            if part_of_path in path:
+                raise error_type("a made-up fault")
+            super().publish(unfinished, path)
+
+    return Faulty
+
+
+def own_columns_by_tenant(spark, lake):
+    return dict(stored_backups(spark, lake).select("mobile_number", "stored_columns").collect())
+
+
 def test_each_file_is_read_under_its_own_header(spark, lake):
     put_bronze(
         lake,
@@ -94,7 +126,8 @@ def test_a_tenant_may_have_thousands_of_files(spark, lake):
     days = [DAY_1 - timedelta(days=age) for age in range(1_100)]
     put_bronze(lake, {("1", day, "bills"): "bill_id\n1\n" for day in days})
     assert list_bronze(spark, lake).count() == len(days)
-    assert_rows(BronzeScan(spark, lake).records().select("entry_date"), zip(days))
+    load(spark, lake)
+    assert_rows(stored_backups(spark, lake).select("entry_date"), zip(days))
 
 
 def test_a_file_that_cannot_be_read_fails_the_run_after_all_others_are_loaded(
@@ -104,46 +137,118 @@ def test_a_file_that_cannot_be_read_fails_the_run_after_all_others_are_loaded(
     put_bronze(lake, files)
     listing = materialize(list_bronze(spark, lake))
     Path(lake.path(bronze_path("2", DAY_1, "bills"))).unlink()
-    with monkeypatch.context() as patch, pytest.raises(RunFailed, match="could not be read"):
+    with monkeypatch.context() as patch, pytest.raises(RunFailed, match="1 files failed"):
         patch.setattr(file_audit, "list_bronze", lambda *_: listing)
         load(spark, lake)
-    assert len(stored_files(lake.path("silver"))) == 3
+    loaded = stored_files(lake.path("silver"))
+    assert len(loaded) == 3
+    (failed,) = read_file_audit(spark, lake).where("status = 'failed'").collect()
+    assert failed.path == bronze_path("2", DAY_1, "bills") and "FileNotFound" in failed.error
 
     put_bronze(lake, {("2", DAY_1, "bills"): "id\n1\n"})
-    assert load(spark, lake) == {"bills": 2}
+    assert load(spark, lake) == {"bills": 1}
+    assert loaded.items() < stored_files(lake.path("silver")).items()
 
 
-def test_lost_rows_fail_their_entity_and_a_restart_redoes_only_that(spark, lake):
-    class LosesBills(SilverWriter):
-        def write(self, entity):
-            return 0 if entity == "bills" else super().write(entity)
+def test_a_file_that_cannot_be_written_keeps_its_old_rows_and_is_redone_alone(spark, lake):
+    put_bronze(lake, {("1", DAY_1, "bills"): "id\nold\n"})
+    load(spark, lake)
+    put_bronze(lake, {(tenant, DAY_1, "bills"): "id\nnewer\n" for tenant in "12"})
+    with pytest.raises(RunFailed, match="a made-up fault"):
+        load(spark, lake, storage=failing_at("=1/", OSError))
+    assert_rows(read_backups(spark, lake.silver("bills")).select("id"), [("old",), ("newer",)])
+    assert not stored_files(lake.root, "*.part")
+    assert load(spark, lake) == {"bills": 1}
 
-    put_bronze(lake, {("1", DAY_1, entity): "id\n1\n1\n" for entity in lake.entities})
-    with pytest.raises(RunFailed, match="2 records found, 0 written"):
-        load(spark, lake, LosesBills)
-    assert load(spark, lake) == {"bills": 2}
+
+def test_a_load_that_dies_inside_a_write_shows_nothing_unfinished_and_can_be_repeated(spark, lake):
+    put_bronze(lake, {("1", DAY_1, "bills"): "id\n1\n"})
+    load(spark, lake)
+    put_bronze(lake, {(tenant, DAY_1, "bills"): f"id,c{tenant}\n1,x\n1,x\n" for tenant in "2345"})
+    with pytest.raises(PythonException):
+        load(spark, lake, storage=failing_at("=3/", RuntimeError))
+    assert stored_files(lake.silver("bills"), "*.part")
+    assert read_backups(spark, lake.silver("bills")).where("mobile_number = '3'").isEmpty()
+
+    assert load(spark, lake) == {"bills": 8}
+    table = read_backups(spark, lake.silver("bills"))
+    assert {"c2", "c3", "c4", "c5"} < set(table.columns)
+    assert_rows(table.select("retailer_id"), zip("122334455"))
+
+
+def test_garbage_headers_neither_stop_nor_widen_the_files_of_other_shops(spark, lake):
+    headerless = {(f"9{n}", DAY_1, "bills"): f"{n},n{n}\n1,2\n" for n in range(2_000)}
+    wide = ",".join(f"c{number}" for number in range(20_001))
+    put_bronze(lake, {("1", DAY_1, "bills"): "id\n1\n", ("2", DAY_1, "bills"): f"{wide}\n1\n"})
+    put_bronze(lake, headerless)
+    assert load(spark, lake) == {"bills": 2_002}
+    columns = own_columns_by_tenant(spark, lake)
+    assert (columns["1"], columns["2"], columns["97"]) == (["id"], wide.split(","), ["7", "n7"])
+
+
+def test_one_wave_many_waves_and_the_stream_store_the_same_columns(spark, lake, tmp_path):
+    texts = {"1": "é\na\n", "2": "É\nb\n", "3": "é,É\nc,d\n"}
+    files = {(tenant, DAY_1, "bills"): text for tenant, text in texts.items()}
+    in_waves = replace(lake, root=str(tmp_path / "waves"), files_per_wave=1)
+    streamed = replace(lake, root=str(tmp_path / "stream"))
+    for each in (lake, in_waves):
+        put_bronze(each, files)
+        load(spark, each)
+    load_uploads(uploads(spark, files), streamed)
+    for each in (lake, in_waves, streamed):
+        assert own_columns_by_tenant(spark, each) == {"1": ["é"], "2": ["É"], "3": ["é", "É_1"]}
+        table = read_backups(spark, each.silver("bills")).drop("retailer_id", *BACKUP)
+        assert table.columns == ["É", "É_1"]
+        assert_rows(table, [("a", None), ("b", None), ("c", "d")])
+
+
+def test_the_number_of_jobs_does_not_grow_with_the_layouts(spark, lake, tmp_path):
+    def jobs(layouts):
+        own = replace(lake, root=str(tmp_path / str(layouts)))
+        put_bronze(own, {(str(n), DAY_1, "bills"): f"c{n % layouts}\n1\n" for n in range(500)})
+        spark.sparkContext.setJobGroup(own.root, "load")
+        try:
+            assert load(spark, own) == {"bills": 500}
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(own.root))
+
+    assert jobs(500) == jobs(5)
+
+
+def test_an_imported_backup_is_replaced_whole_and_gets_the_new_columns_only(spark, lake):
+    imported = [(tenant, DAY_1, "x") for tenant in "112"]
+    table = frame(spark, "mobile_number string, entry_date date, old string", imported)
+    replace_backups(table, lake.silver("bills"), max_rows=1)
+    put_bronze(lake, {("1", DAY_1, "bills"): "id\n7\n"})
+    assert load(spark, lake) == {"bills": 1}
+    assert own_columns_by_tenant(spark, lake) == {"1": ["id"], "2": ["old"]}
+    stored = read_backups(spark, lake.silver("bills"))
+    assert_rows(stored.select("id", "old"), [("7", None), (None, "x")])
 
 
-def test_an_entity_with_too_many_columns_fails_alone_and_loses_none(spark, lake, monkeypatch):
-    monkeypatch.setattr("shoplake.operators.silver_columns.MAX_COLUMNS", 2)
-    headers = {"bills": "entry_date,a,b,c,d", "customers": "retailer_id,a,b"}
-    put_bronze(lake, {("1", DAY_1, entity): f"{line}\n1\n" for entity, line in headers.items()})
-    with pytest.raises(RunFailed, match="bills hold more than 2 column names"):
-        load(spark, lake)
-    assert [name.split("/")[0] for name in stored_files(lake.path("silver"))] == ["customers"]
+def test_a_table_is_read_with_its_stored_schema_and_no_footer(spark, lake):
+    put_bronze(lake, {("1", DAY_1, "bills"): "a\n1\n", ("2", DAY_1, "bills"): "b\n2\n"})
+    load(spark, lake)
+    (other,) = Path(lake.silver("bills"), "mobile_number=2").rglob("*.parquet")
+    other.write_text("damage that is made up for the test")
+    table = read_backups(spark, lake.silver("bills"))
+    assert_rows(table.where("mobile_number = '1'").select("a", "b"), [("1", None)])
 
 
-def test_a_backlog_is_loaded_in_waves_and_a_restart_skips_the_finished_ones(spark, lake):
-    class StopsInTheSecondWave(SilverWriter):
-        def write(self, entity):
-            if self.new.wave == 1:
-                raise OSError("a made-up storage fault")
-            return super().write(entity)
+def test_a_backlog_is_loaded_in_waves_and_a_restart_skips_the_finished_ones(
+    spark, lake, monkeypatch
+):
+    def stop_in_the_second_wave(run, files, scratch, wave, *rest, load_files=silver.load_files):
+        if wave == 1:
+            raise OSError("a made-up storage fault")
+        return load_files(run, files, scratch, wave, *rest)
 
     lake = replace(lake, files_per_wave=6)
     put_bronze(lake, {(tenant, DAY_1, "bills"): "id\n1\n" for tenant in "0123456789"})
-    with pytest.raises(RunFailed):
-        load(spark, lake, StopsInTheSecondWave)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(silver, "load_files", stop_in_the_second_wave)
+        load(spark, lake)
     first_wave = stored_files(lake.silver("bills"))
     assert 0 < len(first_wave) < 10
 
@@ -172,6 +277,18 @@ def test_large_files_are_split_among_tasks_and_give_the_same_rows(spark, lake, t
     assert_rows(read_backups(spark, split.silver("bills")).select(whole.columns), rows_of(whole))
 
 
+def test_a_large_file_that_fails_leaves_the_others_of_its_layout_loaded(spark, lake, monkeypatch):
+    def losing_a_file(*given, large_files=silver.LargeFiles):
+        Path(lake.path(bronze_path("2", DAY_1, "bills"))).unlink(missing_ok=True)
+        return large_files(*given)
+
+    put_bronze(lake, {(tenant, DAY_1, "bills"): "id\n1\n" for tenant in "123"})
+    monkeypatch.setattr(silver, "LargeFiles", losing_a_file)
+    with pytest.raises(RunFailed, match="1 files failed"):
+        load(spark, replace(lake, whole_file_bytes=1))
+    assert_rows(read_backups(spark, lake.silver("bills")).select("retailer_id"), zip("13"))
+
+
 def test_multiline_entities_keep_their_texts_whole(spark, lake):
     lake = replace(lake, entities=("messages",), multiline_entities=("messages",))
     put_bronze(lake, {("1", DAY_1, "messages"): MESSAGES})
@@ -182,7 +299,7 @@ def test_multiline_entities_keep_their_texts_whole(spark, lake):
 
 def test_backups_can_be_stored_with_only_their_own_columns(spark, lake):
     put_bronze(lake, {("1", DAY_1, "bills"): "a,b\n1,\n", ("2", DAY_1, "bills"): "c\n3\n"})
-    load(spark, lake, OwnColumnsWriter)
+    load(spark, lake)
     files = sorted(Path(lake.silver("bills")).rglob("*.parquet"))
     assert [pq.read_schema(path).names[:-1] for path in files] == [["a", "b"], ["c"]]
 
@@ -191,7 +308,7 @@ def test_reports_on_a_bronze_tree_open_only_the_files_that_they_need(spark, lake
     stray = ("1", DAY_1, "50% a+b é")
     put_bronze(lake, {("1", DAY_1, "bills"): "id\n1\n", stray: "abc", ("1", DAY_1, "news"): ""})
     tree = bronze_as_uploads(spark, lake)
-    sizes = manifest(tree, lake.entities).select("entity", "size_bytes")
+    sizes = bronze_reports.manifest(tree, lake.entities).select("entity", "size_bytes")
     assert_rows(sizes, [("bills", 5), (stray[2], 3), ("news", 0)])
     assert "ReadSchema: struct<modificationTime:timestamp,length:bigint>" in plan_of(sizes)
 
@@ -199,12 +316,36 @@ def test_reports_on_a_bronze_tree_open_only_the_files_that_they_need(spark, lake
     assert_rows(current_headers(tree, ["bills"]).select("columns"), [(["id"],)])
 
 
-def test_records_are_read_without_a_shuffle_and_only_from_the_wanted_folders(spark, lake):
-    put_bronze(lake, {(tenant, DAY_1, "bills"): "id\n1\n" for tenant in "123"})
-    assert "Exchange" not in plan_of(BronzeScan(spark, lake).records())
+def test_reports_on_a_bronze_tree_see_files_with_hidden_names(spark, lake):
+    names = ("bills", "_bills", "._bills", "a\\b")
+    put_bronze(lake, {("1", DAY_1, name): "id\n1\n" for name in names})
+    paths = [bronze_path("1", DAY_1, name) for name in names]
+    contents = bronze_as_uploads(spark, lake).select("path", "content")
+    assert_rows(contents, [(path, "id\n1\n") for path in paths])
+    assert_rows(bronze_reports.bronze_manifest(spark, lake.root).select("entity"), zip(names))
+    ignored = bronze_reports.ignored_bronze_files(spark, lake.root)
+    assert_rows(ignored.select("path"), zip(paths[1:]))
+
+
+def test_contents_reach_the_sink_without_a_shuffle(spark, lake, monkeypatch):
+    plans = []
+
+    def noting_the_plan(*given, write_backups=silver.write_backups):
+        plans.append(plan_of(write_backups(*given)))
+        return write_backups(*given)
+
+    monkeypatch.setattr(silver, "write_backups", noting_the_plan)
+    files = {(tenant, DAY_1, "bills"): "id\n1\n" for tenant in "123"}
+    put_bronze(lake, files)
+    load(spark, lake)
+    load_uploads(uploads(spark, files), lake)
+    between_reading_and_writing = plans[0].split("MapInArrow")[1]
+    assert "Exchange" not in between_reading_and_writing
+    assert "partitioning" not in plans[1]
+
 
-    schema = "mobile_number string, entry_date date, entity string"
-    wanted = frame(spark, schema, [("2", DAY_1, "bills")])
-    records = BronzeScan(spark, lake, only=wanted).records()
-    assert len([name for name in records.inputFiles() if name.endswith(".csv")]) == 1
-    assert backup_folders(wanted, "root", limit=0) == ["root"]
+def test_too_many_backups_to_name_are_read_from_the_root(spark):
+    wanted = frame(spark, "mobile_number string, entry_date date", [("2", DAY_1)])
+    own_folder = "root/mobile_number=2/entry_date=2025-07-01"
+    assert backup_folders(named_backups(wanted), "root") == [own_folder]
+    assert backup_folders(named_backups(wanted, limit=0), "root") == ["root"]
