@@ -56,7 +56,8 @@ def _fit_tree(rows: np.ndarray, residuals: np.ndarray, weights: np.ndarray) -> T
             np.bincount(cells, values.repeat(width), np.prod(shape)).reshape(shape).cumsum(axis=2)
             for values in (residuals, weights)
         )
-        gains = pull**2 / (mass + RIDGE) + (pull[..., -1:] - pull) ** 2 / (mass[..., -1:] - mass + RIDGE)
+        right_pull, right_mass = pull[..., -1:] - pull, mass[..., -1:] - mass
+        gains = pull**2 / (mass + RIDGE) + right_pull**2 / (right_mass + RIDGE)
         feature, cut = np.divmod(gains[..., :-1].reshape(2**level, -1).argmax(axis=1), BINS - 1)
         nodes = 2 * nodes + (rows[np.arange(size), feature[nodes]] > cut[nodes])
         features += feature.tolist()

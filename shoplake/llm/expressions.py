@@ -7,10 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once for `body`. Inlined in a lambda, it would be for every element."""
-    return F.transform(F.array(value), body)[0]
+from shoplake.functions.values import let
 
 
 def positions(count: Column) -> Column:
@@ -30,7 +27,11 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
         return let(F.pow(2, level).cast("int"), reach_back)
 
-    return let(values, lambda given: F.aggregate(positions(F.length(F.bin(F.size(given)))), given, widen))
+    def scan(given: Column) -> Column:
+        levels = positions(F.length(F.bin(F.size(given))))
+        return F.aggregate(levels, given, widen)
+
+    return let(values, scan)
 
 
 def share(part: Column, whole: Column) -> Column:

@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.expressions import let, positions
+from shoplake.functions.values import let
+from shoplake.llm.expressions import positions
 
 ROWS = 3
 FINGERPRINT_WIDTH = 8
@@ -131,8 +132,9 @@ def _apply(cells: Column, entries: Column, sign: int) -> Column:
     width = (F.size(cells) / ROWS).cast("long")
 
     def tickets_of(entry: Column, at: Column) -> Column:
-        columns = [F.pmod(F.xxhash64(entry["digest"], width, F.lit(row)), width) for row in range(ROWS)]
-        return F.array(*(F.shiftleft(row * width + columns[row], 32) + at + 1 for row in range(ROWS)))
+        hashes = [F.xxhash64(entry["digest"], width, F.lit(row)) for row in range(ROWS)]
+        targets = [row * width + F.pmod(own, width) for row, own in enumerate(hashes)]
+        return F.array(*(F.shiftleft(target, 32) + at + 1 for target in targets))
 
     def fill(tickets: Column) -> Column:
         def take_in(cell: Column, at: Column) -> Column:
@@ -197,7 +199,7 @@ def _distinct_entries(entries: Column) -> Column:
 def _write(table: Column) -> Column:
     def write_cell(cell: Column) -> Column:
         check = cell["check"].cast("long") + 2**31
-        written = F.concat_ws(":", cell["count"].cast("string"), F.hex(cell["digest"]), F.hex(check))
+        written = F.concat_ws(":", cell["count"], F.hex(cell["digest"]), F.hex(check))
         return F.when(cell["count"] > 0, written).otherwise("")
 
     return F.array_join(F.transform(table, write_cell), ",")

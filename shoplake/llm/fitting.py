@@ -68,5 +68,6 @@ def fit_logistic(
 def precision_threshold(scores: np.ndarray, is_right: np.ndarray, precision: float) -> float:
     """The lowest score from which on at least `precision` of the cases are right; else 1."""
     levels, level_of = np.unique(-scores, return_inverse=True)
-    reached = np.cumsum(np.bincount(level_of, is_right)) >= precision * np.cumsum(np.bincount(level_of))
+    right, cases = np.bincount(level_of, is_right).cumsum(), np.bincount(level_of).cumsum()
+    reached = right >= precision * cases
     return float(-levels[reached].max()) if reached.any() else 1.0

@@ -41,7 +41,10 @@ LINKS = "family long, root long, links long"
 
 
 def similarity_groups(
-    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_shingles: int = 50_000
+    documents: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    block_shingles: int = 50_000,
 ) -> DataFrame:
     """Link documents whose sets of shingles have a similarity of `threshold` or more.
 
@@ -160,7 +163,9 @@ def _families(shared: DataFrame) -> DataFrame:
     )
 
 
-def _cells(families: DataFrame, least: Fraction, block_shingles: int, scratch: Scratch) -> DataFrame:
+def _cells(
+    families: DataFrame, least: Fraction, block_shingles: int, scratch: Scratch
+) -> DataFrame:
     """Each family once for every cell, which is a leader and two of its blocks, that it is in.
 
     `earlier` lists its smaller leaders, so that a pair is searched under one leader only.
@@ -216,17 +221,17 @@ def _link_cell(cell: pa.Table, least: Fraction) -> pa.Table:
     indexed = np.count_nonzero(blocks == cell["low"][0].as_py())
     index = InvertedIndex(shingles[: bounds[indexed]], shared_counts[:indexed])
 
+    of_both = least / (1 + least)
     roots, links = families.copy(), np.zeros(len(cell), np.int64)
     for query in np.flatnonzero(blocks == cell["high"][0].as_py()):
-        required = -(-least.numerator * (sizes + sizes[query]) // (least.numerator + least.denominator))
+        required = ((sizes + sizes[query]) * of_both.numerator - 1) // of_both.denominator + 1
         is_eligible = required <= np.minimum(shared_counts, shared_counts[query])
         is_eligible[min(query, indexed) :] = False
         is_eligible[met_by[np.isin(met_under, met_under[met_by == query])]] = False
         if not is_eligible.any():
             continue
-        found, overlaps = index.search(
-            shingles[bounds[query] : bounds[query + 1]], int(required[is_eligible].min()), is_eligible
-        )
+        own = shingles[bounds[query] : bounds[query + 1]]
+        found, overlaps = index.search(own, int(required[is_eligible].min()), is_eligible)
         partners = found[overlaps >= required[found]]
         links[query] += weights[partners].sum()
         links[partners] += weights[query]

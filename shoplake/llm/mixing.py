@@ -27,6 +27,7 @@ from shoplake.scratch import Scratch, materialize
 
 GOLDEN_RATIO = (1 + math.sqrt(5)) / 2
 POINTS_PER_CELL = 1024
+COPIES_AT_ONCE = 100_000
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -68,13 +69,13 @@ class Mix:
         Texts stay whole. The one in which a source's target ends stays if half of it is taken.
         """
         uses = self.pieces.groupBy("item").agg(F.sum("n_words").alias("taken"))
-        times = F.round(F.col("taken") / F.col("size")).cast("int")
-        wanted = uses.join(self.items, "item").select("item", times.alias("times"))
+        times = F.round(F.col("taken") / F.col("size")).cast("long")
+        wanted = uses.join(self.items, "item").select("item", times.alias("copies"))
         return (
             documents.select(_item().alias("item"), F.struct("*").alias("row"))
             .dropDuplicates(["item"])
-            .join(wanted.where("times > 0"), "item")
-            .select("row", F.explode(F.sequence(F.lit(1), "times")))
+            .join(wanted.where("copies > 0"), "item")
+            .transform(_with_copy)
             .select("row.*")
         )
 
@@ -121,8 +122,15 @@ def _item() -> Column:
 
 
 def _each_copy(items: DataFrame) -> DataFrame:
-    copy = F.explode(F.sequence(F.lit(1), "copies"))
-    return items.select("item", "item.origin", "size", copy.alias("copy"))
+    return _with_copy(items).select("item", "item.origin", "size", "copy")
+
+
+def _with_copy(rows: DataFrame) -> DataFrame:
+    """One row for each `copy` from 1 to `copies`, in two steps so that no array gets large."""
+    firsts = F.sequence(F.lit(1), "copies", F.lit(COPIES_AT_ONCE))
+    last = F.least(F.col("copy") + (COPIES_AT_ONCE - 1), "copies")
+    coarse = rows.withColumn("copy", F.explode(firsts))
+    return coarse.withColumn("copy", F.explode(F.sequence("copy", last)))
 
 
 def _with_weights(sources: DataFrame, weights: Weights, scratch: Scratch) -> DataFrame:

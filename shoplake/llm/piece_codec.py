@@ -41,7 +41,8 @@ def encode(documents: DataFrame, model_path: str | None = None) -> DataFrame:
     """
     returns = "struct<ids: array<int>, decoded: binary>"
     encoder = chunked_udf(_Encoder(load_vocabulary(model_path)), returns, CHUNK_BYTES)
-    return documents.select("doc_id", "text", encoder(model_input(valid_text())).alias("code")).select(
+    coded = documents.select("doc_id", "text", encoder(model_input(valid_text())).alias("code"))
+    return coded.select(
         "doc_id",
         F.size("code.ids").cast("long").alias("n_tokens"),
         F.col("code.ids").alias("token_ids"),
@@ -93,4 +94,5 @@ class _Decoder:
         data, bounds = unpack(self._surfaces.take(ids.clip(-1, len(self._surfaces) - 2) + 1))
         offsets = offsets_of(token_ids)
         texts = pack(data, bounds[offsets - offsets[0]], pa.binary())
-        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+        without_lead = pc.binary_replace_slice(texts, 0, 1, "")
+        return pc.if_else(pc.starts_with(texts, " "), without_lead, texts)

@@ -13,9 +13,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.functions.values import let
 from shoplake.llm.boosting import Tree, fit_trees, margin
 from shoplake.llm.corpus import valid_text
-from shoplake.llm.expressions import let, running, sigmoid
+from shoplake.llm.expressions import running, sigmoid
 from shoplake.llm.fitting import fit_logistic, precision_threshold, probability
 from shoplake.llm.pii_candidates import BASE, KINDS, excerpt, fixed_width, loose_candidates, propose
 
@@ -95,16 +96,12 @@ def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
     other columns are ignored.
     """
 
-    def named(spans: str) -> Column:
-        return F.transform(
-            spans,
-            lambda span: F.struct(
-                _kind_name(span).alias("kind"), span["start"].alias("start"), span["stop"].alias("stop")
-            ),
-        ).alias(spans)
+    def named(span: Column) -> Column:
+        place = [span[end].alias(end) for end in ("start", "stop")]
+        return F.struct(_kind_name(span).alias("kind"), *place)
 
     found = _with_spans(documents.select("doc_id", valid_text().alias("text")), model)
-    return found.select("doc_id", named("base"), named("spans"))
+    return found.select("doc_id", *(F.transform(it, named).alias(it) for it in ("base", "spans")))
 
 
 def redact(documents: DataFrame, model: SpanModel) -> DataFrame:
@@ -113,7 +110,7 @@ def redact(documents: DataFrame, model: SpanModel) -> DataFrame:
     Overlapping spans become one tag, that of the first. A text without spans stays as it is, null
     included. Where a text changes, so does `n_chars`, if there is such a column.
     """
-    rows = _with_spans(documents.select(F.struct("*").alias("row"), valid_text().alias("text")), model)
+    packed = documents.select(F.struct("*").alias("row"), valid_text().alias("text"))
 
     def updated(text: Column) -> Column:
         row = F.col("row").withField("text", text)
@@ -123,7 +120,7 @@ def redact(documents: DataFrame, model: SpanModel) -> DataFrame:
 
     changed = let(_with_tags(F.col("text"), F.col("spans")), updated)
     cleaned = F.when(F.size("spans") > 0, changed).otherwise(F.col("row"))
-    return rows.select(F.inline(F.array(cleaned)))
+    return _with_spans(packed, model).select(F.inline(F.array(cleaned)))
 
 
 def _kind_name(span: Column) -> Column:
@@ -139,7 +136,7 @@ def _with_spans(rows: DataFrame, model: SpanModel) -> DataFrame:
 
 
 def _not_within_others(added: Column, base: Column) -> Column:
-    """Lined up by start, longest first, a span is within another if an earlier one reaches as far."""
+    """In order of start, longest first, a span is within another if an earlier reaches as far."""
 
     def lined_up(spans: Column, is_added: bool) -> Column:
         return F.transform(
@@ -158,7 +155,8 @@ def _not_within_others(added: Column, base: Column) -> Column:
 
         return let(_reach_before(line["span"]), select)["span"]
 
-    return let(F.sort_array(F.concat(lined_up(base, False), lined_up(added, True))), reaching_further)
+    all_spans = F.concat(lined_up(base, False), lined_up(added, True))
+    return let(F.sort_array(all_spans), reaching_further)
 
 
 def _reach_before(spans: Column) -> Column:
@@ -178,4 +176,5 @@ def _with_tags(text: Column, spans: Column) -> Column:
         rest = excerpt(wide, F.element_at(reach, -1), F.length(text))
         return F.concat_ws("", F.transform(spans, gap_and_tag), rest)
 
-    return let(F.struct(fixed_width(text).alias("wide"), _reach_before(spans).alias("reach")), splice)
+    prepared = F.struct(fixed_width(text).alias("wide"), _reach_before(spans).alias("reach"))
+    return let(prepared, splice)

@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shoplake.llm.expressions import let, running
+from shoplake.functions.values import let
+from shoplake.llm.expressions import running
 
 KINDS = ("email", "ip", "card", "phone", "ssn", "iban", "secret")
 CONTEXT_CHARS = 32
@@ -42,6 +43,21 @@ HARMLESS_CUES = (
     "|checksum|total|price|pages|timestamp"
 )
 
+# The features of a span's format: what is counted in it, and what it may look like.
+COUNTED_PARTS = (r"\d", r"\p{Ll}", r"\p{Lu}", r"\d+", r"\.", "-", " ", ":", "/", r"[(\[{]", "@")
+TELLING_SHAPES = (
+    r"\A\+",
+    r"\A0",
+    r"\A[3-6]",
+    r"\A\p{XDigit}++\z",
+    r"\d{5}",
+    r"\D\d{4}\z",
+    r"(?i)\Wdot\W",
+)
+# The features of its context: it is part of a longer token, is beside a number, or is assigned.
+LEFT_NEIGHBOURS = (r"(?:[\w/]|\d[.,-])\z", r"\d \z", r"""[=:] ?["']?\z""")
+RIGHT_NEIGHBOURS = (r"\A(?:[\w/]|[.,-]\d)", r"\A \d")
+
 
 def digits_of(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
@@ -119,7 +135,8 @@ LOOSE = (
     ),
     Generator("ip", r"(?<!\d)\d{1,3}(?:(?:\.|\[\.\])\d{1,3}){3}(?!\d)"),
     Generator("ip", r"(?<![\w:])(?:\p{XDigit}{1,4}+::?+){2,7}\p{XDigit}{1,4}+(?![\w:])"),
-    Generator("card", r"(?<!\d)(?:\d{13,19}+|\d{4}(?:[ .-]\d{4}){3}|\d{4}[ .-]\d{6}[ .-]\d{5})(?!\d)"),
+    Generator("card", r"(?<!\d)\d{13,19}+(?!\d)"),
+    Generator("card", r"(?<!\d)\d{4}(?:(?:[ .-]\d{4}){3}|[ .-]\d{6}[ .-]\d{5})(?!\d)"),
     Generator("phone", r"(?<!\d)(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"),
     Generator("phone", r"(?<!\d)[+(]?\d(?:[ ()./-]{0,2}+\d){6,14}(?!\d)"),
     Generator("ssn", r"(?<!\d)\d{3}[ -]?\d{2}[ -]?\d{4}(?!\d)"),
@@ -151,15 +168,18 @@ def excerpt(wide: Column, start: Column, stop: Column) -> Column:
 def loose_candidates(text: Column) -> Column:
     """The `span` and the `features` of everything that the loose generators propose."""
 
+    def describe(span: Column, wide: Column) -> Column:
+        start, stop = span["start"], span["stop"]
+        before = excerpt(wide, F.greatest(start - CONTEXT_CHARS, F.lit(0)), start)
+        after = excerpt(wide, stop, stop + CONTEXT_CHARS)
+        features = let(F.array(before, after), lambda sides: _features(span, sides[0], sides[1]))
+        return F.struct(span.alias("span"), features.alias("features"))
+
     def describe_all(spans: Column) -> Column:
-        def describe(span: Column, wide: Column) -> Column:
-            before = excerpt(wide, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)), span["start"])
-            after = excerpt(wide, span["stop"], span["stop"] + CONTEXT_CHARS)
-            features = let(F.array(before, after), lambda around: _features(span, around[0], around[1]))
-            return F.struct(span.alias("span"), features.alias("features"))
+        def within(wide: Column) -> Column:
+            return F.transform(spans, lambda span: describe(span, wide))
 
-        described = let(fixed_width(text), lambda wide: F.transform(spans, lambda s: describe(s, wide)))
-        return F.when(F.size(spans) > 0, described).otherwise(F.array())
+        return F.when(F.size(spans) > 0, let(fixed_width(text), within)).otherwise(F.array())
 
     return let(propose(text, LOOSE), describe_all)
 
@@ -170,20 +190,16 @@ def _features(span: Column, before: Column, after: Column) -> Column:
     def follows(cues: str) -> Column:
         return before.rlike(rf"(?iu)(?<!\p{{L}})(?:{cues})(?!\p{{L}})[^\n]*\z")
 
-    counted = (r"\d", r"\p{Ll}", r"\p{Lu}", r"\d+", r"\.", "-", " ", ":", "/", r"[(\[{]", "@")
-    shapes = (r"\A\+", r"\A0", r"\A[3-6]", r"\A\p{XDigit}++\z", r"\d{5}", r"\D\d{4}\z", r"(?i)\Wdot\W")
+    is_announced = [F.when(kind == KINDS.index(name), follows(cues)) for name, cues in CUES.items()]
     flags = [
         *(kind == number for number in range(len(KINDS))),
-        *map(value.rlike, shapes),
+        *map(value.rlike, TELLING_SHAPES),
         _has_octets(value),
         F.length(digits_of(value)).between(13, 19) & (luhn_remainder(digits_of(value)) == 0),
-        before.rlike(r"(?:[\w/]|\d[.,-])\z"),
-        after.rlike(r"\A(?:[\w/]|[.,-]\d)"),
-        before.rlike(r"\d \z"),
-        after.rlike(r"\A \d"),
-        before.rlike(r"""[=:] ?["']?\z"""),
-        F.coalesce(*(F.when(kind == KINDS.index(name), follows(cue)) for name, cue in CUES.items())),
+        *map(before.rlike, LEFT_NEIGHBOURS),
+        *map(after.rlike, RIGHT_NEIGHBOURS),
+        F.coalesce(*is_announced),
         follows(HARMLESS_CUES),
     ]
-    counts = [F.length(value), *(F.regexp_count(value, F.lit(part)) for part in counted)]
+    counts = [F.length(value), *(F.regexp_count(value, F.lit(part)) for part in COUNTED_PARTS)]
     return F.array(*counts, *(flag.cast("int") for flag in flags))

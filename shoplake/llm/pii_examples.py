@@ -33,38 +33,85 @@ CALL = ["Call me on {} ~~~", "Phone: {}", "Tel. {}, ~~~~", "~~ mobile number is
 PAY = ["Card number: {}", "paid by Visa {} ~~~", "credit card {}."]
 UNLOCK = ['token = "{}"', "API_KEY={}", "Authorization: Bearer {}", "~~~ password is {} ~~"]
 
-BARE_PHONES = ["%#########", "%#### #####", "%##-####", "0%# #### ####", "0% ## ## ## ##", "0%##/######"]
+BARE_PHONES = [
+    "%#########",
+    "%#### #####",
+    "%##-####",
+    "0%# #### ####",
+    "0% ## ## ## ##",
+    "0%##/######",
+]
 UNCHECKED_CARDS = ["4###############", "5### #### #### ####", "4###-####-####-####"]
 DIGESTS = ["&" * 32, "&" * 40, "&" * 64]
 
 # Each line: the kind, or none for a harmless look-alike; the settings; the formats.
 FAMILIES = [
     ("email", PLAIN + WRITE, ["~~~~~@~~~~.com", "~~~.~~##@~~~#.~~~~.org", "~~é~@~~ü~.de"]),
-    ("email", PLAIN + WRITE, ["~~~~ [at] ~~~~ [dot] com", "~~~(at)~~~~.org", "~~~ at ~~~~ dot net"]),
+    (
+        "email",
+        PLAIN + WRITE,
+        ["~~~~ [at] ~~~~ [dot] com", "~~~(at)~~~~.org", "~~~ at ~~~~ dot net"],
+    ),
     ("email", WRITE, ["~~~~~ @ ~~~~~.com", "~~~.~~~ at ~~~~ dot co dot uk"]),
-    (None, ["@~~~~ ~~~ {} ~~~", "~~ {}, @~~~~~"], ["~~~~ at ~~~~~.com", "## @ #.##", "~~~~~@#.#.#"]),
-    ("ip", PLAIN + BESIDE_NUMBERS + ["client IP {}"], ["1##.1##.#.%#", "%#.#.1##.#", "%#[.]#[.]1##[.]#"]),
-    ("ip", PLAIN + ["host {}"], ["2&&&" + ":&&&&" * 7, "2&&&:&&&::&&&:&&&&", "fe80::&&&&:&&&:&&&&"]),
+    (
+        None,
+        ["@~~~~ ~~~ {} ~~~", "~~ {}, @~~~~~"],
+        ["~~~~ at ~~~~~.com", "## @ #.##", "~~~~~@#.#.#"],
+    ),
+    (
+        "ip",
+        PLAIN + BESIDE_NUMBERS + ["client IP {}"],
+        ["1##.1##.#.%#", "%#.#.1##.#", "%#[.]#[.]1##[.]#"],
+    ),
+    (
+        "ip",
+        PLAIN + ["host {}"],
+        ["2&&&" + ":&&&&" * 7, "2&&&:&&&::&&&:&&&&", "fe80::&&&&:&&&:&&&&"],
+    ),
     (None, PLAIN + ["version {}"], ["9##.%#.4##.#", "#.#.#.#.#.#", "1#:3#:4#", "#:0#:1#:2#"]),
-    ("card", PLAIN + BESIDE_NUMBERS + PAY, ["4##############!", "5##############!", "2##############!"]),
+    (
+        "card",
+        PLAIN + BESIDE_NUMBERS + PAY,
+        ["4##############!", "5##############!", "2##############!"],
+    ),
     ("card", PLAIN + PAY, ["4### #### #### ###!", "5###.####.####.###!", "37## ###### ####!"]),
     ("card", PAY, UNCHECKED_CARDS + ["4###########!"]),
     (None, PLAIN + BESIDE_NUMBERS + HARMLESS, ["#" * 16, "#" * 13, "#" * 18, "978-#-###-#####-#"]),
     (None, PLAIN + HARMLESS, UNCHECKED_CARDS + ["19## 19## 20## 20##"]),
-    ("phone", PLAIN + BESIDE_NUMBERS + CALL, ["+1 (###) %##-####", "+1-%##-%##-####", "(%##) %##-####"]),
-    ("phone", PLAIN + CALL, ["%##-%##-####", "%##.%##.####", "+%# %# #### ####", "+%# %####/#####"]),
+    (
+        "phone",
+        PLAIN + BESIDE_NUMBERS + CALL,
+        ["+1 (###) %##-####", "+1-%##-%##-####", "(%##) %##-####"],
+    ),
+    (
+        "phone",
+        PLAIN + CALL,
+        ["%##-%##-####", "%##.%##.####", "+%# %# #### ####", "+%# %####/#####"],
+    ),
     ("phone", CALL, BARE_PHONES + ["%## %## ####"]),
     (None, PLAIN + HARMLESS, BARE_PHONES + ["%## ### ###", "#########", "%#######"]),
     (None, HARMLESS, ["%##-%##-####", "%##.%##.####", "###-##-####"]),
-    (None, PLAIN + CALL, ["20##-0%-1#", "1#.0%.20##", "1#/0%/19##", "19##-20##", "%.###.###", "#.#######"]),
+    (
+        None,
+        PLAIN + CALL,
+        ["20##-0%-1#", "1#.0%.20##", "1#/0%/19##", "19##-20##", "%.###.###", "#.#######"],
+    ),
     ("ssn", PLAIN + ["SSN: {}"], ["###-##-####"]),
     ("ssn", ["SSN: {}", "social security number {}."], ["#########", "### ## ####"]),
-    ("iban", PLAIN + ["IBAN {}"], ["^^##" + " ####" * 4 + " ##", "^^" + "#" * 20, "^^##^^^^" + "#" * 14]),
+    (
+        "iban",
+        PLAIN + ["IBAN {}"],
+        ["^^##" + " ####" * 4 + " ##", "^^" + "#" * 20, "^^##^^^^" + "#" * 14],
+    ),
     (None, PLAIN + HARMLESS, ["^^##########", "^^#########^^", "^^## ^^^^ ^^^^"]),
     ("secret", UNLOCK, DIGESTS + ["*" * 23 + "#", "#" + "*" * 42 + "=", "^^^^##^^^^#^^^^^^#^^"]),
     ("secret", PLAIN + UNLOCK, ["~~~_#" + "*" * 35, "~~-#" + "*" * 47]),
     (None, PLAIN + HASHED, DIGESTS + ["&&&&&&&&-&&&&-&&&&-&&&&-" + "&" * 12]),
-    (None, PLAIN + ["https://~~~~.{}"], ["com/~~~~/20##/~~~~-~~~~~-~~~", "~~~~~_~~~~~~_~~~~_v#_~~~"]),
+    (
+        None,
+        PLAIN + ["https://~~~~.{}"],
+        ["com/~~~~/20##/~~~~-~~~~~-~~~", "~~~~~_~~~~~~_~~~~_v#_~~~"],
+    ),
 ]
 
 
@@ -78,12 +125,14 @@ def made_up_examples(spark: SparkSession, count: int = 8_000, seed: int = 0) ->
     setting = F.split(_fill(_pick(family["settings"], "setting"), "around"), r"\{\}")
     check_digit = (10 - luhn_remainder(F.concat(digits_of(value), F.lit("0")))) % 10
     start = F.length(F.col("setting")[0])
-    span = F.struct(family["kind"].alias("kind"), start.alias("start"), (start + F.length(value)).alias("stop"))
+    stop = start + F.length(value)
+    span = F.struct(family["kind"].alias("kind"), start.alias("start"), stop.alias("stop"))
     text = F.concat(F.col("setting")[0], value, F.col("setting")[1])
     return (
         spark.range(seed << 32, (seed << 32) + count)
         .withColumn("family", families[F.col("id") % len(FAMILIES)])
-        .withColumns({"setting": setting, "value": _fill(_pick(family["formats"], "format"), "value")})
+        .withColumn("setting", setting)
+        .withColumn("value", _fill(_pick(family["formats"], "format"), "value"))
         .withColumn("value", F.replace(value, F.lit("!"), check_digit.cast("string")))
         .select(
             F.when(_draw(F.lit(10), "case") == 0, F.upper(text)).otherwise(text).alias("text"),

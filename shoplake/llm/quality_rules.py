@@ -14,9 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.functions.values import let
 from shoplake.llm import quantile_sketch
 from shoplake.llm.corpus import WORD, document_key, keyed_rows, measured_side, whole_text
-from shoplake.llm.expressions import let, positions, share
+from shoplake.llm.expressions import positions, share
 from shoplake.operators.joins import lookup
 from shoplake.scratch import materialize
 

@@ -72,6 +72,7 @@ def _histograms(classes: np.ndarray, counts: np.ndarray, class_count: int) -> np
 
 def _repeated_share(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Per text, the share of its `hashes` that equal an earlier one."""
-    tagged = np.sort(np.repeat(np.arange(len(counts)) << 36, counts) | (hashes >> 28).view(np.int64))
+    texts = np.repeat(np.arange(len(counts)), counts)
+    tagged = np.sort(texts << 36 | (hashes >> 28).view(np.int64))
     distinct = np.bincount(tagged[run_starts(tagged)] >> 36, minlength=len(counts))
     return (counts - distinct) / np.maximum(counts, 1)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 
 from shoplake.llm.arrays import GOLDEN, find_sorted, run_starts
@@ -70,8 +72,9 @@ class MergeOrder:
         for piece, number in ids.items():
             symbols = list(piece)
             for step in range(len(piece)):
-                self._first[number, step], self._last[number, step] = ids[symbols[0]], ids[symbols[-1]]
-                pairs = [ranks.get(left + right, NEVER) for left, right in zip(symbols, symbols[1:])]
+                self._first[number, step] = ids[symbols[0]]
+                self._last[number, step] = ids[symbols[-1]]
+                pairs = [ranks.get(left + right, NEVER) for left, right in pairwise(symbols)]
                 if (rank := min(pairs, default=NEVER)) == NEVER:
                     break
                 at = pairs.index(rank)
@@ -93,7 +96,7 @@ class MergeOrder:
         return verdicts & 1 == 1
 
     def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Replay the merges of both pieces in order, and see if one across them ever comes first."""
+        """Replay the merges of both pieces in order, and see if one across them comes first."""
         apart = self._is_reached[right]
         pairs = np.flatnonzero(apart & (np.maximum(left, right) < self._table.unknown))
         left_steps, right_steps = np.zeros((2, len(left)), np.int64)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -69,7 +70,7 @@ def load_vocabulary(model_path: str | None = None) -> Vocabulary:
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
     model = SentencePieceProcessor(model_file=path)
     byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-    probe = "A  ﬁ\t"
+    probe = "A  \ufb01\t"
     keeps_text = model.normalize(probe) == f" {probe}".replace(" ", SPACE_MARK)
     if not keeps_text or not all(map(model.is_byte, byte_ids)):
         raise ValueError(f"{path} normalises its texts or has no byte fallback")
@@ -91,7 +92,7 @@ def load_vocabulary(model_path: str | None = None) -> Vocabulary:
 def _joined_byte_pairs(pieces: list[str]) -> np.ndarray:
     joined = np.zeros((256, 256), bool)
     joined[:, 0x80:0xC0] = True
-    for first, second in {pair for piece in map(str.encode, pieces) for pair in zip(piece, piece[1:])}:
+    for first, second in {pair for piece in pieces for pair in pairwise(piece.encode())}:
         joined[first, second] = True
     return joined.ravel()
 

@@ -32,6 +32,15 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def paragraphs(text: str | None) -> set[str]:
+    return {line.strip(" \t\r\v\f") for line in (text or "").split("\n")} - {""}
+
+
+def paragraph_likeness(old: str | None, new: str | None) -> float:
+    either = paragraphs(old) | paragraphs(new)
+    return len(paragraphs(old) & paragraphs(new)) / len(either) if either else 1.0
+
+
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """From an id, a text and optionally a language and a source."""
     names = ("doc_id", "text", "lang", "source")
@@ -43,7 +52,9 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 
 def given_rows(data_dir: str) -> list[tuple]:
-    table = pq.read_table(f"{data_dir}/documents.parquet", columns=["doc_id", "text", "lang", "source"])
+    table = pq.read_table(
+        f"{data_dir}/documents.parquet", columns=["doc_id", "text", "lang", "source"]
+    )
     return [tuple(row.values()) for row in table.to_pylist()]
 
 
@@ -59,7 +70,7 @@ ODD_ROWS = [
     (5, " \t\r\n\v\f", "fr", "b"),
     (6, "one", "en", "é"),
     (7, "ONE\n", "en", "\U0001f600"),
-    (8, "﻿É é 語\U0001f600\x00 <s> </s>  x\r\n\r\n" * 9, "fr", "￿"),
+    (8, "\ufeffÉ\u00a0é 語\U0001f600\x00 <s> </s>  x\r\n\r\n" * 9, "fr", "\uffff"),
     (9, prose(4, 30_000), "en", None),
     (10, "again " * 3_000, "en", "a"),
     (11, "x" * 20_000, "en", "b"),

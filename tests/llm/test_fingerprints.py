@@ -10,7 +10,7 @@ from shoplake.llm.fingerprints import (
     fingerprint_documents,
     paragraph_digest,
 )
-from tests.llm.corpora import ODD_ROWS
+from tests.llm.corpora import ODD_ROWS, paragraph_likeness, paragraphs
 from tests.support.builders import frame
 from tests.support.compare import assert_rows, plan_of, rows_of
 
@@ -19,17 +19,12 @@ def lines(start, stop):
     return "\n".join(f"line {number}" for number in range(start, stop))
 
 
-def paragraphs(text):
-    return {line.strip(" \t\r\v\f") for line in (text or "").split("\n")} - {""}
-
-
-def likeness(old, new):
-    either = paragraphs(old) | paragraphs(new)
-    return len(paragraphs(old) & paragraphs(new)) / len(either) if either else 1.0
-
-
 def test_peeling_recovers_exactly_the_paragraphs_that_differ(spark):
-    pairs = [(lines(0, size), lines(shift, size + 2 * shift)) for size in (0, 3, 400) for shift in range(40)]
+    pairs = [
+        (lines(0, size), lines(shift, size + 2 * shift))
+        for size in (0, 3, 400)
+        for shift in range(40)
+    ]
     pairs += [(a[1], b[1]) for a, b in zip(ODD_ROWS, ODD_ROWS[1:])] + [(lines(0, 20_000), "other")]
     rows = [
         (number, a, b, [*paragraphs(a) - paragraphs(b)], [*paragraphs(b) - paragraphs(a)])
@@ -38,7 +33,11 @@ def test_peeling_recovers_exactly_the_paragraphs_that_differ(spark):
     schema = "doc_id long, old string, new string, removed array<string>, added array<string>"
     table = frame(spark, schema, rows)
     digests = [F.sort_array(F.transform(name, paragraph_digest)) for name in ("removed", "added")]
-    expected = [(*row, likeness(*pairs[row[0]])) for row in rows_of(table.select("doc_id", *digests))]
+    expected = [
+        (*row, paragraph_likeness(*pairs[row[0]])) for row in rows_of(
+            table.select("doc_id", *digests)
+        )
+    ]
 
     result = compare_versions(table, "old", "new")
     assert_rows(result.drop("cells"), expected)
@@ -51,7 +50,10 @@ def test_fingerprints_alone_tell_a_small_edit_and_a_large_one_needs_a_retry(spar
         describe(F.col("old")).alias("old"), describe(F.col("new")).alias("new")
     )
     alone = fingerprint_difference(F.col("old")["fingerprint"], F.col("new")["fingerprint"])
-    assert_rows(described.select(F.array_size(alone), compare("old", "new")["cells"]), [(2, 24), (None, 216)])
+    assert_rows(
+        described.select(F.array_size(alone), compare("old", "new")["cells"]),
+        [(2, 24), (None, 216)],
+    )
 
 
 def test_texts_share_a_fingerprint_if_they_have_the_same_paragraphs(odd, empty):

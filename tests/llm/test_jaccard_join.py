@@ -29,7 +29,9 @@ def brute_force(rows, width, percent):
         may_be = a and 100 * min(len(a), len(b)) >= percent * max(len(a), len(b))
         return may_be and 100 * len(a & b) >= percent * (len(a) + len(b) - len(a & b))
 
-    links = [[j for j, b in enumerate(sets) if i != j and are_linked(a, b)] for i, a in enumerate(sets)]
+    links = [
+        [j for j, b in enumerate(sets) if i != j and are_linked(a, b)] for i, a in enumerate(sets)
+    ]
     results = []
     for number, row in enumerate(rows):
         group, frontier = set(), {number}
@@ -37,7 +39,9 @@ def brute_force(rows, width, percent):
             group |= frontier
             frontier = {other for member in frontier for other in links[member]} - group
         ids = [rows[member][0] for member in group]
-        results.append((row[0], len(sets[number]), None if None in ids else min(ids), len(links[number])))
+        results.append(
+            (row[0], len(sets[number]), None if None in ids else min(ids), len(links[number]))
+        )
     return results
 
 

@@ -37,7 +37,8 @@ def test_scores_of_short_texts_are_calibrated_and_rejection_removes_errors(spark
     is_right = (F.col("lang") == F.col("lang_pred")).cast("int")
     accepted = F.when(~F.col("rejected"), is_right)
     judged = identify_languages(table, model).join(table, "doc_id")
-    accuracy, mean_score, if_accepted = judged.agg(F.avg(is_right), F.avg("score"), F.avg(accepted)).first()
+    means = judged.agg(F.avg(is_right), F.avg("score"), F.avg(accepted))
+    accuracy, mean_score, if_accepted = means.first()
     assert mean_score == pytest.approx(accuracy, abs=0.1)
     assert if_accepted > max(accuracy, 0.95)
 
@@ -53,7 +54,10 @@ def test_a_rare_language_is_learned_from_a_small_sample(spark):
     rows = [(n, prose(n, 30), "common") for n in range(600)] + [(600, prose(0, 30, rare), "rare")]
     small = fit_languages(documents(spark, rows), sample_size=40)
     unseen = documents(spark, [(1, prose(999, 30, rare)), (2, prose(999, 30))])
-    assert_rows(identify_languages(unseen, small).select("doc_id", "lang_pred"), [(1, "rare"), (2, "common")])
+    assert_rows(
+        identify_languages(unseen, small).select("doc_id", "lang_pred"),
+        [(1, "rare"), (2, "common")],
+    )
 
 
 def test_odd_rows_and_no_rows(odd, empty):

@@ -21,7 +21,8 @@ def plain_targets(rows):
         rest = sizes.total() - sum(capped.values())
         free = {name: weight for name, weight in weights.items() if name not in capped}
         targets = {name: rest * weight / sum(free.values()) for name, weight in free.items()}
-        if not (over := {name: 3 * sizes[name] for name in free if targets[name] > 3 * sizes[name]}):
+        over = {name: 3 * sizes[name] for name in free if targets[name] > 3 * sizes[name]}
+        if not over:
             return sizes, targets | capped
         capped |= over
 
@@ -30,7 +31,8 @@ def assert_on_target(usage, rows):
     (sizes, targets), taken = plain_targets(rows), Counter()
     assert_rows(usage.select("doc_id", "size"), [(row[0], len(words_of(row[1]))) for row in rows])
     for row in usage.collect():
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 3 * row.size
         taken[row.source] += row.taken
     assert taken == pytest.approx(targets, abs=0.5001)
@@ -44,7 +46,8 @@ def test_blocks_are_full_and_every_stretch_of_the_mix_is_near_the_weights(spark)
 
     filled, read, sources = Counter(), Counter(), {}
     for piece in in_order:
-        assert (piece.slot_offset, piece.first_word) == (filled[piece.slot], read[piece.item, piece.epoch])
+        assert piece.slot_offset == filled[piece.slot]
+        assert piece.first_word == read[piece.item, piece.epoch]
         assert sources.setdefault(piece.slot, piece.item.origin.source) == piece.item.origin.source
         filled[piece.slot] += piece.n_words
         read[piece.item, piece.epoch] += piece.n_words

@@ -62,7 +62,10 @@ def test_trees_learn_an_interaction_and_the_expression_scores_like_them(spark):
     margins = sum(tree.predict(rows) for tree in trees)
     assert ((margins > 0) == labels).all()
     table = frame(spark, "features array<int>", zip(rows.tolist()))
-    assert_rows(table.select("features", margin(trees, F.col("features"))), zip(rows.tolist(), margins.tolist()))
+    assert_rows(
+        table.select("features", margin(trees, F.col("features"))),
+        zip(rows.tolist(), margins.tolist()),
+    )
 
 
 def test_a_threshold_is_the_lowest_that_keeps_the_precision():
@@ -72,13 +75,15 @@ def test_a_threshold_is_the_lowest_that_keeps_the_precision():
 
 
 def test_the_strict_patterns_match_like_their_plain_forms_and_their_spans_stay(spark, model):
-    parts = [*"a@.-_+ ()%0", "b.c", "@x.y", "1.2", ".255", ".256", ".007", "+1 ", "4111", " 1111", "\U0001f600"]
+    parts = [*"a@.-_+ ()%0\U0001f600", *"b.c|@x.y|1.2|.255|.256|.007|+1 |4111| 1111".split("|")]
     draw = random.Random(0)
     texts = ["".join(draw.choices([*parts, "4111111111111111"], k=25)) for _ in range(3_000)]
     base = spans_of(spark, model, texts, "base")
     assert base == [plain_base(text) for text in texts]
     assert {span[0] for spans in base for span in spans} == set(PLAIN_PATTERNS)
-    assert all(set(few) <= set(all_) for few, all_ in zip(base, spans_of(spark, model, texts, "spans")))
+    assert all(
+        set(few) <= set(all_) for few, all_ in zip(base, spans_of(spark, model, texts, "spans"))
+    )
 
 
 def test_the_model_finds_nearly_all_planted_data_in_new_sentences(spark, model):
@@ -95,7 +100,7 @@ def test_the_model_finds_nearly_all_planted_data_in_new_sentences(spark, model):
 def test_format_and_context_decide_what_is_redacted(spark, model):
     cases = {
         "\U0001f600 write to ann [at] example [dot] org now": "\U0001f600 write to [EMAIL] now",
-        "﻿mail a@example.com﻿, 10.0.0.1": "﻿mail [EMAIL]﻿, [IP]",
+        "\ufeffmail a@example.com\ufeff, 10.0.0.1": "\ufeffmail [EMAIL]\ufeff, [IP]",
         "Please call 2025550143 today": "Please call [PHONE] today",
         "or (202) 555-0143.": "or [PHONE].",
         "see 1234567812345678 4111111111111111 here": "see 1234567812345678 [CARD] here",
@@ -114,10 +119,13 @@ def test_format_and_context_decide_what_is_redacted(spark, model):
 
 def test_long_runs_and_thousands_of_spans_take_neither_stack_nor_ages(spark, model):
     runs = [part * 100_000 for part in ("7", "a", "a.", "a-")]
-    texts = [f"{run} @ 1 x@example.com" for run in runs] + ["at 10.0.0.1 é " * 10_000, "1 " * 50_000]
+    texts = [f"{run} @ 1 x@example.com" for run in runs]
+    texts += ["at 10.0.0.1 é " * 10_000, "1 " * 50_000]
     counts = [len(spans) for spans in spans_of(spark, model, texts, "base")]
     assert counts == [1, 1, 1, 1, 10_000, 0]
-    cleaned = dict(rows_of(redact(documents(spark, enumerate(texts)), model).select("doc_id", "text")))
+    cleaned = dict(
+        rows_of(redact(documents(spark, enumerate(texts)), model).select("doc_id", "text"))
+    )
     assert cleaned[4] == "at [IP] é " * 10_000
 
 

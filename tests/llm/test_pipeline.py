@@ -21,7 +21,9 @@ def test_junk_and_copies_go_private_data_is_tagged_and_the_rest_is_mixed(spark,
     labels = [(row[0], 1) for row in good[:15]] + [(row[0], 0) for row in junk[:5]]
     write_labels(spark, tmp_path, labels)
 
-    given = docs = with_clashing_columns(documents(spark, [*good, *junk, *copies, private, *ODD_ROWS]))
+    given = docs = with_clashing_columns(
+        documents(spark, [*good, *junk, *copies, private, *ODD_ROWS])
+    )
     texts = []
     for name, stage in corpus_pipeline.STAGES[:-1]:
         stage(spark, docs, str(tmp_path)).write.parquet(str(tmp_path / name))
@@ -35,7 +37,9 @@ def test_junk_and_copies_go_private_data_is_tagged_and_the_rest_is_mixed(spark,
     assert sorted(redacted) == [*(row[:2] for row in good), (400, f"{prose(400, 300)} [EMAIL]")]
     assert set(mixed) <= set(redacted) and max(Counter(mixed).values()) == 3
     encoded = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
-    assert_rows(encoded.select("doc_id", "round_trip"), [(row.doc_id, True) for row in docs.collect()])
+    assert_rows(
+        encoded.select("doc_id", "round_trip"), [(row.doc_id, True) for row in docs.collect()]
+    )
     assert all(words_of(row.text) for row in docs.collect())
 
 

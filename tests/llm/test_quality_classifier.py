@@ -60,7 +60,8 @@ def test_where_sites_differ_little_a_small_one_is_shrunk_to_the_corpus(spark):
 
 
 def test_odd_rows_and_no_rows(spark, odd, empty):
-    verdicts = [(1, 1), (1, 1), (1, 0), (2, None), (None, 0), (9, 1), *((n, 0) for n in (6, 8, 10, 11, 2**63 - 1))]
+    verdicts = [(1, 1), (1, 1), (1, 0), (2, None), (None, 0), (9, 1)]
+    verdicts += [(doc_id, 0) for doc_id in (6, 8, 10, 11, 2**63 - 1)]
     labels = frame(spark, LABELS, verdicts)
     scores = score_quality(odd, labels).select("doc_id", F.col("score").between(0, 1))
     assert_rows(scores, [(row[0], True) for row in ODD_ROWS])

@@ -18,7 +18,9 @@ def plain_counts(doc_id, text, *_):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     times = Counter(windows)
-    repeats = len({at + step for at, window in enumerate(windows) if times[window] > 1 for step in range(3)})
+    repeats = len(
+        {at + step for at, window in enumerate(windows) if times[window] > 1 for step in range(3)}
+    )
     symbols = sum(char in "#*$%&|<>" for char in text or "")
     counts = (len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats)
     return (doc_id, *counts, len(words) < 50 or 2 * repeats > len(words))
@@ -27,11 +29,19 @@ def plain_counts(doc_id, text, *_):
 def test_merged_sketches_equal_one_sketch_of_all_values_and_are_accurate(spark):
     draw = random.Random(0)
     values = sorted([0.0] * 100 + [draw.lognormvariate(0, 3) for _ in range(900)])
-    rows = frame(spark, "whole int, part int, value double", [(0, draw.randrange(7), v) for v in values])
-    merged = quantile_sketch.merge(quantile_sketch.sketch(rows, ["whole", "part"], "value"), ["whole"])
+    rows = frame(
+        spark, "whole int, part int, value double", [(0, draw.randrange(7), v) for v in values]
+    )
+    merged = quantile_sketch.merge(
+        quantile_sketch.sketch(rows, ["whole", "part"], "value"), ["whole"]
+    )
     assert_rows(merged, rows_of(quantile_sketch.sketch(rows, ["whole"], "value")))
-    found = quantile_sketch.quantiles(merged, ["whole"], {"low": 0.1, "middle": 0.5, "top": 1.0}).first()
-    assert found[1:] == pytest.approx((1000, 0, values[499], values[-1]), rel=quantile_sketch.RELATIVE_ERROR)
+    found = quantile_sketch.quantiles(
+        merged, ["whole"], {"low": 0.1, "middle": 0.5, "top": 1.0}
+    ).first()
+    assert found[1:] == pytest.approx(
+        (1000, 0, values[499], values[-1]), rel=quantile_sketch.RELATIVE_ERROR
+    )
 
 
 def test_the_base_fails_below_50_words_and_above_half_repeats(spark):
@@ -49,7 +59,8 @@ def test_what_is_usual_in_one_source_is_junk_in_another_and_in_a_small_one(spark
 
     rows = [(n, prose(n), "en", "essays") for n in range(200)]
     rows += [(n, marked(n), "en", None) for n in range(200, 240)]
-    rows += [(240, marked(0), "en", "essays"), (241, marked(1), "en", "tiny"), (242, prose(0), "xx", "tiny")]
+    rows += [(240, marked(0), "en", "essays"), (241, marked(1), "en", "tiny")]
+    rows += [(242, prose(0), "xx", "tiny")]
     rejected = apply_rules(documents(spark, rows)).where("NOT kept")
     assert_rows(rejected.select("doc_id", "failed_rules"), [(240, ["symbols"]), (241, ["symbols"])])
 
@@ -66,7 +77,10 @@ def test_odd_rows_and_no_rows(odd, empty):
 
 def test_the_query_counts_exactly_and_agrees_with_the_labels(spark, data_dir):
     result = queries.quality_rules(spark, data_dir)
-    assert_rows(result.drop("kept", "failed_rules"), [plain_counts(*row) for row in given_rows(data_dir)])
-    verdicts = Counter(rows_of(result.join(read_labels(spark, data_dir), "doc_id").where("NOT base_failed").select("quality", "kept")))
+    assert_rows(
+        result.drop("kept", "failed_rules"), [plain_counts(*row) for row in given_rows(data_dir)]
+    )
+    labelled = result.join(read_labels(spark, data_dir), "doc_id").where("NOT base_failed")
+    verdicts = Counter(rows_of(labelled.select("quality", "kept")))
     assert verdicts[1, False] <= 0.01 * verdicts[1, True]
     assert verdicts[0, True] <= 0.1 * verdicts[0, False]

@@ -63,7 +63,9 @@ def test_a_fibonacci_word_is_sorted_through_many_levels_of_recursion():
 
 def test_a_repeat_needs_the_whole_window_within_one_document(spark):
     text = prose(1)[:100]
-    rows = [(5, text), (6, f"!{text[:99]}"), (7, text[99:] + text[:50]), (8, text[50:]), (9, f"<{text}>")]
+    rows = list(
+        enumerate([text, f"!{text[:99]}", text[99:] + text[:50], text[50:], f"<{text}>"], 5)
+    )
     kept = [*((doc_id, own.encode()) for doc_id, own in rows[:4]), (9, b"<>")]
     assert_rows(remove_repeats(documents(spark, rows)).select("doc_id", "kept"), kept)
 
@@ -86,8 +88,9 @@ def test_odd_rows_and_no_rows(odd, empty):
 
 
 def test_the_query_on_the_given_documents(spark, data_dir):
+    plain = brute_force(sorted(given_rows(data_dir)), 100)
     expected = [
         (doc_id, size, size - len(kept), len(starts), hashlib.sha256(kept).hexdigest())
-        for (doc_id, _), (size, starts, _, kept) in brute_force(sorted(given_rows(data_dir)), 100).items()
+        for (doc_id, _), (size, starts, _, kept) in plain.items()
     ]
     assert_rows(queries.suffix_array_dedup(spark, data_dir), expected)

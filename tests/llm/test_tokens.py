@@ -30,7 +30,9 @@ def tricky_rows():
     """Runs of spaces and marks, whose merges tie, and pieces that are glued together at random."""
     draw = random.Random(0)
     pieces = [*load_vocabulary().ids, *["\n", "\U0001f9ea", "▁", "  ", "𠀀"] * 300]
-    runs = [f"{sign * n}{tail}" for sign in " -=a." for n in range(40) for tail in ("", "the", "\n")]
+    runs = [
+        f"{sign * n}{tail}" for sign in " -=a." for n in range(40) for tail in ("", "the", "\n")
+    ]
     glued = ["".join(draw.choices(pieces[: draw.choice([900, None])], k=12)) for _ in range(4_000)]
     return list(enumerate(runs + glued))
 
@@ -67,14 +69,19 @@ def test_decoding_gives_every_text_back(odd):
 
 def test_decoding_passes_over_what_is_no_piece(spark, library):
     ids = library.encode("two words")
-    given = [([1, *ids, 2],), ([-5, None, *ids, 10**9],), (None,), ([library.piece_to_id("<0xFF>")],)]
+    given = [
+        ([1, *ids, 2],),
+        ([-5, None, *ids, 10**9],),
+        (None,),
+        ([library.piece_to_id("<0xFF>")],),
+    ]
     decoded = frame(spark, "ids array<long>", given).select(decode(F.col("ids")))
-    assert_rows(decoded, zip(["two words", "two words", "", "�"]))
+    assert_rows(decoded, zip(["two words", "two words", "", "\ufffd"]))
 
 
 def test_bytes_that_are_no_text_are_read_as_replacement_characters(spark, library):
     broken = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS string) AS text")
-    ids = library.encode("a�b")
+    ids = library.encode("a\ufffdb")
     assert_rows(count_tokens(broken), [(1, 3, len(ids))])
     assert_rows(encode(broken), [(1, len(ids), ids, False)])
 
@@ -105,8 +112,12 @@ def test_a_model_that_drops_spaces_is_refused(tmp_path):
 
 def test_the_queries_on_the_given_documents_need_no_shuffle(spark, library, data_dir):
     rows = [(doc_id, text, library.encode(text)) for doc_id, text, *_ in given_rows(data_dir)]
-    counted, encoded = queries.token_counts(spark, data_dir), queries.piece_encoding(spark, data_dir)
-    assert_rows(counted, [(n, len(text.encode()), len(ids), len(ids) > 4096) for n, text, ids in rows])
+    counted, encoded = queries.token_counts(spark, data_dir), queries.piece_encoding(
+        spark, data_dir
+    )
+    assert_rows(
+        counted, [(n, len(text.encode()), len(ids), len(ids) > 4096) for n, text, ids in rows]
+    )
     assert_rows(encoded, [(doc_id, len(ids), ids, True) for doc_id, _, ids in rows])
     for plan in map(plan_of, (counted, encoded)):
         assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
