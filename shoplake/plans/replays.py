@@ -304,7 +304,7 @@ def silver_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tenant_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Erase the tenants whose number begins with 0 from a copy of the lake; what each store held."""
+    """Erase the tenants whose number begins with 0 from a copy; what each store held of whom."""
     copy = Scratch(spark, SANDBOX)
     lake = sandbox_lake(spark, copy)
     Inbox(spark, lake.inbox).deliver(read_archives(spark, data_dir))

@@ -50,7 +50,8 @@ def _lines(entity: str, rows: DataFrame) -> DataFrame:
     member = F.concat_ws("/", TENANT, F.date_format(DAY, "ddMMyyyy"), F.lit(f"{entity}.csv"))
     place = [F.concat(TENANT, F.lit(".zip")).alias("archive"), member.alias("member")]
     headers = latest.select(*place, header.alias("fields"), F.lit(False).alias("is_record"))
-    records = backup_selector(latest)(rows).select(*place, F.array(*map(quoted, names)), F.lit(True))
+    fields = F.array(*map(quoted, names))
+    records = backup_selector(latest)(rows).select(*place, fields, F.lit(True))
     # A lone value of nothing but spaces would be read as a blank line.
     line = F.col("line")
     visible = F.when(csv.is_filled(line), line).otherwise(F.format_string('"%s"', line))
@@ -68,6 +69,7 @@ def exported_members(spark: SparkSession, folder: str) -> DataFrame:
     return (
         Inbox(spark, folder)
         .members(with_text=True)
+        .dropna(subset="member")
         .withColumn("records", F.transform(records, csv.split_fields))
         .withColumn("values", F.array_remove(values, ""))
         .select(

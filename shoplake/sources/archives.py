@@ -61,7 +61,11 @@ class Inbox:
         return files.write_files(archives.withColumn("path", name), self.uri)
 
     def archives(self) -> DataFrame:
-        """`archive`, `archive_id`, `received_at` and `size_bytes` of the files there now."""
+        """`archive`, `archive_id`, `received_at` and `size_bytes` of the files there now.
+
+        Those without the ending `.zip` are listed too, and count as unreadable without being
+        opened. Only if their names are hidden as well are they taken for work in progress.
+        """
         if not self._folder.exists():
             raise FileNotFoundError(f"There is no archive folder {self.uri}")
         return _identify(files.list_files(self._spark, self.uri))
@@ -149,7 +153,8 @@ def _identify(listing: DataFrame, *keep: str) -> DataFrame:
         return F.regexp_extract("path", STAMPED_NAME, group).try_cast("bigint")
 
     modified = F.unix_millis("modified_at")
-    return listing.where(F.lower("path").endswith(".zip")).select(
+    is_hidden = F.col("path").rlike(r"(?:\A|/)[_.]")
+    return listing.where(F.lower("path").endswith(".zip") | ~is_hidden).select(
         F.col("path").alias("archive"),
         F.coalesce(stamp(1), F.xxhash64("path", "size_bytes", modified)).alias("archive_id"),
         F.timestamp_micros(F.coalesce(stamp(2), modified * 1000)).alias("received_at"),

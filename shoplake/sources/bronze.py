@@ -18,6 +18,9 @@ from shoplake.session import job_settings
 from shoplake.sources import files
 from shoplake.sources.folders import Folder
 
+# Those of the zone, and then the tenant, the day and the file.
+PATH_SEGMENTS = len(RAW_PREFIX.split("/")) + 3
+
 
 def restore_bronze(uploads: DataFrame, lake: Lake) -> int:
     """Rebuild the bronze zone from its upload log, and return the number of files."""
@@ -66,9 +69,11 @@ class BronzeScan:
             stored = spark.read.load(folder.uri, "binaryFile", recursiveFileLookup=True)
         name = F.col("_metadata.file_name")
         wanted = stored.where(name.isin([entity + CSV_ENDING for entity in lake.entities]))
-        is_split = is_large(lake, F.substring_index(name, CSV_ENDING, 1), F.col("_metadata.file_size"))
+        size = F.col("_metadata.file_size")
+        is_split = is_large(lake, F.substring_index(name, CSV_ENDING, 1), size)
         path = _lake_path(folder.relative(F.col("_metadata.file_path")))
-        self._whole = well_formed(wanted.where(~is_split).select(path, F.col("content").cast("string")))
+        content = F.col("content").cast("string")
+        self._whole = well_formed(wanted.where(~is_split).select(path, content))
         # These paths are a small part of the file index that this process holds already.
         large = well_formed(wanted.where(is_split).select(path)).select("path").collect()
         self._large = LargeFiles(spark, lake, [row.path for row in large]) if large else None
@@ -90,10 +95,10 @@ class LargeFiles:
         root, line = Folder(spark, lake.root), F.col("line")
         with job_settings(spark):
             text = spark.read.text([f"{root.uri}/{path}" for path in paths])
-        own_path = F.substring_index("_metadata.file_path", "/", -len(paths[0].split("/")))
-        self._lines = text.select(files.decoded(own_path).alias("path"), F.col("value").alias("line"))
+        own_path = F.substring_index("_metadata.file_path", "/", -PATH_SEGMENTS)
+        self._lines = text.select(files.decoded(own_path), "value").toDF("path", "line")
 
-        listed = spark.createDataFrame([(path, True) for path in paths], "path string, is_large boolean")
+        listed = spark.createDataFrame(zip(paths), ["path"]).withColumn("is_large", F.lit(True))
         header = F.when(F.col("error").isNull(), csv.without_byte_order_mark(F.col("content")))
         headers = broadcast_if_small(
             files.fetch_texts(listed, lake.root).select(

@@ -89,6 +89,6 @@ class KeyedTable:
 
 
 def _first_to_fold(sizes: list[int]) -> int:
-    """The oldest part that all newer ones together have caught up with; at most the last but one."""
+    """The oldest part that the newer ones together have caught up with, or the last but one."""
     caught_up = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
     return next(caught_up, len(sizes) - 2)

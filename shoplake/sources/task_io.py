@@ -331,6 +331,9 @@ def index_slices(
     """Members of archive files; each row stands for the entries that start in one byte range."""
     inbox = FileTree(root)
     for row in rows:
+        if not row["archive"].lower().endswith(".zip"):
+            yield row | {"error": "The name doesn't end in .zip"}
+            continue
 
         def owns(entry: zipfile.ZipInfo, row: dict = row) -> bool:
             position = max(entry.header_offset, 0) // slice_bytes
@@ -384,7 +387,10 @@ def pack_archives(root: str, rows: Iterator[dict]) -> Iterator[dict]:
     """Stream lines, which arrive sorted by `archive` and `member`, into ZIP files."""
     folder = FileTree(root)
     for name, members in itertools.groupby(rows, key=lambda row: row["archive"]):
-        with folder.create(name) as sink, zipfile.ZipFile(sink, "w", zipfile.ZIP_DEFLATED) as archive:
+        with (
+            folder.create(name) as sink,
+            zipfile.ZipFile(sink, "w", zipfile.ZIP_DEFLATED) as archive,
+        ):
             for member, lines in itertools.groupby(members, key=lambda row: row["member"]):
                 entry = archive.open(member, "w", force_zip64=True)
                 with io.TextIOWrapper(entry, "utf-8", newline="") as text:

@@ -51,8 +51,9 @@ def test_every_latest_backup_is_exported_with_all_its_values(spark, data_dirs, e
     for entity, names in USUAL_COLUMNS.items():
         table = plain.table(data_dirs[export], f"silver_{entity}")
         header = ",".join(names).replace("src_mobile_number", "mobile_number")
-        for tenant, day in dict(sorted((row["mobile_number"], row["entry_date"]) for row in table)).items():
-            rows = [row for row in table if (row["mobile_number"], row["entry_date"]) == (tenant, day)]
+        backups = [(row["mobile_number"], row["entry_date"]) for row in table]
+        for tenant, day in dict(sorted(backups)).items():
+            rows = [row for row, backup in zip(table, backups) if backup == (tenant, day)]
             values = [row[name] for row in rows for name in names if row[name]]
             member = f"{tenant}/{day:%d%m%Y}/{entity}.csv"
             expected.append((tenant, member, header, len(rows), len(values), len("".join(values))))
@@ -64,8 +65,11 @@ def test_an_erased_shop_leaves_no_byte_behind_and_its_namesake_is_untouched(spar
     with Scratch(spark, "lake") as copy:
         with pytest.raises(ValueError, match="this run"):
             erase_tenants(copy, lake, leaving)
-        lake, root = replace(lake, root=copy.path, curated=("bills",)), Path(copy.path[len("file:") :])
-        members = {f"{tenant}/01072025/bills.csv": f"id\nof {tenant}\n" for tenant in ("0987", "987")}
+        lake = replace(lake, root=copy.path, curated=("bills",))
+        root = Path(copy.path.removeprefix("file:"))
+        members = {
+            f"{tenant}/01072025/bills.csv": f"id\nof {tenant}\n" for tenant in ("0987", "987")
+        }
         put_archive(root / "inbox", 1, 0, zipped(members | {"./0987/photo.jpg": "of 0987"}))
         put_archive(root / "inbox", 2, 0, b"cut off")
         for _ in range(2):

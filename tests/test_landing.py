@@ -132,6 +132,14 @@ def test_damaged_and_empty_downloads_are_quarantined_at_any_size(spark, lake, in
     assert_rows(turned_away, [(number, "unreadable_archive") for number in (2, 3, 4)])
 
 
+def test_a_file_that_is_not_named_like_an_archive_is_turned_away_unopened(spark, lake, inbox, land):
+    inbox.mkdir()
+    for name in ("backup.rar", ".backup.part"):
+        (inbox / name).write_bytes(zipped({"1/01072025/bills.csv": "id"}))
+    assert land() == 0
+    assert_rows(read_quarantine(spark, lake).select("archive"), [("backup.rar",)])
+
+
 def test_a_storage_fault_is_no_damage_and_fails_the_task(inbox, monkeypatch):
     class Flaky(pa.BufferReader):
         def read_at(self, *_):

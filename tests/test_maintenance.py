@@ -121,7 +121,10 @@ def test_a_merge_that_dies_at_any_point_changes_nothing_and_can_be_repeated(
         write(folder, name, text[:3])
         raise OSError("a made-up crash")
 
-    crashes = [(keyed_table, "overwrite", die_after_the_rows), (Folder, "write", die_within_the_list)]
+    crashes = [
+        (keyed_table, "overwrite", die_after_the_rows),
+        (Folder, "write", die_within_the_list),
+    ]
     for crash in crashes:
         with monkeypatch.context() as patch, pytest.raises(OSError):
             patch.setattr(*crash)

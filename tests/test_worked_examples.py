@@ -30,7 +30,9 @@ def after(days):
 
 def test_debts_change_their_class_after_30_and_90_days_and_the_oldest_are_paid_first(table):
     amounts = {30: "1", 31: "20", 90: "300", 91: "4000"}
-    credits = [(who, "credit", sum_, str(after(-age))) for who in "ab" for age, sum_ in amounts.items()]
+    credits = [
+        (who, "credit", sum_, str(after(-age))) for who in "ab" for age, sum_ in amounts.items()
+    ]
     others = [
         ("a", "credit", "1", str(after(-30))),
         ("a", "credit", "-5", str(DAY_1)),
@@ -41,7 +43,11 @@ def test_debts_change_their_class_after_30_and_90_days_and_the_oldest_are_paid_f
     ledger = table("udhari_records", "customer_id kind amount record_date", *credits, *others)
     assert_rows(
         credit.age_debts(ledger),
-        [("1_a", 4321, 0, 1, 320, 4000, 0), ("1_b", 4321, 4100, 1, 220, 0, 0), ("1_c", 0, 7, 0, 0, 0, 7)],
+        [
+            ("1_a", 4321, 0, 1, 320, 4000, 0),
+            ("1_b", 4321, 4100, 1, 220, 0, 0),
+            ("1_c", 0, 7, 0, 0, 0, 7),
+        ],
     )
 
 
@@ -69,7 +75,9 @@ def test_a_bill_that_returns_is_inserted_again_and_null_differs_from_a_status(ta
 
 def test_a_price_period_outlasts_a_new_spelling_but_not_an_absence(table):
     steady = [(DAY_1, "a", "40"), (DAY_2, "a", "40.00"), (DAY_3, "a", "N/A")]
-    products = table("products", "day product_id price", *steady, (DAY_1, "b", "9"), (DAY_3, "b", "9"))
+    products = table(
+        "products", "day product_id price", *steady, (DAY_1, "b", "9"), (DAY_3, "b", "9")
+    )
     assert_rows(
         history.price_periods(products),
         [
@@ -157,12 +165,18 @@ def test_a_bill_is_unbalanced_by_a_single_paisa(table):
 
 
 def test_customers_without_bills_stay_and_a_bill_may_postdate_the_backup(table):
-    bought = [("1", "a", str(after(-9)), "4"), ("2", "a", str(DAY_3), "6"), ("3", "x", str(DAY_1), "1")]
+    bought = [
+        ("1", "a", str(after(-9)), "4"),
+        ("2", "a", str(DAY_3), "6"),
+        ("3", "x", str(DAY_1), "1"),
+    ]
     summary = sales.purchases_per_customer(
         table("customers", "customer_id name", ("a", "A"), ("b", "B")),
         table("bills", "bill_id customer_id bill_date total", *bought),
     )
-    assert_rows(summary, [("1_a", "A", 2, 10, after(-9), DAY_3, -2), ("1_b", "B", 0, 0, None, None, None)])
+    assert_rows(
+        summary, [("1_a", "A", 2, 10, after(-9), DAY_3, -2), ("1_b", "B", 0, 0, None, None, None)]
+    )
 
 
 def test_a_list_price_counts_from_its_own_day_and_never_earlier(table):
@@ -180,7 +194,9 @@ def test_a_list_price_counts_from_its_own_day_and_never_earlier(table):
 
 
 def test_a_batch_is_good_through_its_expiry_date_and_warned_of_for_90_days(spark):
-    batches = "".join(f"p,{qty},{after(days)}\n" for days, qty in {-1: 1, 0: 20, 90: 300, 91: 4000}.items())
+    batches = "".join(
+        f"p,{qty},{after(days)}\n" for days, qty in {-1: 1, 0: 20, 90: 300, 91: 4000}.items()
+    )
     files = uploads(spark, {("1", DAY_1, "stock"): f"product_id,qty,expiry_date\n{batches}"})
     assert_rows(stock.expiring_stock(files), [("1_p", DAY_1, 1, 320, after(-1))])
 
@@ -189,16 +205,24 @@ def test_keys_are_ambiguous_only_within_a_backup(table):
     rows = [("7", "x"), ("7", "x"), ("07", "x"), ("07", None), ("7 ", "x"), (None, "x")]
     bills = table("bills", "day bill_id note", *((DAY_1, *row) for row in rows), (DAY_2, "7 ", "y"))
     assert_rows(
-        keys.ambiguous_keys(bills, "bill_id").select("global_key", "row_count", "variant_count", "problem"),
+        keys.ambiguous_keys(bills, "bill_id").select(
+            "global_key", "row_count", "variant_count", "problem"
+        ),
         [("1_7", 2, 1, "repeated"), ("1_07", 2, 2, "conflict"), ("1", 1, 1, "null_id")],
     )
 
 
 def test_shops_that_differ_by_leading_zeros_would_collide(table):
-    rows = [("0987", "a"), ("0987", "a"), ("0987", "b"), ("987", "a"), ("9870", "a"), ("0", None), ("00", "a")]
+    rows = [("0987", "a"), ("0987", "a"), ("0987", "b"), ("987", "a"), ("9870", "a")]
+    rows += [("0", None), ("00", "a")]
     assert_rows(
         keys.numeric_collisions(table("bills", "shop bill_id", *rows)),
-        [("0987", "987", 2, 3, 2, 1), ("987", "987", 2, 1, 1, 1), ("0", "0", 2, 1, 0, 0), ("00", "0", 2, 1, 1, 0)],
+        [
+            ("0987", "987", 2, 3, 2, 1),
+            ("987", "987", 2, 1, 1, 1),
+            ("0", "0", 2, 1, 0, 0),
+            ("00", "0", 2, 1, 1, 0),
+        ],
     )
 
 
@@ -214,7 +238,9 @@ def test_a_parent_must_be_in_the_same_backup(table):
 def test_shrinking_to_exactly_80_percent_is_no_alert(table):
     ids = {DAY_1: "abcde", DAY_2: "abcd", DAY_3: "aaaabx"}
     bills = table("bills", "day bill_id", *((day, bill) for day in ids for bill in ids[day]))
-    assert_rows(backups.shrunken_backups({"bills": bills}), [("bills", "1", DAY_3, 3, DAY_2, 4, 0.75)])
+    assert_rows(
+        backups.shrunken_backups({"bills": bills}), [("bills", "1", DAY_3, 3, DAY_2, 4, 0.75)]
+    )
     assert_rows(
         backups.row_churn(bills),
         [("1", DAY_1, None, 0, 5, 0), ("1", DAY_2, DAY_1, 4, 0, 1), ("1", DAY_3, DAY_2, 2, 1, 2)],
@@ -223,7 +249,10 @@ def test_shrinking_to_exactly_80_percent_is_no_alert(table):
 
 def test_a_shop_is_stale_from_the_fifteenth_day(table):
     sent = [("0987", DAY_1), ("987", DAY_2), ("5", DAY_1), ("5", after(15))]
-    tables = {"bills": table("bills", "shop day", *sent), "products": table("products", "shop", ("5",))}
+    tables = {
+        "bills": table("bills", "shop day", *sent),
+        "products": table("products", "shop", ("5",)),
+    }
     assert_rows(
         backups.freshness(tables),
         [
