@@ -13,43 +13,39 @@ bound to shed work, and none can lose a link:
 5. A task indexes one block and runs a T-occurrence search for each member of another. It returns
    counts and a spanning forest, never the pairs.
 
-The search in one meeting still takes time in proportion to its links, as they are all counted.
+Counting the links of a meeting takes time in proportion to them. If only the groups are wanted, a
+crowded meeting is first searched from one block. All that this connects needn't be compared with
+each other, so a huge group of near copies costs little more than its size.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.arrays import offsets_of
 from shoplake.llm.corpus import document_key, keyed_rows, measured_side, whole_text, workspace
-from shoplake.llm.divide_skip import InvertedIndex
+from shoplake.llm.meetings import MeetingSearch, components_of
 from shoplake.llm.shingles import shingle_set
-from shoplake.operators.balance import spread
-from shoplake.operators.graphs import connected_components
 from shoplake.operators.joins import lookup
 from shoplake.scratch import Scratch, materialize
 
 # Added to the share of shingles that must be unique, since a text's hashes aren't spread evenly.
 COUNTING_MARGIN = 0.08
-CELL = ("leader", "low", "high")
-LINKS = "family long, root long, links long"
 
 
 def similarity_groups(
     documents: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
+    count_links: bool = True,
     block_shingles: int = 50_000,
 ) -> DataFrame:
     """Link documents whose sets of shingles have a similarity of `threshold` or more.
 
-    Returns per row its `key`, `doc_id`, `n_shingles`, `n_links` (the other rows it is linked to)
-    and `first`, the smallest key that it reaches by links, its own included.
+    Returns per row its `key`, `doc_id`, `n_shingles` and `first`, the smallest key that it reaches
+    by links, its own included. With `count_links`, `n_links` is the number of rows it is linked to.
 
     A similarity exactly on the threshold links. Texts without words, null ones included, link to
     nothing, and long ones are compared whole. Repeated rows link to each other, and a null id
@@ -68,28 +64,26 @@ def similarity_groups(
             _shared_shingles(_hopeful_sets(sets, least), texts, shingle_words, least, scratch)
         )
         families = scratch.store(_families(shared))
-        links = scratch.store(
-            spread(_cells(families, least, block_shingles, scratch), *CELL)
-            .groupBy(*CELL)
-            .applyInArrow(lambda cell: _link_cell(cell, least), LINKS)
-        )
+        search = MeetingSearch(least, block_shingles, scratch)
+        meetings = _meetings(families, least, scratch)
+        links = search.all_links(meetings) if count_links else search.connecting_links(meetings)
         members = scratch.store(_members(sets, shared, families, links, least))
         firsts = members.groupBy("component").agg(F.min("key").alias("first"))
         by_digest = lookup(members.drop("key"), firsts, ["component"])
-        return materialize(
-            lookup(rows.drop("shingles"), by_digest, ["digest"]).select(
-                "key",
-                "key.doc_id",
-                F.col("size").alias("n_shingles"),
-                F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                F.coalesce("first", "key").alias("first"),
-            )
+        groups = lookup(rows.drop("shingles"), by_digest, ["digest"]).select(
+            "key",
+            "key.doc_id",
+            F.col("size").alias("n_shingles"),
+            F.coalesce("first", "key").alias("first"),
+            F.coalesce("n_links", F.lit(0)).alias("n_links"),
         )
+        return materialize(groups if count_links else groups.drop("n_links"))
 
 
 def drop_near_duplicates(documents: DataFrame, **settings) -> DataFrame:
     """One row of each of the `similarity_groups`, that with the smallest id, with all columns."""
-    firsts = similarity_groups(documents, **settings).where("key = first").select("key").distinct()
+    groups = similarity_groups(documents, count_links=False, **settings)
+    firsts = groups.where("key = first").select("key").distinct()
     return keyed_rows(documents).dropDuplicates(["key"]).join(firsts, "key").select("row.*")
 
 
@@ -163,13 +157,8 @@ def _families(shared: DataFrame) -> DataFrame:
     )
 
 
-def _cells(
-    families: DataFrame, least: Fraction, block_shingles: int, scratch: Scratch
-) -> DataFrame:
-    """Each family once for every cell, which is a leader and two of its blocks, that it is in.
-
-    `earlier` lists its smaller leaders, so that a pair is searched under one leader only.
-    """
+def _meetings(families: DataFrame, least: Fraction, scratch: Scratch) -> DataFrame:
+    """Each family once for every `leader` that it is sent to, with its `earlier` ones."""
     prefix = F.slice("shingles", 1, (F.size("shingles") - _least_overlap(least) + 1).cast("int"))
     prefixes = families.select("family", F.explode(prefix).alias("shingle"))
     leaders = (
@@ -182,64 +171,14 @@ def _cells(
         .groupBy("family")
         .agg(F.collect_set("leader").alias("leaders"))
         .join(families.drop("look"), "family")
-    ).withColumn("leader", F.explode("leaders"))
-    block_counts = invited.groupBy("leader").agg(
-        F.least(F.ceil(F.sum("size") / block_shingles), F.count("*")).alias("blocks")
     )
     return (
-        lookup(invited, measured_side(block_counts), ["leader"], "inner")
-        .withColumn("block", F.pmod(F.xxhash64("family"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            "leader",
-            F.least("block", "other").alias("low"),
-            F.greatest("block", "other").alias("high"),
-            "block",
-            "family",
-            "size",
-            "weight",
-            "shingles",
-            F.filter("leaders", lambda other: other < F.col("leader")).alias("earlier"),
-        )
+        invited.withColumn("leader", F.explode("leaders"))
+        .withColumn("earlier", F.filter("leaders", lambda other: other < F.col("leader")))
+        .drop("leaders")
     )
 
 
-def _link_cell(cell: pa.Table, least: Fraction) -> pa.Table:
-    """Search the low block for the members of the high one.
-
-    Returns for each linked family the rows that it gained as `links`, and as `root` the smallest
-    family that it reaches in this cell.
-    """
-    cell = cell.sort_by("block")
-    families, sizes, weights, blocks = (
-        cell[name].to_numpy() for name in ("family", "size", "weight", "block")
-    )
-    sets, earlier = cell["shingles"].combine_chunks(), cell["earlier"].combine_chunks()
-    shingles, bounds = sets.values.to_numpy(), offsets_of(sets)
-    met_under, met_by = earlier.values.to_numpy(), earlier.value_parent_indices().to_numpy()
-    shared_counts = np.diff(bounds)
-    indexed = np.count_nonzero(blocks == cell["low"][0].as_py())
-    index = InvertedIndex(shingles[: bounds[indexed]], shared_counts[:indexed])
-
-    of_both = least / (1 + least)
-    roots, links = families.copy(), np.zeros(len(cell), np.int64)
-    for query in np.flatnonzero(blocks == cell["high"][0].as_py()):
-        required = ((sizes + sizes[query]) * of_both.numerator - 1) // of_both.denominator + 1
-        is_eligible = required <= np.minimum(shared_counts, shared_counts[query])
-        is_eligible[min(query, indexed) :] = False
-        is_eligible[met_by[np.isin(met_under, met_under[met_by == query])]] = False
-        if not is_eligible.any():
-            continue
-        own = shingles[bounds[query] : bounds[query + 1]]
-        found, overlaps = index.search(own, int(required[is_eligible].min()), is_eligible)
-        partners = found[overlaps >= required[found]]
-        links[query] += weights[partners].sum()
-        links[partners] += weights[query]
-        joined = roots[np.append(partners, query)]
-        roots[np.isin(roots, joined)] = joined.min()
-    return pa.table({"family": families, "root": roots, "links": links}).filter(links > 0)
-
-
 def _members(
     sets: DataFrame, shared: DataFrame, families: DataFrame, links: DataFrame, least: Fraction
 ) -> DataFrame:
@@ -247,13 +186,12 @@ def _members(
 
     Two sets of one family have just the shared shingles in common, which may be too few.
     """
-    components = connected_components(links.selectExpr("family AS a", "root AS b"))
     common = F.size("shingles").cast("long")
     is_close = common * least.denominator >= (2 * F.col("size") - common) * least.numerator
     outcomes = (
         families.select("look", "family", "weight", is_close.alias("is_close"))
         .join(links.groupBy("family").agg(F.sum("links").alias("outer_links")), "family", "left")
-        .join(components.toDF("family", "component"), "family", "left")
+        .join(components_of(links), "family", "left")
     )
     by_set = lookup(shared.select("set_id", "look"), outcomes, ["look"], "inner")
     inner_links = F.when(F.col("is_close"), F.col("weight")).otherwise(F.col("copies")) - 1

@@ -89,6 +89,17 @@ def test_crowded_groups_give_the_same_links_in_any_blocks(spark, block_shingles)
     assert_like_brute_force(documents(spark, rows), rows, 1, 80, block_shingles=block_shingles)
 
 
+def test_a_crowd_of_near_copies_loses_no_outlier_when_links_are_not_counted(spark):
+    draw, base = random.Random(0), [f"w{number}" for number in range(40)]
+    texts = [" ".join(draw.sample(base, draw.choice([38, 38, 37, 33, 30]))) for _ in range(400)]
+    rows = list(enumerate(texts))
+    firsts = {row[2] for row in brute_force(rows, 1, 85)}
+    assert 20 < len(firsts) < 150
+    options = {"shingle_words": 1, "threshold": 0.85, "block_shingles": 400}
+    kept = drop_near_duplicates(documents(spark, rows), **options)
+    assert_rows(kept.select("doc_id"), zip(firsts))
+
+
 def test_odd_rows_and_no_rows(odd, empty):
     assert_like_brute_force(odd, ODD_ROWS, 4, 85)
     assert_rows(drop_near_duplicates(empty), [])
