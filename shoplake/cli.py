@@ -48,6 +48,7 @@ LOGS = {
     "files": read_file_audit,
     "quarantine": read_quarantine,
     "diversions": read_diversions,
+    "bill_states": lambda spark, lake: ingest.bill_states(spark, lake).read(),
 }
 SHOWN_ROWS = 40
 
@@ -154,7 +155,7 @@ def _stream(spark: SparkSession, lake: Lake, options: Namespace) -> None:
 
 
 def _show(spark: SparkSession, lake: Lake, options: Namespace) -> DataFrame:
-    """Read one of the lake's logs, or the report of a monitor."""
+    """Read one of the lake's logs, the streamed bills, or the report of a monitor."""
     if options.name in LOGS:
         return LOGS[options.name](spark, lake)
     return MONITORS[options.name](spark, lake).report()

@@ -18,7 +18,8 @@ MASTER_SCHEMA = (
 
 def customer_master(spark: SparkSession, lake: Lake) -> KeyedTable:
     """The lake's master table; merge the result of `master_changes` into it."""
-    return KeyedTable(spark, lake.gold("customer_master"), MASTER_SCHEMA, _newest_per_customer)
+    path = lake.gold("customer_master_parts")
+    return KeyedTable(spark, path, MASTER_SCHEMA, _newest_per_customer)
 
 
 def master_changes(customers: DataFrame, origin: str) -> DataFrame:

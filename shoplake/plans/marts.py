@@ -12,6 +12,7 @@ from shoplake.layout import Lake
 from shoplake.plans.customer_master import customer_master, master_changes
 from shoplake.plans.run_log import Run
 from shoplake.reports.column_types import store_typed_bills
+from shoplake.sources.partitioned import store_table
 from shoplake.sources.tables import read_silver, read_silver_tables
 
 
@@ -30,7 +31,7 @@ def _key_sketches(spark: SparkSession, lake: Lake) -> DataFrame:
 def _customer_master(spark: SparkSession, lake: Lake) -> DataFrame:
     master = customer_master(spark, lake)
     master.merge(master_changes(read_silver(spark, lake.root, "customers"), "silver"))
-    return master.read()
+    return store_table(master.read(), lake.gold("customer_master"))
 
 
 MARTS: dict[str, Callable[[SparkSession, Lake], DataFrame]] = {

@@ -77,6 +77,16 @@ def test_upkeep_changes_no_table_that_is_in_order(root, result_of):
     assert result_of("retention", root, columns="path") == []
 
 
+def test_a_shop_gets_its_data_back_and_its_erasure_is_only_planned(root, result_of, tmp_path):
+    before = stored_files(root, "*.csv")
+    assert main(["restore", root, str(tmp_path), "--tenants", "0987", "987"]) == 0
+    assert list(stored_files(tmp_path, "*")) == ["0987.zip"]
+    zones = {zone for (zone,) in result_of("erasure-plan", root, "0987", columns="zone")}
+    assert zones == {"archives", "bronze", "silver", "gold", "snapshots"}
+    assert main(["expired-snapshots", root]) == 0
+    assert stored_files(root, "*.csv") == before
+
+
 def test_queries_run_on_a_lake_that_lacks_usual_columns_and_entities(root, result_of):
     assert result_of("query", root, "files_per_tenant", columns="file_count") == [(3,)]
     assert result_of("query", root, "customer_purchase_summary", columns="spend") == [(40,)]
