@@ -59,7 +59,9 @@ class ZonesDiffer(RuntimeError):
 
 def _run(spark: SparkSession, lake: Lake, options: Namespace) -> DataFrame:
     """Take new archives through bronze, silver and gold to the snapshots."""
-    run = run_stages(spark, lake, options.archives, options.stages, options.incremental_gold)
+    run = run_stages(
+        spark, lake, options.archives, options.stages, options.incremental_gold, options.only_landed
+    )
     return read_run_log(spark, lake).where(F.col("run_id") == run.id).orderBy("finished_at")
 
 
@@ -184,6 +186,7 @@ def build_parser() -> ArgumentParser:
     run.add_argument("--archives", help="the folder of ZIP files; by default the lake's inbox")
     run.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
     run.add_argument("--incremental-gold", action="store_true", help="rewrite only what changed")
+    run.add_argument("--only-landed", action="store_true", help="don't list all of bronze")
 
     add("land-raw", _land_raw).add_argument("archives", help="the folder of ZIP files")
     add("attach", _attach)

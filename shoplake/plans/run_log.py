@@ -83,18 +83,23 @@ class Run:
     def failures(self) -> list[Step]:
         return [step for step in self.steps if step.status == "failed"]
 
-    def each_table(self, stage: str, tables: Iterable[str], work: TableWork, wave: int = 0) -> None:
-        """Do `work` for all tables, recording each as it ends."""
+    def each_table(
+        self, stage: str, tables: Iterable[str], work: TableWork, wave: int = 0, spent: float = 0
+    ) -> None:
+        """Do `work` for all tables, recording each as it ends.
+
+        The seconds `spent` beforehand on work that the tables share count for each of them.
+        """
         with job_settings(self.spark):
             self.steps += run_concurrently(
                 self.spark,
-                lambda table: self._attempt(stage, wave, table, work),
+                lambda table: self._attempt(stage, wave, table, work, spent),
                 tables,
                 self.lake.parallel_tables,
             )
 
-    def _attempt(self, stage: str, wave: int, table: str, work: TableWork) -> Step:
-        started = time.monotonic()
+    def _attempt(self, stage: str, wave: int, table: str, work: TableWork, spent: float) -> Step:
+        started = time.monotonic() - spent
         try:
             row_count = work(table)
         except Exception as failure:

@@ -29,8 +29,14 @@ def restore_bronze(uploads: DataFrame, lake: Lake) -> int:
         return files.write_files(latest_contents(in_zone), lake.root)
 
 
-def list_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Every file in the tree, empty and stray ones too, by its path from the lake's root."""
+def list_bronze(spark: SparkSession, lake: Lake, around: DataFrame | None = None) -> DataFrame:
+    """Every file in the tree, empty and stray ones too, by its path from the lake's root.
+
+    If the `path` of some files is given in `around`, only their folders are listed.
+    """
+    if around is not None:
+        folders = around.select(F.regexp_replace("path", r"/[^/]*\z", "").alias("path"))
+        return files.list_files(spark, lake.root, folders.distinct())
     listing = files.list_files(spark, lake.path(RAW_PREFIX))
     return listing.withColumn("path", _lake_path(F.col("path")))
 

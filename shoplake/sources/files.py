@@ -36,17 +36,20 @@ def in_tasks(
     return rows.mapInArrow(task_io.arrow_task(work, to_arrow_schema(columns)), columns)
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """`path`, `size_bytes` and `modified_at` of every file below `root`.
+def list_files(spark: SparkSession, root: str, folders: DataFrame | None = None) -> DataFrame:
+    """`path`, `size_bytes` and `modified_at` of every file below `root`, or in the given `folders`.
 
     Spark's file sources leave out empty files, which an audit must tell from missing ones. The
-    folders directly below `root` are dealt out to the executors, which walk them.
+    folders, by default those directly below `root`, are dealt out to executors, which walk them.
     """
     list_folders = partial(task_io.list_folders, Folder(spark, root).uri)
-    top = spark.range(1, numPartitions=1).selectExpr("'' AS path", "true AS is_folder")
-    children = spread(in_tasks(top, partial(list_folders, recursive=False), LISTING_SCHEMA), "path")
-    walked = in_tasks(children, partial(list_folders, recursive=True), LISTING_SCHEMA)
-    return walked.drop("is_folder")
+    if folders is None:
+        top = spark.range(1, numPartitions=1).selectExpr("'' AS path", "true AS is_folder")
+        children = in_tasks(top, partial(list_folders, recursive=False), LISTING_SCHEMA)
+    else:
+        children = folders.selectExpr("path", "true AS is_folder")
+    walk = partial(list_folders, recursive=True)
+    return in_tasks(spread(children, "path"), walk, LISTING_SCHEMA).drop("is_folder")
 
 
 def read_files(spark: SparkSession, root: str) -> DataFrame:

@@ -127,6 +127,19 @@ def read_or_empty(spark: SparkSession, path: str, schema: str, form: str = "parq
     return spark.read.schema(schema).format(form).load(path)
 
 
+def append_entry(rows: DataFrame, path: str) -> None:
+    """Add rows to a journal: a log whose entries are folders named by their time."""
+    rows.write.parquet(f"{path}/{unique_name()}")
+
+
+def read_entries(spark: SparkSession, path: str, schema: str, after: str = "") -> DataFrame:
+    """The rows of a journal, or only of its entries `after` a given `unique_name`."""
+    folder = Folder(spark, path)
+    if entries := [f"{folder.uri}/{name}" for name in folder.names() if name > after]:
+        return spark.read.schema(schema).parquet(*entries)
+    return empty_table(spark, schema)
+
+
 def store_table(rows: DataFrame, path: str, *partitions: str) -> DataFrame:
     """Write a job's output table in place of the last one, and return it as stored."""
     overwrite(rows, path, partitions)

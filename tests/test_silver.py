@@ -12,6 +12,7 @@ from shoplake.layout import BACKUP
 from shoplake.plans import file_audit, silver
 from shoplake.plans.file_audit import read_file_audit
 from shoplake.plans.run_log import Run, RunFailed
+from shoplake.plans.stages import run_stages
 from shoplake.reports import bronze as bronze_reports
 from shoplake.reports.contents import current_headers
 from shoplake.scratch import materialize
@@ -31,9 +32,11 @@ from tests.support.builders import (
     DAY_2,
     bronze_path,
     frame,
+    put_archive,
     put_bronze,
     stored_files,
     uploads,
+    zipped,
 )
 from tests.support.compare import assert_rows, plan_of, rows_of
 from tests.support.odd_export import MESSAGES, TRICKY_BILLS
@@ -176,6 +179,19 @@ def test_a_load_that_dies_inside_a_write_shows_nothing_unfinished_and_can_be_rep
     assert_rows(table.select("retailer_id"), zip("122334455"))
 
 
+def test_a_daily_load_lists_only_what_was_landed_or_has_failed(spark, lake, tmp_path):
+    put_bronze(lake, {("1", DAY_1, "bills"): "id\n1\n", ("2", DAY_1, "customers"): "id\n1\n"})
+    with pytest.raises(RunFailed):
+        load(spark, lake, only_landed=True, storage=failing_at("=1/", OSError))
+    put_archive(tmp_path / "inbox", 1, 0, zipped({"2/01072025/bills.csv": "id\n1"}))
+    run_stages(spark, lake, str(tmp_path / "inbox"), ["bronze"])
+    put_bronze(lake, {("3", DAY_1, "bills"): "id\n1\n"})
+    assert load(spark, lake, only_landed=True) == {"bills": 2}
+    assert_rows(read_backups(spark, lake.silver("bills")).select("retailer_id"), zip("12"))
+    assert load(spark, lake, only_landed=True) == {}
+    assert load(spark, lake) == {"bills": 1}
+
+
 def test_garbage_headers_neither_stop_nor_widen_the_files_of_other_shops(spark, lake):
     headerless = {(f"9{n}", DAY_1, "bills"): f"{n},n{n}\n1,2\n" for n in range(2_000)}
     wide = ",".join(f"c{number}" for number in range(20_001))
