@@ -6,10 +6,10 @@ tables cancels all that the texts share, however long they are. A cell left with
 gives it away; taking that out of its other cells frees more. If this peeling gets stuck, the
 difference was too large for the table, and larger ones are built.
 
-Paragraphs are the lines that hold more than white space, without that at their ends. They count
-as a set, so their order and repeats make no difference. Null and empty texts have none, and are
-alike. All work is done inside a row, so nothing is shuffled, ids may be null or repeated, and
-other columns are ignored. A text of n paragraphs takes about n log n steps.
+Paragraphs are the lines that hold more than white space, without that at their ends. They count as
+a set, so their order and repeats make no difference. Null and empty texts have none, and are alike.
+All work is done inside a row, so nothing is shuffled, ids may be null or repeated, and other
+columns are ignored. A text of n paragraphs takes about n log n steps. An empty table gives no rows.
 """
 
 from __future__ import annotations

@@ -50,7 +50,7 @@ def similarity_groups(
     A similarity exactly on the threshold links. Texts without words, null ones included, link to
     nothing, and long ones are compared whole. Repeated rows link to each other, and a null id
     counts as the smallest. Other columns are ignored. `block_shingles` bounds the work of one
-    search and doesn't affect the result.
+    search and doesn't affect the result. An empty table gives no rows.
     """
     least = Fraction(threshold).limit_denominator(1_000_000)
     if not 0 < least <= 1 or shingle_words < 1:

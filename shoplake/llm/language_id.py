@@ -106,7 +106,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel | None) -> Dat
 
     Only the text is read, so ids may be null or repeated, and other columns are ignored. Of equally
     likely languages the first by code point is named. A text without a letter, null included, is
-    `und` with score 0 and rejected, and so is every text if there is no model.
+    `und` with score 0 and rejected, and so is every text if there is no model. Long texts are
+    averaged whole, and an empty table gives no rows.
     """
     guess = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
     if model:

@@ -96,8 +96,8 @@ def plan_mix(
     rounded to a word, so only its last block is short. The same input and seed give the same mix.
 
     Null and empty texts have size 0 and are never taken, and a long text spans several blocks.
-    Repeated rows are separate documents; in `Mix.select`, one stands for all that agree in id,
-    text and source. Ids may be null, and other columns are ignored.
+    Repeated rows are separate documents; in `Mix.select`, one stands for all that agree in id, text
+    and source. Ids may be null, and other columns are ignored. An empty table gives an empty mix.
     """
     with workspace(documents.sparkSession, "mix") as scratch:
         size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")

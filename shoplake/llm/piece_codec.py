@@ -37,7 +37,7 @@ def encode(documents: DataFrame, model_path: str | None = None) -> DataFrame:
     The ids are decoded again on the spot, and `round_trip` tells whether that gives the text. It
     doesn't for bytes that aren't UTF-8, or for the mark U+2581, which the format reads as a space.
     Null and empty texts have no ids, and long ones are never cut. Rows are encoded one by one, so
-    ids may be null or repeated, and other columns are ignored.
+    ids may be null or repeated, and other columns are ignored. An empty table gives no rows.
     """
     returns = "struct<ids: array<int>, decoded: binary>"
     encoder = chunked_udf(_Encoder(load_vocabulary(model_path)), returns, CHUNK_BYTES)

@@ -91,9 +91,9 @@ def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
 
     A span is a `kind`, a `start` and an exclusive `stop` in code points; they are sorted by start,
     and then in the order of `KINDS`. Base spans always stay, also where kinds overlap. A span of
-    the model is added unless it lies within another. Null and empty texts have none, and long
-    ones are searched whole. Rows are searched one by one, so ids may be null or repeated, and
-    other columns are ignored.
+    the model is added unless it lies within another. Null and empty texts have none, and long ones
+    are searched whole. Rows are searched one by one, so ids may be null or repeated, and other
+    columns are ignored. An empty table gives no rows.
     """
 
     def named(span: Column) -> Column:

@@ -53,9 +53,10 @@ def score_quality(
     text model elsewhere. A document's priors leave the document itself out.
 
     Texts without words, null ones included, are never kept. Null labels are ignored, and differing
-    ones for an id are averaged. Unless both good and bad examples exist, nothing can be learned
-    and all other texts are kept. A null host or path is a site of its own. Repeated rows get the
-    same verdict. Ids may be null, and other columns are ignored.
+    ones for an id are averaged. Unless both good and bad examples exist, nothing can be learned and
+    all other texts are kept. A null host or path is a site of its own. Repeated rows get the same
+    verdict. Ids may be null, and other columns are ignored. Long texts are profiled whole, and an
+    empty table gives no rows.
     """
     verdicts = labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("int")).alias("verdict"))
     host, path = (F.col(level) if isinstance(level, str) else level for level in (host, path))

@@ -68,8 +68,9 @@ def apply_rules(
     limit passes. A group of under `min_group` texts takes the limits of its language, and a
     language that small those of the corpus.
 
-    A null language or source is a group like any other. Repeated rows each count, and get the
-    same verdict. Ids may be null, and other columns are ignored.
+    A null language or source is a group like any other. Repeated rows each count, and get the same
+    verdict. Ids may be null, and other columns are ignored. Long texts are measured whole, and an
+    empty table gives no rows.
     """
     measured = materialize(measure(documents)).withColumn(
         "base_failed",

@@ -29,7 +29,8 @@ def count_tokens(documents: DataFrame, model_path: str | None = None) -> DataFra
 
     No begin or end token is added, and the names of special tokens are ordinary text. Null and
     empty texts have no tokens. Rows are counted one by one, so ids may be null or repeated, and
-    other columns are ignored. A word of n characters takes n log n steps, however long it is.
+    other columns are ignored. A word of n characters takes n log n steps, however long it is. An
+    empty table gives no rows.
     """
     vocabulary = load_vocabulary(model_path)
     if not vocabulary.is_byte_pair:
