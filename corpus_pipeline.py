@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, redact, mix and encode.
 
 Every stage works on all that the one before it kept, and all but the last return the columns they
-were given. Their docstrings in `shoplake.llm` say what becomes of null, empty and repeated rows.
-An empty table passes through all stages.
+were given, whatever their names. Texts of any length are processed whole, any column may be null,
+and an empty table passes through all stages. The operators in `shoplake.llm` give the details.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from shoplake.scratch import Scratch
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. Without good and bad labels, all rows stay."""
+    """Drop what the classifier rejects, and texts without words. Repeats stay or go alike."""
     return filter_by_quality(docs, read_labels(spark, sf_dir))
 
 
