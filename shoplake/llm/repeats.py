@@ -5,14 +5,14 @@ array, shards are chosen by content: a window's anchor is the least hash of its
 fixed length. Equal windows have equal anchors, and neighbouring ones mostly do, so they travel
 together as one passage.
 
-1. Runs of windows whose anchor occurs only once in the corpus can't be repeats. All others are
-   suspects.
+1. A copy of a whole earlier text holds nothing new, and is set aside. In the others, runs of
+   windows whose anchor occurs only once can't be repeats. All remaining ones are suspects.
 2. Equal passages are reduced to the earliest before they are shuffled, so a million copies weigh
    as much as one. An anchor that still has too many is cut again by longer substrings.
 3. Each shard's suffix array brings equal windows together, and clears the earliest of them.
 4. The suspects that no shard has cleared are removed.
 
-Hashes only route the windows. Whether two are equal is always decided on their bytes.
+Anchors only route the windows. Whether two are equal is decided on their bytes.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ from shoplake.llm.arrays import (
     true_runs,
     unpack,
 )
-from shoplake.llm.corpus import document_key, whole_text, workspace
+from shoplake.llm.corpus import document_key, measured_side, whole_text, workspace
 from shoplake.llm.expressions import let, positions
 from shoplake.llm.suffix_array import permuted_common_prefixes, suffix_array
 from shoplake.operators.joins import lookup, union_all
@@ -65,7 +65,10 @@ def remove_repeats(documents: DataFrame, window: int = 100, shard_bytes: int = 1
     texts = documents.select(document_key().alias("key"), whole_text().cast("binary").alias("bytes"))
     with workspace(documents.sparkSession, "repeats") as scratch:
         gram = -(-window // 3)
-        suspects = scratch.store(_suspects(texts, window, gram, scratch))
+        copies = measured_side(_later_copies(texts, window, scratch))
+        with workspace(documents.sparkSession, "anchors") as brief:
+            originals = texts.join(copies, "key", "left_anti")
+            suspects = scratch.store(_suspects(originals, window, gram, brief))
         passages = _distinct_passages(
             texts.join(suspects, "key").withColumn("offset", F.lit(0)), window
         )
@@ -76,7 +79,7 @@ def remove_repeats(documents: DataFrame, window: int = 100, shard_bytes: int = 1
             .groupBy(F.struct("doc_id", "version").alias("key"))
             .agg(F.collect_list(F.struct("start", "stop")).alias("runs"))
         )
-        removed = materialize(_removed_spans(suspects, cleared, window))
+        removed = materialize(_removed_spans(suspects, cleared, window).union(copies))
     spans = F.coalesce("spans", F.array().cast(SPANS))
     return texts.join(removed, "key", "left").select(
         "key.doc_id",
@@ -86,6 +89,19 @@ def remove_repeats(documents: DataFrame, window: int = 100, shard_bytes: int = 1
     )
 
 
+def _later_copies(texts: DataFrame, window: int, scratch: Scratch) -> DataFrame:
+    """The texts that equal an earlier one and hold a window, with `spans` that cover them."""
+    digests = scratch.store(
+        texts.select("key", F.length("bytes").alias("size"), F.sha2("bytes", 256).alias("digest"))
+    ).where(F.col("size") >= window)
+    firsts = digests.groupBy("digest").agg(F.min("key").alias("first"))
+    return (
+        lookup(digests, firsts, ["digest"], "inner", F.col("key") != F.col("first"))
+        .select("key", F.array(F.struct(F.lit(0), "size")).cast(SPANS).alias("spans"))
+        .distinct()
+    )
+
+
 def _suspects(texts: DataFrame, window: int, gram: int, scratch: Scratch) -> DataFrame:
     """Per `key`, the `runs` of window starts whose anchor occurs more than once.
 
