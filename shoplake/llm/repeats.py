@@ -17,6 +17,7 @@ Anchors only route the windows. Whether two are equal is decided on their bytes.
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 import numpy as np
@@ -24,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.functions.values import let
 from shoplake.llm.arrays import (
     GOLDEN,
     chunked_udf,
@@ -35,7 +37,7 @@ from shoplake.llm.arrays import (
     unpack,
 )
 from shoplake.llm.corpus import document_key, measured_side, whole_text, workspace
-from shoplake.llm.expressions import let, positions
+from shoplake.llm.expressions import positions
 from shoplake.llm.suffix_array import permuted_common_prefixes, suffix_array
 from shoplake.operators.joins import lookup, union_all
 from shoplake.scratch import Scratch, materialize
@@ -47,7 +49,9 @@ SPANS = "array<struct<start: int, stop: int>>"
 CLEARED = "doc_id long, version long, start int, stop int"
 
 
-def remove_repeats(documents: DataFrame, window: int = 100, shard_bytes: int = 1 << 20) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, window: int = 100, shard_bytes: int = 1 << 20
+) -> DataFrame:
     """Remove every byte that lies in a string of `window` bytes which also starts earlier.
 
     Earlier means in a document with a smaller id, or further left in the same one. Matches may
@@ -57,14 +61,15 @@ def remove_repeats(documents: DataFrame, window: int = 100, shard_bytes: int = 1
 
     Texts shorter than the window, null ones included, stay as they are. A null id comes first,
     and different texts with one id are ordered by their hashes. Repeated rows are one document,
-    and each gets its result. Other columns are ignored. `shard_bytes` sets the memory of a task,
-    about 100 times as much, and doesn't affect the result.
+    and each gets its result. Long texts are searched whole, other columns are ignored, and an
+    empty table gives no rows. `shard_bytes` sets the memory of a task, about 100 times as much,
+    and doesn't affect the result.
     """
     if window < 1:
         raise ValueError("The window must be at least one byte")
-    texts = documents.select(document_key().alias("key"), whole_text().cast("binary").alias("bytes"))
+    texts = documents.select(document_key(), whole_text().cast("binary")).toDF("key", "bytes")
     with workspace(documents.sparkSession, "repeats") as scratch:
-        gram = -(-window // 3)
+        gram = math.ceil(window / 3)
         copies = measured_side(_later_copies(texts, window, scratch))
         with workspace(documents.sparkSession, "anchors") as brief:
             originals = texts.join(copies, "key", "left_anti")
@@ -219,7 +224,7 @@ def _removed_spans(suspects: DataFrame, cleared: DataFrame, window: int) -> Data
 def _outside(data: Column, spans: Column) -> Column:
     starts = F.array_prepend(spans["stop"], 0)
     stops = F.array_append(spans["start"], F.length(data))
-    parts = F.zip_with(starts, stops, lambda start, stop: F.substring(data, start + 1, stop - start))
+    parts = F.zip_with(starts, stops, lambda start, end: F.substring(data, start + 1, end - start))
     return F.concat_ws("", parts.cast("array<string>")).cast("binary")
 
 
