@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import deque
+from collections.abc import Iterator
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -13,6 +16,8 @@ NO_PIECE = -1
 NEVER = np.iinfo(np.int32).max
 UNKNOWN_PENALTY = 10.0
 LANES = 8192
+# Longer words rarely have an equal, and a vectorised step is wasted on a single lane.
+LONG_WORD = 512
 FILTER_BITS = 20
 VERDICT_BITS = 20
 
@@ -47,6 +52,20 @@ class PieceTable:
         places, found = find_sorted(self._keys, hashes[hits])
         return hits[found], self._ids[places[found]]
 
+    def ending_at_each(self, chars: np.ndarray) -> Iterator[list[int]]:
+        """For each character of one word in turn, the pieces that end with it, shortest first."""
+        for first in range(0, len(chars), LANES):
+            lead = min(first, self.longest)
+            part = chars[first - lead : first + LANES]
+            found = np.full((len(part), self.longest), NO_PIECE)
+            hashes = np.zeros(len(part) + 1, np.uint64)
+            for extra in range(self.longest):
+                hashes = (hashes[:-1] + (part[extra:] + 1)) * GOLDEN
+                starts, pieces = self.probe(hashes)
+                found[starts + extra, extra] = pieces
+            for pieces in found[lead:].tolist():
+                yield [piece for piece in pieces if piece != NO_PIECE]
+
     def probe_joined(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """`probe` for the concatenations of two arrays of pieces."""
         shift = GOLDEN ** self.lengths[right].astype(np.uint64)
@@ -128,7 +147,11 @@ class Segmenter:
             for first in range(0, len(equals), LANES):
                 words = equals[first : first + LANES]
                 places = np.arange(lengths[words[0]])[:, None] + bounds[words]
-                endings[places] = self._trace_back(self._search(points[places]))
+                if len(places) > LONG_WORD:
+                    for own in places.T:
+                        endings[own] = self._segment_alone(points[own])
+                else:
+                    endings[places] = self._trace_back(self._search(points[places]))
         return endings
 
     def _search(self, chars: np.ndarray) -> np.ndarray:
@@ -166,3 +189,27 @@ class Segmenter:
             places = places - self.table.lengths[pieces] * width
             places = places[places >= 0]
         return path
+
+    def _segment_alone(self, chars: np.ndarray) -> np.ndarray:
+        """The same search for one long word, with the probes vectorised along it instead."""
+        table, order = self.table, self._merge_order
+        lengths, scores = table.lengths.tolist(), table.scores.tolist()
+
+        @cache
+        def allows(*pair: int) -> bool:
+            return order is None or order.allows(*np.array(pair)[:, None])[0]
+
+        best, pointers = deque([0.0], table.longest), [table.unknown]
+        for pieces in table.ending_at_each(chars):
+            total, pointer = best[-1] + scores[table.unknown], table.unknown
+            for piece in pieces:
+                gain = best[-lengths[piece]] + scores[piece]
+                if gain >= total and allows(pointers[-lengths[piece]], piece):
+                    total, pointer = gain, piece
+            best.append(total)
+            pointers.append(pointer)
+        path, end = np.full(len(chars), NO_PIECE), len(chars)
+        while end:
+            path[end - 1] = pointers[end]
+            end -= lengths[pointers[end]]
+        return path

@@ -27,14 +27,15 @@ def library():
 
 @pytest.fixture(scope="module")
 def tricky_rows():
-    """Runs of spaces and marks, whose merges tie, and pieces that are glued together at random."""
+    """Runs whose merges tie, pieces that are glued together at random, and very long words."""
     draw = random.Random(0)
     pieces = [*load_vocabulary().ids, *["\n", "\U0001f9ea", "▁", "  ", "𠀀"] * 300]
     runs = [
         f"{sign * n}{tail}" for sign in " -=a." for n in range(40) for tail in ("", "the", "\n")
     ]
     glued = ["".join(draw.choices(pieces[: draw.choice([900, None])], k=12)) for _ in range(4_000)]
-    return list(enumerate(runs + glued))
+    unbroken = ["".join(draw.choices(letters, k=20_000)) for letters in ("a", " ", "acgt", "=-")]
+    return list(enumerate(runs + glued + unbroken))
 
 
 def altered_model(folder, change):
@@ -97,7 +98,8 @@ def test_a_unigram_model_gets_a_most_probable_segmentation(spark, tricky_rows, t
     for doc_id, _, ids, _ in rows_of(encode(documents(spark, tricky_rows), path)):
         best = unigram.encode(tricky_rows[doc_id][1])
         assert unigram.decode(ids) == unigram.decode(best)
-        assert sum(map(unigram.get_score, ids)) == pytest.approx(sum(map(unigram.get_score, best)))
+        # The library adds up in single precision, so on long words it may miss the best by a hair.
+        assert sum(map(unigram.get_score, ids)) >= sum(map(unigram.get_score, best)) - 1e-6
     with pytest.raises(ValueError, match="byte-pair"):
         count_tokens(documents(spark, []), path)
 
