@@ -16,6 +16,7 @@ from shoplake.operators.uploads import latest_contents, well_formed
 from shoplake.scratch import materialize
 from shoplake.session import job_settings
 from shoplake.sources import files
+from shoplake.sources.fetching import fetch_texts
 from shoplake.sources.folders import Folder
 
 # Those of the zone, and then the tenant, the day and the file.
@@ -105,11 +106,10 @@ class LargeFiles:
         self._lines = text.select(files.decoded(own_path), "value").toDF("path", "line")
 
         listed = spark.createDataFrame(zip(paths), ["path"]).withColumn("is_large", F.lit(True))
-        header = F.when(F.col("error").isNull(), csv.without_byte_order_mark(F.col("content")))
+        first_line = F.get(csv.filled_lines(F.col("content")), 0)
+        header = F.when(F.isnull("error"), first_line).otherwise(F.raise_error(F.col("error")))
         headers = broadcast_if_small(
-            files.fetch_texts(listed, lake.root).select(
-                "path", header.otherwise(F.raise_error(F.col("error"))).alias("header")
-            )
+            fetch_texts(listed, lake).select("path", header.alias("header"))
         )
         counts = (
             lookup(self._lines, headers, ["path"], "inner")

@@ -97,16 +97,6 @@ def fingerprint_files(files: DataFrame, root: str) -> DataFrame:
     return in_tasks(spread(files, "path"), read, schema)
 
 
-def fetch_texts(
-    files: DataFrame, root: str, storage: type[task_io.FileTree] = task_io.FileTree
-) -> DataFrame:
-    """Add the `content` of each listed file, or else the `error`; see `task_io.fetch_files`."""
-    fetch = partial(task_io.fetch_files, storage, Folder(files.sparkSession, root).uri)
-    schema = f"{files.schema.toDDL()}, content binary, error string"
-    fetched = in_tasks(spread(files, "path"), fetch, schema)
-    return fetched.withColumn("content", F.col("content").cast("string"))
-
-
 def remove_folders(folders: DataFrame, root: str) -> int:
     """The executor side of `Scratch.remove_subfolders`, which supplies its own `root`."""
     paths = spread(folders.select("path"), "path")

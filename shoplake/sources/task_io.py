@@ -26,9 +26,6 @@ from pyarrow import fs
 CHUNK_BYTES = 1 << 20
 BATCH_BYTES = 16 << 20
 ROW_OVERHEAD_BYTES = 1 << 10
-# Spark holds a little under 2 GB in one row.
-LARGEST_VALUE = (2 << 30) - 2 * BATCH_BYTES
-READ_ATTEMPTS = 3
 
 # Files whose own path is unsafe or impossible are kept here, by tenant and a digest of that path.
 OVERFLOW_FOLDER = "bronze/_overflow"
@@ -220,38 +217,8 @@ def fingerprint_files(root: str, rows: Iterator[dict]) -> Iterator[dict]:
 def read_contents(root: str, rows: Iterator[dict]) -> Iterator[dict]:
     tree = FileTree(root)
     for row in rows:
-        yield row | {"content": _content(tree, row) if row["size_bytes"] else b""}
-
-
-def fetch_files(storage: type[FileTree], root: str, rows: Iterator[dict]) -> Iterator[dict]:
-    """Add each file's `content`, or an `error` if storage keeps failing to deliver it.
-
-    Of a file that `is_large`, only the first line that isn't blank is fetched.
-    """
-    tree = storage(root)
-    for row in rows:
-        read = _first_line if row["is_large"] else _content
-        for _ in range(READ_ATTEMPTS):
-            try:
-                outcome = {"content": read(tree, row)}
-                break
-            except OSError as error:
-                outcome = {"error": describe_error(error)}
-        yield row | outcome
-
-
-def _content(tree: FileTree, row: dict) -> bytes:
-    if row["size_bytes"] > LARGEST_VALUE:
-        raise OSError(errno.EFBIG, f"{row['path']} is too large to be read whole")
-    with tree.open(row["path"]) as stream:
-        return stream.read()
-
-
-def _first_line(tree: FileTree, row: dict) -> bytes:
-    stream = io.BufferedReader(tree.open(row["path"]))
-    with io.TextIOWrapper(stream, "utf-8-sig", "surrogateescape") as text:
-        line = next((line for line in text if line.strip(" \t\n")), "")
-    return line.rstrip("\n").encode("utf-8-sig", "surrogateescape")
+        with tree.open(row["path"]) as file:
+            yield row | {"content": file.read()}
 
 
 def remove_folders(root: str, rows: Iterator[dict]) -> Iterator[dict]:

@@ -1,9 +1,11 @@
 """The silver stage on real folders."""
 
+import random
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
@@ -313,6 +315,37 @@ def test_multiline_entities_keep_their_texts_whole(spark, lake):
     assert_rows(texts, [("two\n\nparts, one",), (None,), ("never\nclosed\n",)])
 
 
+def test_a_multiline_file_gives_the_same_rows_in_pieces_as_whole(spark, lake, tmp_path):
+    draw, signs = random.Random(0), [*'a,,""\\ \n\r', "\r\n", "é", "\ufeff"]
+    starts = ["", "\ufeff", "\n \n", '\ufeff"h\ni",']
+    texts = [f"{draw.choice(starts)}x,y\n{''.join(draw.choices(signs, k=60))}" for _ in range(80)]
+    whole = replace(lake, entities=("news",), multiline_entities=("news",))
+    in_pieces = replace(whole, root=str(tmp_path / "pieces"), whole_file_bytes=5)
+    for each in (whole, in_pieces):
+        put_bronze(each, {(str(shop), DAY_1, "news"): text for shop, text in enumerate(texts)})
+        load(spark, each)
+    expected = rows_of(read_backups(spark, whole.silver("news")))
+    assert_rows(read_backups(spark, in_pieces.silver("news")), expected)
+
+
+def test_a_file_that_breaks_off_after_some_pieces_shows_none_of_them(spark, lake):
+    class BreaksOff(pa.BufferReader):
+        def read_at(self, count, position):
+            if position > 20:
+                raise OSError("a made-up fault")
+            return super().read_at(count, position)
+
+    class Storage(FileTree):
+        def open(self, path):
+            return BreaksOff(super().open(path).read())
+
+    lake = replace(lake, entities=("news",), multiline_entities=("news",), whole_file_bytes=5)
+    put_bronze(lake, {("1", DAY_1, "news"): "id\n" + "1\n" * 50, ("2", DAY_1, "news"): "id\n2\n"})
+    with pytest.raises(RunFailed, match="a made-up fault"):
+        load(spark, lake, storage=Storage)
+    assert_rows(read_backups(spark, lake.silver("news")).select("id"), zip("2"))
+
+
 def test_backups_can_be_stored_with_only_their_own_columns(spark, lake):
     put_bronze(lake, {("1", DAY_1, "bills"): "a,b\n1,\n", ("2", DAY_1, "bills"): "c\n3\n"})
     load(spark, lake)
