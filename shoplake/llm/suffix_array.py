@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import numpy as np
 
-from shoplake.llm.arrays import bounds_of, eight_bytes, run_starts
+from shoplake.llm.arrays import bounds_of, eight_bytes
 
-SCAN_BLOCK = 1 << 15
+BLOCK_BITS = 14
+SCAN_BLOCK = 1 << BLOCK_BITS
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
@@ -28,16 +29,27 @@ def _sort_suffixes(symbols: np.ndarray) -> np.ndarray:
     leftmost = np.flatnonzero(is_leftmost)
     buckets = _Buckets(symbols, is_smaller)
 
-    by_substring = buckets.induce(leftmost[_stable_sort(symbols[leftmost])[1]])
+    by_symbol = np.sort(symbols[leftmost].astype(np.int64) << 32 | leftmost).astype(np.int32)
+    by_substring = buckets.induce(by_symbol)
     numbers = (np.cumsum(is_leftmost, dtype=np.int32) - 1).take(
         by_substring.compress(is_leftmost.take(by_substring))
     )
-    names = _name_substrings(symbols, leftmost, numbers)
-    if names.max() + 1 < len(names):
-        numbers = _sort_suffixes(names)
+    _break_ties(numbers, _name_substrings(symbols, leftmost, numbers))
     return buckets.induce(leftmost[numbers])
 
 
+def _break_ties(order: np.ndarray, names: np.ndarray) -> None:
+    """Turn the `order` of the `names` into that of their suffixes, by recursion.
+
+    A unique name ends any comparison, so the recursion needs only those that follow a tied one.
+    """
+    is_tied = np.bincount(names)[names] > 1
+    if is_tied.any():
+        needed = np.flatnonzero(is_tied | np.roll(is_tied, 1) | (names == 0))
+        by_suffix = needed[_sort_suffixes(names[needed])]
+        order[is_tied[order]] = by_suffix[is_tied[by_suffix]]
+
+
 def _classify(symbols: np.ndarray) -> np.ndarray:
     """Which suffixes are smaller; a run of equal symbols takes after its last one."""
     run_ends = np.flatnonzero(symbols[:-1] != symbols[1:])
@@ -66,12 +78,15 @@ class _Buckets:
 
     def __init__(self, symbols: np.ndarray, is_smaller: np.ndarray):
         self._symbols = symbols
-        counts = np.bincount(2 * symbols + is_smaller, minlength=2 * symbols.max() + 2)
+        alphabet = int(symbols.max()) + 1
+        counts = np.bincount(2 * symbols + is_smaller, minlength=2 * alphabet)
         self._bounds = bounds_of(counts)[::2]
         self._holds_larger = np.repeat(np.arange(len(counts)) % 2 == 0, counts)
-        before = np.roll(symbols, 1)
-        self._smaller_before = before * np.roll(is_smaller, 1)
-        self._larger_before = before - self._smaller_before
+        ticket_type = np.int32 if alphabet * SCAN_BLOCK < 2**31 else np.int64
+        self._forward, self._backward = np.zeros((2, len(symbols)), ticket_type)
+        before = symbols[:-1].astype(ticket_type)
+        self._forward[1:] = before * ~is_smaller[:-1] << BLOCK_BITS
+        self._backward[1:] = (alphabet - before) * is_smaller[:-1] << BLOCK_BITS
 
     def induce(self, seeds: np.ndarray) -> np.ndarray:
         """Order all suffixes, given the order of the leftmost-smaller ones."""
@@ -80,41 +95,35 @@ class _Buckets:
         shifts = ends - np.cumsum(np.bincount(first, minlength=len(ends)))
         order = np.zeros(size, np.int32)
         order[shifts[first] + np.arange(len(seeds))] = seeds
-        _scan(order, self._larger_before, self._bounds[:-1].copy(), self._holds_larger)
-        _scan(order[:0:-1], self._smaller_before, size - ends, ~self._holds_larger[:0:-1])
+        _scan(order, self._forward, self._bounds.copy(), self._holds_larger)
+        tails = np.concatenate([[0], size - ends[::-1]])
+        _scan(order[:0:-1], self._backward, tails, ~self._holds_larger[:0:-1])
         return order
 
 
-def _scan(order: np.ndarray, bucket_before: np.ndarray, heads: np.ndarray, is_open: np.ndarray):
-    """Walk along `order`, and put each suffix's predecessor at the head of `bucket_before`.
+def _scan(order: np.ndarray, tickets: np.ndarray, heads: np.ndarray, is_open: np.ndarray) -> None:
+    """Walk along `order`, and put each suffix's predecessor at the head of its bucket.
 
-    Bucket 0 means that there is nothing to place. All entries before the next open slot are
-    final, so they are handled as one block, with the same result as one by one.
+    A suffix's ticket has that bucket in its high bits, counted in the direction of the walk, or
+    0 if this walk doesn't place the predecessor. All entries before the next open slot are final,
+    so they are handled as one block, with the same result as one by one.
     """
     open_slots = bytearray(is_open)
     is_open = np.frombuffer(open_slots, np.uint8)
-    start = 0
+    steps, start = np.arange(SCAN_BLOCK, dtype=tickets.dtype), 0
     while start < len(order):
         stop = open_slots.find(1, start, start + SCAN_BLOCK)
         block = order[start : stop if stop >= 0 else start + SCAN_BLOCK]
         start += len(block)
-        buckets = bucket_before.take(block)
-        inducing = (buckets > 0).nonzero()[0]
-        buckets, by_bucket = _stable_sort(buckets[inducing])
-        firsts = run_starts(buckets)
-        filled = buckets[firsts]
-        counts = np.concatenate([firsts[1:], [len(buckets)]]) - firsts
-        slots = (heads[filled] - firsts).repeat(counts) + np.arange(len(buckets))
-        order[slots] = block[inducing[by_bucket]] - 1
+        queue = tickets.take(block) + steps[: len(block)]
+        queue = queue.compress(queue >= SCAN_BLOCK)
+        queue.sort()
+        buckets, turns = queue >> BLOCK_BITS, steps[: len(queue)]
+        # Heads ascend at least as fast as turns, so each bucket's first entry sets the maximum.
+        slots = np.maximum.accumulate(heads.take(buckets) - turns) + turns
+        order[slots] = block.take(queue & (SCAN_BLOCK - 1)) - 1
         is_open[slots] = 0
-        heads[filled] += counts
-
-
-def _stable_sort(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """32-bit `values` in ascending order, and where each came from."""
-    packed = values.astype(np.int64) << 32 | np.arange(len(values))
-    packed.sort()
-    return packed >> 32, packed & 0xFFFFFFFF
+        heads.put(buckets, slots + 1)
 
 
 def permuted_common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -127,7 +136,8 @@ def permuted_common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
     neighbour = np.full(size, size, np.int32)
     neighbour[order[1:]] = order[:-1]
     byte_before = np.concatenate([[-1], data], dtype=np.int16)
-    compared = np.flatnonzero((byte_before[:-1] != byte_before.take(neighbour)) | (neighbour == size))
+    differs_before = byte_before[:-1] != byte_before.take(neighbour)
+    compared = np.flatnonzero(differs_before | (neighbour == size))
     ends = np.zeros(size, np.int32)
     for start in range(0, len(compared), SCAN_BLOCK):
         block = compared[start : start + SCAN_BLOCK]
