@@ -6,9 +6,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_SIZE = "4m"
+
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 IS_WORD_BYTE = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
@@ -18,15 +21,21 @@ def chunked_udf(
 ) -> Callable[[Column], Column]:
     """An Arrow UDF that hands `function` about `chunk_size` bytes or list items at a time.
 
-    That bounds a task's working memory by the chunk or the longest value, whatever the size of
-    Spark's batches. The column must hold no nulls.
+    That bounds a task's working memory by the chunk or the longest value. The column must hold no
+    nulls. Batches are buffered on both sides of the exchange, outside the heap, so unless the
+    session sets their size, it is lowered from 64 MB. That outlasts the call, as plans run later.
     """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_SIZE_SETTING, None) is None:
+        settings.set(BATCH_SIZE_SETTING, BATCH_SIZE)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
             starts = run_starts(offsets_of(values)[:-1] // chunk_size)
             for start, stop in zip(starts, [*starts[1:], len(values)]):
                 yield function(values[start:stop])
+            # Workers are reused, and Arrow's allocator would keep its peak for all later tasks.
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, returns)
 

@@ -27,8 +27,8 @@ from shoplake.llm.corpus import valid_text, whole_text
 from shoplake.llm.viterbi import NO_PIECE, Segmenter
 from shoplake.llm.vocabulary import Vocabulary, load_vocabulary, model_input
 
-CHUNK_BYTES = 4 << 20
-CHUNK_IDS = 1 << 20
+CHUNK_BYTES = 1 << 20
+CHUNK_IDS = 1 << 18
 
 
 def encode(documents: DataFrame, model_path: str | None = None) -> DataFrame:
