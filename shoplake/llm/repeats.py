@@ -126,8 +126,9 @@ def _distinct_passages(texts: DataFrame, window: int) -> DataFrame:
     """Cut the `runs` out of `bytes` that start at `offset`, and keep the earliest of equal ones."""
     length = F.col("stop") - F.col("start") + (window - 1)
     place = F.struct("key", (F.col("offset") + F.col("start")).alias("offset"))
+    # The outer variant keeps Spark from computing the runs twice just to test for emptiness.
     return (
-        texts.select("key", "offset", "bytes", F.inline("runs"))
+        texts.select("key", "offset", "bytes", F.inline_outer("runs"))
         .groupBy("anchor", F.substring("bytes", F.col("start") + 1, length).alias("bytes"))
         .agg(F.min(place).alias("place"))
         .select("anchor", "bytes", "place.*")
