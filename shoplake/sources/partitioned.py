@@ -18,13 +18,16 @@ from pyspark.sql.types import StructField, StructType
 from shoplake.functions.values import quoted
 from shoplake.layout import BACKUP, DAY, GOLD_PARTITIONS, TENANT
 from shoplake.scratch import unique_name
-from shoplake.session import job_settings
+from shoplake.session import job_settings, scoped_settings
 from shoplake.sources import files
 from shoplake.sources.folders import Folder
 
 MAX_ROWS_PER_FILE = 5_000_000
 MAX_NAMED_FOLDERS = 100_000
 NOTES_FILE = "_notes.json"
+# Spark reads 4,096 rows of every column at a time. Garbage headers can make that gigabytes.
+WIDE_TABLE_COLUMNS = 1_000
+WIDE_TABLE_SETTINGS = {"spark.sql.parquet.columnarReaderBatchSize": "32"}
 
 
 @dataclass(frozen=True)
@@ -178,9 +181,13 @@ def overwrite(
         .options(path=path, maxRecordsPerFile=max_rows)
         .partitionBy(*partitions)
     )
-    with job_settings(rows.sparkSession):
+    with job_settings(rows.sparkSession), scoped_settings(rows.sparkSession, _for_width(rows)):
         if table:
             writer.saveAsTable(table)
         else:
             writer.save()
     return seen.get["rows"]
+
+
+def _for_width(rows: DataFrame) -> dict[str, str]:
+    return WIDE_TABLE_SETTINGS if len(rows.columns) > WIDE_TABLE_COLUMNS else {}
