@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.keys import source_system
 from shoplake.functions.paths import bronze_parts
-from shoplake.functions.values import or_zero, quoted
+from shoplake.functions.values import lists_by_name, or_zero, quoted
 from shoplake.layout import (
     BACKUP,
     CURATED,
@@ -46,7 +46,7 @@ from shoplake.plans.snapshots import publish_snapshots
 from shoplake.plans.stages import run_stages
 from shoplake.plans.verification import compare_zones
 from shoplake.scratch import Scratch, materialize
-from shoplake.session import run_concurrently
+from shoplake.session import job_settings, run_concurrently
 from shoplake.sources.archives import Inbox
 from shoplake.sources.bronze import restore_bronze
 from shoplake.sources.catalog import catalog_partitions, read_whole_table
@@ -60,6 +60,7 @@ from shoplake.sources.tables import (
 )
 
 EXTRACT_DAYS = 30
+MASK_BITS = 32
 
 
 def archive_raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,31 +333,42 @@ def shop_backup_restore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backup_fill(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per silver backup: its rows, its values, their length and the columns that hold any."""
-
-    def fill(rows: DataFrame) -> DataFrame:
-        names = sorted(own_columns(rows))
-        values = [F.col(quoted(name)) for name in names]
-        counts = [F.count(value) for value in values]
-        zero = F.lit(0).cast("bigint")
-        filled = F.zip_with(
-            F.lit(names).cast("array<string>"),
-            F.col("counts"),
-            lambda name, count: F.when(count > 0, name),
-        )
-        return (
-            rows.groupBy(*BACKUP, "retailer_id")
-            .agg(
-                F.count("*").alias("row_count"),
-                sum(counts, zero).alias("value_count"),
-                F.sum(F.length(F.concat_ws("", *values))).alias("value_chars"),
-                F.array(*counts).cast("array<bigint>").alias("counts"),
-            )
-            .withColumn("filled_columns", F.array_join(filled, ","))
-            .drop("counts")
+    """Per silver backup: its rows, its values, their length and the columns that hold any.
+
+    Each row is reduced to a bitmap of its filled columns, so one aggregation serves all tables.
+    """
+    names = {entity: sorted(own_columns(rows)) for entity, rows in tables.items()}
+    firsts = range(0, max(map(len, names.values())) + 1, MASK_BITS)
+
+    def marks(entity: str) -> DataFrame:
+        values = [quoted(name) for name in names[entity]]
+        bits = [f"nvl2({value}, {1 << n % MASK_BITS}L, 0L)" for n, value in enumerate(values)]
+        masks = [" | ".join(["0L", *bits[first : first + MASK_BITS]]) for first in firsts]
+        return tables[entity].selectExpr(
+            *BACKUP,
+            "retailer_id",
+            f"length(concat_ws('', array({', '.join(values)}))) AS chars",
+            *(f"{mask} AS mask_{first}" for first, mask in zip(firsts, masks)),
         )
 
-    return stack({entity: fill(rows) for entity, rows in tables.items()}, "entity")
+    def is_filled(_: Column, place: Column) -> Column:
+        return F.bit_get(F.col("masks")[(place / MASK_BITS).cast("int")], place % MASK_BITS) == 1
+
+    with job_settings(next(iter(tables.values())).sparkSession):
+        marked = stack({entity: marks(entity) for entity in tables}, "entity")
+    masks = [f"mask_{first}" for first in firsts]
+    filled = F.filter(lists_by_name(names)[F.col("entity")], is_filled)
+    return (
+        marked.groupBy("entity", *BACKUP, "retailer_id")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.sum(sum(map(F.bit_count, masks))).alias("value_count"),
+            F.sum("chars").alias("value_chars"),
+            F.array(*map(F.bit_or, masks)).alias("masks"),
+        )
+        .withColumn("filled_columns", F.array_join(filled, ","))
+        .drop("masks")
+    )
 
 
 def main_id_of(table: str, rows: DataFrame) -> Column:
