@@ -72,7 +72,8 @@ class Inbox:
 
     def as_table(self) -> DataFrame:
         """The archives with their bytes, in the form that `deliver` takes."""
-        stored = _identify(files.read_files(self._spark, self.uri), "content")
+        zipped = files.read_files(self._spark, self.uri).where(F.lower("path").endswith(".zip"))
+        stored = _identify(zipped, "content")
         return stored.selectExpr("archive_id", "archive AS archive_name", "received_at", "content")
 
     def stream(self, files_per_batch: int) -> DataFrame:

@@ -19,7 +19,7 @@ from shoplake.reports import bronze as bronze_reports
 from shoplake.reports.contents import current_headers
 from shoplake.scratch import materialize
 from shoplake.sources.backup_sink import stored_backups
-from shoplake.sources.bronze import bronze_as_uploads, list_bronze
+from shoplake.sources.bronze import BronzeScan, bronze_as_uploads, list_bronze
 from shoplake.sources.partitioned import (
     backup_folders,
     named_backups,
@@ -295,6 +295,23 @@ def test_large_files_are_split_among_tasks_and_give_the_same_rows(spark, lake, t
     assert_rows(read_backups(spark, split.silver("bills")).select(whole.columns), rows_of(whole))
 
 
+def test_a_scan_gives_the_same_records_whether_or_not_it_splits_files(spark, lake):
+    put_bronze(lake, {("1", DAY_1, "bills"): TRICKY_BILLS, ("2", DAY_1, "bills"): "id\n1\n"})
+    whole = BronzeScan(spark, lake).records()
+    assert "Exchange" not in plan_of(whole)
+    assert_rows(BronzeScan(spark, replace(lake, whole_file_bytes=9)).records(), rows_of(whole))
+
+
+def test_binary_rubbish_is_loaded_as_text_and_stops_nothing(spark, lake):
+    # The damage is made up: random bytes in place of a backup.
+    rubbish = {(str(n), DAY_1, "bills"): random.Random(n).randbytes(3_000) for n in range(2, 30)}
+    put_bronze(lake, {("1", DAY_1, "bills"): "id\n7\n", **rubbish})
+    loaded = load(spark, lake)["bills"]
+    table = read_backups(spark, lake.silver("bills"))
+    assert len(rows_of(table)) == loaded
+    assert_rows(table.where("mobile_number = '1'").select("id"), zip("7"))
+
+
 def test_a_large_file_that_fails_leaves_the_others_of_its_layout_loaded(spark, lake, monkeypatch):
     def losing_a_file(*given, large_files=silver.LargeFiles):
         Path(lake.path(bronze_path("2", DAY_1, "bills"))).unlink(missing_ok=True)
