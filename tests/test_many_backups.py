@@ -1,5 +1,6 @@
 """What keeps tables of very many small backups cheap to write, open and count."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from shoplake.layout import BACKUP
 from shoplake.plans import gold, snapshots
 from shoplake.plans.run_log import Run
+from shoplake.plans.silver import import_silver
+from shoplake.plans.stages import run_stages
 from shoplake.sources import partitioned
 from tests.support.builders import DAY_1, DAY_2, frame, new_lake, stored_files
 from tests.support.compare import assert_rows
@@ -65,3 +68,11 @@ def test_a_write_shows_no_file_unless_all_its_tasks_succeed(spark, tmp_path):
     with pytest.raises(Exception, match="a made-up fault"):
         partitioned.add_backups(rows, str(tmp_path), BACKUP)
     assert stored_files(tmp_path, "[!.]*") == {}
+
+
+def test_an_import_and_a_rebuild_in_groups_commit_no_folder_in_one_process(spark, lake):
+    import_silver(spark, lake, {"bills": frame(spark, SCHEMA, ROWS)})
+    for _ in range(2):
+        run_stages(spark, replace(lake, tenants_per_write=2), stages=["gold"])
+    assert_rows(spark.table(lake.gold_table("bills")).select("bill_id", *BACKUP), ROWS)
+    assert slowly_written(lake.root) == []
