@@ -11,10 +11,11 @@ import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shoplake.functions.values import quoted
 from shoplake.layout import BACKUP, DAY, TENANT
@@ -26,6 +27,8 @@ from shoplake.sources.table_sink import is_plain, write_folders
 
 MAX_ROWS_PER_FILE = 5_000_000
 MAX_NAMED_FOLDERS = 100_000
+# The time that Spark takes to find the partitions of one scan grows with their number squared.
+FOLDERS_PER_SCAN = 2_000
 NOTES_FILE = "_notes.json"
 # Spark reads 4,096 rows of every column at a time. Garbage headers can make that gigabytes.
 WIDE_TABLE_COLUMNS = 1_000
@@ -98,14 +101,27 @@ def read_backups(
     Names that differ only in case, such as `é` and `É`, are one column to Spark. A table that no
     shop has sent yet is empty and has only the tags.
     """
-    if folders == [] or not Folder(spark, path).holds_any(f"{tenant_column}="):
-        return empty_table(spark, f"retailer_id string, {tenant_column} string, {DAY} date")
-    reader = spark.read.options(mergeSchema=True, basePath=path)
+    scans = backup_scans(spark, path, tenant_column, folders)
+    return reduce(lambda left, right: left.union(right), scans)
+
+
+def backup_scans(
+    spark: SparkSession, path: str, tenant_column: str = TENANT, folders: list[str] | None = None
+) -> list[DataFrame]:
+    """`read_backups` in parts of equal columns. A table without notes is one part."""
+    table, prefix = Folder(spark, path), f"{tenant_column}="
+    if folders == [] or not table.holds_any(prefix):
+        return [empty_table(spark, f"retailer_id string, {tenant_column} string, {DAY} date")]
+    reader, groups = spark.read.options(mergeSchema=True, basePath=path), [folders or [path]]
     if notes := read_notes(spark, path):
-        reader = reader.schema(notes.schema)
+        tags = [StructField(name, StringType()) for name in (tenant_column, DAY)]
+        reader = reader.schema(StructType([*notes.schema, *tags]))
+        wanted = folders or [f"{path}/{name}" for name in table.names() if name.startswith(prefix)]
+        if len(wanted) > FOLDERS_PER_SCAN:
+            firsts = range(0, len(wanted), FOLDERS_PER_SCAN)
+            groups = [wanted[first : first + FOLDERS_PER_SCAN] for first in firsts]
     with job_settings(spark):
-        rows = reader.parquet(*(folders or [path]))
-    return rows.withColumn(DAY, F.col(DAY).cast("date"))
+        return [reader.parquet(*group).withColumn(DAY, F.col(DAY).cast("date")) for group in groups]
 
 
 def list_backup_files(spark: SparkSession, path: str) -> DataFrame:

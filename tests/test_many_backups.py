@@ -14,7 +14,7 @@ from shoplake.plans.run_log import Run
 from shoplake.plans.silver import import_silver
 from shoplake.plans.stages import run_stages
 from shoplake.sources import partitioned
-from tests.support.builders import DAY_1, DAY_2, frame, new_lake, stored_files
+from tests.support.builders import DAY_1, DAY_2, frame, new_lake, put_bronze, stored_files
 from tests.support.compare import assert_rows
 
 SCHEMA = "bill_id string, mobile_number string, entry_date date"
@@ -76,3 +76,22 @@ def test_an_import_and_a_rebuild_in_groups_commit_no_folder_in_one_process(spark
         run_stages(spark, replace(lake, tenants_per_write=2), stages=["gold"])
     assert_rows(spark.table(lake.gold_table("bills")).select("bill_id", *BACKUP), ROWS)
     assert slowly_written(lake.root) == []
+
+
+def test_a_load_onto_an_import_leaves_only_replaced_backups_to_sparks_writer(spark, lake):
+    import_silver(spark, lake, {"bills": frame(spark, SCHEMA, ROWS)})
+    put_bronze(lake, {(tenant, DAY_2, "bills"): "bill_id\n5\n" for tenant in "89"})
+    run_stages(spark, lake, stages=["silver", "gold", "snapshot"])
+    shown = spark.table(lake.snapshot_table("bills")).select("bill_id", *BACKUP)
+    assert_rows(shown, [*ROWS[:-2], ("5", "8", DAY_2), ("5", "9", DAY_2)])
+    assert slowly_written(lake.root) == ["silver/bills/mobile_number=8/entry_date=2025-07-02"]
+
+
+def test_a_table_of_many_tenants_is_opened_in_bounded_scans(spark, lake, monkeypatch):
+    path = lake.silver("bills")
+    import_silver(spark, lake, {"bills": frame(spark, SCHEMA, ROWS)})
+    for tenant in ("90", "91"):
+        Path(path, f"mobile_number={tenant}").mkdir()
+    monkeypatch.setattr(partitioned, "FOLDERS_PER_SCAN", 2)
+    assert [len(scan.inputFiles()) for scan in partitioned.backup_scans(spark, path)] == [4, 2, 0]
+    assert_rows(partitioned.read_backups(spark, path), ROWS)
