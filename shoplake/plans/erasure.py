@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 
 from shoplake.layout import BRONZE_PREFIX, SOURCE_SYSTEM, TENANT, Lake
 from shoplake.operators.joins import lookup, stack
-from shoplake.plans.snapshots import snapshot_versions, version_table
+from shoplake.plans.snapshots import current_version, snapshot_versions, version_table
 from shoplake.scratch import Scratch, unique_name
 from shoplake.session import run_concurrently
 from shoplake.sources import files, task_io
 from shoplake.sources.archives import Inbox
 from shoplake.sources.catalog import read_whole_table, register_table
 from shoplake.sources.folders import Folder
-from shoplake.sources.partitioned import read_backups, store_table
+from shoplake.sources.partitioned import store_table, stored_row_counts
 
 MEMBER_OWNER = r"\A([0-9]+)/"
 PARTITION_OWNER = rf"\A.*?/(?:{TENANT}|{SOURCE_SYSTEM})=([0-9]+)/"
@@ -79,25 +79,36 @@ def erase_tenants(copy: Scratch, lake: Lake, tenants: DataFrame) -> DataFrame:
 
 
 def holdings(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Per `store` and tenant, the `items` that a reader finds there: members, files or rows."""
-    bronze = _listing(spark, BRONZE_PREFIX, lake.path(BRONZE_PREFIX))
+    """Per `store` and tenant, the `items` that are stored there: members, files or rows.
+
+    Rows are counted in the files' footers, so those that the catalog has lost sight of count too.
+    Of a snapshot, the version that readers are shown counts.
+    """
+    bronze, one = _listing(spark, BRONZE_PREFIX, lake.path(BRONZE_PREFIX)), F.lit(1).alias("items")
     stores = {
-        "archives": Inbox(spark, lake.inbox).members().select(_owner("member", MEMBER_OWNER)),
-        "bronze": bronze.select(_owner("path", task_io.OWNED_PATH)),
+        "archives": Inbox(spark, lake.inbox).members().select(_owner("member", MEMBER_OWNER), one),
+        "bronze": bronze.select(_owner("path", task_io.OWNED_PATH), one),
     }
 
+    def rows_in(path: str) -> DataFrame:
+        return stored_row_counts(spark, path).select(TENANT, F.col("row_count").alias("items"))
+
+    def rows_in_snapshot(table: str) -> DataFrame:
+        if not lake.uses_iceberg and (version := current_version(spark, lake, table)):
+            return rows_in(version_table(lake, table, version)[1])
+        return read_whole_table(spark, lake.snapshot_table(table)).select(TENANT, one)
+
     def owners_of_rows(table: str) -> dict[str, DataFrame]:
-        zones = {
-            "silver": read_backups(spark, lake.silver(table)),
-            "gold": read_whole_table(spark, lake.gold_table(table)),
-            "snapshot": read_whole_table(spark, lake.snapshot_table(table)),
+        return {
+            f"silver.{table}": rows_in(lake.silver(table)),
+            f"gold.{table}": rows_in(lake.gold(table)),
+            f"snapshot.{table}": rows_in_snapshot(table),
         }
-        return {f"{zone}.{table}": rows.select(TENANT) for zone, rows in zones.items()}
 
     for found in run_concurrently(spark, owners_of_rows, lake.curated):
         stores |= found
     owned = stack(stores, "store").where(F.col(TENANT).isNotNull())
-    return owned.groupBy("store", TENANT).agg(F.count("*").alias("items"))
+    return owned.groupBy("store", TENANT).agg(F.sum("items").alias("items"))
 
 
 def _zones(lake: Lake) -> dict[str, str]:

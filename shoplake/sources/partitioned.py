@@ -11,9 +11,9 @@ import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -21,15 +21,16 @@ from shoplake.functions.values import quoted
 from shoplake.layout import BACKUP, DAY, TENANT
 from shoplake.scratch import unique_name
 from shoplake.session import job_settings, scoped_settings
-from shoplake.sources import files
+from shoplake.sources import files, task_io
 from shoplake.sources.folders import Folder
-from shoplake.sources.table_sink import is_plain, write_folders
+from shoplake.sources.table_sink import NO_VALUE, is_plain, write_folders
 
 MAX_ROWS_PER_FILE = 5_000_000
 MAX_NAMED_FOLDERS = 100_000
 # The time that Spark takes to find the partitions of one scan grows with their number squared.
 FOLDERS_PER_SCAN = 2_000
 NOTES_FILE = "_notes.json"
+DATA_FILE = rf"\A\w+=([^/]+)/{DAY}=([^/]+)/[^_.][^/]*\z"
 # Spark reads 4,096 rows of every column at a time. Garbage headers can make that gigabytes.
 WIDE_TABLE_COLUMNS = 1_000
 WIDE_TABLE_SETTINGS = {"spark.sql.parquet.columnarReaderBatchSize": "32"}
@@ -126,16 +127,37 @@ def backup_scans(
 
 def list_backup_files(spark: SparkSession, path: str) -> DataFrame:
     """Tenant, day, `file_name` and `modified_at` of a table's data files, none of them opened."""
-    data_file = rf"\A\w+=([^/]+)/{DAY}=([^/]+)/[^_.][^/]*\z"
-    listing = files.list_files(spark, path).where(F.col("path").rlike(data_file))
+    listing = files.list_files(spark, path).where(F.col("path").rlike(DATA_FILE))
     return listing.select(
-        F.regexp_extract("path", data_file, 1).alias(TENANT),
-        F.regexp_extract("path", data_file, 2).try_cast("date").alias(DAY),
+        F.regexp_extract("path", DATA_FILE, 1).alias(TENANT),
+        F.regexp_extract("path", DATA_FILE, 2).try_cast("date").alias(DAY),
         F.substring_index("path", "/", -1).alias("file_name"),
         "modified_at",
     )
 
 
+def backup_footers(spark: SparkSession, path: str) -> DataFrame:
+    """Tenant, day, `path`, `row_count` and `layout` of a table's data files, from their footers.
+
+    Tasks list and open the files, so unlike a scan this keeps no list of them in one process.
+    """
+
+    def folder_value(level: int) -> Column:
+        return F.nullif(files.decoded(F.regexp_extract("path", DATA_FILE, level)), F.lit(NO_VALUE))
+
+    is_data = F.col("path").rlike(DATA_FILE) & ~F.col("path").endswith("._COPYING_")
+    listing = files.list_files(spark, path).where(is_data).select("path")
+    read = partial(task_io.read_footers, Folder(spark, path).uri)
+    footers = files.in_tasks(listing, read, "path string, row_count bigint, layout string")
+    return footers.withColumns({TENANT: folder_value(1), DAY: folder_value(2).cast("date")})
+
+
+def stored_row_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The `row_count` of every backup of which a stored table has rows."""
+    filled = backup_footers(spark, path).where("row_count > 0")
+    return filled.groupBy(*BACKUP).agg(F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"))
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins with it cost nothing."""
     return spark.sql(f"SELECT inline(array(CAST(NULL AS struct<{schema}>))) LIMIT 0")

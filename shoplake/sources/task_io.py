@@ -21,6 +21,7 @@ from contextlib import contextmanager, suppress
 from typing import BinaryIO
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 
 CHUNK_BYTES = 1 << 20
@@ -221,6 +222,16 @@ def read_contents(root: str, rows: Iterator[dict]) -> Iterator[dict]:
             yield row | {"content": file.read()}
 
 
+def read_footers(root: str, rows: Iterator[dict]) -> Iterator[dict]:
+    """Each Parquet file's `row_count`, and a `layout` that files of the same columns share."""
+    tree = FileTree(root)
+    for row in rows:
+        with tree.open(row["path"]) as file:
+            footer = pq.read_metadata(file)
+        layout = hashlib.sha256(footer.schema.to_arrow_schema().serialize()).hexdigest()
+        yield row | {"row_count": footer.num_rows, "layout": layout}
+
+
 def remove_folders(root: str, rows: Iterator[dict]) -> Iterator[dict]:
     tree = FileTree(root)
     for row in rows:

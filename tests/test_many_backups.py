@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplake.layout import BACKUP
-from shoplake.plans import gold, snapshots
+from shoplake.plans import erasure, gold, snapshots
 from shoplake.plans.run_log import Run
 from shoplake.plans.silver import import_silver
 from shoplake.plans.stages import run_stages
@@ -95,3 +95,13 @@ def test_a_table_of_many_tenants_is_opened_in_bounded_scans(spark, lake, monkeyp
     monkeypatch.setattr(partitioned, "FOLDERS_PER_SCAN", 2)
     assert [len(scan.inputFiles()) for scan in partitioned.backup_scans(spark, path)] == [4, 2, 0]
     assert_rows(partitioned.read_backups(spark, path), ROWS)
+
+
+def test_holdings_are_counted_without_a_scan_of_the_tables(spark, lake):
+    import_silver(spark, lake, {"bills": frame(spark, SCHEMA, ROWS[1:8])})
+    Path(lake.inbox).mkdir()
+    run_stages(spark, lake, stages=["gold", "snapshot"])
+    held = erasure.holdings(spark, lake)
+    assert not [name for name in held.inputFiles() if "entry_date=" in name]
+    zones = ("silver", "gold", "snapshot")
+    assert_rows(held, [(f"{zone}.bills", *own) for zone in zones for own in (("07", 3), ("7", 4))])
