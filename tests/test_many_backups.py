@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplake.layout import BACKUP
-from shoplake.plans import erasure, gold, snapshots
+from shoplake.plans import compaction, erasure, gold, snapshots
 from shoplake.plans.run_log import Run
 from shoplake.plans.silver import import_silver
 from shoplake.plans.stages import run_stages
@@ -105,3 +105,14 @@ def test_holdings_are_counted_without_a_scan_of_the_tables(spark, lake):
     assert not [name for name in held.inputFiles() if "entry_date=" in name]
     zones = ("silver", "gold", "snapshot")
     assert_rows(held, [(f"{zone}.bills", *own) for zone in zones for own in (("07", 3), ("7", 4))])
+
+
+def test_compaction_spans_several_scans_and_any_file_name(spark, lake, monkeypatch):
+    path = lake.silver("bills")
+    partitioned.replace_backups(frame(spark, SCHEMA, ROWS), path, max_rows=1)
+    fragment = Path(path, min(stored_files(path)))
+    fragment.rename(fragment.with_name("a b+%41.parquet"))
+    monkeypatch.setattr(partitioned, "FOLDERS_PER_SCAN", 2)
+    assert_rows(compaction.compact(spark, path), {(*row[1:], 2, 2) for row in ROWS})
+    assert len(stored_files(path)) == 6
+    assert_rows(partitioned.read_backups(spark, path), ROWS)
