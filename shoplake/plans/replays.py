@@ -38,7 +38,7 @@ from shoplake.plans.file_audit import read_file_audit
 from shoplake.plans.gold import publish_gold, register_gold, tenant_extract, with_global_keys
 from shoplake.plans.landing import land_inbox, read_landed, read_quarantine
 from shoplake.plans.restore import export_backups, exported_members
-from shoplake.plans.retention import expire_backups
+from shoplake.plans.retention import expire_backups, silver_backups
 from shoplake.plans.run_log import Run
 from shoplake.plans.sandbox import SANDBOX, is_free, sandbox_bronze, sandbox_inbox, sandbox_lake
 from shoplake.plans.silver import import_silver, load_silver, read_silver_zone
@@ -294,7 +294,7 @@ def silver_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(copy.path, entities=CURATED)
     import_silver(spark, lake, read_silver_tables(spark, data_dir))
     decisions = expire_backups(spark, copy, lake.entities)
-    remaining = rows_per_backup(read_silver_zone(spark, lake))
+    remaining = silver_backups(spark, lake)
     key = ["table_name", *BACKUP]
     return decisions.join(remaining.toDF(*key, "rows_after"), key, "left").select(
         *key,

@@ -7,24 +7,27 @@ The library deletes only what it created in the same run. For a lake that outliv
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.layout import DAY, TENANT, Lake
-from shoplake.operators.backups import rows_per_backup
-from shoplake.plans.silver import read_silver_zone
+from shoplake.operators.joins import stack
 from shoplake.scratch import Scratch, unique_name
+from shoplake.sources.partitioned import stored_row_counts
 
 RECENT_BACKUPS = 3
 
 
-def retention_decisions(tables: Mapping[str, DataFrame], recent: int = RECENT_BACKUPS) -> DataFrame:
-    """Each backup's `row_count` and `decision`: `recent`, `month_end` or `expired`."""
+def silver_backups(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The `row_count` of every backup that is stored in silver, with its `table_name`."""
+    return stack({name: stored_row_counts(spark, lake.silver(name)) for name in lake.entities})
+
+
+def retention_decisions(backups: DataFrame, recent: int = RECENT_BACKUPS) -> DataFrame:
+    """Add the `decision` to rows of `silver_backups`: `recent`, `month_end` or `expired`."""
     newest_first = Window.partitionBy("table_name", TENANT).orderBy(F.desc(DAY))
     month = F.trunc(DAY, "month")
-    return rows_per_backup(tables).withColumn(
+    return backups.withColumn(
         "decision",
         F.when(F.row_number().over(newest_first) <= recent, "recent")
         .when(~month.eqNullSafe(F.lag(month).over(newest_first)), "month_end")
@@ -37,7 +40,7 @@ def report_retention(spark: SparkSession, lake: Lake, recent: int = RECENT_BACKU
     folder = F.format_string(
         f"silver/%s/{TENANT}=%s/{DAY}=%s", "table_name", TENANT, F.col(DAY).cast("string")
     )
-    report = retention_decisions(read_silver_zone(spark, lake), recent).withColumn("path", folder)
+    report = retention_decisions(silver_backups(spark, lake), recent).withColumn("path", folder)
     path = f"{lake.report('retention')}/{unique_name()}"
     report.write.parquet(path)
     return spark.read.schema(report.schema).parquet(path)

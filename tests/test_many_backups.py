@@ -6,10 +6,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from shoplake.layout import BACKUP
-from shoplake.plans import compaction, erasure, gold, snapshots
+from shoplake.plans import compaction, erasure, gold, retention, snapshots
 from shoplake.plans.run_log import Run
 from shoplake.plans.silver import import_silver
 from shoplake.plans.stages import run_stages
@@ -26,6 +27,19 @@ def lake(tmp_path):
     return new_lake(tmp_path, entities=("bills",), curated=("bills",))
 
 
+@pytest.fixture
+def scanned(monkeypatch):
+    """The paths that are handed to Spark's Parquet reader during the test."""
+    paths, read = [], DataFrameReader.parquet
+
+    def noted_read(reader, *given):
+        paths.extend(given)
+        return read(reader, *given)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", noted_read)
+    return paths
+
+
 def slowly_written(folder):
     """The backups below a folder whose files came from Spark's writer."""
     files = (Path(folder, name) for name in stored_files(folder, "entry_date=*/*.parquet"))
@@ -116,3 +130,11 @@ def test_compaction_spans_several_scans_and_any_file_name(spark, lake, monkeypat
     assert_rows(compaction.compact(spark, path), {(*row[1:], 2, 2) for row in ROWS})
     assert len(stored_files(path)) == 6
     assert_rows(partitioned.read_backups(spark, path), ROWS)
+
+
+def test_retention_counts_all_fragments_without_a_scan_of_the_table(spark, lake, scanned):
+    partitioned.replace_backups(frame(spark, SCHEMA, ROWS[1:4]), lake.silver("bills"), max_rows=1)
+    report = retention.report_retention(spark, replace(lake, entities=("bills", "news")), recent=1)
+    expected = [("bills", "07", DAY_1, 1, "expired"), ("bills", "07", DAY_2, 2, "recent")]
+    assert_rows(report.drop("path"), expected)
+    assert lake.silver("bills") not in scanned
