@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
-from shoplake.layout import BACKUP
+from shoplake.layout import BACKUP, GOLD_PARTITIONS
 from shoplake.plans import compaction, erasure, gold, retention, snapshots
 from shoplake.plans.run_log import Run
 from shoplake.plans.silver import import_silver
@@ -138,3 +138,15 @@ def test_retention_counts_all_fragments_without_a_scan_of_the_table(spark, lake,
     expected = [("bills", "07", DAY_1, 1, "expired"), ("bills", "07", DAY_2, 2, "recent")]
     assert_rows(report.drop("path"), expected)
     assert lake.silver("bills") not in scanned
+
+
+def test_registering_finds_all_columns_in_one_folder_of_each_layout(spark, lake, scanned):
+    path, rows = lake.gold("bills"), gold.with_global_keys(frame(spark, SCHEMA, ROWS))
+    wider = rows.where("source_system = '8'").withColumn("counter", F.lit(3))
+    for part in (rows, wider):
+        partitioned.overwrite(part, path, GOLD_PARTITIONS, only_written_partitions=True)
+    with Run(spark, lake) as run:
+        gold.register_gold(run)
+    counters = spark.table(lake.gold_table("bills")).groupBy("counter").count()
+    assert_rows(counters, [(None, 8), (3, 4)])
+    assert scanned == [f"{path}/source_system={t}/entry_date={DAY_1}" for t in ("07", "8")]
