@@ -150,3 +150,14 @@ def test_registering_finds_all_columns_in_one_folder_of_each_layout(spark, lake,
     counters = spark.table(lake.gold_table("bills")).groupBy("counter").count()
     assert_rows(counters, [(None, 8), (3, 4)])
     assert scanned == [f"{path}/source_system={t}/entry_date={DAY_1}" for t in ("07", "8")]
+
+
+def test_a_refresh_leaves_only_resent_backups_to_sparks_writer(spark, lake):
+    put_bronze(lake, {(tenant, DAY_1, "bills"): "bill_id\n1\n" for tenant in "12"})
+    run_stages(spark, lake, stages=["silver", "gold"])
+    put_bronze(lake, {(t, DAY_1, "bills"): f"bill_id,c{t}\n22,x\n" for t in "23"})
+    run = run_stages(spark, lake, stages=["silver", "gold"], incremental_gold=True)
+    assert run.steps[-1].row_count == 2
+    shown = spark.table(lake.gold_table("bills")).select("global_bill_id", "c2", "c3")
+    assert_rows(shown, [("1_1", None, None), ("2_22", "x", None), ("3_22", None, "x")])
+    assert slowly_written(lake.gold("bills")) == ["source_system=2/entry_date=2025-07-01"]
