@@ -15,7 +15,16 @@ from shoplake.plans.run_log import Run
 from shoplake.plans.silver import import_silver
 from shoplake.plans.stages import run_stages
 from shoplake.sources import partitioned
-from tests.support.builders import DAY_1, DAY_2, frame, new_lake, put_bronze, stored_files
+from shoplake.sources.files import write_files
+from tests.support.builders import (
+    DAY_1,
+    DAY_2,
+    bronze_path,
+    frame,
+    new_lake,
+    put_bronze,
+    stored_files,
+)
 from tests.support.compare import assert_rows
 
 SCHEMA = "bill_id string, mobile_number string, entry_date date"
@@ -161,3 +170,23 @@ def test_a_refresh_leaves_only_resent_backups_to_sparks_writer(spark, lake):
     shown = spark.table(lake.gold_table("bills")).select("global_bill_id", "c2", "c3")
     assert_rows(shown, [("1_1", None, None), ("2_22", "x", None), ("3_22", None, "x")])
     assert slowly_written(lake.gold("bills")) == ["source_system=2/entry_date=2025-07-01"]
+
+
+def test_whole_files_reach_python_a_few_megabytes_at_a_time(spark, lake, monkeypatch):
+    frame_class = type(spark.range(0))
+
+    def map_small_batches(rows, task, schema, map_batches=frame_class.mapInArrow):
+        def checked(batch):
+            if batch.nbytes > 4 << 20:
+                raise MemoryError(f"A batch of {batch.nbytes} bytes")
+            return batch
+
+        return map_batches(rows, lambda batches: task(map(checked, batches)), schema)
+
+    monkeypatch.setattr(frame_class, "mapInArrow", map_small_batches)
+    files = spark.range(120, numPartitions=1).select(
+        F.format_string(bronze_path("%d", DAY_1, "bills"), "id").alias("path"),
+        F.repeat(F.lit("x" * 99 + "\n"), 2_001).alias("content"),
+    )
+    assert write_files(files, lake.root) == 120
+    assert run_stages(spark, lake, stages=["silver"]).steps[0].row_count == 240_000
