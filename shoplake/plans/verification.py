@@ -16,7 +16,7 @@ from shoplake.operators.joins import stack
 from shoplake.plans.gold import with_global_keys
 from shoplake.session import run_concurrently
 from shoplake.sources.catalog import read_whole_table
-from shoplake.sources.partitioned import read_backups
+from shoplake.sources.partitioned import read_all_backups
 
 ZONES = ("silver", "gold", "snapshot")
 IN_STEP = "in_step"
@@ -57,7 +57,7 @@ def _row_hashes(spark: SparkSession, lake: Lake, table: str) -> DataFrame:
     def hashed(rows: DataFrame) -> DataFrame:
         return rows.select(F.col(SOURCE_SYSTEM).alias(TENANT), DAY, _hash_of_values(rows))
 
-    zones = {"silver": hashed(with_global_keys(read_backups(spark, lake.silver(table))))}
+    zones = {"silver": hashed(with_global_keys(read_all_backups(spark, lake.silver(table))))}
     for zone, name in (("gold", lake.gold_table(table)), ("snapshot", lake.snapshot_table(table))):
         if spark.catalog.tableExists(name):
             zones[zone] = hashed(read_whole_table(spark, name))
