@@ -401,7 +401,7 @@ def _gold_keys(spark: SparkSession, lake: Lake) -> DataFrame:
     def keys(_: str, rows: DataFrame) -> list[Column]:
         return [_or_null(rows, key).alias(key) for key in GLOBAL_KEYS]
 
-    return _catalog_rows(spark, lake, lake.gold_table, keys)
+    return _catalog_rows(spark, lake, lake.gold_table, keys, GLOBAL_KEYS)
 
 
 def _catalog_rows(
