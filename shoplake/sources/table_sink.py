@@ -33,6 +33,8 @@ from shoplake.sources.task_io import FileTree, to_batches
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ROW_GROUP_BYTES = 32 << 20
+# In a file of fewer rows, dictionaries take time to build and save next to no space.
+DICTIONARY_ROWS = 100
 WRITTEN_SCHEMA = "unfinished string, path string, row_count bigint"
 # The types that Arrow and Spark store alike, whatever the session's settings.
 PLAIN_TYPES = (StringType, NumericType, BooleanType, DateType)
@@ -57,7 +59,7 @@ def write_folders(rows: DataFrame, path: str, partitions: Sequence[str], max_row
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name = f"part-{TaskContext.get().partitionId():05}-{write_id}"
-        pieces = _pieces(_runs(batches, partitions), max_rows)
+        pieces = _pieces(_runs(batches, partitions, schema), max_rows)
         return to_batches(_store(FileTree(root), name, schema, pieces), arrow_written)
 
     # Positions stand in for the shops' column names, which may hold any character.
@@ -71,12 +73,12 @@ def write_folders(rows: DataFrame, path: str, partitions: Sequence[str], max_row
 
 
 def _runs(
-    batches: Iterable[pa.RecordBatch], partitions: Sequence[str]
+    batches: Iterable[pa.RecordBatch], partitions: Sequence[str], schema: pa.Schema
 ) -> Iterator[tuple[str, pa.RecordBatch]]:
     """Cut sorted batches where the folder changes, and take off the columns that name it."""
     for batch in filter(len, batches):
         keys = batch.columns[: len(partitions)]
-        values = batch.select(range(len(partitions), batch.num_columns))
+        values = pa.RecordBatch.from_arrays(batch.columns[len(partitions) :], schema=schema)
         changes = np.any([np.asarray(pc.not_equal(key[1:], key[:-1])) for key in keys], axis=0)
         for first, end in itertools.pairwise([0, *(np.flatnonzero(changes) + 1), len(batch)]):
             folders = map(_folder_name, partitions, (key[first].as_py() for key in keys))
@@ -114,19 +116,28 @@ def _store(
 
 
 def _write_rows(sink: pa.NativeFile, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> int:
-    group, size, row_count = [], 0, 0
-    with pq.ParquetWriter(sink, schema, store_schema=False, write_page_checksum=True) as writer:
-        for batch in batches:
-            size += group[-1].nbytes if group else 0
-            if size >= ROW_GROUP_BYTES:
-                writer.write_table(pa.Table.from_batches(group))
-                group, size = [], 0
-            group.append(pa.RecordBatch.from_arrays(batch.columns, schema=schema))
-            row_count += len(batch)
-        writer.write_table(pa.Table.from_batches(group))
+    groups = _row_groups(batches)
+    group, row_count = next(groups), 0
+    options = {"use_dictionary": len(group) >= DICTIONARY_ROWS, "write_page_checksum": True}
+    with pq.ParquetWriter(sink, schema, store_schema=False, **options) as writer:
+        while group is not None:
+            writer.write_table(group)
+            row_count += len(group)
+            group = next(groups, None)
     return row_count
 
 
+def _row_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    group, size = [], 0
+    for batch in batches:
+        size += group[-1].nbytes if group else 0
+        if size >= ROW_GROUP_BYTES:
+            yield pa.Table.from_batches(group)
+            group, size = [], 0
+        group.append(batch)
+    yield pa.Table.from_batches(group)
+
+
 def _publish(root: str, files: Iterator[dict]) -> Iterator[dict]:
     tree = FileTree(root)
     for file in files:
