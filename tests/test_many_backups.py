@@ -14,7 +14,7 @@ from shoplake.plans import compaction, erasure, gold, retention, snapshots
 from shoplake.plans.run_log import Run
 from shoplake.plans.silver import import_silver
 from shoplake.plans.stages import run_stages
-from shoplake.sources import partitioned
+from shoplake.sources import partitioned, table_sink
 from shoplake.sources.files import write_files
 from tests.support.builders import (
     DAY_1,
@@ -190,3 +190,57 @@ def test_whole_files_reach_python_a_few_megabytes_at_a_time(spark, lake, monkeyp
     )
     assert write_files(files, lake.root) == 120
     assert run_stages(spark, lake, stages=["silver"]).steps[0].row_count == 240_000
+
+
+def test_a_rows_texts_are_gathered_and_sorted_as_one_value(spark, lake, monkeypatch):
+    frame_class, widths = type(spark.range(0)), []
+
+    def noting(method):
+        def noted(rows, *arguments):
+            widths.append(len(rows.columns))
+            return method(rows, *arguments)
+
+        return noted
+
+    for name in ("hint", "sortWithinPartitions"):
+        monkeypatch.setattr(frame_class, name, noting(getattr(frame_class, name)))
+    rows = frame(spark, SCHEMA, ROWS).withColumns({f"c{n}": F.lit(str(n)) for n in range(20)})
+    with Run(spark, lake) as run:
+        gold.publish_gold(run, {"bills": rows.repartition(5)})
+    assert widths == [3, 3]
+    assert len(stored_files(lake.gold("bills"))) == 6
+    extract = gold.tenant_extract(spark.table(lake.gold_table("bills")), "7", DAY_2, DAY_2)
+    assert_rows(extract.select("global_bill_id", "c19"), [("7_1", "19"), ("7", "19")])
+
+
+def test_any_bytes_and_nulls_are_stored_in_their_own_columns(spark, tmp_path):
+    # The broken UTF-8 is made up for the test.
+    texts = "array(NULL, '', 'é दुकान', string(X'00'), string(X'C3'), string(X'A9FF'))"
+    rows = spark.range(25_000, numPartitions=1).selectExpr(
+        f"{texts}[id % 6] AS texts",
+        "nullif(id % 5, 0) AS sizes",
+        f"{texts}[id DIV 6 % 6] AS folder_hash",
+        "CAST(NULL AS string) AS t0",
+        "string(id % 7) AS mobile_number",
+        "DATE'2025-07-01' AS entry_date",
+    )
+    assert partitioned.add_backups(rows, str(tmp_path), BACKUP) == 25_000
+    found = partitioned.read_backups(spark, str(tmp_path))
+    assert found.count() == 25_000 and found.exceptAll(rows).isEmpty()
+
+
+def test_the_folders_of_any_day_are_named_as_spark_names_them(spark, tmp_path):
+    rows = spark.range(1).selectExpr("explode(array(-719900, -719528, -1, 0, 2932896, 2932897)) n")
+    rows = rows.selectExpr("n", "'7' AS mobile_number", "date_from_unix_date(n) AS entry_date")
+    own, usual = str(tmp_path / "own"), str(tmp_path / "usual")
+    partitioned.add_backups(rows, own, BACKUP)
+    partitioned.overwrite(rows, usual, BACKUP)
+    folders = [sorted(Path(name).parent for name in stored_files(path)) for path in (own, usual)]
+    assert len(folders[0]) == 6 and folders[0] == folders[1]
+
+
+def test_folders_that_share_a_hash_lose_no_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_sink.F, "xxhash64", lambda *_: F.lit(0))
+    rows = frame(spark, SCHEMA, ROWS * 2).coalesce(1)
+    assert partitioned.add_backups(rows, str(tmp_path), BACKUP) == 24
+    assert_rows(partitioned.read_backups(spark, str(tmp_path)), ROWS * 2)
